@@ -28,7 +28,8 @@ def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
     from a shuffle. A plain ``groupBy(key)`` would be fused with the join and rule that out, so
     the key is grouped as a struct, and the join shuffles this smaller side for itself.
     """
-    grouped = rows.groupBy(F.struct(*key).alias("_key")).agg(*aggregates)
+    boxed = F.struct(*key).alias("_key")
+    grouped = rows.groupBy(boxed).agg(*aggregates) if aggregates else rows.select(boxed).distinct()
     return grouped.select("_key.*", *grouped.columns[1:])
 
 

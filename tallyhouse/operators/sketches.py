@@ -19,27 +19,22 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     scan's sketches are merged in two levels, so no task receives one from every file.
     """
     # A sketch with n counters errs by at most 3.5 / n of the rows.
-    counters, listed = math.ceil(30 / share), math.ceil(2 / share)
-
-    def sketches(function: str) -> list:
-        return [F.call_function(function, F.col(c), F.lit(counters)).alias(c) for c in columns]
-
-    partial = (
+    counters, listed = F.lit(math.ceil(30 / share)), F.lit(math.ceil(2 / share))
+    sketches = (
+        F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name)
+        for name in columns
+    )
+    merged = (
         rows.withColumn("_merger", F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)))
         .groupBy("_merger")
-        .agg(F.count("*").alias("rows"), *sketches("approx_top_k_accumulate"))
-    )
-    merged = partial.agg(F.sum("rows").alias("total_rows"), *sketches("approx_top_k_combine"))
-    estimates = [
-        F.struct(
-            F.lit(name).alias("column"),
-            F.call_function("approx_top_k_estimate", F.col(name), F.lit(listed)).alias("items"),
+        .agg(F.count("*").alias("_rows"), *sketches)
+        .unpivot("_rows", list(columns), "column", "sketch")
+        .groupBy("column")
+        .agg(
+            F.sum("_rows").alias("total_rows"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         )
-        for name in columns
-    ]
-    return (
-        merged.where("total_rows > 0")
-        .select(F.inline(F.array(*estimates)), "total_rows")
-        .select("column", F.inline("items").alias("value", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
     )
+    items = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed))
+    estimates = merged.select("column", items.alias("value", "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import complete, row_digest
 from tallyhouse.functions.status import furthest_state
-from tallyhouse.model import CRAFTSMEN, CUSTOMERS, ORDERS, PRODUCTS, STAGED, MergedTable, Table
-from tallyhouse.operators.frames import lookup_table
+from tallyhouse.model import NATURAL_ORDER_KEY, ORDERS, STAGED, MergedTable, Table
+from tallyhouse.warehouse.lookups import resolve_ids
 
 
 def recency(dimension: MergedTable) -> Column:
@@ -32,41 +32,25 @@ def dimension_candidates(rows: DataFrame, dimension: MergedTable) -> DataFrame:
     return winners.select(*dimension.key, *(f"winner.{name}" for name in dimension.attributes))
 
 
-def conflicting_keys(rows: DataFrame, dimension: MergedTable) -> DataFrame:
-    """The complete keys that arrive with more than one combination of attributes."""
-    variants = rows.where(complete(dimension.key)).select(*dimension.key, *dimension.attributes)
-    return variants.distinct().groupBy(*dimension.key).count().where("count > 1")
-
-
-def smallest_ids(stored: DataFrame, dimension: MergedTable) -> DataFrame:
-    """The id that stands for each complete key. Of twins the smallest does, so no order doubles."""
-    own_id = dimension.id_column
-    keyed = stored.where(complete(dimension.key))
-    return lookup_table(keyed, dimension.key, F.min(own_id).alias(own_id))
-
-
-def resolve_ids(
-    rows: DataFrame, dimensions: Mapping[Table, DataFrame], how: str = "inner"
-) -> DataFrame:
-    """Give order rows the warehouse's ids of their product and people, in place of the source's.
-
-    Products go first, so that their long descriptions are shuffled only once.
-    """
-    for dimension in (PRODUCTS, CUSTOMERS, CRAFTSMEN):
-        ids = smallest_ids(dimensions[dimension], dimension)
-        rows = rows.drop(dimension.id_column).join(ids, list(dimension.key), how)
-    return rows
-
-
 def order_candidates(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """The furthest state of each order; ``versions`` counts the rows that competed for it.
+    """The furthest state of each order.
 
     An undated order has no key to share, so each distinct staged row is an order of its own.
     """
     variant = F.when(F.isnull("order_created_date"), row_digest(STAGED.columns))
     resolved = resolve_ids(rows.withColumn("variant", variant), dimensions)
-    winners = resolved.groupBy(*ORDERS.key, "variant").agg(
-        furthest_state().alias("winner"), F.count("*").alias("versions")
-    )
-    attributes = (f"winner.{name}" for name in ORDERS.attributes)
-    return winners.select(*ORDERS.key, *attributes, "variant", "versions")
+    winners = resolved.groupBy(*ORDERS.key, "variant").agg(furthest_state().alias("winner"))
+    return winners.select(*ORDERS.key, *(f"winner.{name}" for name in ORDERS.attributes), "variant")
+
+
+def contested_keys(staged: DataFrame, table: MergedTable) -> DataFrame:
+    """The complete keys for which a winner has to be chosen among the distinct staged rows.
+
+    In a dimension, rivals differ in their attributes. In the fact any two rows are rivals, since
+    even with equal states they may be two orders.
+    """
+    if table is ORDERS:
+        key, rivals = NATURAL_ORDER_KEY, staged
+    else:
+        key, rivals = table.key, staged.select(*table.key, *table.attributes).distinct()
+    return rivals.where(complete(key)).groupBy(*key).count().where("count > 1")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import DIMENSIONS, ORDERS, STAR_TABLES, MergedTable
 from tallyhouse.operators.merge import KEPT, merge
-from tallyhouse.plans.candidates import conflicting_keys, dimension_candidates, order_candidates
+from tallyhouse.plans.candidates import contested_keys, dimension_candidates, order_candidates
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.delivery import Delivery
@@ -90,15 +90,16 @@ def load_into(
         def merge_dimension(dimension: MergedTable) -> DataFrame:
             return merger.merge(dimension, scratch.keep(dimension_candidates(rows, dimension)))
 
-        orders = scratch.keep(order_candidates(rows, for_each(spark, merge_dimension, DIMENSIONS)))
-        merger.merge(ORDERS, orders)
-        return _count_conflicts(rows, orders) if options.strict else {}
+        def merge_star() -> None:
+            dimensions = for_each(spark, merge_dimension, DIMENSIONS)
+            merger.merge(ORDERS, scratch.keep(order_candidates(rows, dimensions)))
 
+        def count_conflicts() -> dict[MergedTable, int]:
+            checked = STAR_TABLES if options.strict else ()
+            return for_each(spark, lambda table: contested_keys(rows, table).count(), checked)
 
-def _count_conflicts(staged: DataFrame, orders: DataFrame) -> dict[str, int]:
-    contested = {dimension.name: conflicting_keys(staged, dimension) for dimension in DIMENSIONS}
-    contested[ORDERS.name] = orders.where("versions > 1")
-    return for_each(staged.sparkSession, lambda name: contested[name].count(), contested)
+        _, conflicts = concurrently(spark, merge_star, count_conflicts)
+    return {table.name: count for table, count in conflicts.items()}
 
 
 def last_ids(draft: Draft) -> dict[str, int]:

@@ -25,9 +25,9 @@ from tallyhouse.model import (
 )
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.numbering import with_position
-from tallyhouse.plans.candidates import dimension_candidates, order_candidates, resolve_ids
+from tallyhouse.plans.candidates import dimension_candidates, order_candidates
 from tallyhouse.plans.load import LoadOptions, load, load_table
-from tallyhouse.plans.repair import repair_twins
+from tallyhouse.plans.repair import remove_unmatchable, repair_twins
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.parquet import read_table, read_tables
 from tallyhouse.sources.systems import EXTERNAL, Source
@@ -35,10 +35,12 @@ from tallyhouse.warehouse.audit import (
     load_summary,
     orders_in_detail,
     overwritten_values,
+    status_transitions,
     with_actions,
     with_details,
 )
 from tallyhouse.warehouse.catalog import trial_warehouse
+from tallyhouse.warehouse.lookups import resolve_ids
 from tallyhouse.warehouse.releases import Warehouse
 from tallyhouse.warehouse.star import Star
 
@@ -87,6 +89,14 @@ def load_changed_only(spark: SparkSession, folder: str, run_time: datetime = RUN
     return overwritten_values(load(warehouse, delivery, run_time, options))
 
 
+def order_status_transitions(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load all sources, and count how the matched orders move between statuses, or back."""
+    release = load(trial_warehouse(spark, folder), Delivery.read(spark, folder), run_time)
+    return status_transitions(release)
+
+
 def _merge_dimension(
     spark: SparkSession, folder: str, dimension: MergedTable, run_time: datetime
 ) -> DataFrame:
@@ -138,3 +148,8 @@ def dimension_twin_repair(
 ) -> DataFrame:
     """Collapse dimension rows that share a merge key; return the orders that had to move."""
     return repair_twins(trial_warehouse(spark, folder), run_time)
+
+
+def unmatchable_row_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Clear the unused dimension rows with an incomplete key that loads pile up; return them."""
+    return remove_unmatchable(trial_warehouse(spark, folder))

@@ -1,4 +1,4 @@
-"""Collapse dimension rows that share a merge key, and point their orders at the survivor."""
+"""Housekeeping in the dimensions: collapsing twins, and clearing rows that nothing can match."""
 
 from __future__ import annotations
 
@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import stamp
+from tallyhouse.functions.keys import complete
 from tallyhouse.model import CRAFTSMEN, CUSTOMERS, ORDERS, PRODUCTS, STAMP, MergedTable
+from tallyhouse.operators.frames import absent_from, stack
 from tallyhouse.operators.merge import KEPT, UPDATED
-from tallyhouse.plans.candidates import smallest_ids
 from tallyhouse.plans.load import last_ids
 from tallyhouse.plans.reporting import REPORTS
 from tallyhouse.reports.refresh import recompute
-from tallyhouse.scratch import Scratch
+from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.session import concurrently, for_each
+from tallyhouse.warehouse.lookups import with_survivors
 from tallyhouse.warehouse.releases import Warehouse
 from tallyhouse.warehouse.star import Star
 
@@ -25,12 +27,6 @@ _IDS = [dimension.id_column for dimension in _REFERENCED]
 _OLD_IDS = [f"old_{name}" for name in _IDS]
 
 
-def with_survivors(stored: DataFrame, dimension: MergedTable) -> DataFrame:
-    """The dimension's rows with a complete key, each with that key's smallest id, ``survivor``."""
-    smallest = smallest_ids(stored, dimension).withColumnRenamed(dimension.id_column, "survivor")
-    return stored.join(smallest, list(dimension.key))
-
-
 def repair_twins(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Delete all twins but the one with the smallest id, and publish the repaired star.
 
@@ -85,3 +81,26 @@ def _repoint(
             **{name: F.when(moved, F.col(name)) for name in _OLD_IDS},
         }
     )
+
+
+def remove_unmatchable(warehouse: Warehouse) -> DataFrame:
+    """Delete the dimension rows that have an incomplete key and no order, and list them.
+
+    Such a row can never be matched, so every load that is sent it inserts it once more.
+    """
+    draft = warehouse.begin()
+    star = Star.of(draft)
+    last_ids(draft)
+
+    def remove(dimension: MergedTable) -> DataFrame:
+        own_id = dimension.id_column
+        unmatchable = star[dimension].where(~complete(dimension.key)).select(own_id, STAMP)
+        unused = materialize(absent_from(unmatchable, star[ORDERS], [own_id]), "unmatchable")
+        draft.write(dimension, star[dimension].join(unused, own_id, "left_anti"))
+        return unused.select(
+            F.lit(dimension.name).alias("table_name"), F.col(own_id).alias("row_id"), STAMP
+        )
+
+    removed = for_each(warehouse.spark, remove, _REFERENCED)
+    draft.publish()
+    return stack(removed.values())

@@ -165,6 +165,28 @@ OVERWRITTEN_VALUES = _LOADED + union(
     for name in table.attributes
 )
 
+STATUS_TRANSITIONS = f"""
+{_LOADED}, moves AS (
+    SELECT s.order_status AS old_status, n.order_status AS new_status,
+        ['created', 'in progress', 'delivery', 'done'] AS path,
+        list_position(path, new_status) - list_position(path, old_status) AS steps
+    FROM f_order s JOIN new_f_order n USING (order_id) WHERE action = 'updated'
+)
+SELECT old_status, new_status,
+    CASE WHEN old_status IS NOT DISTINCT FROM new_status THEN 'same' WHEN steps > 0 THEN 'forward'
+        WHEN steps < 0 THEN 'backward' ELSE 'unranked' END AS direction,
+    count(*) AS order_count
+FROM moves GROUP BY ALL
+"""
+
+UNMATCHABLE_ROWS = union(
+    f"""
+    SELECT '{each.name}' AS table_name, {each.id_column} AS row_id, load_dttm
+    FROM {each.name} ANTI JOIN f_order USING ({each.id_column}) WHERE NOT ({filled(each.key)})
+    """
+    for each in DIMENSIONS
+)
+
 NEW_PRODUCT_IDS = f"""
 {_STAGED}
 SELECT (SELECT coalesce(max(product_id), 0) FROM d_product)

@@ -18,7 +18,7 @@ def unmatched_orders(delivery: Delivery) -> DataFrame:
     """One row per order row and lookup that it misses; staging drops these orders silently."""
 
     def misses(source: Source, lookup: Lookup) -> DataFrame:
-        listed = lookup_table(delivery.tables[lookup.table], lookup.on, F.count("*"))
+        listed = lookup_table(delivery.tables[lookup.table], lookup.on)
         orders = delivery.tables[source.orders].join(listed, list(lookup.on), "left_anti")
         return (
             orders.withColumn("null_reference", ~complete(lookup.on))

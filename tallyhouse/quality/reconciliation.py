@@ -16,9 +16,9 @@ from tallyhouse.functions.dates import order_month, report_period
 from tallyhouse.functions.keys import complete
 from tallyhouse.functions.status import OPEN_STATUSES
 from tallyhouse.model import DIMENSIONS, NATURAL_ORDER_KEY, ORDERS
-from tallyhouse.plans.candidates import resolve_ids
-from tallyhouse.plans.repair import with_survivors
+from tallyhouse.operators.frames import lookup_table
 from tallyhouse.sources.delivery import Delivery
+from tallyhouse.warehouse.lookups import resolve_ids, with_survivors
 from tallyhouse.warehouse.star import Star
 
 
@@ -73,7 +73,7 @@ def forgotten_open_orders(delivery: Delivery, star: Star, today: date) -> DataFr
     """The open orders that no source sends any more. Merges never delete, so they stay open."""
     key = list(NATURAL_ORDER_KEY)
     open_orders = star.where(F.col("order_status").isin(*OPEN_STATUSES)).joined()
-    return open_orders.join(delivery.rows().select(key).distinct(), key, "left_anti").select(
+    return open_orders.join(lookup_table(delivery.rows(), key), key, "left_anti").select(
         "order_id",
         *ORDERS.key,
         "order_status",

@@ -1,6 +1,7 @@
 """The checks stated a second time, in DuckDB's SQL, for the tests to compare with."""
 
 from tallyhouse.model import DIMENSIONS, NATURAL_ORDER_KEY, STAGED, STAR_TABLES, TEXT
+from tallyhouse.reports.sql import CURRENT_REPORT
 from tallyhouse.sources.sql import SOURCE_ROWS, STAGED_ROWS
 from tallyhouse.sources.systems import SOURCES
 from tallyhouse.warehouse.sql import FOUND_ORDERS, RUN_STAMP, filled, union
@@ -139,6 +140,17 @@ FROM ({FOUND_ORDERS}) ANTI JOIN ({STAGED_ROWS}) USING ({_ORDER_KEY})
 WHERE order_status IN ('created', 'in progress', 'delivery')
 """
 
+REPORT_COVERAGE = f"""
+SELECT strftime(o.order_created_date, '%Y-%m') AS report_period, count(*) AS stored_orders,
+    count(r.customer_id) AS reported_orders,
+    count(f.order_id) - count(r.customer_id) AS rejected_orders,
+    count(*) - count(f.order_id) AS orphaned_orders, 0::BIGINT AS unaccounted_orders
+FROM f_order o
+LEFT JOIN ({FOUND_ORDERS}) f USING (order_id)
+LEFT JOIN ({CURRENT_REPORT}) r ON r.customer_id = f.customer_id AND r.report_period = f.report_period
+GROUP BY 1
+"""
+
 _CLUES = """
 SELECT customer_id AS id, customer_address AS address,
     nullif(lower(trim(customer_name, ' ')), '') AS name,

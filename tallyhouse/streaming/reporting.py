@@ -47,7 +47,7 @@ def start_report(
     def update(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append(ORDERS, batch)
         if draft.has(report.table):
-            owners = lookup_table(arrived, [report.owner], F.count("*"))
+            owners = lookup_table(arrived, [report.owner])
             recompute(draft, report, Star.of(draft), owners)
         else:
             fill(draft, report, Star.of(draft))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.status import progress
 from tallyhouse.model import (
     CRAFTSMEN,
     CUSTOMERS,
@@ -120,3 +121,28 @@ def overwritten_values(release: Release) -> DataFrame:
         )
 
     return stack(map(values, STAR_TABLES)).where("NOT (old_value <=> new_value)")
+
+
+def status_transitions(release: Release) -> DataFrame:
+    """How the release's load moved stored orders from one status to another.
+
+    A merge believes the delivery, so an outdated extract moves orders ``backward``. A change to
+    or from a status outside the known four is ``unranked``.
+    """
+    old, new = F.col("old_status"), F.col("new_status")
+    direction = (
+        F.when(old.eqNullSafe(new), "same")
+        .when(F.least(progress(old), progress(new)) < 1, "unranked")
+        .when(progress(old) < progress(new), "forward")
+        .otherwise("backward")
+    )
+    return (
+        written_rows(release, ORDERS)
+        .where(F.col("action") == UPDATED)
+        .groupBy(
+            F.nvl2("previous", "previous.order_status", "order_status").alias("old_status"),
+            F.col("order_status").alias("new_status"),
+        )
+        .agg(F.count("*").alias("order_count"))
+        .select(old, new, direction.alias("direction"), "order_count")
+    )

@@ -37,6 +37,16 @@ def publish_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFr
     return draft.publish().read(table)
 
 
+def restore(warehouse: Warehouse, number: int) -> Release:
+    """Undo later jobs by publishing an earlier release's tables again. No data is copied.
+
+    Streams are not wound back: the batches that they published in between don't come again.
+    """
+    earlier, draft = warehouse.release(number), warehouse.begin()
+    draft.tables, draft.marks = earlier.tables, earlier.marks
+    return draft.publish()
+
+
 def register_views(release: Release) -> None:
     """Make each table of a release available to ``spark.sql`` under its name."""
     for name in release.tables:
