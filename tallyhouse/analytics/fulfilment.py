@@ -32,18 +32,13 @@ def estimated_medians(star: Star, rank_error: float = 0.01) -> DataFrame:
     """Each customer month's median completion time, off by at most a share of its ranks."""
     # Merging sketches can use up more than their nominal error, so they get a fifth of it.
     accuracy = round(5 / rank_error)
-    return (
-        star.dated()
-        .joined()
-        .groupBy("customer_id", order_month())
-        .agg(
-            F.count(completion_days()).alias("completed_orders"),
-            F.percentile_approx(completion_days(), 0.5, accuracy).alias("median_days"),
-        )
-        .select(
-            "customer_id", report_period(), "completed_orders", F.col("median_days").cast("double")
+    median = F.percentile_approx(completion_days(), 0.5, accuracy).cast("double")
+    months = star.dated().per_customer(
+        lambda orders: orders.groupBy("customer_id", order_month()).agg(
+            F.count(completion_days()).alias("completed_orders"), median.alias("median_days")
         )
     )
+    return months.select("customer_id", report_period(), "completed_orders", "median_days")
 
 
 def backlog(star: Star) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,31 +21,39 @@ from tallyhouse.model import PRODUCTS, STAMP, TEXT
 from tallyhouse.scratch import scratch_location
 from tallyhouse.sources.parquet import read_table
 
-# Words are hashed, so the model's size doesn't grow with the catalogue.
-_WORD_BUCKETS = 1 << 15
+# The model knows the most frequent words only, so its size doesn't grow with the catalogue.
+_VOCABULARY_SIZE = 1 << 16
 
 
 def _with_words(products: DataFrame) -> DataFrame:
-    """Add the distinct words of the whole text. Sizes and article numbers say nothing."""
+    """Add the distinct words of the whole text; sizes and article numbers say nothing.
+
+    The empty word counts too, so that even a catalogue without any text has a vocabulary.
+    """
     text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    words = F.split(text, r"[^\p{L}\p{M}]+")
     return products.withColumn("words", F.array_distinct(words))
 
 
-def train(products: DataFrame, model_path: str) -> None:
-    """Fit naive Bayes to products with a ``known_type``, and save it to a new folder."""
+def train(products: DataFrame, model_path: str) -> PipelineModel:
+    """Fit naive Bayes to products with a ``known_type``, and save it to a new folder.
+
+    Later runs get the model back with ``PipelineModel.load(model_path)``.
+    """
     stages = [
         StringIndexer(inputCol="known_type", outputCol="label", handleInvalid="skip"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-        NaiveBayes(smoothing=0.01),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
+        NaiveBayes(smoothing=0.5),
     ]
-    Pipeline(stages=stages).fit(_with_words(products)).save(model_path)
+    model = Pipeline(stages=stages).fit(_with_words(products))
+    model.save(model_path)
+    return model
 
 
-def predict(products: DataFrame, model_path: str) -> DataFrame:
+def predict(products: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_type``, from the name and the description alone."""
-    indexer, hasher, classifier = PipelineModel.load(model_path).stages
-    scored = classifier.transform(hasher.transform(_with_words(products)))
+    indexer, vocabulary, classifier = model.stages
+    scored = classifier.transform(vocabulary.transform(_with_words(products)))
     predicted = F.lit(list(indexer.labelsArray[0]))[F.col("prediction").cast("int")]
     return scored.select(*products.columns, predicted.alias("predicted_type"))
 
@@ -60,7 +68,6 @@ def product_type_prediction(
     if examples.isEmpty():
         predicted = others.withColumn("predicted_type", F.lit(None).cast(TEXT))
     else:
-        model_path = model_path or scratch_location(spark, "product-type-model")
-        train(examples, model_path)
-        predicted = predict(others, model_path)
+        model = train(examples, model_path or scratch_location(spark, "product-type-model"))
+        predicted = predict(others, model)
     return predicted.select("product_id", "known_type", "predicted_type")

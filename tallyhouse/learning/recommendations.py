@@ -18,6 +18,7 @@ from tallyhouse.operators.frames import lookup_table
 from tallyhouse.operators.numbering import with_position
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.scratch import materialize
+from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.warehouse.catalog import publish_table
 from tallyhouse.warehouse.releases import Warehouse
@@ -46,10 +47,14 @@ def recommend(orders: DataFrame, size: int = 5) -> DataFrame:
     links = orders.groupBy(_LINK).agg(F.min("order_created_date").alias("discovered"))
     links = materialize(links, "links")
     audiences = links.groupBy("craftsman_id").agg(F.count("*").alias("audience"))
-    chart = with_position(audiences, [F.desc("audience"), "craftsman_id"], "place")
+    chart, neighbours = concurrently(
+        orders.sparkSession,
+        lambda: with_position(audiences, [F.desc("audience"), "craftsman_id"], "place"),
+        lambda: materialize(_neighbours(links), "neighbours"),
+    )
 
     liked = (
-        links.join(_neighbours(links), "craftsman_id")
+        links.join(neighbours, "craftsman_id")
         .groupBy("customer_id", F.col("neighbour").alias("craftsman_id"))
         .agg(F.round(F.sum("likeness"), 9).alias("score"))
         .join(links, _LINK, "left_anti")
@@ -80,18 +85,15 @@ def _neighbours(links: DataFrame) -> DataFrame:
         F.struct("craftsman_id", "neighbour"),
         F.struct(F.col("neighbour").alias("craftsman_id"), F.col("craftsman_id").alias("neighbour")),
     )
-    weights = materialize(
+    weights = (
         pairs.select(F.inline(both_ways), "n")
         .groupBy("craftsman_id", "neighbour")
-        .agg(F.round(F.sum(1 / F.col("n")), 9).alias("weight")),
-        "pairs",
+        .agg(F.round(F.sum(1 / F.col("n")), 9).alias("weight"))
     )
-    totals = weights.groupBy("craftsman_id").agg(F.sum("weight").alias("total"))
     nearest = top_rows(weights, ["craftsman_id"], [F.desc("weight"), "neighbour"], _NEIGHBOURS)
-    likeness = F.col("weight") / (F.col("total") + _NEIGHBOURS)
-    return nearest.join(totals, "craftsman_id").select(
-        "craftsman_id", "neighbour", likeness.alias("likeness")
-    )
+    total = F.sum("weight").over(Window.partitionBy("craftsman_id"))
+    likeness = F.col("weight") / (total + _NEIGHBOURS)
+    return nearest.select("craftsman_id", "neighbour", likeness.alias("likeness"))
 
 
 def _most_popular_untried(links: DataFrame, chart: DataFrame, size: int) -> DataFrame:

@@ -44,10 +44,11 @@ def _customers_at(orders: DataFrame, day: Column) -> DataFrame:
     return described.where("past_orders > 0").withColumn("features", array_to_vector("features"))
 
 
-def train(orders: DataFrame, today: date, model_path: str) -> bool:
+def train(orders: DataFrame, today: date, model_path: str) -> LogisticRegressionModel | None:
     """Fit the model to the orders before ``today``, and save it to a new folder.
 
-    Returns False, and saves nothing, if that history is too short to show both outcomes.
+    Later runs get it back with ``LogisticRegressionModel.load(model_path)``. There is no model if
+    the history is too short to show both outcomes.
     """
     history = orders.where(F.col("order_created_date") < today)
     examples = _customers_at(history, F.add_months(F.lit(today), -HORIZON_MONTHS))
@@ -55,19 +56,20 @@ def train(orders: DataFrame, today: date, model_path: str) -> bool:
         label = F.col("ordered_again").cast("double").alias("label")
         examples = scratch.keep(examples.select("features", label))
         if examples.agg(F.max("label") > F.min("label")).first()[0] is not True:
-            return False
-        LogisticRegression(regParam=0.01, tol=1e-4).fit(examples).save(model_path)
-    return True
+            return None
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
+    model.save(model_path)
+    return model
 
 
-def predict(orders: DataFrame, today: date, model_path: str | None) -> DataFrame:
+def predict(orders: DataFrame, today: date, model: LogisticRegressionModel | None) -> DataFrame:
     """The ``probability`` for each customer with an order before ``today``; 0.5 without a model.
 
     ``ordered_again`` tells what the given orders show to have happened, for measuring the model.
     """
     customers, probability = _customers_at(orders, F.lit(today)), F.lit(0.5)
-    if model_path:
-        customers = LogisticRegressionModel.load(model_path).transform(customers)
+    if model is not None:
+        customers = model.transform(customers)
         probability = F.round(vector_to_array("probability")[1], 6)
     return customers.select(
         "customer_id", "past_orders", "ordered_again", probability.alias("probability")
@@ -79,5 +81,5 @@ def repeat_order_prediction(
 ) -> DataFrame:
     """Train on a folder's orders before ``today``, and forecast the three months from then."""
     orders = read_table(spark, folder, ORDERS)
-    model_path = model_path or scratch_location(spark, "repeat-order-model")
-    return predict(orders, today, model_path if train(orders, today, model_path) else None)
+    model = train(orders, today, model_path or scratch_location(spark, "repeat-order-model"))
+    return predict(orders, today, model)

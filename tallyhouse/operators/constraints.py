@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -35,20 +35,20 @@ def check_schema(found: StructType, table: Table, origin: str | None = None) ->
         raise SchemaMismatch(f"{origin or table.name}: {'; '.join(problems)}")
 
 
-def conform(rows: DataFrame, table: Table, only_where: Column | None = None) -> DataFrame:
+def conform(rows: DataFrame, table: Table, only_where: str = "true") -> DataFrame:
     """Rows ready to be written as the table: declared columns first, with their comments.
 
-    A null in a required column fails the job that computes the rows, unless ``only_where``
-    exempts the row. Further columns are kept.
+    A null in a required column fails the job that computes the rows, unless the SQL condition
+    ``only_where`` exempts the row. Further columns are kept.
     """
     check_schema(rows.schema, table)
     declared = []
     for field in table.fields:
-        value = F.col(field.name)
+        value = f"`{field.name}`"
         if not field.nullable:
-            refusal = F.raise_error(f"{table.name}.{field.name} must not be null")
-            value = F.coalesce(value, refusal if only_where is None else F.when(only_where, refusal))
-        declared.append(value.alias(field.name, metadata=field.metadata))
+            refusal = f"raise_error('{table.name}.{field.name} must not be null')"
+            value = f"coalesce({value}, if({only_where}, {refusal}, NULL))"
+        declared.append(F.expr(value).alias(field.name, metadata=field.metadata))
     return rows.select(*declared, *(name for name in rows.columns if name not in table.columns))
 
 
@@ -83,8 +83,7 @@ def list_violations(screened: DataFrame) -> DataFrame:
 def check_primary_key(rows: DataFrame, table: Table) -> None:
     """Raise if an id is null or stands in more than one row."""
     counted = rows.groupBy(table.id_column).count()
-    broken = counted.where((F.col("count") > 1) | F.isnull(table.id_column)).first()
-    if broken:
-        raise ConstraintViolation(
-            f"{table.name}.{table.id_column} is {broken[0]} in {broken['count']} row(s)"
-        )
+    broken = counted.where((F.col("count") > 1) | F.isnull(table.id_column))
+    if example := broken.agg(F.min(F.struct("*"))).first()[0]:
+        own_id, copies = example
+        raise ConstraintViolation(f"{table.name}.{table.id_column} is {own_id} in {copies} row(s)")

@@ -48,7 +48,7 @@ def _all_stars(links: DataFrame) -> bool:
     """True once every node that hangs on another has that single edge and no more."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
     degrees = ends.groupBy("id").agg(F.min("end").alias("end"), F.count("*").alias("edges"))
-    return degrees.where("end = 0 AND edges > 1").isEmpty()
+    return degrees.where("end = 0 AND edges > 1").count() == 0
 
 
 def bipartite_page_rank(

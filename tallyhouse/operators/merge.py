@@ -32,8 +32,8 @@ def merge(
     *,
     restamp_unchanged: bool = True,
     gap_free_ids: bool = False,
-) -> DataFrame:
-    """The table after the candidates are merged into it.
+) -> tuple[DataFrame, DataFrame]:
+    """The table after the candidates are merged into it: its former rows, and its new ones.
 
     ``candidates`` holds the table's key and attributes, at most once per complete key. It is
     read several times, so it should be a written table. A candidate overwrites the attributes
@@ -43,12 +43,14 @@ def merge(
     Two audit columns tell what happened to each row: ``action``, and ``previous``, which holds
     the former attributes if the merge changed any.
     """
-    updated = _overwrite(stored, candidates, table, run_time, restamp_unchanged)
-    inserted = _number(_unmatched(stored, candidates, table), table, last_id, gap_free_ids)
-    inserted = inserted.withColumn(STAMP, stamp(run_time))
-    return updated.unionByName(
-        inserted.select(*table.columns, F.lit(INSERTED).alias("action")), allowMissingColumns=True
-    )
+    former = _overwrite(stored, candidates, table, run_time, restamp_unchanged)
+    new = _number(_unmatched(stored, candidates, table), table, last_id, gap_free_ids)
+    audit = {
+        STAMP: stamp(run_time),
+        "action": F.lit(INSERTED),
+        "previous": F.lit(None).cast(former.schema["previous"].dataType),
+    }
+    return former, new.withColumns(audit).select(former.columns)
 
 
 def _overwrite(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
 
 _LANES_PER_PARTITION = 16
 
@@ -19,8 +21,7 @@ def fill_ids(rows: DataFrame, id_column: str, above: int, spread_by: Sequence[st
     i + 2n and so on. Lanes fill evenly, so gaps stay small. The ids follow from the values in
     ``spread_by`` alone, and a task that is run again hands out the same ones.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = partitions * _LANES_PER_PARTITION
+    lanes = shuffle_partitions(rows.sparkSession) * _LANES_PER_PARTITION
     spread = F.xxhash64(*spread_by)
     lane = F.pmod(spread, F.lit(lanes))
     queue = Window.partitionBy(lane).orderBy(F.isnotnull(id_column), spread, *spread_by)
@@ -35,18 +36,16 @@ def with_position(
 
     Each task sorts and numbers one range of the order; the sizes of the earlier ranges shift it
     into place. The ranges come from a sample, so they are written down before they are counted.
-    Only the list of ranges, one row per task, is summed in one window and broadcast.
+    Only those counts, one per task, leave the executors.
     """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     ranges = materialize(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
+        .withColumns({"_range": F.spark_partition_id(), "_row": row_in_task}),
         "ranges",
     )
-    sizes = ranges.groupBy("_range").agg(
-        F.count("*").alias("size"), F.min("_row").alias("first_row")
-    )
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = sizes.select("_range", (rows_before - F.col("first_row")).alias("_shift"))
-    position = F.col("_row") + F.col("_shift") + (after + 1)
-    return ranges.join(F.broadcast(shifts), "_range").select(position.alias(name), *rows.columns)
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
+    position = F.expr(f"array({', '.join(map(str, starts))})[_range] + _row")
+    return ranges.select(position.alias(name), *rows.columns)

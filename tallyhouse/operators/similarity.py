@@ -6,24 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
+from tallyhouse.session import shuffle_partitions
+
+_CHUNK_ROWS = 256
 
 
 def pairs_within_one_edit(rows: DataFrame, id_column: str, block: str, text: str) -> DataFrame:
     """Every pair of rows with equal ``block`` whose texts are at most one edit apart.
 
     Returns ``id``, the greater ``other_id``, and ``edits``. Rows with equal text are matched as
-    one spelling and only listed at the end, so copies cost no more than the pairs they form.
+    one spelling and only listed at the end, so copies cost no more than the pairs they form. A
+    spelling's rows are cut into chunks, so that many tasks share the listing of a large group.
     """
     rows = rows.select(F.col(id_column).alias("id"), block, text).dropna()
-    spellings = materialize(rows.groupBy(block, text).agg(F.min("id").alias("spelling")), "texts")
-    members = rows.join(spellings, [block, text]).select("id", "spelling")
-    same = spellings.select("spelling", F.col("spelling").alias("other_spelling"))
-    related = same.union(_neighbouring_spellings(spellings, block, text))
-    others = members.toDF("other_id", "other_spelling")
+    spellings = rows.groupBy(block, text).agg(
+        F.min("id").alias("spelling"), F.ceil(F.count("*") / _CHUNK_ROWS).alias("chunks")
+    )
+    spellings = materialize(spellings, "spellings")
+    members = rows.join(spellings, [block, text])
+    others = members.select("id", "spelling", F.pmod(F.xxhash64("id"), "chunks"))
+    others = others.toDF("other_id", "other_spelling", "chunk")
+
+    same = spellings.select("spelling", F.col("spelling").alias("other_spelling"), "chunks")
+    related = same.unionByName(_neighbouring_spellings(spellings, block, text))
     differ = F.col("spelling") != F.col("other_spelling")
     return (
-        related.join(members, "spelling")
-        .join(others, "other_spelling")
+        related.join(members.select("id", "spelling"), "spelling")
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .repartition(shuffle_partitions(rows.sparkSession), "other_spelling", "chunk")
+        .join(others, ["other_spelling", "chunk"])
         .where(differ | (F.col("id") < F.col("other_id")))
         .select(
             F.least("id", "other_id").alias("id"),
@@ -34,14 +45,17 @@ def pairs_within_one_edit(rows: DataFrame, id_column: str, block: str, text: str
 
 
 def _neighbouring_spellings(spellings: DataFrame, block: str, text: str) -> DataFrame:
-    """Pairs of distinct spellings exactly one edit apart.
+    """Pairs of distinct spellings exactly one edit apart, with the ``chunks`` of the second.
 
     Two such texts become equal when at most one character is deleted from each (Bocek et al.,
     "Fast Similarity Search in Large Dictionaries", 2007). Texts meet only under the hashes of
     those deletions, so the size of a block doesn't matter.
     """
     gap = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
-    signatures = spellings.withColumn("gap", gap).select(
+    # Within a run of equal characters, every deletion gives the same text.
+    ends_run = F.substring(text, F.col("gap"), 1) != F.substring(text, F.col("gap") + 1, 1)
+    gaps = spellings.withColumn("gap", gap).where(ends_run | (F.col("gap") > F.length(text)))
+    signatures = gaps.select(
         F.xxhash64(block, F.overlay(text, F.lit(""), "gap", 1)).alias("signature"), "spelling"
     )
     # Spark would judge the signatures by the size of the texts, and broadcast far too many.
@@ -52,9 +66,8 @@ def _neighbouring_spellings(spellings: DataFrame, block: str, text: str) -> Data
         .select("spelling", "other_spelling")
         .distinct()
     )
-    texts = spellings.select("spelling", block, text)
-    compared = candidates.join(texts, "spelling").join(
-        texts.toDF("other_spelling", "other_block", "other_text"), "other_spelling"
+    compared = candidates.join(spellings.drop("chunks"), "spelling").join(
+        spellings.toDF("other_block", "other_text", "other_spelling", "chunks"), "other_spelling"
     )
     close = (F.col(block) == F.col("other_block")) & (F.levenshtein(text, "other_text", 1) == 1)
-    return compared.where(close).select("spelling", "other_spelling")
+    return compared.where(close).select("spelling", "other_spelling", "chunks")

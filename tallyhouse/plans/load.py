@@ -140,4 +140,4 @@ class Merger:
             restamp_unchanged=self._options.restamp_unchanged,
             gap_free_ids=self._options.gap_free_ids,
         )
-        return self._draft.write(table, merged, months).where(F.col("action") != KEPT)
+        return self._draft.write(table, *merged, months=months).where(F.col("action") != KEPT)

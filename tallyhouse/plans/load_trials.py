@@ -6,6 +6,7 @@ in a scratch warehouse, and returns what that job published. The folder is only
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from tallyhouse.plans.load import LoadOptions, load, load_table
 from tallyhouse.plans.repair import remove_unmatchable, repair_twins
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.parquet import read_table, read_tables
-from tallyhouse.sources.systems import EXTERNAL, Source
+from tallyhouse.sources.systems import EXTERNAL, SOURCES, Source
 from tallyhouse.warehouse.audit import (
     load_summary,
     orders_in_detail,
@@ -41,14 +42,24 @@ from tallyhouse.warehouse.audit import (
 )
 from tallyhouse.warehouse.catalog import trial_warehouse
 from tallyhouse.warehouse.lookups import resolve_ids
-from tallyhouse.warehouse.releases import Warehouse
+from tallyhouse.warehouse.releases import Release, Warehouse
 from tallyhouse.warehouse.star import Star
 
 
+def _trial_load(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime,
+    sources: Sequence[Source] = SOURCES,
+    options: LoadOptions = LoadOptions(),
+) -> Release:
+    delivery = Delivery.read(spark, folder, sources)
+    return load(trial_warehouse(spark, folder), delivery, run_time, options)
+
+
 def warehouse_load(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load all sources; return every order afterwards, with its details and what happened to it."""
-    release = load(trial_warehouse(spark, folder), Delivery.read(spark, folder), run_time)
-    return orders_in_detail(release)
+    return orders_in_detail(_trial_load(spark, folder, run_time))
 
 
 def warehouse_first_load(
@@ -66,7 +77,7 @@ def warehouse_load_replay(
 
     The second load changes nothing and inserts only the rows whose key can never match.
     """
-    warehouse, delivery = trial_warehouse(spark, folder), Delivery.read(spark, folder)
+    delivery, warehouse = Delivery.read(spark, folder), trial_warehouse(spark, folder)
     releases = [load(warehouse, delivery, run_time + timedelta(days=night)) for night in (0, 1)]
     return stack(
         load_summary(release).select(F.lit(number).alias("run_number"), "*")
@@ -78,23 +89,20 @@ def external_source_onboarding(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, source: Source = EXTERNAL
 ) -> DataFrame:
     """Load one new source's whole history, and count what it adds to and changes in each table."""
-    delivery = Delivery.read(spark, folder, [source])
-    return load_summary(load(trial_warehouse(spark, folder), delivery, run_time))
+    return load_summary(_trial_load(spark, folder, run_time, [source]))
 
 
 def load_changed_only(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load without restamping rows that stay the same, and list each overwritten value."""
-    warehouse, delivery = trial_warehouse(spark, folder), Delivery.read(spark, folder)
     options = LoadOptions(restamp_unchanged=False)
-    return overwritten_values(load(warehouse, delivery, run_time, options))
+    return overwritten_values(_trial_load(spark, folder, run_time, options=options))
 
 
 def order_status_transitions(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Load all sources, and count how the matched orders move between statuses, or back."""
-    release = load(trial_warehouse(spark, folder), Delivery.read(spark, folder), run_time)
-    return status_transitions(release)
+    return status_transitions(_trial_load(spark, folder, run_time))
 
 
 def _merge_dimension(

@@ -30,7 +30,7 @@ from tallyhouse.warehouse.star import Star
 
 def full_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load all sources and recreate the customer report; return it with its logged load date."""
-    warehouse, delivery = trial_warehouse(spark, folder), Delivery.read(spark, folder)
+    delivery, warehouse = Delivery.read(spark, folder), trial_warehouse(spark, folder)
     release = run(warehouse, delivery, run_time, reset=True)
     logged = last_load_date(release, CUSTOMER_REPORT)
     return release.read(REPORT).withColumn("load_date", F.lit(logged))
@@ -58,7 +58,7 @@ def nightly_load_and_refresh(
 
 def full_run_strict(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Attempt a run that tolerates no bad data; return each table's violations and final size."""
-    warehouse, delivery = trial_warehouse(spark, folder), Delivery.read(spark, folder)
+    delivery, warehouse = Delivery.read(spark, folder), trial_warehouse(spark, folder)
     reset_report(warehouse)
     try:
         run(warehouse, delivery, run_time, reset=True, options=LoadOptions(strict=True))

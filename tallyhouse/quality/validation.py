@@ -48,7 +48,7 @@ def with_reasons(staged: DataFrame) -> DataFrame:
 def validate(warehouse: Warehouse, delivery: Delivery) -> Release:
     """Split a delivery's staged rows into a valid and a quarantine table, and publish both."""
     draft = warehouse.begin()
-    draft.write_split(with_reasons(delivery.staged()), F.isnull("reasons"), VALID, QUARANTINE)
+    draft.write_split(VALID, QUARANTINE, with_reasons(delivery.staged()), faults="reasons")
     return draft.publish()
 
 

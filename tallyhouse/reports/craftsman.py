@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyhouse.functions.dates import completion_days, order_month, report_period
+from tallyhouse.functions.dates import median_completion_days, order_month, report_period
 from tallyhouse.functions.money import platform_fee
 from tallyhouse.functions.status import status_counts
 from tallyhouse.functions.text import most_frequent
@@ -47,7 +47,7 @@ def craftsman_months(star: Star) -> DataFrame:
         platform_fee(sales).alias("platform_money"),
         F.count("*").alias("count_order"),
         *status_counts(),
-        F.median(completion_days()).alias("median_time_order_completed"),
+        median_completion_days().alias("median_time_order_completed"),
         most_frequent("product_type").alias("top_product_category"),
         F.max(F.greatest(*map(stamp_of, DIMENSIONS))).alias("dimension_stamp"),
     )

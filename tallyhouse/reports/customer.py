@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField
 
-from tallyhouse.functions.dates import completion_days, order_month, report_period
+from tallyhouse.functions.dates import median_completion_days, order_month, report_period
 from tallyhouse.functions.money import average_price, platform_fee
 from tallyhouse.functions.status import status_counts
 from tallyhouse.functions.text import most_frequent
@@ -21,6 +21,7 @@ from tallyhouse.model import (
     Table,
     column,
 )
+from tallyhouse.operators.constraints import screen
 from tallyhouse.operators.ranking import most_common, most_common_with_counts, top_rows
 from tallyhouse.reports.definition import ROW_ID, MonthlyReport
 from tallyhouse.warehouse.star import Star, stamp_of
@@ -62,40 +63,62 @@ REPORT = Table(
 )
 
 
-def customer_months(star: Star) -> DataFrame:
-    """One row per customer and month, before constraints; undated orders form a null month.
+def _monthly_figures(star: Star) -> DataFrame:
+    """What a customer's orders of one month add up to; undated orders form a null month.
 
     Every aggregate combines within a task first, and the median and the favourite category keep
     one counter per distinct value, so a customer with a third of all orders costs no more than
     many small ones. Customers are joined to the finished months, not to the orders.
     """
-    orders = star.joined(CRAFTSMEN, PRODUCTS)
     spend = F.sum("product_price")
-    months = orders.groupBy("customer_id", order_month()).agg(
-        spend.alias("customer_money"),
-        platform_fee(spend).alias("platform_money"),
-        F.count("*").alias("count_order"),
-        average_price("product_price").alias("avg_price_order"),
-        F.median(completion_days()).alias("median_time_order_completed"),
-        most_frequent("product_type").alias("top_product_category"),
-        *status_counts(),
-        F.max(F.greatest(stamp_of(CRAFTSMEN), stamp_of(PRODUCTS))).alias("dimension_stamp"),
+    months = (
+        star.joined(CRAFTSMEN, PRODUCTS)
+        .groupBy("customer_id", order_month())
+        .agg(
+            spend.alias("customer_money"),
+            platform_fee(spend).alias("platform_money"),
+            F.count("*").alias("count_order"),
+            average_price("product_price").alias("avg_price_order"),
+            median_completion_days().alias("median_time_order_completed"),
+            most_frequent("product_type").alias("top_product_category"),
+            *status_counts(),
+            F.max(F.greatest(stamp_of(CRAFTSMEN), stamp_of(PRODUCTS))).alias("dimension_stamp"),
+        )
     )
-    favourites = most_common(orders, ["customer_id"], "craftsman_id", "top_craftsman_id")
-    return months.join(favourites.join(star[CUSTOMERS], "customer_id"), "customer_id").select(
-        *REPORT.columns[1:-1],
-        report_period(),
-        F.greatest("dimension_stamp", STAMP).alias("dimension_stamp"),
+    return months.join(star[CUSTOMERS], "customer_id").withColumns(
+        {"report_period": report_period(), "dimension_stamp": F.greatest("dimension_stamp", STAMP)}
     )
 
 
+def customer_months(star: Star) -> DataFrame:
+    """One row per customer and month, before the report's constraints are applied."""
+    orders = star.joined(CRAFTSMEN, PRODUCTS)
+    favourites = most_common(orders, ["customer_id"], "craftsman_id", "top_craftsman_id")
+    rows = _monthly_figures(star).join(favourites, "customer_id")
+    return rows.select(*REPORT.columns[1:], "dimension_stamp")
+
+
 CUSTOMER_REPORT = MonthlyReport(REPORT, "load_dates", "customer_id", customer_months)
 
 
+def verdicts(star: Star) -> DataFrame:
+    """Each customer month's ``violations``, without the work that can't bear on them.
+
+    The median may be null, and a customer with an order always has a favourite craftsman.
+    """
+    fields = [field for field in CUSTOMER_REPORT.value_fields if field.name != "top_craftsman_id"]
+    screened = screen(_monthly_figures(star), fields)
+    return screened.select(*CUSTOMER_REPORT.key, "count_order", "violations")
+
+
 def favourite_categories(star: Star) -> DataFrame:
     """Each customer's most ordered product type in each month, with the counts behind it."""
-    orders = star.dated().joined().withColumn("month", order_month())
-    return most_common_with_counts(orders, ["customer_id", "month"], "product_type").select(
+    winners = star.dated().per_customer(
+        lambda orders: most_common_with_counts(
+            orders.withColumn("month", order_month()), ["customer_id", "month"], "product_type"
+        )
+    )
+    return winners.select(
         "customer_id",
         report_period(),
         F.col("product_type").alias("top_product_category"),
@@ -107,7 +130,9 @@ def favourite_categories(star: Star) -> DataFrame:
 
 def favourite_craftsmen(star: Star) -> DataFrame:
     """The craftsman each customer has ordered from most, with the counts behind the choice."""
-    winners = most_common_with_counts(star.joined(), ["customer_id"], "craftsman_id")
+    winners = star.per_customer(
+        lambda orders: most_common_with_counts(orders, ["customer_id"], "craftsman_id")
+    )
     return winners.join(star[CRAFTSMEN], "craftsman_id").select(
         "customer_id",
         F.col("craftsman_id").alias("top_craftsman_id"),

@@ -7,13 +7,25 @@ harmless, because recomputing a row gives the same row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import stamp
-from tallyhouse.model import DIMENSIONS, ORDERS, STAMP, STAR_TABLES
+from tallyhouse.model import (
+    CRAFTSMEN,
+    CUSTOMERS,
+    DIMENSIONS,
+    ORDERS,
+    PRODUCTS,
+    STAMP,
+    STAR_TABLES,
+    MergedTable,
+)
 from tallyhouse.session import estimated_bytes, for_each
 from tallyhouse.warehouse.star import Star, stamp_of
 
@@ -23,9 +35,9 @@ NARROW_FROM_BYTES = 64 << 20
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def is_changed(since: date) -> Column:
-    """True for a joined order that is changed."""
-    return F.greatest(*map(stamp_of, STAR_TABLES)) > stamp(since)
+def is_changed(since: date, tables: Sequence[MergedTable] = STAR_TABLES) -> Column:
+    """True for a joined order whose row in one of the tables was written after the date."""
+    return reduce(or_, (F.col(stamp_of(table)) > stamp(since) for table in tables))
 
 
 def narrow_to_changes(
@@ -68,25 +80,32 @@ def touched_owners(star: Star, owner: str, since: date) -> DataFrame:
     )
 
 
-def refresh_workload(star: Star, report_rows: DataFrame, owner: str, since: date) -> DataFrame:
-    """Whom a refresh would recompute, whether the report knows them, and how many orders each has.
+def refresh_workload(star: Star, report_rows: DataFrame, since: date) -> DataFrame:
+    """The customers to recompute, whether the report knows them, and how many orders each has.
 
-    ``dimension_only_orders`` are changed through a dimension row alone.
+    ``dimension_only_orders`` are changed through a dimension row alone. A changed customer row
+    changes all that customer's orders, so it is consulted only after they are counted.
     """
-    changed, own_row_is_old = is_changed(since), F.col(stamp_of(ORDERS)) <= stamp(since)
-    counts = star.joined().groupBy(owner).agg(
-        F.count_if(changed).alias("changed_orders"),
-        F.count_if(changed & own_row_is_old).alias("dimension_only_orders"),
-        F.count("*").alias("all_orders"),
+    counts = (
+        star.joined(CRAFTSMEN, PRODUCTS)
+        .groupBy("customer_id")
+        .agg(
+            F.count_if(is_changed(since, [ORDERS])).alias("restamped"),
+            F.count_if(is_changed(since, [ORDERS, CRAFTSMEN, PRODUCTS])).alias("affected"),
+            F.count("*").alias("all_orders"),
+        )
     )
-    known = report_rows.groupBy(owner).count()
+    changed = F.when(F.col(STAMP) > stamp(since), F.col("all_orders")).otherwise(F.col("affected"))
     return (
-        counts.where("changed_orders > 0")
-        .join(known, owner, "left")
+        counts.join(star[CUSTOMERS], "customer_id")
+        .where(changed > 0)
+        .join(report_rows.groupBy("customer_id").count(), "customer_id", "left")
         .select(
-            owner,
+            "customer_id",
             F.isnotnull("count").alias("is_known"),
-            F.coalesce("count", F.lit(0)).alias("report_rows"),
-            *counts.columns[1:],
+            F.zeroifnull("count").alias("report_rows"),
+            changed.alias("changed_orders"),
+            (changed - F.col("restamped")).alias("dimension_only_orders"),
+            "all_orders",
         )
     )

@@ -15,6 +15,7 @@ from tallyhouse.reports.customer import (
     favourite_categories,
     favourite_craftsmen,
     strongest_months,
+    verdicts,
 )
 from tallyhouse.reports.delta import changed_orders, refresh_workload
 from tallyhouse.warehouse.star import Star, stamp_of
@@ -33,8 +34,8 @@ def customers_to_refresh(
 ) -> DataFrame:
     """The customers to recompute in the report as it stood at ``since``, and their history."""
     star = Star.read(spark, folder)
-    report = CUSTOMER_REPORT.screened(star.orders_loaded_by(since)).where(F.isnull("violations"))
-    return refresh_workload(star, report, CUSTOMER_REPORT.owner, since)
+    report = verdicts(star.orders_loaded_by(since)).where(F.isnull("violations"))
+    return refresh_workload(star, report, since)
 
 
 def top_category_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,5 +55,5 @@ def customer_report_one_row(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The customer months that the report rejects, with each column that is null or too large."""
-    violations = list_violations(CUSTOMER_REPORT.screened(Star.read(spark, folder)))
+    violations = list_violations(verdicts(Star.read(spark, folder)))
     return violations.select(*CUSTOMER_REPORT.key, "column_name", "violation", "count_order")

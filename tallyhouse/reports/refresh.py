@@ -60,16 +60,12 @@ def refresh(
         reset(draft, report)
     since = last_load_date(draft, report)
     touched = draft.write(report.touched, touched_owners(report.scope(star), report.owner, since))
-
-    def advance_log() -> Advance:
-        advance = measure_advance(touched, since, run_time)
-        day = advance.load_date_with_fact if count_fact_stamps else advance.load_date
-        log_load_date(draft, report, day)
-        return advance
-
-    advance, _ = concurrently(
-        draft.spark, advance_log, lambda: recompute(draft, report, star, touched)
-    )
+    advance = measure_advance(touched, since, run_time)
+    day = advance.load_date_with_fact if count_fact_stamps else advance.load_date
+    jobs = [lambda: log_load_date(draft, report, day)]
+    if advance.touched_owners:
+        jobs.append(lambda: recompute(draft, report, star, touched))
+    concurrently(draft.spark, *jobs)
     return advance
 
 
@@ -90,14 +86,16 @@ def recompute(draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame
 
 def _store(draft: Draft, report: MonthlyReport, rows: DataFrame) -> DataFrame:
     """Write screened rows in one pass: those that fit as the report, the others aside."""
-    written = draft.write_split(rows, F.isnull("violations"), report.table, report.rejected)
+    written = draft.write_split(report.table, report.rejected, rows, faults="violations")
     check_primary_key(draft.read(report.table), report.table)
     return written
 
 
 def rows_with_actions(release: Release, report: MonthlyReport) -> DataFrame:
-    """The report, telling whether its latest build or refresh inserted, updated or kept a row."""
+    """The report, telling whether this release inserted, updated or kept each row."""
     parts = release.stored(report.table).parts
+    if any(part.release < release.number for part in parts):
+        return release.read(report.table).withColumn("action", F.lit(KEPT))
     return release.read_parts(parts, report.table.schema.add("action", TEXT))
 
 

@@ -16,6 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -29,7 +30,7 @@ from tallyhouse.model import Table
 from tallyhouse.operators.constraints import check_schema, conform
 from tallyhouse.operators.frames import empty
 from tallyhouse.scratch import scratch_location
-from tallyhouse.session import estimated_bytes
+from tallyhouse.session import concurrently, estimated_bytes
 
 # Below this size, month folders would only make many small files.
 SPLIT_FROM_BYTES = 1 << 30
@@ -128,6 +129,7 @@ class Release:
     number: int
     tables: dict[str, StoredTable]
     marks: dict[str, Any]
+    _opened: dict[tuple, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -149,9 +151,13 @@ class Release:
         return self.read_parts(parts, StructType.fromJson(stored.schema))
 
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        """The rows in some folders. They never change, so their files are listed only once."""
         if not parts:
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+        paths = tuple(part.path for part in parts)
+        if (key := (paths, schema.json())) not in self._opened:
+            self._opened[key] = self.spark.read.schema(schema).parquet(*paths)
+        return self._opened[key]
 
     def months_in(self, table: Table, rows: DataFrame) -> Months:
         """The months that the rows fall in, or None if the table has no month folders to skip."""
@@ -185,27 +191,29 @@ class Draft(Release):
         self.ensure(table)
         self._set_parts(table, [Part(path, self.number) for path in paths])
 
-    def write(self, table: Table, rows: DataFrame, months: Months = None) -> DataFrame:
+    def write(self, table: Table, *pieces: DataFrame, months: Months = None) -> DataFrame:
         """Replace what ``read(table, months)`` returns, and return the rows as written.
 
-        Columns beyond the declared ones are stored as an audit trail that ``read`` leaves out.
+        Several pieces, all with the same columns, are written side by side. Columns beyond the
+        declared ones are stored as an audit trail that ``read`` leaves out.
         """
         self.ensure(table)
         untouched = [part for part in self.stored(table).parts if not part.may_hold(months)]
-        rows = conform(rows, table)
-        written = self._write_parts(table, rows)
+        pieces = [conform(rows, table) for rows in pieces]
+        writes = (partial(self._write_parts, table, rows) for rows in pieces)
+        written = [part for parts in concurrently(self.spark, *writes) for part in parts]
         self._set_parts(table, untouched + written)
-        return self.read_parts(written, rows.schema)
+        return self.read_parts(written, pieces[0].schema)
 
-    def write_split(self, rows: DataFrame, fits: Column, table: Table, aside: Table) -> DataFrame:
-        """Replace two tables in one pass: one by the rows that fit, the other by the rest.
+    def write_split(self, table: Table, aside: Table, rows: DataFrame, faults: str) -> DataFrame:
+        """Replace two tables in one pass; rows go aside if their column ``faults`` is not null.
 
         Returns all rows as written.
         """
-        rows = conform(rows, table, only_where=fits)
+        rows = conform(rows, table, only_where=f"{faults} IS NULL")
         check_schema(rows.schema, aside)
         folder = Folder(self.spark, self.new_path(table))
-        rows.withColumn("fits", fits).write.partitionBy("fits").parquet(folder.location)
+        rows.withColumn("fits", F.isnull(faults)).write.partitionBy("fits").parquet(folder.location)
         for target, name in ((table, "fits=true"), (aside, "fits=false")):
             self.attach(target, *([f"{folder.location}/{name}"] if folder.has(name) else []))
         return self.read_parts(self.stored(table).parts + self.stored(aside).parts, rows.schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -83,6 +83,15 @@ class Star:
             rows = rows.join(details, dimension.id_column)
         return rows
 
+    def per_customer(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Summarise the joined orders in a way that keeps ``customer_id`` apart.
+
+        Unknown customers are dropped from the summary instead of from the orders. That saves a
+        shuffle of the fact by its most uneven key.
+        """
+        summary = summarise(self.joined(CRAFTSMEN, PRODUCTS))
+        return summary.join(self[CUSTOMERS].select("customer_id"), "customer_id")
+
     def flat_orders(self) -> DataFrame:
         """Joined orders with their period and completion time, for jobs that keep every row.
 

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -5,6 +5,8 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import FORECAST_DATE
@@ -47,7 +49,7 @@ def test_recent_products_are_typed_correctly_and_the_saved_model_scores_alone(
     assert np.mean([known == predicted for known, predicted in typed]) >= 0.8
 
     vase = {"product_name": None, "product_description": "zzz " * 5000 + "hand-thrown clay vase"}
-    scored = product_types.predict(frame(spark, PRODUCTS, vase), model)
+    scored = product_types.predict(frame(spark, PRODUCTS, vase), PipelineModel.load(model))
     assert values(scored, "predicted_type") == ["ceramics"]
 
 
@@ -86,8 +88,9 @@ def test_repeat_orders_are_ranked_well_without_a_look_at_the_future(spark, sampl
     assert area_under_curve >= 0.78
 
     past = read_table(spark, sample_folder, ORDERS).where(F.col("order_created_date") < FORECAST_DATE)
-    assert repeat_orders.train(past, FORECAST_DATE, str(tmp_path / "model"))
-    blind = repeat_orders.predict(past, FORECAST_DATE, str(tmp_path / "model"))
+    repeat_orders.train(past, FORECAST_DATE, str(tmp_path / "model"))
+    saved = LogisticRegressionModel.load(str(tmp_path / "model"))
+    blind = repeat_orders.predict(past, FORECAST_DATE, saved)
     assert values(blind, "customer_id", "probability") == values(result, "customer_id", "probability")
 
 
