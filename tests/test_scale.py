@@ -1,5 +1,6 @@
 """Properties that matter on a cluster: hot keys are split, and lost work is redone harmlessly."""
 
+import re
 import threading
 from contextlib import contextmanager
 from datetime import date
@@ -26,6 +27,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "24",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
@@ -79,13 +81,14 @@ def test_the_report_stays_in_the_jvm_and_reads_only_its_columns(star, configure)
         assert unwanted not in plan
 
 
-def test_a_small_delivery_is_merged_without_shuffling_the_fact(star, configure):
+def test_a_small_delivery_is_merged_without_shuffling_the_fact(spark, star, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
-    candidates = star[ORDERS].where("order_id < 5").select(*ORDERS.key, *ORDERS.attributes)
+    known_and_new = star[ORDERS].where("order_id < 5").union(frame(spark, ORDERS, {}))
+    candidates = known_and_new.select(*ORDERS.key, *ORDERS.attributes)
     former, new = merge(star[ORDERS], materialize(candidates, "few"), ORDERS, TONIGHT, 60_000)
     assert "Exchange hashpartitioning" not in final_plan(former)
-    lines = final_plan(new).splitlines()
-    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines)
+    below_the_key_shuffle = final_plan(new).rpartition("HashAggregate")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_the_key_shuffle)
 
 
 @contextmanager
