@@ -1,15 +1,16 @@
-"""Craftsmen that a customer hasn't tried yet, learned from what other customers combine.
+"""Craftsmen that a customer hasn't tried yet, learned from what similar customers order.
 
-Two craftsmen are alike if customers tend to discover one shortly after the other. A customer is
-offered the craftsmen most like their own, and then the most popular ones. Every step is linear in
-the number of customer-craftsman links; no customer is ever scored against all craftsmen.
+A customer's taste is named after their most telling craftsman: one they order from often and few
+others know. The customers of a taste vote for their craftsmen, which gives each taste a chart. A
+customer is offered the best untried craftsmen of their taste's chart, then those of the overall
+chart. Every link takes part and no chart is cut short, yet the work is linear in the links.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import TRAINING_CUTOFF
@@ -18,7 +19,6 @@ from tallyhouse.operators.frames import lookup_table
 from tallyhouse.operators.numbering import with_position
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.scratch import materialize
-from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.warehouse.catalog import publish_table
 from tallyhouse.warehouse.releases import Warehouse
@@ -34,83 +34,82 @@ RECOMMENDATIONS = Table(
 )
 
 _LINK = ["customer_id", "craftsman_id"]
-# A craftsman is paired with this many of the customer's next discoveries.
-_CONTEXT = 6
-# The model keeps each craftsman's nearest neighbours; weaker likeness is mostly chance.
-_NEIGHBOURS = 12
-# A customer with more craftsmen than this is read as several, each with a share of the weight.
-_TRAIL_LENGTH = 64
 
 
 def recommend(orders: DataFrame, size: int = 5) -> DataFrame:
     """For every customer, ``size`` craftsmen they haven't ordered from, or all if fewer exist."""
-    links = orders.groupBy(_LINK).agg(F.min("order_created_date").alias("discovered"))
-    links = materialize(links, "links")
-    audiences = links.groupBy("craftsman_id").agg(F.count("*").alias("audience"))
-    chart, neighbours = concurrently(
-        orders.sparkSession,
-        lambda: with_position(audiences, [F.desc("audience"), "craftsman_id"], "place"),
-        lambda: materialize(_neighbours(links), "neighbours"),
+    links = materialize(_links_with_tastes(orders), "links")
+    charts = with_position(_votes(links), ["chart", F.desc("votes"), "craftsman_id"], "place")
+    offers = (
+        _untried_places(links, charts, size)
+        .join(charts, ["chart", "place"])
+        .groupBy(_LINK)
+        .agg(F.min("place").alias("place"))
     )
-
-    liked = (
-        links.join(neighbours, "craftsman_id")
-        .groupBy("customer_id", F.col("neighbour").alias("craftsman_id"))
-        .agg(F.round(F.sum("likeness"), 9).alias("score"))
-        .join(links, _LINK, "left_anti")
-    )
-    best_first = [F.desc("score"), "craftsman_id"]
-    liked = materialize(top_rows(liked, ["customer_id"], best_first, size), "liked")
-
-    served = liked.where(F.col("position") == size)
-    popular = _most_popular_untried(links.join(served, "customer_id", "left_anti"), chart, size)
-    offers = liked.drop("position").unionByName(popular)
-    offers = offers.groupBy(_LINK).agg(F.max("score").alias("score"))
-    return top_rows(offers, ["customer_id"], best_first, size).select(RECOMMENDATIONS.columns)
-
-
-def _neighbours(links: DataFrame) -> DataFrame:
-    """Each craftsman's nearest neighbours; ``likeness`` is their share of the craftsman's pairs."""
-    trails = lookup_table(links, ["customer_id"], F.ceil(F.count("*") / _TRAIL_LENGTH).alias("n"))
-    trail = Window.partitionBy("customer_id", F.pmod(F.xxhash64("craftsman_id"), F.col("n")))
-    trail = trail.orderBy("discovered", "craftsman_id")
-    upcoming = F.array(*(F.lead("craftsman_id", step + 1).over(trail) for step in range(_CONTEXT)))
-    pairs = (
-        links.join(trails, "customer_id")
-        .withColumn("upcoming", upcoming)
-        .select("craftsman_id", F.explode("upcoming").alias("neighbour"), "n")
-        .dropna()
-    )
-    both_ways = F.array(
-        F.struct("craftsman_id", "neighbour"),
-        F.struct(F.col("neighbour").alias("craftsman_id"), F.col("craftsman_id").alias("neighbour")),
+    return top_rows(offers, ["customer_id"], ["place"], size).select(RECOMMENDATIONS.columns)
+
+
+def _links_with_tastes(orders: DataFrame) -> DataFrame:
+    """Who ordered from whom, with the customer's ``taste`` and number of ``known`` craftsmen."""
+    links = orders.groupBy(_LINK).agg(F.count("*").alias("orders"))
+    audiences = lookup_table(links, ["craftsman_id"], F.count("*").alias("audience"))
+    telling = F.struct(F.col("orders") / F.log1p("audience"), "craftsman_id")
+    customers = lookup_table(
+        links.join(audiences, "craftsman_id"),
+        ["customer_id"],
+        F.max(telling)["craftsman_id"].alias("taste"),
+        F.count("*").alias("known"),
     )
-    weights = (
-        pairs.select(F.inline(both_ways), "n")
-        .groupBy("craftsman_id", "neighbour")
-        .agg(F.round(F.sum(1 / F.col("n")), 9).alias("weight"))
+    return links.join(customers, "customer_id")
+
+
+def _chart(taste: str | None = None) -> Column:
+    """The name of a taste's chart, or of the overall chart, which sorts behind all others."""
+    named_after = F.col(taste) if taste else F.lit(0).cast(BIGINT)
+    return F.struct(F.lit(taste is None).alias("overall"), named_after.alias("taste"))
+
+
+def _votes(links: DataFrame) -> DataFrame:
+    """Each chart's craftsmen with their votes. In a taste, a wholesale buyer's count for little.
+
+    Likeness is mutual, so a link also votes for the customer's taste in the craftsman's chart.
+    """
+
+    def vote(chart: Column, craftsman: str, weight: Column) -> Column:
+        return F.struct(chart.alias("chart"), F.col(craftsman).alias("craftsman_id"), weight)
+
+    weight = F.sqrt(F.col("orders") / F.col("known")).alias("weight")
+    votes = F.array(
+        vote(_chart("taste"), "craftsman_id", weight),
+        vote(_chart("craftsman_id"), "taste", weight),
+        vote(_chart(), "craftsman_id", F.lit(1.0).alias("weight")),
     )
-    nearest = top_rows(weights, ["craftsman_id"], [F.desc("weight"), "neighbour"], _NEIGHBOURS)
-    total = F.sum("weight").over(Window.partitionBy("craftsman_id"))
-    likeness = F.col("weight") / (total + _NEIGHBOURS)
-    return nearest.select("craftsman_id", "neighbour", likeness.alias("likeness"))
+    cast = links.select(F.inline(votes)).groupBy("chart", "craftsman_id")
+    return cast.agg(F.round(F.sum("weight"), 9).alias("votes"))
 
 
-def _most_popular_untried(links: DataFrame, chart: DataFrame, size: int) -> DataFrame:
-    """Offers that include each customer's ``size`` most popular untried craftsmen, scored below 0.
+def _untried_places(links: DataFrame, charts: DataFrame, size: int) -> DataFrame:
+    """Places in each customer's two charts, among them the ``size`` best that are still untried.
 
-    Such a craftsman stands within ``size`` places of the top of the chart, or within ``size``
-    places behind one that the customer knows. Only those places are looked up, and none is missed.
+    Such a place lies within ``size`` of the chart's top, or within ``size`` behind a craftsman
+    whom the customer knows, and never further down than all they know plus ``size``.
     """
-    known = links.join(chart, "craftsman_id").select("customer_id", "place")
-    top = links.select("customer_id", F.lit(0).alias("place")).distinct()
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + size))
+    place, top = F.col("place"), F.col("top")
+    tops = lookup_table(charts, ["chart"], F.min("place").alias("top"))
+    tried = links.withColumn("chart", F.explode(F.array(_chart("taste"), _chart()))).join(
+        charts.join(tops, "chart"), ["chart", "craftsman_id"]
+    )
+    behind = F.sequence(place, place + size)
+    # One link per customer is enough to bring in the top of the chart.
+    with_top = F.concat(behind, F.sequence(top, top + size - 1))
+    nearby = F.when(F.col("craftsman_id") == F.col("taste"), with_top).otherwise(behind)
     return (
-        known.union(top)
-        .select("customer_id", following.alias("place"))
-        .join(chart, "place")
-        .join(links, _LINK, "left_anti")
-        .select(*_LINK, (-F.col("place")).cast("double").alias("score"))
+        tried.withColumn("nearby", F.explode(nearby))
+        .where(F.col("nearby") < top + F.col("known") + size)
+        .groupBy("customer_id", "chart", "nearby")
+        .agg(F.bool_or(F.col("nearby") == place).alias("tried"))
+        .where(~F.col("tried"))
+        .select("customer_id", "chart", F.col("nearby").alias("place"))
     )
 
 

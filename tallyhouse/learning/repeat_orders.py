@@ -23,7 +23,7 @@ _RECENT_DAYS = (30, 90, 180, 365)
 
 
 def _customers_at(orders: DataFrame, day: Column) -> DataFrame:
-    """Customers with an order before the day: ``features`` of their past, and what they did next."""
+    """Customers with an order before the day: ``features`` of their past, and what came next."""
     created = F.col("order_created_date")
     age = F.when(created < day, F.datediff(day, created))
     follows = (created >= day) & (created < F.add_months(day, HORIZON_MONTHS))

@@ -43,7 +43,7 @@ def segment(habits: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
         return habits.withColumn("segment", F.lit(0))
     point = F.array(*(_standardised(log, *scale) for log, scale in zip(logs, scales)))
     points = habits.withColumn("features", array_to_vector(point))
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.003, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")
 
 

@@ -58,7 +58,7 @@ def _neighbouring_spellings(spellings: DataFrame, block: str, text: str) -> Data
     signatures = gaps.select(
         F.xxhash64(block, F.overlay(text, F.lit(""), "gap", 1)).alias("signature"), "spelling"
     )
-    # Spark would judge the signatures by the size of the texts, and broadcast far too many.
+    # Spark takes the signatures to be no larger than the texts, and would broadcast them.
     candidates = (
         signatures.hint("merge")
         .join(signatures.toDF("signature", "other_spelling"), "signature")

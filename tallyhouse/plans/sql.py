@@ -85,7 +85,8 @@ def _merged(table: MergedTable, offers: str, stored: str = "", run_stamp: str =
 
 def _load(stored: str = "", loaded: str = "new_", run_stamp: str = RUN_STAMP) -> str:
     """Common table expressions for the four tables after ``staged`` is loaded into them."""
-    offers = {each: _dimension_offers(each) for each in DIMENSIONS} | {ORDERS: _order_offers(loaded)}
+    offers = {each: _dimension_offers(each) for each in DIMENSIONS}
+    offers[ORDERS] = _order_offers(loaded)
     return ", ".join(
         f"{loaded}{table.name} AS MATERIALIZED ({_merged(table, offered, stored, run_stamp)})"
         for table, offered in offers.items()

@@ -147,7 +147,8 @@ SELECT strftime(o.order_created_date, '%Y-%m') AS report_period, count(*) AS sto
     count(*) - count(f.order_id) AS orphaned_orders, 0::BIGINT AS unaccounted_orders
 FROM f_order o
 LEFT JOIN ({FOUND_ORDERS}) f USING (order_id)
-LEFT JOIN ({CURRENT_REPORT}) r ON r.customer_id = f.customer_id AND r.report_period = f.report_period
+LEFT JOIN ({CURRENT_REPORT}) r
+    ON r.customer_id = f.customer_id AND r.report_period = f.report_period
 GROUP BY 1
 """
 

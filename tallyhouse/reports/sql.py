@@ -5,7 +5,7 @@ Report ids are open, so no statement returns them.
 
 from tallyhouse.model import FLAT_ORDER_FIELDS
 from tallyhouse.reports.customer import CUSTOMER_REPORT
-from tallyhouse.warehouse.sql import DATED_ORDERS, FOUND_ORDERS, LAST_REFRESH
+from tallyhouse.warehouse.sql import DATED_ORDERS, FOUND_ORDERS, LAST_REFRESH, union
 
 _FIELDS = CUSTOMER_REPORT.value_fields
 _BROKEN = {
@@ -132,7 +132,7 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
-CONSTRAINT_VIOLATIONS = f"WITH unscreened AS ({unscreened_report(FOUND_ORDERS)})" + "UNION ALL".join(
+CONSTRAINT_VIOLATIONS = f"WITH unscreened AS ({unscreened_report(FOUND_ORDERS)})" + union(
     f"""
     SELECT customer_id, report_period, '{name}' AS column_name, '{kind}' AS violation, count_order
     FROM unscreened WHERE {condition}

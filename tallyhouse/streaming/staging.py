@@ -111,7 +111,8 @@ def _append_unseen(draft: Draft, table: Table, batch: DataFrame) -> DataFrame:
     """
     draft.ensure(table)
     values = table.columns[:-1]
+    distinct = batch.select(values).distinct().withColumn("digest", row_digest(values))
     with Scratch(draft.spark, "batch") as scratch:
-        rows = scratch.keep(batch.select(values).distinct().withColumn("digest", row_digest(values)))
+        rows = scratch.keep(distinct)
         stored = draft.read(table, draft.months_in(table, rows))
         return draft.append(table, absent_from(rows, stored, ["digest"]))

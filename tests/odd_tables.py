@@ -34,7 +34,11 @@ _STAMPS = [
     datetime(2024, 12, 9),
     datetime(2024, 12, 9),
 ]
-_LATE_STAMPS = [datetime(2024, 12, 9, 0, 0, 0, 1), datetime(2024, 12, 16), datetime(2024, 12, 17, 14)]
+_LATE_STAMPS = [
+    datetime(2024, 12, 9, 0, 0, 0, 1),
+    datetime(2024, 12, 16),
+    datetime(2024, 12, 17, 14),
+]
 
 _POOLS = {
     "id": _IDS,

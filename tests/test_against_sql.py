@@ -20,6 +20,7 @@ from tallyhouse.quality import (
 from tallyhouse.quality import sql as quality_sql
 from tallyhouse.reports import previews
 from tallyhouse.reports import sql as reports_sql
+from tallyhouse.session import for_each
 from tallyhouse.sources import sql as sources_sql
 from tallyhouse.sources.delivery import stage_sources
 from tallyhouse.sources.parquet import read_table
@@ -92,34 +93,62 @@ def each(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
+@pytest.fixture
+def in_every_folder(spark, sample_folder, odd_folder, empty_folder):
+    """Run a check on the three folders at once; one alone would leave most cores idle."""
+
+    def run(check):
+        def labelled(folder):
+            try:
+                check(folder)
+            except Exception as failure:
+                failure.add_note(f"on the tables in {folder}")
+                raise
+
+        for_each(spark, labelled, [sample_folder, odd_folder, empty_folder])
+
+    return run
+
+
 @each(EXACT)
-def test_result_equals_its_sql(spark, job, folder):
-    assert_matches_sql(job(spark, folder), EXACT[job], folder)
+def test_result_equals_its_sql(spark, job, in_every_folder):
+    in_every_folder(lambda folder: assert_matches_sql(job(spark, folder), EXACT[job], folder))
 
 
 @each(MERGES)
-def test_merge_equals_its_sql_and_extends_the_ids(spark, job, folder):
-    result = job(spark, folder)
-    own_id = result.columns[0]
-    assert_matches_sql(result, MERGES[job], folder, [own_id])
-    assert_ids_extend(result, own_id)
+def test_merge_equals_its_sql_and_extends_the_ids(spark, job, in_every_folder):
+    def check(folder):
+        result = job(spark, folder)
+        own_id = result.columns[0]
+        assert_matches_sql(result, MERGES[job], folder, [own_id])
+        assert_ids_extend(result, own_id)
+
+    in_every_folder(check)
 
 
 @each(REPORTS)
-def test_report_equals_its_sql_apart_from_new_ids(spark, job, folder):
-    result = job(spark, folder)
-    assert_unique(result, "id")
-    for name, dimension in (("customer_id", CUSTOMERS), ("top_craftsman_id", CRAFTSMEN)):
-        last_stored = read_table(spark, folder, dimension).agg(F.max(dimension.id_column)).first()[0]
-        result = result.withColumn(name, F.when(F.col(name) <= last_stored, F.col(name)))
-    assert_matches_sql(result, REPORTS[job], folder, ["id"])
-
-
-def test_first_load_equals_its_sql_with_one_id_per_key(spark, folder):
-    result = load_trials.warehouse_first_load(spark, folder)
-    ids = [table.id_column for table in STAR_TABLES]
-    assert_matches_sql(result, plans_sql.FIRST_LOAD, folder, ids)
-    assert_unique(result, "order_id")
-    for dimension in DIMENSIONS:
-        links = set(values(result, dimension.id_column, *dimension.key))
-        assert len(links) == len({link[0] for link in links}) == len({link[1:] for link in links})
+def test_report_equals_its_sql_apart_from_new_ids(spark, job, in_every_folder):
+    def check(folder):
+        result = job(spark, folder)
+        assert_unique(result, "id")
+        for name, dimension in (("customer_id", CUSTOMERS), ("top_craftsman_id", CRAFTSMEN)):
+            stored_ids = values(read_table(spark, folder, dimension), dimension.id_column)
+            is_stored = F.col(name) <= max(stored_ids, default=0)
+            result = result.withColumn(name, F.when(is_stored, F.col(name)))
+        assert_matches_sql(result, REPORTS[job], folder, ["id"])
+
+    in_every_folder(check)
+
+
+def test_first_load_equals_its_sql_with_one_id_per_key(spark, in_every_folder):
+    def check(folder):
+        result = load_trials.warehouse_first_load(spark, folder)
+        ids = [table.id_column for table in STAR_TABLES]
+        assert_matches_sql(result, plans_sql.FIRST_LOAD, folder, ids)
+        assert_unique(result, "order_id")
+        for dimension in DIMENSIONS:
+            links = set(values(result, dimension.id_column, *dimension.key))
+            assert len({link[0] for link in links}) == len(links)
+            assert len({link[1:] for link in links}) == len(links)
+
+    in_every_folder(check)

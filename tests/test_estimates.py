@@ -62,7 +62,8 @@ def test_buyer_summaries_of_separate_loads_add_up_without_counting_anyone_twice(
 
 
 def test_heavy_keys_hold_every_frequent_key_and_no_rare_one(spark, folder):
-    found, counts = by_key(heavy_keys_approx(spark, folder).collect()), exact(sql.KEY_COUNTS, folder)
+    found = by_key(heavy_keys_approx(spark, folder).collect())
+    counts = exact(sql.KEY_COUNTS, folder)
     total = sum(orders for (orders,) in counts.values()) // 3
     assert found.keys() >= {key for key, (orders,) in counts.items() if orders >= total / 100}
     for key, (estimate, total_orders) in found.items():

@@ -53,6 +53,13 @@ def test_recent_products_are_typed_correctly_and_the_saved_model_scores_alone(
     assert values(scored, "predicted_type") == ["ceramics"]
 
 
+def test_a_catalogue_of_one_type_and_no_text_can_be_learned(spark, tmp_path):
+    blank = frame(spark, PRODUCTS, {"product_name": None, "product_description": None})
+    model = product_types.train(blank.withColumn("known_type", F.lit("soap")), str(tmp_path / "m"))
+    scored = product_types.predict(frame(spark, PRODUCTS, {}), model)
+    assert values(scored, "predicted_type") == ["soap"]
+
+
 def test_without_training_rows_there_is_no_prediction(spark, odd_folder):
     for job in (product_types.product_type_prediction, lead_times.completion_days_prediction):
         result = job(spark, odd_folder, cutoff=date(2000, 1, 1))
@@ -87,11 +94,12 @@ def test_repeat_orders_are_ranked_well_without_a_look_at_the_future(spark, sampl
     area_under_curve = (np.sign(returned[:, None] - gone[None, :]).mean() + 1) / 2
     assert area_under_curve >= 0.78
 
-    past = read_table(spark, sample_folder, ORDERS).where(F.col("order_created_date") < FORECAST_DATE)
+    orders = read_table(spark, sample_folder, ORDERS)
+    past = orders.where(F.col("order_created_date") < FORECAST_DATE)
     repeat_orders.train(past, FORECAST_DATE, str(tmp_path / "model"))
     saved = LogisticRegressionModel.load(str(tmp_path / "model"))
     blind = repeat_orders.predict(past, FORECAST_DATE, saved)
-    assert values(blind, "customer_id", "probability") == values(result, "customer_id", "probability")
+    assert values(blind.drop("ordered_again")) == values(result.drop("ordered_again"))
 
 
 def recommendations_and_links(spark, folder):
@@ -107,8 +115,8 @@ def recommendations_and_links(spark, folder):
     craftsmen = set().union(*known.values())
     assert offered.keys() <= known.keys()
     for customer, own in known.items():
-        untried = craftsmen - own
-        assert len(offered[customer]) == len(untried & set(offered[customer])) == min(5, len(untried))
+        offers, untried = offered[customer], craftsmen - own
+        assert len(offers) == len(untried & set(offers)) == min(5, len(untried))
     return offered, known, later
 
 

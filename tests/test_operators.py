@@ -36,7 +36,8 @@ def test_positions_have_no_gaps_across_ranges(spark, configure):
     draw = random.Random(1)
     words = ["".join(draw.choices("aZ ～\U0001f381", k=4)) for _ in range(2000)]
     rows = spark.createDataFrame([(word,) for word in words], "word string")
-    assert values(with_position(rows, ["word"], "n", after=10)) == list(enumerate(sorted(words), 11))
+    numbered = with_position(rows, ["word"], "n", after=10)
+    assert values(numbered) == list(enumerate(sorted(words), 11))
 
 
 def test_exact_quantiles_equal_numpys(spark):

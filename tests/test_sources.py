@@ -45,11 +45,10 @@ def test_a_row_that_two_sources_send_is_staged_once_even_with_nulls(spark):
 
 def test_an_offer_is_found_by_both_ids(spark):
     orders, offers = OFFERS.tables
+    no_product = {"product_id": None}
     tables = {
-        orders: frame(spark, orders, {"craftsman_id": 2}, {"craftsman_id": 3}, {"product_id": None}),
-        offers: frame(
-            spark, offers, {"product_id": None}, {}, {"craftsman_id": 2, "product_name": "Vase"}
-        ),
+        orders: frame(spark, orders, no_product, {"craftsman_id": 2}, {"craftsman_id": 3}),
+        offers: frame(spark, offers, no_product, {}, {"craftsman_id": 2, "product_name": "Vase"}),
     }
     assert values(Delivery(tables, [OFFERS]).staged(), "product_name") == ["Vase"]
 
@@ -93,7 +92,8 @@ def test_malformed_csv_records_are_set_aside_with_their_whole_text(spark, tmp_pa
         "5,too short",
         "six,id,2024-01-01,1.00",
     ]
-    (tmp_path / "notes.csv").write_text("\n".join(["id,note,due,fee", *malformed, "1,fine,,2.50\n"]))
+    records = ["id,note,due,fee", *malformed, "1,fine,,2.50"]
+    (tmp_path / "notes.csv").write_text("\n".join(records) + "\n")
     ingested = ingest_csv(spark, str(tmp_path / "notes.csv"), NOTES, str(tmp_path))
     assert values(ingested.accepted) == [(1, "fine", None, Decimal("2.50"))]
     assert [raw.strip("\n") for raw in values(ingested.malformed, "raw_record")] == malformed

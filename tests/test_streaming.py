@@ -63,7 +63,8 @@ def test_a_late_row_never_overwrites_newer_details_and_ids_stay(spark, warehouse
     ((own_id, _),) = customers_after({"order_created_date": APRIL, "customer_address": "April"})
     late = customers_after({"customer_address": "March"}, {"customer_email": None})
     assert late == [(own_id, "April")]
-    assert customers_after({"order_created_date": MAY, "customer_address": None}) == [(own_id, None)]
+    newer = customers_after({"order_created_date": MAY, "customer_address": None})
+    assert newer == [(own_id, None)]
 
 
 def test_a_streamed_load_equals_one_batch_load(spark, odd_rows, odd_folder, tmp_path):
