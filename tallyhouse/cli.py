@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.model import ORDERS
 from tallyhouse.plans.exports import (
     ORDER_EXPORT,
     REPORT_EXPORT,
@@ -24,13 +25,24 @@ from tallyhouse.quality.integrity import integrity_checks
 from tallyhouse.quality.validation import valid_delivery, validate
 from tallyhouse.session import build_session
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.sources.systems import SOURCES
+from tallyhouse.sources.systems import EXTERNAL, SOURCES, WIDE
+from tallyhouse.streaming.batches import read_stream
+from tallyhouse.streaming.loading import start_load
+from tallyhouse.streaming.reporting import start_daily_totals, start_report
+from tallyhouse.streaming.staging import start_pairing
 from tallyhouse.warehouse.catalog import adopt, describe, restore, unused_folders
 from tallyhouse.warehouse.releases import Warehouse
 from tallyhouse.warehouse.star import Star
 
 Arguments = argparse.Namespace
 
+_STREAMS = {
+    "load": (start_load, [WIDE.orders]),
+    "external-orders": (start_pairing, EXTERNAL.tables),
+    "report": (start_report, [ORDERS]),
+    "daily-totals": (start_daily_totals, [ORDERS]),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a strict job refused its data."""
@@ -81,6 +93,16 @@ def _reset(warehouse: Warehouse, arguments: Arguments) -> None:
     reset_report(warehouse, REPORTS[arguments.report])
 
 
+def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Work off the files that arrive in a landing folder, one release per batch."""
+    start, tables = _STREAMS[arguments.what]
+    streams = (
+        read_stream(warehouse.spark, arguments.landing, table, arguments.files_per_batch)
+        for table in tables
+    )
+    start(*streams, warehouse, interval=arguments.interval).awaitTermination()
+
+
 def _adopt(warehouse: Warehouse, arguments: Arguments) -> None:
     """Start from the four warehouse tables in a folder, without copying them."""
     adopt(warehouse, arguments.folder)
@@ -184,6 +206,11 @@ def _parser() -> argparse.ArgumentParser:
         "--count-fact-stamps", action="store_true", help="let orders' stamps move the load date"
     )
     command(_reset, reporting)
+    stream = command(_stream)
+    stream.add_argument("what", choices=_STREAMS)
+    stream.add_argument("landing", help="the folder in which <table>.parquet folders fill up")
+    stream.add_argument("--interval", help='keep running, with a batch every "5 minutes", say')
+    stream.add_argument("--files-per-batch", type=int)
     command(_adopt).add_argument("folder")
     command(_export).add_argument("what", choices=["orders", "report"])
     command(_repair, timed)

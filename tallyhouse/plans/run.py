@@ -41,9 +41,15 @@ def run(
     """
     draft = warehouse.begin()
     mark = {"run_time": run_time.isoformat(), "reset": reset}
-    if draft.marks.get("last_run") == mark:
+    last_run = draft.marks.get("last_run")
+    if last_run == mark:
         logger.warning("the run of %s is already published", run_time)
         return warehouse.latest()
+    if last_run and run_time < datetime.fromisoformat(last_run["run_time"]):
+        raise ValueError(
+            f"{run_time} precedes the last run, {last_run['run_time']}, "
+            "so a refresh could miss the rows stamped with it"
+        )
 
     violations = load_into(draft, delivery, run_time, options)
     on_step(LOADED)

@@ -10,7 +10,8 @@ from tallyhouse.quality.validation import QUARANTINE, VALID
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
 from tallyhouse.sources.delivery import stage_sources
-from tests.support import TONIGHT, delivery_of, publish_star, values
+from tallyhouse.sources.systems import WIDE
+from tests.support import LONG_AGO, TONIGHT, delivery_of, land, publish_star, values
 
 STRICT = LoadOptions(strict=True)
 
@@ -34,6 +35,12 @@ def test_a_stopped_run_is_invisible_and_restarts_do_its_work_once(spark, warehou
     assert sizes == [2, 1, 1, 1]
 
 
+def test_a_run_cannot_be_backdated(spark, warehouse):
+    run(warehouse, delivery_of(spark), TONIGHT)
+    with pytest.raises(ValueError, match="precedes the last run"):
+        run(warehouse, delivery_of(spark, {}), LONG_AGO)
+
+
 def test_a_strict_run_publishes_clean_data(spark, warehouse):
     release = run(warehouse, delivery_of(spark, {}, {}), TONIGHT, reset=True, options=STRICT)
     assert values(release.read(REPORT), "customer_money", "platform_money") == [(100, 10)]
@@ -46,6 +53,14 @@ def test_a_rejected_report_row_rolls_back_a_strict_runs_load_too(spark, warehous
     assert warehouse.latest().number == 0
 
 
+def test_the_stream_command_loads_what_has_arrived(warehouse, tmp_path):
+    for status in ("done", "created"):
+        land(tmp_path, WIDE.orders, {"order_status": status})
+    main(["stream", warehouse.folder.location, "load", str(tmp_path), "--files-per-batch", "1"])
+    assert warehouse.latest().number == 2
+    assert values(warehouse.latest().read(ORDERS), "order_status") == ["done"]
+
+
 def test_a_night_of_commands(spark, warehouse, odd_folder, capsys):
     def command(name, *arguments):
         return main([name, warehouse.folder.location, *arguments])

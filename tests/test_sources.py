@@ -1,17 +1,17 @@
 """Reading extracts by their declared schemas, and staging them."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.model import BIGINT, DATE, PRICE, STAGED, TEXT, Table, column
+from tallyhouse.model import BIGINT, DATE, ORDERS, PRICE, STAGED, TEXT, Table, column
 from tallyhouse.operators.constraints import SchemaMismatch
 from tallyhouse.sources.csv_files import ingest_csv, write_csv
-from tallyhouse.sources.database import Database, extract, receipt
+from tallyhouse.sources.database import Database, copy_tables, extract, receipt
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.parquet import read_table, table_path
 from tallyhouse.sources.systems import EXTERNAL, OFFERS, WIDE, Lookup, Source
@@ -129,6 +129,13 @@ def test_a_database_extract_copies_every_row_in_parallel(spark, odd_folder, embe
     assert values(receipt(copy)) == values(receipt(original))
 
 
+def test_a_warehouse_table_moves_out_of_a_database_with_its_stamps(spark, embedded_url, tmp_path):
+    rows = frame(spark, ORDERS, {"load_dttm": datetime(2024, 3, 31, 2, 30, 0, 123456)})
+    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(embedded_url, ORDERS.name)
+    copy_tables(spark, Database(embedded_url), tmp_path, [ORDERS])
+    assert read_table(spark, tmp_path, ORDERS).collect() == rows.collect()
+
+
 def test_database_numbers_are_widened_but_never_rounded(spark, embedded_url):
     for name, fee in (("narrow", "DECIMAL(5,1)"), ("finer", "DECIMAL(9,4)")):
         row = f"SELECT 1 ID, 'a' NOTE, DATE '2024-01-01' DUE, CAST(2.5 AS {fee}) FEE"
