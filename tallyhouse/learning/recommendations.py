@@ -18,7 +18,7 @@ from tallyhouse.model import BIGINT, INT, ORDERS, Table, column
 from tallyhouse.operators.frames import lookup_table
 from tallyhouse.operators.numbering import with_position
 from tallyhouse.operators.ranking import top_rows
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.sources.parquet import read_table
 from tallyhouse.warehouse.catalog import publish_table
 from tallyhouse.warehouse.releases import Warehouse
@@ -38,10 +38,12 @@ _LINK = ["customer_id", "craftsman_id"]
 
 def recommend(orders: DataFrame, size: int = 5) -> DataFrame:
     """For every customer, ``size`` craftsmen they haven't ordered from, or all if fewer exist."""
-    links = materialize(_links_with_tastes(orders), "links")
+    with Scratch(orders.sparkSession, "links") as scratch:
+        counted = scratch.keep(orders.groupBy(_LINK).agg(F.count("*").alias("orders")))
+        links = materialize(_with_tastes(counted), "links")
     charts = with_position(_votes(links), ["chart", F.desc("votes"), "craftsman_id"], "place")
     offers = (
-        _untried_places(links, charts, size)
+        _untried_places(_tried_places(links, charts, size), size)
         .join(charts, ["chart", "place"])
         .groupBy(_LINK)
         .agg(F.min("place").alias("place"))
@@ -49,9 +51,8 @@ def recommend(orders: DataFrame, size: int = 5) -> DataFrame:
     return top_rows(offers, ["customer_id"], ["place"], size).select(RECOMMENDATIONS.columns)
 
 
-def _links_with_tastes(orders: DataFrame) -> DataFrame:
-    """Who ordered from whom, with the customer's ``taste`` and number of ``known`` craftsmen."""
-    links = orders.groupBy(_LINK).agg(F.count("*").alias("orders"))
+def _with_tastes(links: DataFrame) -> DataFrame:
+    """Add to each link the customer's ``taste`` and number of ``known`` craftsmen."""
     audiences = lookup_table(links, ["craftsman_id"], F.count("*").alias("audience"))
     telling = F.struct(F.col("orders") / F.log1p("audience"), "craftsman_id")
     customers = lookup_table(
@@ -84,21 +85,34 @@ def _votes(links: DataFrame) -> DataFrame:
         vote(_chart("craftsman_id"), "taste", weight),
         vote(_chart(), "craftsman_id", F.lit(1.0).alias("weight")),
     )
-    cast = links.select(F.inline(votes)).groupBy("chart", "craftsman_id")
-    return cast.agg(F.round(F.sum("weight"), 9).alias("votes"))
+    ballots = links.select(F.inline(votes)).groupBy("chart", "craftsman_id")
+    return ballots.agg(F.round(F.sum("weight"), 9).alias("votes"))
 
 
-def _untried_places(links: DataFrame, charts: DataFrame, size: int) -> DataFrame:
-    """Places in each customer's two charts, among them the ``size`` best that are still untried.
+def _tried_places(links: DataFrame, charts: DataFrame, size: int) -> DataFrame:
+    """Where each customer's own craftsmen stand in the charts that the customer draws on.
+
+    A taste's chart holds all craftsmen of its customers, so its length tells who needs the
+    overall chart as well.
+    """
+    extents = lookup_table(
+        charts, ["chart"], F.min("place").alias("top"), F.count("*").alias("length")
+    )
+    with_lengths = links.withColumn("chart", _chart("taste")).join(extents.drop("top"), "chart")
+    too_short = F.col("length") < F.col("known") + size
+    needed = F.when(too_short, F.array("chart", _chart())).otherwise(F.array("chart"))
+    return with_lengths.withColumn("chart", F.explode(needed)).join(
+        charts.join(extents.drop("length"), "chart"), ["chart", "craftsman_id"]
+    )
+
+
+def _untried_places(tried: DataFrame, size: int) -> DataFrame:
+    """Places in each customer's charts, among them the ``size`` best that are still untried.
 
     Such a place lies within ``size`` of the chart's top, or within ``size`` behind a craftsman
     whom the customer knows, and never further down than all they know plus ``size``.
     """
     place, top = F.col("place"), F.col("top")
-    tops = lookup_table(charts, ["chart"], F.min("place").alias("top"))
-    tried = links.withColumn("chart", F.explode(F.array(_chart("taste"), _chart()))).join(
-        charts.join(tops, "chart"), ["chart", "craftsman_id"]
-    )
     behind = F.sequence(place, place + size)
     # One link per customer is enough to bring in the top of the chart.
     with_top = F.concat(behind, F.sequence(top, top + size - 1))

@@ -48,23 +48,27 @@ def attribute_conflicts(staged: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def order_collisions(staged: DataFrame) -> DataFrame:
+def order_collisions(delivery: Delivery) -> DataFrame:
     """The groups of staged rows that become one fact row, whose key holds no order id.
 
     More than one of ``source_order_ids`` suggests real repeats on one day; more than one of
-    ``states`` means that the merge has to choose.
+    ``states`` means that the merge has to choose. Few orders collide, so the keys' hashes are
+    counted first, and only the rows that share one are staged and compared in full.
     """
-    # Each distinct count multiplies the rows it shuffles, so only colliding rows get that far.
-    keyed, key = staged.where(complete(NATURAL_ORDER_KEY)), list(NATURAL_ORDER_KEY)
-    keyed = keyed.select(*key, "order_id", F.struct(*ORDERS.attributes).alias("state"))
-    colliding = lookup_table(keyed, key, F.count("*").alias("staged_rows")).where("staged_rows > 1")
+    key = list(NATURAL_ORDER_KEY)
+    rows = delivery.rows().where(complete(key)).withColumn("key_hash", F.xxhash64(*key))
+    shared = lookup_table(rows, ["key_hash"], F.count("*").alias("rows")).where("rows > 1")
     return (
-        keyed.join(colliding, key)
-        .groupBy(*key, "staged_rows")
+        rows.join(shared, "key_hash", "left_semi")
+        .drop("key_hash")
+        .distinct()
+        .groupBy(key)
         .agg(
+            F.count("*").alias("staged_rows"),
             F.count_distinct("order_id").alias("source_order_ids"),
-            F.count_distinct("state").alias("states"),
+            F.count_distinct(F.struct(*ORDERS.attributes)).alias("states"),
         )
+        .where("staged_rows > 1")
     )
 
 
@@ -76,4 +80,4 @@ def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """The staged orders of a folder's extracts that collapse into one fact row."""
-    return order_collisions(Delivery.read(spark, folder).staged())
+    return order_collisions(Delivery.read(spark, folder))

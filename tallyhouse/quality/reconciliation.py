@@ -15,10 +15,10 @@ from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import order_month, report_period
 from tallyhouse.functions.keys import complete
 from tallyhouse.functions.status import OPEN_STATUSES
-from tallyhouse.model import DIMENSIONS, NATURAL_ORDER_KEY, ORDERS
+from tallyhouse.model import CRAFTSMEN, CUSTOMERS, DIMENSIONS, NATURAL_ORDER_KEY, ORDERS, PRODUCTS
 from tallyhouse.operators.frames import lookup_table
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.warehouse.lookups import resolve_ids, with_survivors
+from tallyhouse.warehouse.lookups import smallest_ids, with_survivors
 from tallyhouse.warehouse.star import Star
 
 
@@ -26,29 +26,11 @@ def reconcile(delivery: Delivery, star: Star) -> DataFrame:
     """Per month, the orders that only one side has, and those whose states agree or differ.
 
     Both sides replace each merge key by its smallest stored id, so the fact is shuffled without
-    any text. Only a delivered order with an unknown key keeps its text.
+    any text. Only the delivered keys that the warehouse doesn't know keep theirs.
     """
-    ids = [dimension.id_column for dimension in DIMENSIONS]
-    order = [*ORDERS.key, "product_price", "unknown_key"]
-
-    keyed = delivery.rows().where(complete(NATURAL_ORDER_KEY))
-    sent = resolve_ids(keyed, star.tables, "left").select(
-        *ORDERS.key,
-        *ORDERS.attributes,
-        "product_price",
-        F.when(~complete(ids), F.struct(*NATURAL_ORDER_KEY)).alias("unknown_key"),
-        F.lit(True).alias("sent"),
-    )
-    stored = star.dated()[ORDERS]
-    for dimension in DIMENSIONS:
-        own_id = dimension.id_column
-        survivors = with_survivors(star[dimension], dimension)
-        stored = stored.join(survivors.select(own_id, *dimension.key, "survivor"), own_id)
-        stored = stored.drop(own_id).withColumnRenamed("survivor", own_id)
-    stored = stored.select(
-        *ORDERS.key, *ORDERS.attributes, "product_price", F.lit(False).alias("sent")
-    )
-
+    order = [*ORDERS.key, "price", *(f"unknown_{each.entity}" for each in DIMENSIONS)]
+    sent = _sent_orders(delivery, star).withColumn("sent", F.lit(True))
+    stored = _stored_orders(star).withColumn("sent", F.lit(False))
     states = (
         sent.unionByName(stored, allowMissingColumns=True)
         .groupBy(*order, *ORDERS.attributes)
@@ -64,11 +46,33 @@ def reconcile(delivery: Delivery, star: Star) -> DataFrame:
         states.groupBy(*order)
         .agg(outcome.alias("outcome"))
         .groupBy(order_month(), "outcome")
-        .agg(F.count("*").alias("order_count"), F.sum("product_price").alias("order_money"))
+        .agg(F.count("*").alias("order_count"), F.sum("price").alias("order_money"))
         .select(report_period(), "outcome", "order_count", "order_money")
     )
 
 
+def _sent_orders(delivery: Delivery, star: Star) -> DataFrame:
+    rows = delivery.rows().select(*NATURAL_ORDER_KEY, *ORDERS.attributes)
+    rows = rows.where(complete(NATURAL_ORDER_KEY)).withColumn("price", F.col("product_price"))
+    for dimension in (PRODUCTS, CUSTOMERS, CRAFTSMEN):
+        unknown = F.when(F.isnull(dimension.id_column), F.struct(*dimension.key))
+        rows = (
+            rows.join(smallest_ids(star[dimension], dimension), list(dimension.key), "left")
+            .withColumn(f"unknown_{dimension.entity}", unknown)
+            .drop(*dimension.key)
+        )
+    return rows
+
+
+def _stored_orders(star: Star) -> DataFrame:
+    rows = star.dated()[ORDERS]
+    for dimension in DIMENSIONS:
+        own_id = dimension.id_column
+        rows = rows.join(with_survivors(star[dimension], dimension), own_id)
+        rows = rows.drop(own_id).withColumnRenamed("survivor", own_id)
+    return rows.select(*ORDERS.key, *ORDERS.attributes, F.col("product_price").alias("price"))
+
+
 def forgotten_open_orders(delivery: Delivery, star: Star, today: date) -> DataFrame:
     """The open orders that no source sends any more. Merges never delete, so they stay open."""
     key = list(NATURAL_ORDER_KEY)

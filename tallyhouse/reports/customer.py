@@ -68,10 +68,10 @@ def _monthly_figures(star: Star) -> DataFrame:
 
     Every aggregate combines within a task first, and the median and the favourite category keep
     one counter per distinct value, so a customer with a third of all orders costs no more than
-    many small ones. Customers are joined to the finished months, not to the orders.
+    many small ones.
     """
     spend = F.sum("product_price")
-    months = (
+    return (
         star.joined(CRAFTSMEN, PRODUCTS)
         .groupBy("customer_id", order_month())
         .agg(
@@ -85,16 +85,24 @@ def _monthly_figures(star: Star) -> DataFrame:
             F.max(F.greatest(stamp_of(CRAFTSMEN), stamp_of(PRODUCTS))).alias("dimension_stamp"),
         )
     )
+
+
+def _with_customers(months: DataFrame, star: Star) -> DataFrame:
+    """Customers are joined to the finished months, so their text never travels with the orders."""
     return months.join(star[CUSTOMERS], "customer_id").withColumns(
         {"report_period": report_period(), "dimension_stamp": F.greatest("dimension_stamp", STAMP)}
     )
 
 
-def customer_months(star: Star) -> DataFrame:
-    """One row per customer and month, before the report's constraints are applied."""
+def _with_favourites(months: DataFrame, star: Star) -> DataFrame:
     orders = star.joined(CRAFTSMEN, PRODUCTS)
     favourites = most_common(orders, ["customer_id"], "craftsman_id", "top_craftsman_id")
-    rows = _monthly_figures(star).join(favourites, "customer_id")
+    return months.join(favourites, "customer_id")
+
+
+def customer_months(star: Star) -> DataFrame:
+    """One row per customer and month, before the report's constraints are applied."""
+    rows = _with_customers(_with_favourites(_monthly_figures(star), star), star)
     return rows.select(*REPORT.columns[1:], "dimension_stamp")
 
 
@@ -107,7 +115,7 @@ def verdicts(star: Star) -> DataFrame:
     The median may be null, and a customer with an order always has a favourite craftsman.
     """
     fields = [field for field in CUSTOMER_REPORT.value_fields if field.name != "top_craftsman_id"]
-    screened = screen(_monthly_figures(star), fields)
+    screened = screen(_with_customers(_monthly_figures(star), star), fields)
     return screened.select(*CUSTOMER_REPORT.key, "count_order", "violations")
 
 
@@ -148,15 +156,15 @@ def strongest_months(star: Star) -> DataFrame:
 
     Rejected rows don't compete, and ties go to the earliest month.
     """
-    accepted = CUSTOMER_REPORT.screened(star).where(F.isnull("violations"))
     strengths = (
         star.joined(CRAFTSMEN, PRODUCTS)
         .groupBy("customer_id", order_month(), "product_type")
         .count()
         .groupBy("customer_id", "month")
         .agg(F.max("count").alias("category_orders"))
-        .select("customer_id", report_period(), "category_orders")
     )
-    rivals = accepted.join(strengths, CUSTOMER_REPORT.key)
+    months = _monthly_figures(star).join(strengths, ["customer_id", "month"])
+    rows = _with_customers(_with_favourites(months, star), star)
+    rivals = screen(rows, CUSTOMER_REPORT.value_fields).where(F.isnull("violations"))
     best = top_rows(rivals, ["customer_id"], [F.desc("category_orders"), "report_period"], 1)
     return best.select(*REPORT.columns[1:], "category_orders")

@@ -25,14 +25,12 @@ def with_survivors(stored: DataFrame, dimension: MergedTable) -> DataFrame:
     return stored.join(smallest, list(dimension.key))
 
 
-def resolve_ids(
-    rows: DataFrame, dimensions: Mapping[Table, DataFrame], how: str = "inner"
-) -> DataFrame:
+def resolve_ids(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Give order rows the warehouse's ids of their product and people, in place of the source's.
 
     Products go first, so that their long descriptions are shuffled only once.
     """
     for dimension in (PRODUCTS, CUSTOMERS, CRAFTSMEN):
         ids = smallest_ids(dimensions[dimension], dimension)
-        rows = rows.drop(dimension.id_column).join(ids, list(dimension.key), how)
+        rows = rows.drop(dimension.id_column).join(ids, list(dimension.key))
     return rows

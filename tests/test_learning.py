@@ -1,5 +1,7 @@
 """The models, measured on rows that they were not trained on."""
 
+import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -136,6 +138,35 @@ def test_recommendations_beat_the_most_popular_craftsmen(spark, sample_folder):
     assert hits >= 1.3 * popular_hits > 0
 
 
+def test_recommendations_equal_reading_down_the_whole_charts(spark):
+    draw = random.Random(6)
+    orders = [(draw.randrange(60), int(draw.expovariate(0.08))) for _ in range(260)]
+    links = Counter(orders)
+    audience = Counter(craftsman for _, craftsman in links)
+    known, charts = defaultdict(dict), defaultdict(Counter)
+    for (customer, craftsman), count in links.items():
+        known[customer][craftsman] = count
+    tastes = {
+        customer: max(own, key=lambda each: (own[each] / math.log1p(audience[each]), each))
+        for customer, own in known.items()
+    }
+    for (customer, craftsman), count in links.items():
+        weight = math.sqrt(count / len(known[customer]))
+        charts[tastes[customer]][craftsman] += weight
+        charts[craftsman][tastes[customer]] += weight
+
+    def best_first(votes):
+        return sorted(votes, key=lambda each: (-round(votes[each], 9), each))
+
+    expected = []
+    for customer, own in sorted(known.items()):
+        ranked = dict.fromkeys(best_first(charts[tastes[customer]]) + best_first(audience))
+        untried = [craftsman for craftsman in ranked if craftsman not in own]
+        expected += [(customer, *offer) for offer in enumerate(untried[:5], start=1)]
+    rows = spark.createDataFrame(orders, "customer_id long, craftsman_id long")
+    assert values(recommend(rows)) == expected
+
+
 def test_a_customer_who_knows_nearly_everyone_is_offered_the_rest(spark):
     links = [(1, c) for c in range(1, 199)] + [(2, 199), (3, 200)] + [(4, c) for c in range(1, 201)]
     orders = [{"customer_id": customer, "craftsman_id": craftsman} for customer, craftsman in links]
