@@ -1,7 +1,8 @@
 """Resetting, building and incrementally refreshing a monthly report within a draft.
 
 A refresh recomputes every month of the owners that changed orders belong to, from all their
-orders, and leaves everybody else's rows alone. The result always equals a build from scratch.
+orders, and leaves everybody else's rows alone. As long as every change to the warehouse is
+stamped, the result equals a build from scratch.
 """
 
 from __future__ import annotations
@@ -81,41 +82,40 @@ def recompute(draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame
 
     earlier = stored.unionByName(draft.read(report.rejected), allowMissingColumns=True)
     kept = earlier.join(owners, owner, "left_anti").withColumn("action", F.lit(KEPT))
-    _store(draft, report, kept.unionByName(rows.drop("dimension_stamp")))
+    _store(draft, report, kept, rows.select(kept.columns))
 
 
-def _store(draft: Draft, report: MonthlyReport, rows: DataFrame) -> DataFrame:
+def _store(draft: Draft, report: MonthlyReport, *pieces: DataFrame) -> DataFrame:
     """Write screened rows in one pass: those that fit as the report, the others aside."""
-    written = draft.write_split(report.table, report.rejected, rows, faults="violations")
+    written = draft.write_split(report.table, report.rejected, *pieces, faults="violations")
     check_primary_key(draft.read(report.table), report.table)
     return written
 
 
 def rows_with_actions(release: Release, report: MonthlyReport) -> DataFrame:
     """The report, telling whether this release inserted, updated or kept each row."""
-    parts = release.stored(report.table).parts
-    if any(part.release < release.number for part in parts):
-        return release.read(report.table).withColumn("action", F.lit(KEPT))
-    return release.read_parts(parts, report.table.schema.add("action", TEXT))
+    rows = release.read_audited(report.table, report.table.schema.add("action", TEXT))
+    return rows.fillna({"action": KEPT})
 
 
 def changed_rows(release: Release, report: MonthlyReport) -> DataFrame:
-    """The rows that a release's refresh really changed, for readers who keep their own copy.
+    """The rows that a release really changed, for readers who keep their own copy.
 
     ``change`` is ``new_month``, ``updated``, ``removed``, or ``new_customer`` (``new_craftsman``)
-    for an owner who had no row. Only the rows of the touched owners are compared.
+    for an owner who had no row. After a refresh, only the touched owners' rows are compared.
     """
     owner = report.owner
-    owners = release.read(report.touched).select(owner)
     previous = release.warehouse.release(release.number - 1)
     after = release.read(report.table)
     before = previous.read(report.table) if previous.has(report.table) else after.where("false")
-    before, after = (rows.drop("id").join(owners, owner, "left_semi") for rows in (before, after))
+    if release.own_parts(report.touched):
+        owners = release.read(report.touched).select(owner)
+        before, after = (rows.join(owners, owner, "left_semi") for rows in (before, after))
     known = before.select(owner, F.lit(True).alias("known")).distinct()
     added = F.when(F.col("known"), "new_month").otherwise(f"new_{owner.removesuffix('_id')}")
     change = F.when(F.col("change") == "added", added).otherwise(F.col("change"))
     return (
-        differences(before, after, report.key)
+        differences(before, after.drop("id"), report.key)
         .join(known, owner, "left")
         .select(*report.table.columns[1:], change.alias("change"), "changed_columns")
     )

@@ -21,17 +21,8 @@ from tallyhouse.operators.merge import INSERTED, KEPT, UPDATED, audited_schema
 from tallyhouse.warehouse.releases import Release
 
 
-def written_rows(release: Release, table: MergedTable) -> DataFrame:
-    """The folders of a table that this very release wrote, with their audit columns."""
-    parts = [part for part in release.stored(table).parts if part.release == release.number]
-    return release.read_parts(parts, audited_schema(table))
-
-
-def _all_rows(release: Release, table: MergedTable) -> DataFrame:
-    """The whole table; folders carried over from earlier releases get null audit columns."""
-    older = [part for part in release.stored(table).parts if part.release < release.number]
-    carried = release.read_parts(older, table.schema)
-    return written_rows(release, table).unionByName(carried, allowMissingColumns=True)
+def _audited(release: Release, table: MergedTable) -> DataFrame:
+    return release.read_audited(table, audited_schema(table))
 
 
 def with_actions(release: Release, table: MergedTable, since: int | None = None) -> DataFrame:
@@ -42,7 +33,7 @@ def with_actions(release: Release, table: MergedTable, since: int | None = None)
     """
     own_id = table.id_column
     if since is None:
-        rows = _all_rows(release, table)
+        rows = _audited(release, table)
     else:
         rows = release.read(table).join(_actions_since(release, table, since), own_id, "left")
     action = F.coalesce("action", F.lit(KEPT))
@@ -90,7 +81,7 @@ def load_summary(release: Release) -> DataFrame:
     """Per table: the rows that the release's load inserted, matched and really changed."""
 
     def summary(table: MergedTable) -> DataFrame:
-        return _all_rows(release, table).select(
+        return _audited(release, table).select(
             F.lit(table.name).alias("table_name"),
             F.count_if(F.col("action") == INSERTED).alias("inserted_rows"),
             F.count_if(F.col("action") == UPDATED).alias("updated_rows"),
@@ -113,7 +104,7 @@ def overwritten_values(release: Release) -> DataFrame:
             )
             for name in table.attributes
         ]
-        changed = written_rows(release, table).where(F.isnotnull("previous"))
+        changed = _audited(release, table).where(F.isnotnull("previous"))
         return changed.select(
             F.lit(table.name).alias("table_name"),
             F.col(table.id_column).alias("row_id"),
@@ -137,7 +128,7 @@ def status_transitions(release: Release) -> DataFrame:
         .otherwise("backward")
     )
     return (
-        written_rows(release, ORDERS)
+        _audited(release, ORDERS)
         .where(F.col("action") == UPDATED)
         .groupBy(
             F.nvl2("previous", "previous.order_status", "order_status").alias("old_status"),

@@ -144,12 +144,24 @@ class Release:
             raise LookupError(f"{self.warehouse.folder.location} has no table {name}")
         return self.tables[name]
 
+    def own_parts(self, table: Table) -> list[Part]:
+        """The folders of a table that this very release wrote."""
+        return [part for part in self.stored(table).parts if part.release == self.number]
+
     def read(self, table: Table | str, months: Months = None) -> DataFrame:
         """A table's rows; with ``months``, only the folders that may hold those months."""
         stored = self.stored(table)
         parts = [part for part in stored.parts if part.may_hold(months)]
         return self.read_parts(parts, StructType.fromJson(stored.schema))
 
+    def read_audited(self, table: Table, schema: StructType) -> DataFrame:
+        """A table with the audit columns of ``schema``, null in rows from earlier releases."""
+        older = [part for part in self.stored(table).parts if part.release < self.number]
+        written = self.read_parts(self.own_parts(table), schema)
+        if not older:
+            return written
+        return written.unionByName(self.read_parts(older, table.schema), allowMissingColumns=True)
+
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """The rows in some folders. They never change, so their files are listed only once."""
         if not parts:
@@ -205,18 +217,25 @@ class Draft(Release):
         self._set_parts(table, untouched + written)
         return self.read_parts(written, pieces[0].schema)
 
-    def write_split(self, table: Table, aside: Table, rows: DataFrame, faults: str) -> DataFrame:
+    def write_split(self, table: Table, aside: Table, *pieces: DataFrame, faults: str) -> DataFrame:
         """Replace two tables in one pass; rows go aside if their column ``faults`` is not null.
 
-        Returns all rows as written.
+        Several pieces are written side by side. Returns all rows as written.
         """
-        rows = conform(rows, table, only_where=f"{faults} IS NULL")
-        check_schema(rows.schema, aside)
-        folder = Folder(self.spark, self.new_path(table))
-        rows.withColumn("fits", F.isnull(faults)).write.partitionBy("fits").parquet(folder.location)
+
+        def write(rows: DataFrame) -> Folder:
+            check_schema(rows.schema, aside)
+            rows = conform(rows, table, only_where=f"{faults} IS NULL")
+            folder = Folder(self.spark, self.new_path(table))
+            writer = rows.withColumn("fits", F.isnull(faults)).write.partitionBy("fits")
+            writer.parquet(folder.location)
+            return folder
+
+        folders = concurrently(self.spark, *(partial(write, rows) for rows in pieces))
         for target, name in ((table, "fits=true"), (aside, "fits=false")):
-            self.attach(target, *([f"{folder.location}/{name}"] if folder.has(name) else []))
-        return self.read_parts(self.stored(table).parts + self.stored(aside).parts, rows.schema)
+            self.attach(target, *(f"{each.location}/{name}" for each in folders if each.has(name)))
+        written = self.stored(table).parts + self.stored(aside).parts
+        return self.read_parts(written, pieces[0].schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting the table, and return them as written."""

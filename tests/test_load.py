@@ -9,7 +9,8 @@ from tallyhouse.model import CUSTOMERS, ORDERS, PRODUCTS, STAMP, STAR_TABLES
 from tallyhouse.plans.load import LoadOptions, RolledBack, load
 from tallyhouse.plans.repair import remove_unmatchable, repair_twins
 from tallyhouse.plans.reporting import build_report
-from tallyhouse.reports.customer import REPORT
+from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
+from tallyhouse.reports.refresh import changed_rows
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.warehouse.audit import orders_in_detail, status_transitions, with_actions
 from tallyhouse.warehouse.catalog import adopt, trial_warehouse
@@ -153,6 +154,7 @@ def test_twin_repair_moves_orders_corrects_the_report_and_retires_the_id(spark,
     assert values(release.read(CUSTOMERS), "customer_id", STAMP) == [(1, LONG_AGO)]
     assert values(release.read(ORDERS), "customer_id", STAMP) == [(1, LONG_AGO), (1, TONIGHT)]
     assert values(release.read(REPORT), "customer_id", "count_order") == [(1, 2)]
+    assert values(changed_rows(release, CUSTOMER_REPORT), "change") == ["removed", "updated"]
     assert repair_twins(warehouse, TOMORROW).count() == 0
     release = load(warehouse, delivery_of(spark, {"customer_name": "Newcomer"}), TOMORROW)
     assert values(release.read(CUSTOMERS), "customer_id")[1] > 5000
