@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import Table
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.parquet import table_path
 from tallyhouse.warehouse.releases import Draft, Warehouse
 
@@ -55,24 +56,34 @@ def publish_batches(
         draft.publish()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.folder.location}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(publish)
+        .start()
     )
-    with _state_off_heap(spark):
-        return writer.start()
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Have a starting stream keep its state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def state_store(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Have a stream that starts in this block keep its state off the heap, in so many partitions.
+
+    A store that the session names is respected. A stream copies the settings when it starts and
+    holds to them across restarts, so the session gets its own back afterwards.
+    """
+    wanted = {
+        _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB),
+        "spark.sql.shuffle.partitions": partitions or shuffle_partitions(spark),
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -22,44 +22,27 @@ from tallyhouse.plans.candidates import recency, resolve_ids
 from tallyhouse.plans.load import Merger
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import concurrently, for_each
-from tallyhouse.streaming.batches import publish_batches
+from tallyhouse.streaming.batches import publish_batches, state_store
 from tallyhouse.warehouse.releases import Draft, Warehouse
 
-Clock = Callable[[], datetime]
 
-
-def start_dimension_merge(
+def start_load(
     rows: DataFrame,
     warehouse: Warehouse,
-    dimension: MergedTable,
-    clock: Clock = datetime.now,
+    tables: Sequence[MergedTable] = STAR_TABLES,
+    *,
+    clock: Callable[[], datetime] = datetime.now,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one dimension current. Rows with an incomplete key are skipped.
+    """Keep all four tables current, or only some of the dimensions.
 
-    ``clock`` gives each batch its load stamp.
+    A row is skipped if its key is incomplete for any of the tables; for the fact that includes
+    the created date. ``clock`` gives each batch its load stamp. ``state_partitions`` is fixed by
+    the first start and defaults to the session's shuffle partitions.
     """
-    return _start(rows, warehouse, [dimension], f"merge-{dimension.name}", clock, interval)
-
-
-def start_load(
-    rows: DataFrame, warehouse: Warehouse, clock: Clock = datetime.now, interval: str | None = None
-) -> StreamingQuery:
-    """Keep all four tables current. Rows that are undated or have an incomplete key are skipped.
-
-    ``clock`` gives each batch its load stamp.
-    """
-    return _start(rows, warehouse, STAR_TABLES, "load", clock, interval)
-
-
-def _start(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    tables: Sequence[MergedTable],
-    name: str,
-    clock: Clock,
-    interval: str | None,
-) -> StreamingQuery:
+    if ORDERS in tables and not set(DIMENSIONS) <= set(tables):
+        raise ValueError("the fact can only be loaded together with all three dimensions")
     spark = warehouse.spark
 
     def merge(draft: Draft, batch: DataFrame) -> None:
@@ -77,7 +60,9 @@ def _start(
                 orders = resolve_ids(_winners_of(winners, ORDERS), merged)
                 merger.merge(ORDERS, scratch.keep(orders.select(*ORDERS.key, *ORDERS.attributes)))
 
-    return publish_batches(_running_winners(rows, tables), warehouse, name, merge, interval)
+    name = "-".join(["load", *(table.name for table in tables)])
+    with state_store(spark, state_partitions):
+        return publish_batches(_running_winners(rows, tables), warehouse, name, merge, interval)
 
 
 def _natural_key(table: MergedTable) -> Sequence[str]:

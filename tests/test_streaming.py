@@ -57,7 +57,7 @@ def test_a_late_row_never_overwrites_newer_details_and_ids_stay(spark, warehouse
     def customers_after(*rows):
         land(tmp_path, WIDE.orders, *rows)
         stream = read_stream(spark, tmp_path, WIDE.orders)
-        loading.start_dimension_merge(stream, warehouse, CUSTOMERS).awaitTermination()
+        loading.start_load(stream, warehouse, [CUSTOMERS], state_partitions=2).awaitTermination()
         return values(warehouse.latest().read(CUSTOMERS), "customer_id", "customer_address")
 
     ((own_id, _),) = customers_after({"order_created_date": APRIL, "customer_address": "April"})
@@ -73,7 +73,7 @@ def test_a_streamed_load_equals_one_batch_load(spark, odd_rows, odd_folder, tmp_
     for part in (rows[60:], rows[:70]):
         land(tmp_path, WIDE.orders, *part)
         stream = read_stream(spark, tmp_path, WIDE.orders)
-        loading.start_load(stream, streamed, lambda: TONIGHT).awaitTermination()
+        loading.start_load(stream, streamed, clock=lambda: TONIGHT).awaitTermination()
 
     keyed = [row for row in rows if all(row[name] is not None for name in NATURAL_ORDER_KEY)]
     at_once = load(trial_warehouse(spark, odd_folder), delivery_of(spark, *keyed), TONIGHT)
@@ -134,7 +134,7 @@ def test_winners_of_a_published_but_unconfirmed_batch_are_remembered(
 ):
     def start():
         stream = read_stream(spark, tmp_path, WIDE.orders)
-        return loading.start_dimension_merge(stream, warehouse, CUSTOMERS)
+        return loading.start_load(stream, warehouse, [CUSTOMERS], state_partitions=2)
 
     land(tmp_path, WIDE.orders, {"order_created_date": APRIL, "customer_address": "April"})
     crash_once(monkeypatch, start, after_publishing=True)
@@ -143,4 +143,5 @@ def test_winners_of_a_published_but_unconfirmed_batch_are_remembered(
     start().awaitTermination()
 
     assert warehouse.latest().number == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert values(warehouse.latest().read(CUSTOMERS), "customer_address") == ["April"]
