@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.defaults import LAST_LOAD_DATE
 from tallyhouse.functions.dates import completion_days, order_month, report_period
+from tallyhouse.functions.status import OPEN_STATUSES
 from tallyhouse.model import ORDERS, PRODUCTS
+from tallyhouse.operators.frames import lookup_table
 from tallyhouse.operators.ranking import exact_quantiles
 from tallyhouse.warehouse.star import Star
 
@@ -61,6 +65,34 @@ def backlog(star: Star) -> DataFrame:
     return daily.withColumn("open_orders", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 
 
+def overdue(star: Star, today: date, share: Decimal = Decimal("0.99")) -> DataFrame:
+    """Open orders that are older than the time within which a share of their category is done.
+
+    Null is a category of its own. A category without a plausibly completed order has no limit.
+    """
+    category = F.struct("product_type").alias("category")
+    completed = star.where(completion_days() >= 0).joined(PRODUCTS)
+    days = completed.select(category, completion_days().alias("days"))
+    limits = exact_quantiles(days, ["category"], "days", {"limit": share})
+    age = F.datediff(F.lit(today), "order_created_date")
+    return (
+        star.where(F.col("order_status").isin(*OPEN_STATUSES))
+        .joined(PRODUCTS)
+        .withColumn("category", category)
+        .join(lookup_table(limits, ["category", "limit"]), "category")
+        .where(age > F.col("limit"))
+        .select(
+            "order_id",
+            "craftsman_id",
+            "customer_id",
+            "product_type",
+            "order_status",
+            age.alias("age_days"),
+            F.col("limit").cast("decimal(12,2)").alias("limit_days"),
+        )
+    )
+
+
 def completion_days_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Exact completion time quantiles per category and month in a folder's warehouse."""
     return completion_quantiles(Star.read(spark, folder, ORDERS, PRODUCTS))
@@ -74,3 +106,10 @@ def completion_median_approx(spark: SparkSession, folder: str) -> DataFrame:
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Each craftsman's number of unfinished orders over time in a folder's warehouse."""
     return backlog(Star.read(spark, folder, ORDERS))
+
+
+def overdue_open_orders(
+    spark: SparkSession, folder: str, today: date = LAST_LOAD_DATE
+) -> DataFrame:
+    """The open orders of a folder's warehouse that take longer than 99% of their category."""
+    return overdue(Star.read(spark, folder, ORDERS, PRODUCTS), today)

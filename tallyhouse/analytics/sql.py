@@ -4,7 +4,7 @@ Where a job estimates, the statement gives the exact figures that the estimate m
 """
 
 from tallyhouse.model import DIMENSIONS
-from tallyhouse.warehouse.sql import DATED_ORDERS, PRICED_ORDERS, union
+from tallyhouse.warehouse.sql import DATED_ORDERS, LAST_LOAD, PRICED_ORDERS, union
 
 REVENUE_TOTALS = f"""
 SELECT ['month_category', 'month', 'category', 'total'][grouping(report_period, product_type) + 1]
@@ -59,6 +59,16 @@ FROM (
 GROUP BY 1, 2
 """
 
+OVERDUE_ORDERS = f"""
+SELECT order_id, craftsman_id, customer_id, product_type, order_status,
+    ({LAST_LOAD} - order_created_date)::INT AS age_days,
+    (quantile_cont(if(days >= 0, days, NULL)::DOUBLE, 0.99) OVER category)::DECIMAL(12, 2)
+        AS limit_days
+FROM ({PRICED_ORDERS})
+WINDOW category AS (PARTITION BY product_type)
+QUALIFY order_status IN ('created', 'in progress', 'delivery') AND age_days > limit_days
+"""
+
 COHORT_RETENTION = """
 WITH dated AS (
     SELECT *, min(order_created_date) OVER (PARTITION BY customer_id) AS first_day,

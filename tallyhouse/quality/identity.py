@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import complete
 from tallyhouse.functions.text import folded
-from tallyhouse.model import CUSTOMERS, DATE
+from tallyhouse.model import CUSTOMERS, DATE, ORDERS
 from tallyhouse.operators.frames import lookup_table
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.similarity import pairs_within_one_edit
+from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
 from tallyhouse.sources.parquet import read_table
+from tallyhouse.warehouse.star import Star
 
 # What the sources enter when they don't know a birthday.
 PLACEHOLDER_BIRTHDAY = date(1900, 1, 1)
@@ -29,11 +31,11 @@ def _clues(customers: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(customers: DataFrame) -> DataFrame:
-    """Group customers linked, over any number of steps, by email or by name and birthday.
+def _later_rows(customers: DataFrame) -> DataFrame:
+    """The ``customer_id`` and ``person_id`` of each row that is not its person's first.
 
-    ``person_id`` is the group's smallest id. Each row is linked only to the first row with the
-    same clue, so an address that thousands share adds thousands of edges and not millions.
+    A row is linked only to the first row with the same clue, so an email that thousands share
+    adds thousands of edges and not millions.
     """
     by_email = F.struct(F.col("email").alias("text"), F.lit(None).cast(DATE).alias("birthday"))
     by_name = F.struct(F.col("name").alias("text"), "birthday")
@@ -45,8 +47,15 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         clues, ["clue"], F.min("customer_id").alias("first_id"), F.count("*").alias("holders")
     )
     links = clues.join(firsts.where("holders > 1"), "clue").select("customer_id", "first_id")
+    return connected_components(links).toDF("customer_id", "person_id")
+
+
+def identity_groups(customers: DataFrame) -> DataFrame:
+    """Group customers linked, over any number of steps, by email or by name and birthday.
 
-    members = connected_components(links).toDF("customer_id", "person_id")
+    ``person_id`` is the group's smallest id.
+    """
+    members = _later_rows(customers)
     sizes = lookup_table(members, ["person_id"], (F.count("*") + 1).alias("group_size"))
     grouped = members.join(sizes, "person_id").unionByName(
         sizes.withColumn("customer_id", F.col("person_id"))
@@ -58,6 +67,14 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     )
 
 
+def by_person(star: Star) -> Star:
+    """The star with every order credited to the first customer row of its person."""
+    persons = _later_rows(star[CUSTOMERS])
+    orders = star[ORDERS].join(persons, "customer_id", "left")
+    orders = orders.withColumn("customer_id", F.coalesce("person_id", "customer_id"))
+    return star.with_orders(orders.select(ORDERS.columns))
+
+
 def near_duplicates(customers: DataFrame) -> DataFrame:
     """Pairs of customers with one birthday whose names are at most one typing error apart."""
     pairs = pairs_within_one_edit(_clues(customers), "customer_id", "birthday", "name")
@@ -76,6 +93,12 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity_groups(read_table(spark, folder, CUSTOMERS))
 
 
+def customer_report_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report of a folder's warehouse with each person's sign-ups counted together."""
+    rows = CUSTOMER_REPORT.screened(by_person(Star.read(spark, folder)))
+    return rows.where(F.isnull("violations")).select(REPORT.columns[1:])
+
+
 def customer_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The likely typing errors among the customers of a folder's warehouse."""
     return near_duplicates(read_table(spark, folder, CUSTOMERS))

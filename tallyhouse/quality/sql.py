@@ -1,10 +1,10 @@
 """The checks stated a second time, in DuckDB's SQL, for the tests to compare with."""
 
 from tallyhouse.model import DIMENSIONS, NATURAL_ORDER_KEY, STAGED, STAR_TABLES, TEXT
-from tallyhouse.reports.sql import CURRENT_REPORT
+from tallyhouse.reports.sql import CURRENT_REPORT, report
 from tallyhouse.sources.sql import SOURCE_ROWS, STAGED_ROWS
 from tallyhouse.sources.systems import SOURCES
-from tallyhouse.warehouse.sql import FOUND_ORDERS, RUN_STAMP, filled, union
+from tallyhouse.warehouse.sql import FOUND_ORDERS, RUN_STAMP, filled, found_orders, union
 
 _ORDER_KEY = ", ".join(NATURAL_ORDER_KEY)
 
@@ -173,6 +173,15 @@ reach AS (
 SELECT customer_id, min(id) AS person_id, count(*) AS group_size FROM reach GROUP BY ALL
 """
 
+REPORT_BY_PERSON = f"""
+WITH joint_f_order AS (
+    SELECT f_order.* REPLACE (person_id AS customer_id)
+    FROM f_order JOIN ({IDENTITY_GROUPS}) USING (customer_id)
+),
+{", ".join(f"joint_{each.name} AS (FROM {each.name})" for each in DIMENSIONS)}
+{report(found_orders("joint_"))}
+"""
+
 # DuckDB's levenshtein counts bytes, so the one edit is looked for place by place.
 NEAR_DUPLICATES = f"""
 WITH clues AS ({_CLUES})

@@ -63,11 +63,13 @@ EXACT = {
     reconciliation.open_orders_missing_from_sources: quality_sql.FORGOTTEN_OPEN_ORDERS,
     coverage.report_order_coverage: quality_sql.REPORT_COVERAGE,
     identity.customer_identity_groups: quality_sql.IDENTITY_GROUPS,
+    identity.customer_report_by_person: quality_sql.REPORT_BY_PERSON,
     identity.customer_near_duplicates: quality_sql.NEAR_DUPLICATES,
     revenue.category_revenue_totals: analytics_sql.REVENUE_TOTALS,
     revenue.top_customers_by_month: analytics_sql.TOP_CUSTOMERS,
     fulfilment.completion_days_by_category: analytics_sql.COMPLETION_QUANTILES,
     fulfilment.open_order_backlog: analytics_sql.BACKLOG,
+    fulfilment.overdue_open_orders: analytics_sql.OVERDUE_ORDERS,
     buyers.customer_cohort_retention: analytics_sql.COHORT_RETENTION,
     prices.product_price_versions: analytics_sql.PRICE_VERSIONS,
     popularity.craftsman_network_rank: analytics_sql.NETWORK_RANK,
