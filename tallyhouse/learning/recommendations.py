@@ -71,7 +71,7 @@ def _chart(taste: str | None = None) -> Column:
 
 
 def _votes(links: DataFrame) -> DataFrame:
-    """Each chart's craftsmen with their votes. In a taste, a wholesale buyer's count for little.
+    """Each chart's craftsmen with their votes. Within a taste, a wholesale buyer weighs little.
 
     Likeness is mutual, so a link also votes for the customer's taste in the craftsman's chart.
     """

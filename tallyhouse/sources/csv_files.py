@@ -53,6 +53,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, **dialect: str) -> Da
         "enableDateTimeParsingFallback": "false",
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": "raw_record",
+        # Left unset, this is the NUL character, which then garbles any quote beside it.
+        "charToEscapeQuoteEscaping": '"',
         # Spark's default marker, empty text, would turn quoted empty fields into nulls too.
         "nullValue": uuid4().hex,
     }

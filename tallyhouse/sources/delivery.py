@@ -20,6 +20,7 @@ class Delivery:
 
     tables: Mapping[Table, DataFrame]
     sources: Sequence[Source] = SOURCES
+    lookups_are_distinct: bool = False
 
     def __post_init__(self) -> None:
         for source in self.sources:
@@ -45,7 +46,9 @@ class Delivery:
         if distinct:
             rows = rows.distinct()
         for lookup in source.lookups:
-            listed = self.tables[lookup.table].select(lookup.table.columns).distinct()
+            listed = self.tables[lookup.table].select(lookup.table.columns)
+            if not self.lookups_are_distinct:
+                listed = listed.distinct()
             rows = rows.join(listed, list(lookup.on))
         staged = rows.withColumnsRenamed(dict(source.renames)).select(STAGED.columns)
         # Joining distinct rows gives distinct rows, unless columns are dropped afterwards.

@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.keys import complete
 from tallyhouse.functions.status import furthest_state
 from tallyhouse.model import DIMENSIONS, NATURAL_ORDER_KEY, ORDERS, STAR_TABLES, MergedTable
-from tallyhouse.plans.candidates import recency, resolve_ids
+from tallyhouse.plans.candidates import recency
 from tallyhouse.plans.load import Merger
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.streaming.batches import publish_batches, state_store
+from tallyhouse.warehouse.lookups import resolve_ids
 from tallyhouse.warehouse.releases import Draft, Warehouse
 
 

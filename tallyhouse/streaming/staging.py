@@ -19,10 +19,10 @@ from pyspark.sql.types import BinaryType
 from tallyhouse.functions.keys import complete, row_digest
 from tallyhouse.model import STAGED, Table, column
 from tallyhouse.operators.frames import absent_from
-from tallyhouse.scratch import Scratch
-from tallyhouse.session import concurrently
+from tallyhouse.scratch import Scratch, materialize
+from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.sources.parquet import read_tables
+from tallyhouse.sources.parquet import read_table
 from tallyhouse.sources.systems import EXTERNAL, SOURCES, Source
 from tallyhouse.streaming.batches import publish_batches, read_stream
 from tallyhouse.warehouse.releases import Draft, Release, Warehouse
@@ -53,10 +53,20 @@ def arriving_delivery(
     sources: Sequence[Source] = SOURCES,
     files_per_batch: int | None = None,
 ) -> Delivery:
-    """A delivery whose order tables stream from one folder while its lookups rest in another."""
-    at_rest = read_tables(spark, lookups, (each.table for s in sources for each in s.lookups))
-    arriving = {s.orders: read_stream(spark, landing, s.orders, files_per_batch) for s in sources}
-    return Delivery(at_rest | arriving, sources)
+    """A delivery whose order tables stream from one folder while its lookups rest in another.
+
+    The lookups' repeats are removed once, here, instead of in every batch.
+    """
+    at_rest = for_each(
+        spark,
+        lambda table: materialize(read_table(spark, lookups, table).distinct(), table.name),
+        (lookup.table for source in sources for lookup in source.lookups),
+    )
+    arriving = {
+        source.orders: read_stream(spark, landing, source.orders, files_per_batch)
+        for source in sources
+    }
+    return Delivery(at_rest | arriving, sources, lookups_are_distinct=True)
 
 
 def start_staging(

@@ -12,9 +12,9 @@ from tallyhouse.model import DIMENSIONS, ORDERS
 from tallyhouse.sources.systems import SOURCES
 
 _IDS = [1, 2, 3, 4, 5, 7, 8, 9, 12, 13, 2**33, 2**33 + 5]
-_NAMES = ["Ann", "Ann", "Ann", "ann ", "Anna", "René", "René", "Юля"]
+_NAMES = ["Ann", "Ann", "Ann", "ann ", "Anna", "Ren\u00e9", "Rene\u0301", "Юля"]
 _EMAILS = ["a@example.test", "a@example.test", "A@example.test", "b@example.test", ""]
-_ADDRESSES = ["1 Elm St", "2 Oak St", "", ' "Flat", 3\\\n', "～ street", "\U0001f3e0 street"]
+_ADDRESSES = ["1 Elm St", "2 Oak St", "", ' "Flat", 3\\\n', "\uff5e street", "\U0001f3e0 street"]
 _BIRTHDAYS = [date(1900, 1, 1), date(1980, 2, 29), date(1980, 2, 29), date(1999, 12, 31)]
 _PRICES = ["0.00", "0.01", "0.02", "15.00", "-25.00", "24.99", "999999999.00", "9999999999999.99"]
 _DAYS = [

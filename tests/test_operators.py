@@ -34,7 +34,7 @@ def test_filled_ids_are_distinct_nearly_dense_and_independent_of_partitioning(sp
 def test_positions_have_no_gaps_across_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(1)
-    words = ["".join(draw.choices("aZ ～\U0001f381", k=4)) for _ in range(2000)]
+    words = ["".join(draw.choices("aZ \uff5e\U0001f381", k=4)) for _ in range(2000)]
     rows = spark.createDataFrame([(word,) for word in words], "word string")
     numbered = with_position(rows, ["word"], "n", after=10)
     assert values(numbered) == list(enumerate(sorted(words), 11))
@@ -103,7 +103,7 @@ def edit_distance(one, other):
 def test_pairs_within_one_edit_equal_comparing_all_pairs(spark):
     draw = random.Random(5)
     rows = [
-        (n, draw.randrange(2), "".join(draw.choices("aя\U0001f381́", k=draw.randint(0, 5))))
+        (n, draw.randrange(2), "".join(draw.choices("aя\U0001f381\u0301", k=draw.randint(0, 5))))
         for n in range(250)
     ]
     expected = [

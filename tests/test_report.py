@@ -68,7 +68,7 @@ def test_statuses_are_matched_exactly_and_null_counts_only_as_an_order(spark):
     [
         (["toys", "soap", "toys"], "toys"),
         (["toys", "Toys", None], "Toys"),
-        (["\U0001f381", "～"], "～"),
+        (["\U0001f381", "\uff5e"], "\uff5e"),
         (["", None, "1"], ""),
         ([None, None, "toys"], None),
     ],

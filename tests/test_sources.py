@@ -1,5 +1,6 @@
 """Reading extracts by their declared schemas, and staging them."""
 
+import random
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -72,7 +73,7 @@ def test_a_source_must_supply_every_staged_column():
 def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
     texts = [
         *(None, "", " ", " padded ", ",", '"', '""', '"quoted"', "\\", '\\"', "\\N", "null", "#"),
-        *("a\nb", "a\r\nb", "a\rb", "\n", "\r", "tail\r", "\t", "\0", "﻿Юля \U0001f381"),
+        *("a\nb", "a\r\nb", "a\rb", "\n", "\r", "tail\r", "\t", "\0", "\ufeffЮля \U0001f381"),
         "long, " * 5000,
     ]
     rows = [(n, text, date(2024, 2, 29), Decimal("-0.05")) for n, text in enumerate(texts)]
@@ -83,6 +84,20 @@ def test_every_value_survives_a_csv_round_trip(spark, tmp_path):
     assert ingested.malformed.count() == 0
 
 
+def test_random_punctuation_survives_a_csv_round_trip_in_any_column(spark, tmp_path):
+    draw = random.Random(7)
+    table = Table("texts", (column("id", BIGINT), column("middle", TEXT), column("last", TEXT)))
+    alphabet = "\"\",\\\n\r\t #'a\0\x85\u2028\ufeff"
+
+    def text():
+        return draw.choice([None, *["".join(draw.choices(alphabet, k=draw.randrange(6)))] * 9])
+
+    rows = [(number, text(), text()) for number in range(20_000)]
+    write_csv(spark.createDataFrame(rows, table.schema), str(tmp_path / "csv"))
+    ingested = ingest_csv(spark, str(tmp_path / "csv"), table, str(tmp_path))
+    assert_same_rows(ingested.accepted.collect(), rows)
+
+
 def test_malformed_csv_records_are_set_aside_with_their_whole_text(spark, tmp_path):
     # These records are corrupted on purpose for the test.
     malformed = [
