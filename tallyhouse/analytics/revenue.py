@@ -12,38 +12,38 @@ from tallyhouse.operators.ranking import top_rows
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.star import Star
 
-# The totals' levels, in the order of the numbers that a cube over month and type gives them.
-LEVELS = ["month_category", "month", "category", "total"]
+# What each level of the totals groups by, in the order of Spark's numbers for the grouping sets.
+LEVELS = {
+    "month_category": ["month", "product_type"],
+    "month": ["month"],
+    "category": ["product_type"],
+    "total": [],
+}
 
 
 def revenue_totals(star: Star) -> DataFrame:
-    """Orders, buyers, spend and fee by month and category, with subtotals and a grand total."""
-    per_customer = (
-        star.dated()
-        .joined()
-        .withColumn("month", order_month())
-        .groupingSets(
-            [
-                ["customer_id", *level]
-                for level in (["month", "product_type"], ["month"], ["product_type"], [])
-            ],
-            "customer_id",
-            "month",
-            "product_type",
-        )
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("orders"),
-            F.sum("product_price").alias("money"),
+    """Orders, buyers, spend and fee by month and category, with subtotals and a grand total.
+
+    Every level is first summed per customer, which turns the distinct count into a plain one.
+    """
+    purchases = star.dated().per_customer(
+        lambda orders: orders.groupBy("customer_id", order_month(), "product_type").agg(
+            F.count("*").alias("orders"), F.sum("product_price").alias("money")
         )
     )
+    sets = [["customer_id", *columns] for columns in LEVELS.values()]
+    per_customer = purchases.groupingSets(sets, *sets[0]).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.sum("orders").alias("orders"),
+        F.sum("money").alias("money"),
+    )
     totals = per_customer.groupBy("level", "month", "product_type").agg(
         F.sum("orders").alias("count_order"),
         F.count("*").alias("count_customer"),
         F.sum("money").cast(MONEY_TOTAL).alias("customer_money"),
     )
     return totals.select(
-        F.lit(LEVELS)[F.col("level")].alias("level"),
+        F.lit(list(LEVELS))[F.col("level")].alias("level"),
         report_period(),
         *totals.columns[2:],
         platform_fee(F.col("customer_money")).alias("platform_money"),

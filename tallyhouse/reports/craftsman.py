@@ -10,7 +10,17 @@ from tallyhouse.functions.dates import median_completion_days, order_month, repo
 from tallyhouse.functions.money import platform_fee
 from tallyhouse.functions.status import status_counts
 from tallyhouse.functions.text import most_frequent
-from tallyhouse.model import BIGINT, DIMENSIONS, MONEY_TOTAL, TEXT, Table, column
+from tallyhouse.model import (
+    BIGINT,
+    CRAFTSMEN,
+    CUSTOMERS,
+    MONEY_TOTAL,
+    PRODUCTS,
+    STAMP,
+    TEXT,
+    Table,
+    column,
+)
 from tallyhouse.reports.definition import ROW_ID, MonthlyReport
 from tallyhouse.warehouse.star import Star, stamp_of
 
@@ -40,7 +50,7 @@ def craftsman_months(star: Star) -> DataFrame:
     Customers are counted apart: in one aggregation with the distinct count, the median's and the
     category's counters would be shuffled once per customer.
     """
-    by_month = star.joined().groupBy("craftsman_id", order_month())
+    by_month = star.joined(CUSTOMERS, PRODUCTS).groupBy("craftsman_id", order_month())
     sales = F.sum("product_price")
     months = by_month.agg(
         sales.alias("order_money"),
@@ -49,11 +59,15 @@ def craftsman_months(star: Star) -> DataFrame:
         *status_counts(),
         median_completion_days().alias("median_time_order_completed"),
         most_frequent("product_type").alias("top_product_category"),
-        F.max(F.greatest(*map(stamp_of, DIMENSIONS))).alias("dimension_stamp"),
+        F.max(F.greatest(stamp_of(CUSTOMERS), stamp_of(PRODUCTS))).alias("dimension_stamp"),
     )
     customers = by_month.agg(F.count_distinct("customer_id").alias("count_customer"))
-    rows = months.join(customers, ["craftsman_id", "month"]).select("*", report_period())
-    return rows.select(*_TABLE.columns[1:], "dimension_stamp")
+    return (
+        months.join(customers, ["craftsman_id", "month"])
+        .join(star[CRAFTSMEN], "craftsman_id")
+        .withColumn("report_period", report_period())
+        .select(*_TABLE.columns[1:], F.greatest("dimension_stamp", STAMP).alias("dimension_stamp"))
+    )
 
 
 CRAFTSMAN_REPORT = MonthlyReport(

@@ -67,8 +67,8 @@ class MonthlyReport:
             (
                 column(self.owner, BIGINT),
                 column("changed_orders", BIGINT),
-                column("dimension_stamp", TIMESTAMP),
-                column("order_stamp", TIMESTAMP),
+                column("dimension_stamp", TIMESTAMP, "Latest stamp of their dimension rows"),
+                column("latest_stamp", TIMESTAMP, "The same, counting the orders' own stamps"),
             ),
             f"Whose rows the latest refresh of {self.table.name} recomputed, and why.",
         )

@@ -70,42 +70,62 @@ def changed_orders(star: Star, since: date) -> DataFrame:
     return narrow_to_changes(star, since).flat_orders().where(is_changed(since))
 
 
-def touched_owners(star: Star, owner: str, since: date) -> DataFrame:
-    """Per customer or craftsman with changed orders: how many, and their latest stamps."""
-    changed = narrow_to_changes(star, since).joined().where(is_changed(since))
-    return changed.groupBy(owner).agg(
-        F.count("*").alias("changed_orders"),
-        F.max(F.greatest(*map(stamp_of, DIMENSIONS))).alias("dimension_stamp"),
-        F.max(stamp_of(ORDERS)).alias("order_stamp"),
-    )
-
-
-def refresh_workload(star: Star, report_rows: DataFrame, since: date) -> DataFrame:
-    """The customers to recompute, whether the report knows them, and how many orders each has.
+def _changes_by_owner(star: Star, owner: str, since: date) -> DataFrame:
+    """Order counts and latest stamps of each customer or craftsman who has a changed order.
 
-    ``dimension_only_orders`` are changed through a dimension row alone. A changed customer row
-    changes all that customer's orders, so it is consulted only after they are counted.
+    A changed owner row changes all that owner's orders, so it is consulted only after they are
+    counted, and the orders are never shuffled by their owner.
     """
+    (own_dimension,) = (each for each in DIMENSIONS if each.id_column == owner)
+    others = [each for each in (CUSTOMERS, CRAFTSMEN, PRODUCTS) if each is not own_dimension]
+    affected = is_changed(since, [ORDERS, *others])
     counts = (
-        star.joined(CRAFTSMEN, PRODUCTS)
-        .groupBy("customer_id")
+        star.joined(*others)
+        .groupBy(owner)
         .agg(
-            F.count_if(is_changed(since, [ORDERS])).alias("restamped"),
-            F.count_if(is_changed(since, [ORDERS, CRAFTSMEN, PRODUCTS])).alias("affected"),
             F.count("*").alias("all_orders"),
+            F.count_if(affected).alias("affected"),
+            F.count_if(is_changed(since, [ORDERS])).alias("restamped"),
+            F.max(F.when(affected, F.greatest(*map(stamp_of, others)))).alias("others_stamp"),
+            F.max(F.when(affected, F.col(stamp_of(ORDERS)))).alias("order_stamp"),
         )
     )
     changed = F.when(F.col(STAMP) > stamp(since), F.col("all_orders")).otherwise(F.col("affected"))
     return (
-        counts.join(star[CUSTOMERS], "customer_id")
+        counts.join(star[own_dimension], owner)
         .where(changed > 0)
-        .join(report_rows.groupBy("customer_id").count(), "customer_id", "left")
+        .select(
+            owner,
+            changed.alias("changed_orders"),
+            (changed - F.col("restamped")).alias("dimension_only_orders"),
+            "all_orders",
+            F.greatest("others_stamp", STAMP).alias("dimension_stamp"),
+            F.greatest("others_stamp", STAMP, "order_stamp").alias("latest_stamp"),
+        )
+    )
+
+
+def touched_owners(star: Star, owner: str, since: date) -> DataFrame:
+    """Per customer or craftsman with changed orders: how many, and their latest stamps."""
+    changes = _changes_by_owner(narrow_to_changes(star, since), owner, since)
+    return changes.select(owner, "changed_orders", "dimension_stamp", "latest_stamp")
+
+
+def refresh_workload(star: Star, report_rows: DataFrame, since: date) -> DataFrame:
+    """The customers to recompute, whether the report knows them, and how many orders each has.
+
+    ``dimension_only_orders`` are changed through a dimension row alone.
+    """
+    known = report_rows.groupBy("customer_id").count()
+    return (
+        _changes_by_owner(star, "customer_id", since)
+        .join(known, "customer_id", "left")
         .select(
             "customer_id",
             F.isnotnull("count").alias("is_known"),
             F.zeroifnull("count").alias("report_rows"),
-            changed.alias("changed_orders"),
-            (changed - F.col("restamped")).alias("dimension_only_orders"),
+            "changed_orders",
+            "dimension_only_orders",
             "all_orders",
         )
     )

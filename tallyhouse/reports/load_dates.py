@@ -43,7 +43,7 @@ def measure_advance(touched: DataFrame, since: date, run_time: datetime) -> Adva
         F.sum("changed_orders"),
         F.count("*"),
         F.max("dimension_stamp").cast("date"),
-        F.max(F.greatest("dimension_stamp", "order_stamp")).cast("date"),
+        F.max("latest_stamp").cast("date"),
     ).first()
     today = run_time.date()
     return Advance(since, orders or 0, owners, by_dimensions or today, with_fact or today)

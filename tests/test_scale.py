@@ -13,6 +13,7 @@ from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED, STAR_TABLES
 from tallyhouse.operators.merge import merge
 from tallyhouse.plans.candidates import order_candidates
 from tallyhouse.plans.run import run
+from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
 from tallyhouse.reports.delta import touched_owners
 from tallyhouse.scratch import materialize
@@ -63,8 +64,15 @@ JOBS = {
         dict(zip(EXTERNAL.tables, (staged, star[CUSTOMERS]))), [EXTERNAL]
     ).staged(),
     "id lookup": lambda star, staged: order_candidates(staged, star.tables),
-    "delta": lambda star, _: touched_owners(star, "customer_id", date(2020, 1, 1)),
-    "revenue": lambda star, _: revenue_totals(star),
+    "flat orders": lambda star, _: star.flat_orders(),
+    "craftsman report": lambda star, _: CRAFTSMAN_REPORT.screened(star),
+    "touched craftsmen": lambda star, _: touched_owners(star, "craftsman_id", date(2020, 1, 1)),
+}
+
+PER_CUSTOMER_JOBS = {
+    "customer report": CUSTOMER_REPORT.screened,
+    "touched customers": lambda star: touched_owners(star, "customer_id", date(2020, 1, 1)),
+    "revenue": revenue_totals,
 }
 
 
@@ -74,6 +82,17 @@ def test_the_join_of_a_hot_customer_is_split(star, staged, configure, job):
     assert "SortMergeJoin(skew=true) [customer_" in final_plan(JOBS[job](star, staged))
 
 
+@pytest.mark.parametrize("job", PER_CUSTOMER_JOBS)
+def test_orders_are_aggregated_before_they_are_shuffled_by_customer(star, configure, job):
+    configure(AS_IF_LARGE)
+    lines = final_plan(PER_CUSTOMER_JOBS[job](star)).splitlines()
+    shuffles = [n for n, line in enumerate(lines) if "Exchange hashpartitioning(customer" in line]
+    assert shuffles
+    for shuffle in shuffles:
+        feeder = next(line for line in lines[shuffle:] if re.search("Aggregate|Join|Scan", line))
+        assert "Aggregate" in feeder or re.search(r"Scan parquet \[customer_id", feeder)
+
+
 def test_the_report_stays_in_the_jvm_and_reads_only_its_columns(star, configure):
     configure(AS_IF_LARGE)
     plan = final_plan(CUSTOMER_REPORT.screened(star))
