@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,17 +49,14 @@ def overlap(delivery: Delivery) -> DataFrame:
         delivery.rows_of(source).withColumn("bit", F.lit(1 << index).cast("bigint"))
         for index, source in enumerate(sources)
     )
-    entity = F.coalesce(
-        *(
-            F.when(
-                (F.grouping_id() == _grouping_id(key)) & (F.lit(name == "row") | complete(key)),
-                name,
-            )
-            for name, key in keys.items()
-        )
-    )
-    values = rows.groupingSets([list(key) for key in keys.values()], *STAGED.columns).agg(
-        entity.alias("entity"), F.bit_or("bit").alias("bits")
+    # Each grouping set includes a label of its own, which is null where the key doesn't count.
+    labels = {name: F.when(complete(key), name) for name, key in keys.items()}
+    labels["row"] = F.lit("row")
+    values = (
+        rows.withColumns(labels)
+        .groupingSets([[name, *key] for name, key in keys.items()], *labels, *STAGED.columns)
+        .agg(F.bit_or("bit").alias("bits"))
+        .select(F.coalesce(*labels).alias("entity"), "bits")
     )
     names = (F.when(F.getbit("bits", F.lit(i)) == 1, each.name) for i, each in enumerate(sources))
     return (
@@ -71,11 +66,6 @@ def overlap(delivery: Delivery) -> DataFrame:
     )
 
 
-def _grouping_id(key: Sequence[str]) -> int:
-    """Spark's number for a grouping set: one bit per staged column, set if it is left out."""
-    return sum(1 << bit for bit, name in enumerate(reversed(STAGED.columns)) if name not in key)
-
-
 def column_profile(delivery: Delivery) -> DataFrame:
     """Nulls, distinct values, the top value's rows and text lengths of every delivered column.
 
@@ -88,15 +78,7 @@ def column_profile(delivery: Delivery) -> DataFrame:
         cells.append(numbered.withColumn("index", F.col("index") + len(columns)))
         columns += [(table.name, field.name, field.dataType == TEXT) for field in table.fields]
 
-    filled, length, rows = F.isnotnull("value"), F.length("value"), F.col("count")
-    figures = stack(cells).groupBy("index", "value").count().groupBy("index").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(~filled, rows)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.max(F.when(filled, rows)).alias("top_value_rows"),
-        F.sum(F.when(length == 0, rows)).alias("empty_count"),
-        F.max(length).alias("max_length"),
-    )
+    figures = _figures(stack(cells).groupBy("index", "value").count())
     # Starting from the declared columns keeps those of an empty table in the profile.
     declared = figures.sparkSession.range(0, 1, numPartitions=1).select(
         F.posexplode(F.array(*(F.struct(*map(F.lit, each)) for each in columns)))
@@ -112,6 +94,18 @@ def column_profile(delivery: Delivery) -> DataFrame:
     )
 
 
+def _figures(value_counts: DataFrame) -> DataFrame:
+    filled, length, rows = F.isnotnull("value"), F.length("value"), F.col("count")
+    return value_counts.groupBy("index").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(~filled, rows)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.max(F.when(filled, rows)).alias("top_value_rows"),
+        F.sum(F.when(length == 0, rows)).alias("empty_count"),
+        F.max(length).alias("max_length"),
+    )
+
+
 def source_unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The source orders whose offer, craftsman or customer is missing from a folder's extracts."""
     with_lookups = [source for source in SOURCES if source.lookups]

@@ -20,7 +20,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def read_stream(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``<folder>/<table>.parquet``, by the declared schema."""
+    """The Parquet files that arrive in ``<folder>/<table>.parquet``, by the declared schema.
+
+    A mistyped column fails the batch that meets it; one that a file lacks is read as null.
+    """
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,5 +1,6 @@
 """The general operators against brute force in plain Python."""
 
+import math
 import random
 from collections import Counter
 from datetime import date
@@ -117,6 +118,15 @@ def test_pairs_within_one_edit_equal_comparing_all_pairs(spark):
     assert values(pairs_within_one_edit(frame, "n", "block", "text")) == [*expected, (903, 904, 1)]
 
 
+def test_a_large_group_of_equal_texts_lists_each_pair_once(spark):
+    text = F.when(F.col("id") < 3, "anne").when(F.col("id") < 700, "anna").otherwise("annie")
+    rows = spark.range(702).select("id", F.lit(0).alias("block"), text.alias("text"))
+    pairs = pairs_within_one_edit(rows, "id", "block", "text")
+    counts = pairs.groupBy("edits").agg(F.count("*"), F.count_distinct("id", "other_id"))
+    equal, close = math.comb(3, 2) + math.comb(697, 2) + 1, 3 * 697 + 3 * 2
+    assert values(counts) == [(0, equal, equal), (1, close, close)]
+
+
 def test_frequent_values_keep_their_promise_when_the_sketch_overflows(spark):
     slot = F.col("id") % 1000
     key = F.when(slot < 300, -1).when(slot < 310, -2).when(slot < 314, -3).otherwise(F.col("id"))

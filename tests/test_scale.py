@@ -111,15 +111,16 @@ def test_a_small_delivery_is_merged_without_shuffling_the_fact(spark, star, conf
 
 
 @contextmanager
-def losing_shuffle_output(spark, every_seconds):
+def losing_shuffle_output(spark, times, every_seconds):
     """Make Spark forget all shuffle output again and again, as when executors die."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host = environment.blockManager().blockManagerId().host()
     finished = threading.Event()
 
     def lose():
-        while not finished.wait(every_seconds):
-            tracker.removeOutputsOnHost(host)
+        for _ in range(times):
+            if not finished.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
 
     saboteur = threading.Thread(target=lose)
     saboteur.start()
@@ -135,7 +136,7 @@ def test_a_run_that_keeps_losing_work_publishes_the_same_tables(spark, odd_folde
         return run(trial_warehouse(spark, odd_folder), Delivery.read(spark, odd_folder), TONIGHT)
 
     undisturbed = published()
-    with losing_shuffle_output(spark, every_seconds=2):
+    with losing_shuffle_output(spark, times=30, every_seconds=0.4):
         disturbed = published()
     for table in (*STAR_TABLES, REPORT):
         assert values(disturbed.read(table)) == values(undisturbed.read(table))
