@@ -181,7 +181,7 @@ def _pieces(laid_out: DataFrame, block: int, recipe: Recipe) -> DataFrame:
         "low": F.greatest(start, F.lit(0)),
         "high": F.least(start + size, whole * recipe.max_epochs),
     }
-    spans = laid_out.withColumn("lap", lap).withColumns(bounds).where("low < high")
+    spans = laid_out.where(size > 0).withColumn("lap", lap).withColumns(bounds).where("low < high")
     turn = F.expr(f"explode(sequence(low DIV {block}, (high - 1) DIV {block}))")
     edge = F.col("turn") * block
     low, high = F.greatest("low", edge), F.least("high", edge + block)
