@@ -9,7 +9,7 @@
 Each seed is looked up at three lengths. The short k-mer survives nearby edits, but its first
 occurrence may be a document that has only that phrase. The middle one is the longest that fits into
 every verbatim passage. The longest is a passage by itself, so a verbatim repeat that is a window
-longer than the minimum is always found, whatever else the corpus holds.
+longer than the minimum is found whichever documents hold fragments of it.
 """
 
 from __future__ import annotations
@@ -138,24 +138,30 @@ def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
     windows = np.flatnonzero(remaining >= search.window + search.seed_words - 1)
     picks = windows + offset[windows]
     picks = picks[np.diff(picks, prepend=-1) > 0]
-    picks = _thinned(picks, kmers[picks], search)
 
     seeds = {"position": position[picks].astype(np.int32), "seed": kmers[picks].view(np.int64)}
     for name in ("middle", "whole"):
         length = search.lengths[name]
         hashes = kmer_hashes(picks, length).astype(np.int32)
         seeds[name] = pa.array(hashes, mask=remaining[picks] < length)
-    return lists(np.searchsorted(picks, bounds), pa.StructArray.from_arrays(seeds.values(), seeds))
+    stretches = picks - position[picks] % search.min_words
+    needed = ~_echoes(seeds["seed"], seeds["whole"].fill_null(0).to_numpy(), stretches)
+    rows = pa.StructArray.from_arrays(seeds.values(), seeds).filter(needed)
+    return lists(np.searchsorted(picks[needed], bounds), rows)
 
 
-def _thinned(picks: np.ndarray, kmers: np.ndarray, search: Search) -> np.ndarray:
-    """In a run of one repeated word all k-mers tie; keep those whose passages tile the run."""
-    begins = np.ones(len(picks) + 1, bool)
-    begins[1:-1] = (np.diff(kmers) != 0) | (np.diff(picks) != 1)
-    edges, run = np.flatnonzero(begins), np.cumsum(begins[:-1]) - 1
-    behind, ahead = picks - picks[edges[run]], picks[edges[run + 1] - 1] - picks
-    ends_run = ahead == search.lengths["middle"] - search.seed_words
-    return picks[(behind % search.min_words == 0) | ends_run]
+def _echoes(seeds: np.ndarray, wholes: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """Which seeds only repeat their neighbours, as in a text that says one phrase over and over.
+
+    Each would start a chain of its own. The first and the last of a stretch one passage long
+    cover the same words, together with the last from which a whole passage still repeats.
+    """
+    order = np.argsort(seeds, kind="stable")
+    follows = (np.diff(seeds[order]) == 0) & (np.diff(stretches[order]) == 0)
+    unchanged = np.diff(wholes[order]) == 0
+    echoes = np.zeros(len(seeds), bool)
+    echoes[order[1:-1]] = follows[:-1] & follows[1:] & (unchanged[1:] | ~unchanged[:-1])
+    return echoes
 
 
 def _shared(seeds: DataFrame) -> DataFrame:

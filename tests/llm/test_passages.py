@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -105,6 +106,13 @@ def test_a_passage_in_many_documents_gives_each_one_link(spark):
     }
 
 
+@pytest.mark.parametrize("period", [1, 2, 7])
+def test_a_phrase_said_over_and_over_goes_whole_in_few_passages(spark, period):
+    stutter = (prose(9, period) * 700)[:693]
+    _, later = results(spark, stutter[:140], ["before"] + stutter + ["after"])
+    assert later.text == "before after" and len(later.passages) <= 45
+
+
 def test_odd_rows_stay_but_for_the_one_copy(spark, odd_corpus):
     expected = [(doc_id, "" if doc_id == 7 else text) for doc_id, text in stored(odd_corpus)]
     assert bag(repeated_passages(spark, odd_corpus).select("doc_id", "text")) == bag(expected)
