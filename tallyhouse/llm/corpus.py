@@ -42,6 +42,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def window_hashes(words: Column, length: int) -> Column:
+    """A 64-bit hash of each run of so many words; fewer words are one run, and none are none.
+
+    Hashing two runs together doubles their length, which is far cheaper than slicing out each.
+    """
+
+    def longer(shift: int) -> Callable[[Column], Column]:
+        def paired(runs: Column) -> Column:
+            count = F.greatest(F.size(runs) - shift, F.lit(1))
+            firsts, seconds = F.slice(runs, 1, count), F.slice(runs, shift + 1, count)
+            return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+        return paired
+
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while shift := min(covered, length - covered):
+        hashes, covered = let(hashes, longer(shift)), covered + shift
+    return hashes
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add a struct's fields as columns, in place of any that have their names."""
     name = unused_name()

@@ -11,7 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import WORD, let, unused_name, whole_text, with_fields, words_of
+from tallyhouse.llm.corpus import (
+    WORD,
+    let,
+    unused_name,
+    whole_text,
+    window_hashes,
+    with_fields,
+    words_of,
+)
 from tallyhouse.operators.frames import lookup_table
 from tallyhouse.scratch import materialize
 
@@ -82,7 +90,7 @@ def measure(documents: DataFrame) -> DataFrame:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, _surplus),
-            "n_repeat_words": let(_window_hashes(words), _covered_by_repeats),
+            "n_repeat_words": let(window_hashes(words, _WINDOW_WORDS), _covered_by_repeats),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
@@ -93,14 +101,6 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _window_hashes(words: Column) -> Column:
-    def windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - _WINDOW_WORDS + 1, F.lit(1)))
-        return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, _WINDOW_WORDS)))
-
-    return let(F.transform(words, lambda word: F.xxhash64(word)), windows)
-
-
 def _covered_by_repeats(windows: Column) -> Column:
     """Sorting puts equal windows side by side; each covers the words up to the next such start."""
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import let, whole_text, words_of
+from tallyhouse.llm.corpus import let, whole_text, window_hashes, words_of
 
 # A k-mer is one long, its hash above its position, since longs sort much faster than structs.
 _LOW = (1 << 32) - 1
@@ -46,22 +46,19 @@ def fingerprint(tokens: Column, shape: Shape = Shape()) -> Column:
     share one fingerprint. The cost is n log n for n words, however repetitive they are.
     """
 
-    def components(words: Column, kmers: Column, occurrences: Column) -> Column:
+    def components(hashes: Column, kmers: Column) -> Column:
         def under(seed: Column) -> Column:
-            ranked = _ranked(kmers, occurrences, seed)
-            least = let(ranked, lambda order: _least_of_bins(order, shape))
-            return let(least, lambda picks: _tuple_hashes(words, picks, shape))
+            return let(_ranked(kmers, seed), lambda ranked: _tuple_hashes(hashes, ranked, shape))
 
         seeds = F.sequence(F.lit(1), F.lit(shape.permutations))
         return F.array_join(F.flatten(F.transform(seeds, under)), "")
 
-    def of_words(words: Column) -> Column:
-        return let(
-            _sorted_kmers(words, shape.kmer_words),
-            lambda kmers: let(_occurrences(kmers), lambda seen: components(words, kmers, seen)),
-        )
+    def of_kmers(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda own, at: F.shiftleft(own, 32).bitwiseOR(at))
+        return let(let(F.sort_array(packed), _numbered), lambda kmers: components(hashes, kmers))
 
-    return let(tokens, of_words)
+    filled = let(tokens, lambda own: F.when(F.size(own) > 0, own).otherwise(F.array(F.lit(""))))
+    return let(window_hashes(filled, shape.kmer_words), of_kmers)
 
 
 def likeness(one: Column, other: Column, shape: Shape = Shape()) -> Column:
@@ -77,60 +74,51 @@ def likeness(one: Column, other: Column, shape: Shape = Shape()) -> Column:
     return F.pow(share, 1 / shape.tuple_size)
 
 
-def _packed(hashed: Column, position: Column) -> Column:
-    return hashed.bitwiseAND(~_LOW).bitwiseOR(position)
+def _numbered(kmers: Column) -> Column:
+    """Fold into the hash of each sorted k-mer how many equal ones precede it in the text."""
 
+    def begins_run(at: Column) -> Column:
+        return F.shiftright(kmers[at].bitwiseXOR(kmers[at - 1]), 32) != 0
 
-def _sorted_kmers(words: Column, length: int) -> Column:
-    """Equal k-mers end up side by side, in text order."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    kmers = F.transform(starts, lambda at: _packed(F.xxhash64(F.slice(words, at, length)), at))
-    return F.sort_array(kmers)
+    def earlier(edges: Column) -> Column:
+        def of_run(end: Column, run: Column) -> Column:
+            more = end - edges[run] - 1
+            return F.when(more == 0, F.lit([0])).otherwise(F.sequence(F.lit(0), more))
 
+        return F.flatten(F.transform(F.slice(edges, 2, F.size(edges)), of_run))
 
-def _occurrences(kmers: Column) -> Column:
-    """For each sorted k-mer, how many equal ones there are up to and including it."""
     size = F.size(kmers)
+    inner = F.filter(F.slice(F.sequence(F.lit(1), size), 1, size - 1), begins_run)
+    counts = let(F.concat(F.lit([0]), inner, F.array(size)), earlier).cast("array<bigint>")
+    return F.zip_with(kmers, counts, lambda kmer, count: kmer.bitwiseXOR(F.shiftleft(count, 32)))
 
-    def begins_run(at: Column) -> Column:
-        differs = F.shiftright(kmers[at].bitwiseXOR(kmers[at - 1]), 32) != 0
-        return F.when((at == 0) | (at == size), True).otherwise(differs)
-
-    def counted(edges: Column) -> Column:
-        ends = F.slice(edges, 2, F.size(edges))
-        return F.flatten(F.transform(ends, lambda end, run: F.sequence(F.lit(1), end - edges[run])))
 
-    return let(F.filter(F.sequence(F.lit(0), size), begins_run), counted)
+def _ranked(kmers: Column, seed: Column) -> Column:
+    """The k-mers in the order of a seeded permutation of their hashes; positions are untouched."""
 
+    def permuted(kmer: Column) -> Column:
+        return kmer.bitwiseXOR(F.shiftleft(F.xxhash64(seed, F.shiftright(kmer, 32)), 32))
 
-def _ranked(kmers: Column, occurrences: Column, seed: Column) -> Column:
-    def rank(kmer: Column, occurrence: Column) -> Column:
-        return _packed(F.xxhash64(seed, _packed(kmer, occurrence)), kmer.bitwiseAND(_LOW))
-
-    return F.sort_array(F.zip_with(kmers, occurrences, rank))
+    return F.sort_array(F.transform(kmers, permuted))
 
 
 def _bin(kmer: Column, shape: Shape) -> Column:
     return F.shiftrightunsigned(kmer, 64 - shape.bin_bits) if shape.bin_bits else F.lit(0)
 
 
-def _least_of_bins(ranked: Column, shape: Shape) -> Column:
-    def is_early(kmer: Column, at: Column) -> Column:
-        follows_other_bin = _bin(kmer, shape) != _bin(ranked[at - shape.tuple_size], shape)
-        return F.when(at < shape.tuple_size, True).otherwise(follows_other_bin)
-
-    return F.filter(ranked, is_early)
-
+def _tuple_hashes(hashes: Column, ranked: Column, shape: Shape) -> Column:
+    """Per bin, the hash of its first few ranked k-mers, put back into text order."""
 
-def _tuple_hashes(words: Column, picks: Column, shape: Shape) -> Column:
-    def digits(positions: Column) -> Column:
-        kmers = F.transform(positions, lambda at: F.slice(words, at, shape.kmer_words))
-        hashed = F.lpad(F.lower(F.hex(F.xxhash64(kmers).bitwiseAND(_LOW))), _DIGITS, "0")
-        return F.when(F.size(positions) > 0, hashed).otherwise(_EMPTY)
+    def component(number: Column, first: Column) -> Column:
+        leading = F.slice(ranked, first.cast("int"), shape.tuple_size)
+        own = F.filter(leading, lambda kmer: _bin(kmer, shape) == number)
+        positions = F.sort_array(F.transform(own, lambda kmer: kmer.bitwiseAND(_LOW)))
+        hashed = F.xxhash64(F.transform(positions, lambda at: hashes[at])).bitwiseAND(_LOW)
+        return F.when(first > 0, F.lpad(F.lower(F.hex(hashed)), _DIGITS, "0")).otherwise(_EMPTY)
 
-    def component(number: Column) -> Column:
-        own = F.filter(picks, lambda kmer: _bin(kmer, shape) == number)
-        positions = F.transform(own, lambda kmer: kmer.bitwiseAND(_LOW).cast("int"))
-        return let(F.sort_array(positions), digits)
+    def of_bins(bins: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("bigint"), F.lit((1 << shape.bin_bits) - 1))
+        firsts = F.transform(numbers, lambda number: F.array_position(bins, number))
+        return F.zip_with(numbers, firsts, component)
 
-    return F.transform(F.sequence(F.lit(0), F.lit((1 << shape.bin_bits) - 1)), component)
+    return let(F.transform(ranked, lambda kmer: _bin(kmer, shape)), of_bins)

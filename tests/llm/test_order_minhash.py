@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read
+from tallyhouse.llm.corpus import read, window_hashes
 from tallyhouse.llm.order_minhash import Shape, likeness, with_fingerprints
 from tests.llm.support import assert_native, documents, prose
 
@@ -30,11 +30,11 @@ def test_fingerprints_equal_their_definition(spark, shape):
     ]
     kmers = spark.createDataFrame(rows, "doc_id int, at int, kmer array<string>")
     occurrence = F.row_number().over(Window.partitionBy("doc_id", "kmer").orderBy("at"))
-    numbered = F.shiftleft(F.shiftright(F.xxhash64("kmer"), 32), 32) + occurrence
     ranked = (
-        kmers.withColumn("numbered", numbered)
+        kmers.withColumn("kmer", window_hashes(F.col("kmer"), k)[0])
+        .withColumn("id", F.shiftright(F.shiftleft("kmer", 32), 32).bitwiseXOR(occurrence - 1))
         .withColumn("seed", F.explode(F.lit(list(range(1, shape.permutations + 1)))))
-        .withColumn("rank", F.shiftright(F.xxhash64("seed", "numbered"), 32))
+        .withColumn("rank", F.expr("shiftright(shiftleft(id ^ xxhash64(seed, id), 32), 32)"))
         .withColumn("bin", F.shiftright(F.pmod("rank", F.lit(2**32)), 32 - shape.bin_bits))
     )
     cell = ["doc_id", "seed", "bin"]
