@@ -1,19 +1,23 @@
 """Extracts delivered as CSV files.
 
 The dialect is RFC 4180 in UTF-8, with a header, ISO dates and line feeds between records. An
-empty field is null and a quoted empty field is empty text. Fields may hold line breaks, so each
-file is read by one task: a large extract should come as many files.
+empty field is null and a quoted empty field is empty text. A decimal is digits with an optional
+sign and point, and must fit its type without rounding. Fields may hold line breaks, so each file
+is read by one task: a large extract should come as many files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from tallyhouse.model import TEXT, Table
+from tallyhouse.model import TEXT, Table, column
 from tallyhouse.scratch import Scratch, write_and_read
 from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import table_path
@@ -42,11 +46,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, **dialect: str) -> DataFrame:
-    """Parse files by a table's declared types; ``raw_record`` is set where a record doesn't fit.
-
-    A header that doesn't name the table's columns, in their order, fails the job.
-    """
+def _parse(spark: SparkSession, path: str, fields: list[StructField], **dialect: str) -> DataFrame:
+    """Each record's fields and ``file``; ``raw_record`` is set where a record doesn't fit."""
     options = DIALECT | {
         "multiLine": "true",
         "enforceSchema": "false",
@@ -58,8 +59,16 @@ def read_csv(spark: SparkSession, path: str, table: Table, **dialect: str) -> Da
         # Spark's default marker, empty text, would turn quoted empty fields into nulls too.
         "nullValue": uuid4().hex,
     }
-    reader = spark.read.schema(table.schema.add("raw_record", TEXT))
-    return reader.options(**options | dialect).csv(path)
+    reader = spark.read.schema(StructType([*fields, column("raw_record", TEXT)]))
+    records = reader.options(**options | dialect).csv(path)
+    return records.withColumn("file", F.col("_metadata.file_path"))
+
+
+def _fits(field: StructField) -> Column:
+    """Whether a decimal field's text is exactly a value of its type, or null."""
+    scale, text = field.dataType.scale, F.col(field.name)
+    spelled = text.rlike(rf"^[+-]?(?=\.?\d)\d*(\.\d{{0,{scale}}}0*)?\z")
+    return text.isNull() | (spelled & text.try_cast(field.dataType).isNotNull())
 
 
 def ingest_csv(
@@ -67,13 +76,27 @@ def ingest_csv(
 ) -> Ingested:
     """Turn CSV files into a table's Parquet extract in ``folder``, where a load can read it.
 
-    Malformed records go to ``<table>_malformed.parquet`` beside it. The text is parsed only once.
+    Malformed records go to ``<table>_malformed.parquet`` beside it. A header that doesn't name the
+    table's columns, in their order, fails the job.
+
+    Spark's own parser would read 12,50 as 1250 and round 12.345, so decimals are read as text and
+    checked here. Only if one fails are the files read again, for the raw text of those records.
     """
+    decimals = [field for field in table.fields if isinstance(field.dataType, DecimalType)]
+    fields = [column(f.name, TEXT) if f in decimals else f for f in table.fields]
+    fitting = reduce(and_, map(_fits, decimals), F.lit(True))
+    casts = {field.name: F.col(field.name).try_cast(field.dataType) for field in decimals}
     with Scratch(spark, "csv") as scratch:
-        records = read_csv(spark, path, table, **dialect)
-        parsed = scratch.keep(records.withColumn("file", F.col("_metadata.file_path")))
-        accepted = parsed.where(F.isnull("raw_record")).select(table.columns)
-        malformed = parsed.where(F.isnotnull("raw_record")).select("file", "raw_record")
+        parsed = scratch.keep(_parse(spark, path, fields, **dialect))
+        sound = parsed.where(fitting & F.isnull("raw_record"))
+        accepted = sound.withColumns(casts).select(table.columns)
+        malformed = parsed.where(fitting & F.isnotnull("raw_record")).select("file", "raw_record")
+        if not parsed.where(~fitting).isEmpty():
+            # Against twice as many fields every record is too short, and so shows its text.
+            spare = [column(f"spare_{n}", TEXT) for n in range(len(fields))]
+            again = _parse(spark, path, fields + spare, **dialect | {"enforceSchema": "true"})
+            misspelled = scratch.keep(again.where(~fitting))
+            malformed = malformed.union(misspelled.select(malformed.columns))
         aside = f"{folder}/{table.name}_malformed.parquet"
         written = concurrently(
             spark,

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model import STAGED, Table
 from tallyhouse.operators.constraints import check_schema
@@ -65,6 +66,19 @@ class Delivery:
             return self.rows_of(self.sources[0], distinct=True)
         return self.rows().distinct()
 
+    def identity(self) -> str:
+        """The sources, and a count and checksum of their rows, however those are laid out."""
+
+        def hashes(table: Table) -> DataFrame:
+            # The hash skips nulls, so where they stand is hashed as well.
+            values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in table.columns)
+            return self.tables[table].selectExpr(f"xxhash64('{table.name}', {values}) AS hash")
+
+        rows = stack(hashes(table) for source in self.sources for table in source.tables)
+        count, total = rows.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20)"))).first()
+        names = "+".join(sorted(source.name for source in self.sources))
+        return f"{names}:{count}:{int(total or 0) % 2**64:016x}"
+
 
 def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the four source systems into one 19-column set of order rows without duplicates."""

@@ -1,28 +1,49 @@
-"""Tables that lie in a folder as ``<name>.parquet``, each a file or a folder of files."""
+"""Tables that lie in a folder as ``<name>.parquet``, each a file or a folder of files.
+
+Spark takes a table's schema from one file, and reads a column that another file lacks as null. It
+can be told to read a default value instead, and a marker as that default shows such files up.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from itertools import groupby
+from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from tallyhouse.model import Table
-from tallyhouse.operators.constraints import check_schema
+from tallyhouse.model import BIGINT, DATE, INT, TEXT, TIMESTAMP, Table
+from tallyhouse.operators.constraints import SchemaMismatch, check_schema
+from tallyhouse.operators.frames import stack
 from tallyhouse.session import for_each
 
+# Per type, in SQL, a marker so far out that a file's statistics rule it out and no row is read.
+_MARKERS = {
+    BIGINT: "-9223372036854770913L",
+    INT: "-2147480913",
+    TEXT: "'\U0010fffd absent'",
+    DATE: "DATE '9913-09-13'",
+    TIMESTAMP: "TIMESTAMP_NTZ '9913-09-13 00:00:00'",
+}
+
 
 def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table's declared columns, and stop at once if one is missing or mistyped.
-
-    Handing Spark the declared schema instead would turn a missing column into nulls.
-    """
+    """Read a table's declared columns, and stop at once if any file lacks or mistypes one."""
     path = table_path(folder, table)
     rows = spark.read.parquet(path)
     check_schema(rows.schema, table, path)
+    if len(rows._jdf.inputFiles()) > 1:
+        for file in _suspect_files(spark, path, table):
+            check_schema(spark.read.option("basePath", path).parquet(file).schema, table, file)
     return rows if rows.columns == table.columns else rows.select(table.columns)
 
 
@@ -31,3 +52,40 @@ def read_tables(
 ) -> dict[Table, DataFrame]:
     """Read and check several tables of one folder."""
     return for_each(spark, lambda table: read_table(spark, folder, table), tables)
+
+
+def marking_schema(table: Table) -> StructType:
+    """The declared schema, by which a column that a file lacks is read as its type's marker."""
+    defaults = ((field, {"EXISTS_DEFAULT": _marker(field)}) for field in table.fields)
+    return StructType([StructField(f.name, f.dataType, True, default) for f, default in defaults])
+
+
+def is_marker(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(_marker(field))
+
+
+def _marker(field: StructField) -> str:
+    if isinstance(kind := field.dataType, DecimalType):
+        return f"-{('9138' * 10)[: kind.precision]}E-{kind.scale}BD"
+    if kind not in _MARKERS:
+        raise TypeError(f"files can't be checked for {field.name}, a {kind.simpleString()}")
+    return _MARKERS[kind]
+
+
+def _suspect_files(spark: SparkSession, path: str, table: Table) -> list[str]:
+    """The files that show a marker. The executors look, and mostly need only the footers.
+
+    Spark uses no statistics for stamps, so those are scanned apart from the other columns.
+    """
+    rows = spark.read.schema(marking_schema(table)).parquet(path)
+    file = F.col("_metadata.file_path")
+    scans = (
+        rows.where(reduce(or_, map(is_marker, fields))).select(file)
+        for _, fields in groupby(table.fields, lambda field: field.dataType == TIMESTAMP)
+    )
+    try:
+        return sorted(unquote(row[0]) for row in stack(scans).distinct().collect())
+    except Py4JJavaError as failure:
+        if "COLUMN_DATA_TYPE_MISMATCH" not in (message := failure.java_exception.getMessage()):
+            raise
+        raise SchemaMismatch(message) from failure

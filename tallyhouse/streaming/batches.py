@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
 from tallyhouse.model import Table
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.parquet import table_path
+from tallyhouse.sources.parquet import is_marker, marking_schema, table_path
 from tallyhouse.warehouse.releases import Draft, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -22,12 +24,19 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files that arrive in ``<folder>/<table>.parquet``, by the declared schema.
 
-    A mistyped column fails the batch that meets it; one that a file lacks is read as null.
+    A file that lacks or mistypes a column which the job reads fails its batch. Nothing of that
+    batch is published or counted as read, so the stream takes it up again once the file is mended.
     """
-    reader = spark.readStream.schema(table.schema)
+
+    def guarded(field: StructField) -> Column:
+        complaint = F.concat("_metadata.file_path", F.lit(f": {field.name} is missing"))
+        value = F.when(is_marker(field), F.raise_error(complaint)).otherwise(F.col(field.name))
+        return value.alias(field.name)
+
+    reader = spark.readStream.schema(marking_schema(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(folder, table))
+    return reader.parquet(table_path(folder, table)).select(*map(guarded, table.fields))
 
 
 def publish_batches(

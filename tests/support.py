@@ -86,11 +86,13 @@ def write_folder(folder, rows_by_table):
     return str(folder)
 
 
-def land(folder, table, *rows):
-    """Add one file to a table's landing folder."""
+def land(folder, table, *rows, without=()):
+    """Add one file to a table's landing folder, and return its path."""
     target = Path(table_path(folder, table))
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{len(list(target.iterdir()))}.parquet")
+    file = target / f"{len(list(target.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows).drop_columns(list(without)), file)
+    return file
 
 
 def values(rows, *columns):
@@ -122,11 +124,16 @@ def assert_same_rows(found, expected):
     assert not surplus and not missing, f"surplus rows: {surplus[:3]}\nmissing rows: {missing[:3]}"
 
 
+def _spark_type(duckdb_type):
+    name = str(duckdb_type).lower()
+    return {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}.get(name, name)
+
+
 def assert_matches_sql(result, statement, folder, open_columns=()):
-    """The result, without its open columns, has exactly the statement's columns and rows."""
+    """The result, without its open columns, has the statement's columns, types and rows."""
     connection = database(folder)
     expected, fixed = connection.sql(statement), result.drop(*open_columns)
-    assert fixed.columns == expected.columns
+    assert fixed.dtypes == list(zip(expected.columns, map(_spark_type, expected.types)))
     assert_same_rows(fixed.collect(), expected.fetchall())
 
 

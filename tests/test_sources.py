@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tallyhouse.sources.database import Database, copy_tables, extract, receipt
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.parquet import read_table, table_path
 from tallyhouse.sources.systems import EXTERNAL, OFFERS, WIDE, Lookup, Source
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, land, values
 
 NOTES = Table(
     "notes", (column("id", BIGINT), column("note", TEXT), column("due", DATE), column("fee", PRICE))
@@ -31,6 +32,36 @@ def test_a_missing_or_mistyped_column_stops_the_read(spark, tmp_path):
         Delivery.read(spark, tmp_path, [WIDE])
 
 
+@pytest.mark.parametrize(
+    ("table", "name"),
+    [
+        *((WIDE.orders, name) for name in ("order_id", "customer_address", "product_price")),
+        *((ORDERS, name) for name in ("order_completion_date", "load_dttm")),
+    ],
+)
+def test_a_column_that_only_a_later_file_lacks_stops_the_read(spark, tmp_path, table, name):
+    land(tmp_path, table, {})
+    land(tmp_path, table, {name: None})
+    assert read_table(spark, tmp_path, table).count() == 2
+    land(tmp_path, table, {}, without=[name])
+    with pytest.raises(SchemaMismatch, match=f"2.parquet: {name} is missing"):
+        read_table(spark, tmp_path, table)
+
+
+def test_a_column_that_only_a_later_file_mistypes_stops_the_read(spark, tmp_path):
+    first = land(tmp_path, WIDE.orders, {})
+    rows = pq.read_table(first).drop_columns("product_price")
+    pq.write_table(rows.append_column("product_price", [[1.5]]), first.with_stem("1"))
+    with pytest.raises(SchemaMismatch, match="product_price"):
+        read_table(spark, tmp_path, WIDE.orders)
+
+
+def test_a_value_that_looks_like_the_marker_of_a_missing_column_is_read(spark, tmp_path):
+    for _ in range(2):
+        land(tmp_path, WIDE.orders, {"customer_birthday": date(9913, 9, 13)})
+    assert read_table(spark, tmp_path, WIDE.orders).count() == 2
+
+
 def test_columns_are_taken_by_name(spark, tmp_path):
     rows = frame(spark, WIDE.orders, {})
     shuffled = rows.select(F.lit("x").alias("extra"), *reversed(rows.columns))
@@ -115,6 +146,17 @@ def test_malformed_csv_records_are_set_aside_with_their_whole_text(spark, tmp_pa
     assert all(name.endswith("notes.csv") for name in values(ingested.malformed, "file"))
 
 
+def test_a_price_is_never_reinterpreted_or_rounded(spark, tmp_path):
+    # These prices are corrupted on purpose for the test.
+    prices = ['"12,50"', "12.345", "1e3", " 1", '"1\n"', '""', ".", "10000000000000"]
+    malformed = [f'{n},"as sent",,{price}' for n, price in enumerate(prices)]
+    records = ["id,note,due,fee", *malformed, "8,,,-12.500", "9,,,+.5", "10,,,7", "11,,,"]
+    (tmp_path / "notes.csv").write_text("\n".join(records) + "\n")
+    ingested = ingest_csv(spark, str(tmp_path / "notes.csv"), NOTES, str(tmp_path))
+    assert values(ingested.accepted, "id", "fee") == [(8, -12.5), (9, 0.5), (10, 7), (11, None)]
+    assert [raw.strip("\n") for raw in values(ingested.malformed, "raw_record")] == malformed
+
+
 def test_a_csv_header_in_another_order_fails_the_ingest(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("note,id,due,fee\n1,2,,\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -144,6 +186,16 @@ def test_a_database_extract_copies_every_row_in_parallel(spark, odd_folder, embe
     assert values(receipt(copy)) == values(receipt(original))
 
 
+@pytest.mark.parametrize("source", [WIDE, EXTERNAL], ids=lambda source: source.name)
+def test_no_connection_gets_much_more_than_its_share(spark, sample_folder, embedded_url, source):
+    rows = read_table(spark, sample_folder, source.orders)
+    rows = rows.union(rows.withColumn("order_id", F.lit(None).cast(BIGINT)))
+    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(embedded_url, source.orders.name)
+    dealt = Database(embedded_url).read(spark, source.orders)
+    shares = values(dealt.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == rows.count() and max(shares) < 1.5 * sum(shares) / 8
+
+
 def test_a_warehouse_table_moves_out_of_a_database_with_its_stamps(spark, embedded_url, tmp_path):
     rows = frame(spark, ORDERS, {"load_dttm": datetime(2024, 3, 31, 2, 30, 0, 123456)})
     rows.toDF(*map(str.upper, rows.columns)).write.jdbc(embedded_url, ORDERS.name)
