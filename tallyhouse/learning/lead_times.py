@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import TRAINING_CUTOFF
 from tallyhouse.functions.dates import completion_days
 from tallyhouse.functions.text import folded
+from tallyhouse.learning.saved import latest_model, saving
 from tallyhouse.model import ORDERS, PRODUCTS
 from tallyhouse.operators.frames import lookup_table
-from tallyhouse.scratch import Scratch, scratch_location, write_and_read
+from tallyhouse.scratch import Scratch, write_and_read
 from tallyhouse.warehouse.star import Star
 
+MODEL_NAME = "lead-times"
 # What each effect depends on, in the order in which they are fitted.
 EFFECTS = {
     "category": ["category"],
@@ -71,9 +73,13 @@ def train(star: Star, model_path: str) -> None:
             rows = _add_effect(rows, write_and_read(spark, effect, f"{model_path}/{name}"), key)
 
 
-def predict(star: Star, model_path: str) -> DataFrame:
-    """The star's orders with ``predicted_days``, which is null only if the model saw no order."""
+def predict(star: Star, model_path: str | None = None) -> DataFrame:
+    """The star's orders with ``predicted_days``, which is null only if the model saw no order.
+
+    Without a path, the model is the one saved last.
+    """
     spark = star[ORDERS].sparkSession
+    model_path = model_path or latest_model(spark, MODEL_NAME)
     effects = {name: spark.read.parquet(f"{model_path}/{name}") for name in ("base", *EFFECTS)}
     base = F.lit(effects["base"].first()[0]).cast("double")
     # All that concerns the product is added up per product, so the orders are joined only twice.
@@ -92,9 +98,9 @@ def completion_days_prediction(
 ) -> DataFrame:
     """Train on the orders completed before the cutoff, and predict those created from then on."""
     star = Star.read(spark, folder, ORDERS, PRODUCTS)
-    model_path = model_path or scratch_location(spark, "lead-time-model")
-    train(star.where(F.col("order_completion_date") < cutoff), model_path)
+    with saving(spark, MODEL_NAME, model_path) as path:
+        train(star.where(F.col("order_completion_date") < cutoff), path)
     actual = F.when(completion_days() >= 0, completion_days())
-    return predict(star.where(F.col("order_created_date") >= cutoff), model_path).select(
+    return predict(star.where(F.col("order_created_date") >= cutoff), path).select(
         "order_id", actual.alias("actual_days"), "predicted_days"
     )

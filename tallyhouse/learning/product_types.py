@@ -1,61 +1,95 @@
-"""Product categories, learned from names and descriptions.
+"""Product categories, learned from names and descriptions by naive Bayes.
 
 A missing type can get a customer's month rejected from the report; a predicted one fills the gap,
 and a prediction that contradicts a recent product's type points to a slip.
+
+Words and types are free text and grow with the catalogue. The model is therefore a table of the
+pairs that occur, predicting is a join, and every word counts however rare it is.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import TRAINING_CUTOFF
 from tallyhouse.functions.dates import stamp
 from tallyhouse.functions.text import folded
+from tallyhouse.learning.saved import latest_model, saving
 from tallyhouse.model import PRODUCTS, STAMP, TEXT
-from tallyhouse.scratch import scratch_location
+from tallyhouse.operators.frames import lookup_table
+from tallyhouse.scratch import Scratch, write_and_read
 from tallyhouse.sources.parquet import read_table
 
-# The model knows the most frequent words only, so its size doesn't grow with the catalogue.
-_VOCABULARY_SIZE = 1 << 16
-
+MODEL_NAME = "product-types"
+# What is added to the count of every word in every type.
+_SMOOTHING = 0.5
 
-def _with_words(products: DataFrame) -> DataFrame:
-    """Add the distinct words of the whole text; sizes and article numbers say nothing.
 
-    The empty word counts too, so that even a catalogue without any text has a vocabulary.
-    """
+def _words() -> Column:
+    """The distinct words of the whole text; sizes and article numbers say nothing."""
     text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
-    words = F.split(text, r"[^\p{L}\p{M}]+")
-    return products.withColumn("words", F.array_distinct(words))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
 
 
-def train(products: DataFrame, model_path: str) -> PipelineModel:
-    """Fit naive Bayes to products with a ``known_type``, and save it to a new folder.
+def _log(value: Column) -> Column:
+    """A logarithm in whole millionths, so that sums don't depend on the order of their terms."""
+    return F.round(F.log(value) * 1e6).cast("bigint")
 
-    Later runs get the model back with ``PipelineModel.load(model_path)``.
-    """
-    stages = [
-        StringIndexer(inputCol="known_type", outputCol="label", handleInvalid="skip"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.5),
-    ]
-    model = Pipeline(stages=stages).fit(_with_words(products))
-    model.save(model_path)
-    return model
 
+def train(products: DataFrame, model_path: str) -> None:
+    """Count the words of products with a ``known_type``, and save the model to a new folder.
 
-def predict(products: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_type``, from the name and the description alone."""
-    indexer, vocabulary, classifier = model.stages
-    scored = classifier.transform(vocabulary.transform(_with_words(products)))
-    predicted = F.lit(list(indexer.labelsArray[0]))[F.col("prediction").cast("int")]
-    return scored.select(*products.columns, predicted.alias("predicted_type"))
+    A type's score is its ``prior``, plus ``per_word`` for each word that the model knows at all,
+    plus the ``weight`` of each word that was seen with that type.
+    """
+    spark = products.sparkSession
+    examples = products.select("known_type", _words().alias("words")).dropna()
+    sizes = examples.groupBy("known_type").agg(
+        _log(F.count("*")).alias("prior"), F.sum(F.size("words")).alias("length")
+    )
+    types = write_and_read(spark, sizes, f"{model_path}/types")
+    pairs = examples.select("known_type", F.explode("words").alias("word"))
+    with Scratch(spark, MODEL_NAME) as scratch:
+        counts = scratch.keep(pairs.groupBy("word", "known_type").count())
+        words = scratch.keep(counts.groupBy("word").agg(F.min("known_type").alias("first_type")))
+        unseen = _SMOOTHING / (F.col("length") + _SMOOTHING * words.count())
+        counts.join(words, "word").join(types, "known_type").select(
+            "word",
+            "known_type",
+            "prior",
+            _log(unseen).alias("per_word"),
+            _log(1 + F.col("count") / _SMOOTHING).alias("weight"),
+            (F.col("known_type") == F.col("first_type")).alias("counts_word"),
+        ).write.parquet(f"{model_path}/words")
+
+
+def predict(products: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Add ``predicted_type``, from the name and the description alone; by default the last model.
+
+    The types that share a word with the product compete. If none does, the most frequent wins.
+    """
+    spark = products.sparkSession
+    model_path = model_path or latest_model(spark, MODEL_NAME)
+    types, words = (spark.read.parquet(f"{model_path}/{name}") for name in ("types", "words"))
+
+    def best(score: str) -> Column:
+        return F.min(F.struct(-F.col(score), "known_type"))["known_type"].alias("predicted_type")
+
+    evidence = (
+        products.select("product_id", F.explode(_words()).alias("word"))
+        .join(words, "word")
+        .groupBy("product_id", "known_type", "prior", "per_word")
+        .agg(F.sum("weight").alias("weight"), F.count_if("counts_word").alias("words"))
+    )
+    known_words = F.sum("words").over(Window.partitionBy("product_id"))
+    score = F.col("prior") + known_words * F.col("per_word") + F.col("weight")
+    winners = lookup_table(evidence.withColumn("score", score), ["product_id"], best("score"))
+    usual = F.lit(types.agg(best("prior")).first()[0]).cast(TEXT)
+    predicted = F.coalesce("predicted_type", usual).alias("predicted_type")
+    return products.join(winners, "product_id", "left").select(*products.columns, predicted)
 
 
 def product_type_prediction(
@@ -64,10 +98,7 @@ def product_type_prediction(
     """Train on the typed products loaded before the cutoff, and predict the type of all others."""
     products = read_table(spark, folder, PRODUCTS).withColumn("known_type", folded("product_type"))
     for_training = F.isnotnull("known_type") & (F.col(STAMP) < stamp(cutoff))
-    examples, others = products.where(for_training), products.where(~for_training)
-    if examples.isEmpty():
-        predicted = others.withColumn("predicted_type", F.lit(None).cast(TEXT))
-    else:
-        model = train(examples, model_path or scratch_location(spark, "product-type-model"))
-        predicted = predict(others, model)
+    with saving(spark, MODEL_NAME, model_path) as path:
+        train(products.where(for_training), path)
+    predicted = predict(products.where(~for_training), path)
     return predicted.select("product_id", "known_type", "predicted_type")

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import FORECAST_DATE
+from tallyhouse.learning.saved import latest_model, saving
 from tallyhouse.model import ORDERS
-from tallyhouse.scratch import Scratch, scratch_location
+from tallyhouse.scratch import Scratch
 from tallyhouse.sources.parquet import read_table
 
+MODEL_NAME = "repeat-orders"
 HORIZON_MONTHS = 3
 _RECENT_DAYS = (30, 90, 180, 365)
 
@@ -47,8 +49,7 @@ def _customers_at(orders: DataFrame, day: Column) -> DataFrame:
 def train(orders: DataFrame, today: date, model_path: str) -> LogisticRegressionModel | None:
     """Fit the model to the orders before ``today``, and save it to a new folder.
 
-    Later runs get it back with ``LogisticRegressionModel.load(model_path)``. There is no model if
-    the history is too short to show both outcomes.
+    There is no model if the history is too short to show both outcomes.
     """
     history = orders.where(F.col("order_created_date") < today)
     examples = _customers_at(history, F.add_months(F.lit(today), -HORIZON_MONTHS))
@@ -62,6 +63,11 @@ def train(orders: DataFrame, today: date, model_path: str) -> LogisticRegression
     return model
 
 
+def saved_model(spark: SparkSession, model_path: str | None = None) -> LogisticRegressionModel:
+    """The model in a folder, by default the one saved last."""
+    return LogisticRegressionModel.load(model_path or latest_model(spark, MODEL_NAME))
+
+
 def predict(orders: DataFrame, today: date, model: LogisticRegressionModel | None) -> DataFrame:
     """The ``probability`` for each customer with an order before ``today``; 0.5 without a model.
 
@@ -81,5 +87,6 @@ def repeat_order_prediction(
 ) -> DataFrame:
     """Train on a folder's orders before ``today``, and forecast the three months from then."""
     orders = read_table(spark, folder, ORDERS)
-    model = train(orders, today, model_path or scratch_location(spark, "repeat-order-model"))
+    with saving(spark, MODEL_NAME, model_path) as path:
+        model = train(orders, today, path)
     return predict(orders, today, model)

@@ -1,6 +1,6 @@
 """The measured, unpredicted columns of the models' results in DuckDB's SQL, for the tests."""
 
-from tallyhouse.defaults import FORECAST_DATE, RUN_TIME, TRAINING_CUTOFF
+from tallyhouse.defaults import DEMAND_FROM, FORECAST_DATE, RUN_TIME, TRAINING_CUTOFF
 from tallyhouse.warehouse.sql import PRICED_ORDERS
 
 _CUTOFF, _FORECAST, _TODAY = (
@@ -39,3 +39,15 @@ SELECT customer_id, ({_TODAY} - max(order_created_date))::INT AS recency_days,
     count(*) AS count_order, sum(product_price)::DECIMAL(25, 2) AS customer_money
 FROM ({PRICED_ORDERS}) WHERE order_created_date < {_TODAY} AND product_price >= 0 GROUP BY ALL
 """
+
+MONTHLY_DEMAND = f"""
+WITH placed AS (
+    SELECT product_type, date_diff('month', DATE '{DEMAND_FROM}', order_created_date) AS placed_in
+    FROM ({PRICED_ORDERS})
+)
+SELECT product_type, strftime(DATE '{DEMAND_FROM}' + to_months(ahead), '%Y-%m') AS report_period,
+    count(*) FILTER (placed_in = ahead) AS actual_orders,
+    count(*) FILTER (placed_in = -1) AS baseline_orders
+FROM (SELECT *, unnest(range(12)) AS ahead FROM placed)
+GROUP BY product_type, ahead HAVING min(placed_in) < 0
+"""

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.files import Folder
 
 
-def scratch_location(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``; a local session without one gets a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -23,7 +23,12 @@ def scratch_location(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tallyhouse-{label}-{uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """Name a new folder within the shared one."""
+    return f"{shared_folder(spark)}/tallyhouse-{label}-{uuid4().hex}"
 
 
 def write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:

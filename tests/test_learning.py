@@ -7,16 +7,16 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import FORECAST_DATE
-from tallyhouse.learning import lead_times, product_types, repeat_orders, sql
+from tallyhouse.defaults import DEMAND_FROM, FORECAST_DATE
+from tallyhouse.learning import demand, lead_times, product_types, repeat_orders, sql
 from tallyhouse.learning.recommendations import craftsman_recommendations, recommend
+from tallyhouse.learning.saved import saving
 from tallyhouse.learning.segments import MEASURES, customer_segments, segment
 from tallyhouse.model import ORDERS, PRODUCTS
 from tallyhouse.sources.parquet import read_table
+from tallyhouse.warehouse.star import Star
 from tests.support import assert_matches_sql, database, frame, star_of, values
 
 
@@ -32,8 +32,9 @@ def awkward_folder(request):
         (lead_times.completion_days_prediction, sql.HELD_OUT_ORDERS, "predicted_days"),
         (repeat_orders.repeat_order_prediction, sql.REPEAT_OUTCOMES, "probability"),
         (customer_segments, sql.BUYING_HABITS, "segment"),
+        (demand.category_demand_forecast, sql.MONTHLY_DEMAND, "forecast_orders"),
     ],
-    ids=["types", "lead times", "repeat orders", "segments"],
+    ids=["types", "lead times", "repeat orders", "segments", "demand"],
 )
 def test_every_due_row_gets_a_prediction(spark, job, statement, predicted, awkward_folder):
     result = job(spark, awkward_folder)
@@ -51,17 +52,43 @@ def test_recent_products_are_typed_correctly_and_the_saved_model_scores_alone(
     assert np.mean([known == predicted for known, predicted in typed]) >= 0.8
 
     vase = {"product_name": None, "product_description": "zzz " * 5000 + "hand-thrown clay vase"}
-    scored = product_types.predict(frame(spark, PRODUCTS, vase), PipelineModel.load(model))
+    scored = product_types.predict(frame(spark, PRODUCTS, vase), model)
     assert values(scored, "predicted_type") == ["ceramics"]
 
 
 def test_a_catalogue_of_one_type_and_no_text_can_be_learned(spark, tmp_path):
     blank = frame(spark, PRODUCTS, {"product_name": None, "product_description": None})
-    model = product_types.train(blank.withColumn("known_type", F.lit("soap")), str(tmp_path / "m"))
-    scored = product_types.predict(frame(spark, PRODUCTS, {}), model)
+    product_types.train(blank.withColumn("known_type", F.lit("soap")), str(tmp_path))
+    scored = product_types.predict(frame(spark, PRODUCTS, {}), str(tmp_path))
     assert values(scored, "predicted_type") == ["soap"]
 
 
+def test_each_of_very_many_rare_words_and_types_is_learned(spark, tmp_path):
+    products = spark.range(100_000).selectExpr(
+        "id AS product_id",
+        "translate(id, '0123456789', 'abcdefghij') AS product_name",
+        "string(NULL) AS product_description",
+        "string(id % 5000) AS known_type",
+    )
+    product_types.train(products, str(tmp_path))
+    scored = product_types.predict(products, str(tmp_path))
+    assert scored.where("predicted_type = known_type").count() == 100_000
+
+
+def test_another_session_scores_from_the_models_saved_by_default(spark, odd_folder):
+    types = product_types.product_type_prediction(spark, odd_folder)
+    days = lead_times.completion_days_prediction(spark, odd_folder)
+    with pytest.raises(InterruptedError), saving(spark, product_types.MODEL_NAME) as unfinished:
+        spark.range(1).write.parquet(unfinished)
+        raise InterruptedError
+
+    star = Star.read(spark.newSession(), odd_folder)
+    again = {types: product_types.predict(star[PRODUCTS]), days: lead_times.predict(star)}
+    for first, second in again.items():
+        columns = (first.columns[0], first.columns[-1])
+        assert set() < set(values(first, *columns)) <= set(values(second, *columns))
+
+
 def test_without_training_rows_there_is_no_prediction(spark, odd_folder):
     for job in (product_types.product_type_prediction, lead_times.completion_days_prediction):
         result = job(spark, odd_folder, cutoff=date(2000, 1, 1))
@@ -99,9 +126,25 @@ def test_repeat_orders_are_ranked_well_without_a_look_at_the_future(spark, sampl
     orders = read_table(spark, sample_folder, ORDERS)
     past = orders.where(F.col("order_created_date") < FORECAST_DATE)
     repeat_orders.train(past, FORECAST_DATE, str(tmp_path / "model"))
-    saved = LogisticRegressionModel.load(str(tmp_path / "model"))
-    blind = repeat_orders.predict(past, FORECAST_DATE, saved)
-    assert values(blind.drop("ordered_again")) == values(result.drop("ordered_again"))
+    for path in (str(tmp_path / "model"), None):
+        blind = repeat_orders.predict(past, FORECAST_DATE, repeat_orders.saved_model(spark, path))
+        assert values(blind.drop("ordered_again")) == values(result.drop("ordered_again"))
+
+
+def test_the_demand_forecast_beats_the_last_month_without_a_look_at_the_future(spark, sample):
+    star = Star.read(spark, sample("sf0.1"), ORDERS, PRODUCTS)
+    result = demand.forecast(star, DEMAND_FROM)
+    actual, baseline, forecast = np.array(values(result, *result.columns[2:])).T
+    assert np.abs(actual - forecast).mean() <= 0.5 * np.abs(actual - baseline).mean()
+    blind = demand.forecast(star.where(F.col("order_created_date") < DEMAND_FROM), DEMAND_FROM)
+    assert values(blind.drop("actual_orders")) == values(result.drop("actual_orders"))
+
+
+@pytest.mark.parametrize("first_day", [date(2023, 11, 30), date(1900, 1, 1)])
+def test_a_thin_history_still_gives_a_forecast(spark, first_day):
+    star = star_of(spark, orders=[{"order_created_date": first_day}, {}])
+    forecasts = values(demand.forecast(star, DEMAND_FROM), "forecast_orders")
+    assert len(forecasts) == 12 and all(0 <= each <= 2 for each in forecasts)
 
 
 def recommendations_and_links(spark, folder):
