@@ -55,7 +55,7 @@ def top_customers(star: Star, size: int = 10) -> DataFrame:
 
     No month is ever ranked in full, which would sort it in one task. The leaders' earlier
     positions are counted instead: how many customers were at least level with them then. The
-    leaders number ``size`` per calendar month, whatever the data, and so can be broadcast.
+    leaders and their marks are written first, so that Spark broadcasts them by their true size.
     """
     priced = star.dated().joined(CRAFTSMEN, PRODUCTS).where(F.isnotnull("product_price"))
     spend = priced.groupBy("customer_id", order_month()).agg(
@@ -64,6 +64,7 @@ def top_customers(star: Star, size: int = 10) -> DataFrame:
     names = star[CUSTOMERS].select("customer_id", "customer_name")
     spend = materialize(spend.join(names, "customer_id"), "spend")
     leaders = top_rows(spend, ["month"], [F.desc("customer_money"), "customer_id"], size)
+    leaders = materialize(leaders, "leaders")
 
     standings = spend.select(
         F.add_months("month", 1).alias("month"),
@@ -71,10 +72,10 @@ def top_customers(star: Star, size: int = 10) -> DataFrame:
         F.struct(-F.col("customer_money"), "customer_id").alias("standing"),
     )
     key = ["month", "customer_id"]
-    marks = standings.join(F.broadcast(leaders), key, "left_semi")
+    marks = materialize(standings.join(leaders, key, "left_semi"), "marks")
     previous = (
         standings.select("month", F.col("standing").alias("rival"))
-        .join(F.broadcast(marks), "month")
+        .join(marks, "month")
         .where("rival <= standing")
         .groupBy(key)
         .agg(F.count("*").alias("previous_position"))
