@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.model import ORDERS
+from tallyhouse.model import ORDERS, STAR_TABLES
+from tallyhouse.plans.erasure import erase_inactive
 from tallyhouse.plans.exports import (
     ORDER_EXPORT,
     REPORT_EXPORT,
@@ -18,11 +20,12 @@ from tallyhouse.plans.exports import (
     export_report,
 )
 from tallyhouse.plans.load import LoadOptions, RolledBack, load
-from tallyhouse.plans.repair import remove_unmatchable, repair_twins
+from tallyhouse.plans.repair import remove_unmatchable, repair_orphans, repair_twins
 from tallyhouse.plans.reporting import REPORTS, build_report, refresh_report, reset_report
-from tallyhouse.plans.run import run
+from tallyhouse.plans.run import ledger, run
 from tallyhouse.quality.integrity import integrity_checks
 from tallyhouse.quality.validation import valid_delivery, validate
+from tallyhouse.reports.load_dates import Logged, Refused
 from tallyhouse.session import build_session
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.sources.systems import EXTERNAL, SOURCES, WIDE
@@ -30,7 +33,7 @@ from tallyhouse.streaming.batches import read_stream
 from tallyhouse.streaming.loading import start_load
 from tallyhouse.streaming.reporting import start_daily_totals, start_report
 from tallyhouse.streaming.staging import start_pairing
-from tallyhouse.warehouse.catalog import adopt, describe, restore, unused_folders
+from tallyhouse.warehouse.catalog import adopt, describe, name_tables, restore, unused_folders
 from tallyhouse.warehouse.releases import Warehouse
 from tallyhouse.warehouse.star import Star
 
@@ -45,7 +48,7 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a strict job refused its data."""
+    """Run one command. The exit status is 1 if a job refused its data or its run time."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logger = logging.getLogger("tallyhouse")
@@ -53,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(), arguments.warehouse)
     try:
         arguments.job(warehouse, arguments)
-    except RolledBack as refusal:
+    except (RolledBack, Refused) as refusal:
         logger.error("%s", refusal)
         return 1
     logger.info("readers see release %d", warehouse.latest().number)
@@ -61,8 +64,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Load a delivery and update the reports, as one unit."""
-    run(
+    """Load a delivery and update the reports, as one unit; print the logged dates."""
+    answer = run(
         warehouse,
         _delivery(warehouse, arguments),
         arguments.run_time,
@@ -70,6 +73,7 @@ def _run(warehouse: Warehouse, arguments: Arguments) -> None:
         options=_options(arguments),
         reports=[REPORTS[name] for name in arguments.reports],
     )
+    _print_dates(answer)
 
 
 def _load(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -78,14 +82,15 @@ def _load(warehouse: Warehouse, arguments: Arguments) -> None:
 
 
 def _build(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Create a report from scratch."""
-    build_report(warehouse, arguments.run_time, REPORTS[arguments.report])
+    """Create a report from scratch, and print the logged date."""
+    _print_dates(build_report(warehouse, arguments.run_time, REPORTS[arguments.report]))
 
 
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Update a report with what was loaded since its last load date."""
+    """Update a report with what was loaded since its last load date, and print the new one."""
     report, fact_stamps = REPORTS[arguments.report], arguments.count_fact_stamps
-    refresh_report(warehouse, arguments.run_time, report, count_fact_stamps=fact_stamps)
+    answer = refresh_report(warehouse, arguments.run_time, report, count_fact_stamps=fact_stamps)
+    _print_dates(answer)
 
 
 def _reset(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -120,6 +125,25 @@ def _repair(warehouse: Warehouse, arguments: Arguments) -> None:
     """Collapse twins in the dimensions, then clear the unused rows with incomplete keys."""
     print(f"{repair_twins(warehouse, arguments.run_time).count()} orders moved to a surviving twin")
     print(f"{remove_unmatchable(warehouse).count()} unmatchable rows removed")
+    if arguments.orphans:
+        print(f"{repair_orphans(warehouse, arguments.run_time).count()} orders got a placeholder")
+
+
+def _erase(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Erase the details of people whose orders are all closed and older than a date."""
+    print(f"{erase_inactive(warehouse, arguments.before, arguments.run_time).count()} rows erased")
+
+
+def _name(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Give the star, the reports and their logs catalog names that follow every release."""
+    reported = (table for report in REPORTS.values() for table in (report.table, report.log))
+    name_tables(warehouse, arguments.namespace, *STAR_TABLES, *reported)
+
+
+def _ledger(warehouse: Warehouse, _: Arguments) -> None:
+    """Print one line of JSON for each published run."""
+    for entry in ledger(warehouse.latest()):
+        print(json.dumps(entry))
 
 
 def _restore(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -134,7 +158,10 @@ def _check(warehouse: Warehouse, _: Arguments) -> None:
 
 def _describe(warehouse: Warehouse, _: Arguments) -> None:
     """Print the columns, comments and sizes of the published tables."""
-    _show(describe(warehouse.latest()))
+    release = warehouse.latest()
+    for name, stored in sorted(release.tables.items()):
+        print(f"{name}: {stored.comment}")
+    _show(describe(release))
 
 
 def _unused(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -143,6 +170,11 @@ def _unused(warehouse: Warehouse, arguments: Arguments) -> None:
         print(folder)
 
 
+def _print_dates(answer: Logged) -> None:
+    for name, day in answer.load_dates.items():
+        print(f"{name}: load date {day}")
+
+
 def _show(summary: DataFrame) -> None:
     summary.show(summary.count(), truncate=False)
 
@@ -213,7 +245,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     command(_adopt).add_argument("folder")
     command(_export).add_argument("what", choices=["orders", "report"])
-    command(_repair, timed)
+    command(_repair, timed).add_argument(
+        "--orphans", action="store_true", help="add placeholders for dimension rows that are gone"
+    )
+    command(_erase, timed).add_argument("before", type=date.fromisoformat)
+    command(_name).add_argument("namespace")
+    command(_ledger)
     command(_restore).add_argument("release", type=int)
     command(_check)
     command(_describe)

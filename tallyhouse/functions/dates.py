@@ -26,11 +26,6 @@ def completion_days() -> Column:
     return F.datediff("order_completion_date", "order_created_date")
 
 
-def median_completion_days() -> Column:
-    """Aggregate: the exact, interpolated median. Its state is one counter per distinct value."""
-    return F.median(completion_days()).cast("decimal(10,1)")
-
-
 def stamp(moment: date | datetime) -> Column:
     """A wall-clock time that no time zone shifts; a plain date stands for its midnight."""
     if getattr(moment, "tzinfo", None) is not None:

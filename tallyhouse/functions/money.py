@@ -16,9 +16,9 @@ def platform_fee(total: Column) -> Column:
     return F.round(total * PLATFORM_SHARE).try_cast("bigint")
 
 
-def average_price(price: Column | str) -> Column:
-    """Aggregate: the mean of the non-null prices, to the cent.
+def average_price(total: Column, priced_orders: Column) -> Column:
+    """The mean of the prices behind a total, to the cent.
 
     ``avg`` rounds to six places first, which can tip the cent; this division keeps fifteen.
     """
-    return F.round(F.try_divide(F.sum(price), F.count(price)), 2)
+    return F.round(F.try_divide(total, priced_orders), 2)

@@ -1,4 +1,4 @@
-"""Text comparison, for the jobs that look past exact spelling or pick among spellings."""
+"""Text comparison, for the jobs that look past exact spelling."""
 
 from __future__ import annotations
 
@@ -9,15 +9,3 @@ from pyspark.sql import functions as F
 def folded(text: Column | str) -> Column:
     """Lower-cased text without outer spaces, or null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
-
-
-def most_frequent(text: Column | str) -> Column:
-    """Aggregate: the most frequent text, ties going to the smallest by code point.
-
-    Null competes but loses ties. ``mode`` would skip it, so each value gets a leading mark that
-    also sorts null last. The state is one counter per distinct value, combined before the
-    shuffle, so use it for categories and not for ids.
-    """
-    marked = F.coalesce(F.concat(F.lit("0"), text), F.lit("1"))
-    winner = F.mode(marked, deterministic=True)
-    return F.when(winner != "1", F.substr(winner, F.lit(2)))

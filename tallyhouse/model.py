@@ -37,7 +37,7 @@ class Table:
     """A table's name, columns and constraints.
 
     ``id_column`` is its primary key. ``month_column`` is the date by whose month the table is
-    split into folders once it is large.
+    split into folders whenever it is written.
     """
 
     name: str

@@ -1,4 +1,8 @@
-"""Upsert by natural key: matched rows are overwritten, the rest inserted, nothing deleted."""
+"""Upsert by natural key: matched rows are overwritten, the rest inserted, nothing deleted.
+
+The overwritten rows are written first. Those of them that matched, about as many as the delivery
+has, then tell which candidates are new, so the stored table is read and joined only once.
+"""
 
 from __future__ import annotations
 
@@ -11,55 +15,33 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import stamp
 from tallyhouse.functions.keys import complete
 from tallyhouse.model import STAMP, TEXT, MergedTable, column
-from tallyhouse.operators.frames import absent_from
 from tallyhouse.operators.numbering import fill_ids, with_position
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
 def audited_schema(table: MergedTable) -> StructType:
-    """The table's own columns and the two that ``merge`` adds."""
+    """The table's own columns and the two that a merge adds."""
     previous = StructType([table.schema[name] for name in table.attributes])
     return StructType([*table.fields, column("action", TEXT), column("previous", previous)])
 
 
-def merge(
+def overwritten(
     stored: DataFrame,
     candidates: DataFrame,
     table: MergedTable,
     run_time: datetime,
-    last_id: int,
     *,
     restamp_unchanged: bool = True,
-    gap_free_ids: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """The table after the candidates are merged into it: its former rows, and its new ones.
+) -> DataFrame:
+    """The stored rows after the candidates are merged into them.
 
-    ``candidates`` holds the table's key and attributes, at most once per complete key. It is
-    read several times, so it should be a written table. A candidate overwrites the attributes
-    of every stored row with its key, even with null. A candidate with an unknown or incomplete
-    key is inserted with an id above ``last_id``.
+    ``candidates`` holds the table's key and attributes, at most once per complete key. Each
+    overwrites the attributes of every stored row with its key, even with null.
 
     Two audit columns tell what happened to each row: ``action``, and ``previous``, which holds
     the former attributes if the merge changed any.
     """
-    former = _overwrite(stored, candidates, table, run_time, restamp_unchanged)
-    new = _number(_unmatched(stored, candidates, table), table, last_id, gap_free_ids)
-    audit = {
-        STAMP: stamp(run_time),
-        "action": F.lit(INSERTED),
-        "previous": F.lit(None).cast(former.schema["previous"].dataType),
-    }
-    return former, new.withColumns(audit).select(former.columns)
-
-
-def _overwrite(
-    stored: DataFrame,
-    candidates: DataFrame,
-    table: MergedTable,
-    run_time: datetime,
-    restamp_unchanged: bool,
-) -> DataFrame:
     attributes, incoming = F.struct(*table.attributes), F.col("incoming")
     matched = incoming.isNotNull()
     # Inside structs, two nulls compare as equal.
@@ -76,11 +58,26 @@ def _overwrite(
     return paired.withColumns(values).select(*table.columns, "action", "previous")
 
 
-def _unmatched(stored: DataFrame, candidates: DataFrame, table: MergedTable) -> DataFrame:
+def inserted(
+    candidates: DataFrame,
+    updated: DataFrame,
+    table: MergedTable,
+    run_time: datetime,
+    last_id: int,
+    *,
+    gap_free_ids: bool = False,
+) -> DataFrame:
+    """The candidates that matched none of the ``updated`` rows, with ids above ``last_id``."""
     # Incomplete keys stay out of the join, where all their nulls would meet in one task.
-    keyed = complete(table.key)
-    unknown = absent_from(candidates.where(keyed), stored, table.key)
-    return unknown.unionByName(candidates.where(~keyed))
+    keyed, key = complete(table.key), list(table.key)
+    unknown = candidates.where(keyed).join(updated.select(key).distinct(), key, "left_anti")
+    new = _number(unknown.unionByName(candidates.where(~keyed)), table, last_id, gap_free_ids)
+    audit = {
+        STAMP: stamp(run_time),
+        "action": F.lit(INSERTED),
+        "previous": F.lit(None).cast(updated.schema["previous"].dataType),
+    }
+    return new.withColumns(audit).select(updated.columns)
 
 
 def _number(new: DataFrame, table: MergedTable, last_id: int, gap_free: bool) -> DataFrame:

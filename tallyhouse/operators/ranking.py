@@ -9,16 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def most_common(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's most frequent non-null value, ties going to the smallest.
-
-    Both steps combine before they shuffle, so a group may hold any number of distinct values.
-    """
-    counted = rows.where(F.isnotnull(value)).groupBy(*group, value).count()
-    best = F.min(F.struct(-F.col("count"), value))
-    return counted.groupBy(*group).agg(best[value].alias(name))
-
-
 def most_common_with_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's most frequent value, with the counts behind the choice.
 

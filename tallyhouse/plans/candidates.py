@@ -26,9 +26,14 @@ def recency(dimension: MergedTable) -> Column:
 
 
 def dimension_candidates(rows: DataFrame, dimension: MergedTable) -> DataFrame:
-    """The winner of each complete key, and every distinct variant of an incomplete one."""
+    """The winner of each complete key, and every distinct variant of an incomplete one.
+
+    Comparing structs takes a sort, so a hash aggregate first cuts the orders down to variants.
+    """
+    latest = F.max("order_created_date").alias("order_created_date")
+    rivals = rows.groupBy(*dimension.key, *dimension.attributes).agg(latest)
     variant = F.when(~complete(dimension.key), F.struct(*dimension.attributes))
-    winners = rows.groupBy(*dimension.key, variant).agg(F.max(recency(dimension)).alias("winner"))
+    winners = rivals.groupBy(*dimension.key, variant).agg(F.max(recency(dimension)).alias("winner"))
     return winners.select(*dimension.key, *(f"winner.{name}" for name in dimension.attributes))
 
 

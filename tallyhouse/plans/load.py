@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model import DIMENSIONS, ORDERS, STAR_TABLES, MergedTable
-from tallyhouse.operators.merge import KEPT, merge
+from tallyhouse.operators.merge import UPDATED, inserted, overwritten
 from tallyhouse.plans.candidates import contested_keys, dimension_candidates, order_candidates
+from tallyhouse.reports.load_dates import check_stamp
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.warehouse.releases import Draft, Release, Warehouse
+from tallyhouse.warehouse.releases import Draft, Part, Release, Warehouse
 
 
 @dataclass(frozen=True)
@@ -117,27 +118,34 @@ def last_ids(draft: Draft) -> dict[str, int]:
 
 
 class Merger:
-    """Merges candidates into a draft's tables, each table once, all with one run time."""
+    """Merges candidates into a draft's tables, each table once, all with one run time.
+
+    A run time that the next refresh of a report would overlook is ``Refused``.
+    """
 
     def __init__(self, draft: Draft, run_time: datetime, options: LoadOptions = LoadOptions()):
+        check_stamp(draft, run_time)
         self._draft = draft
         self._run_time = run_time
         self._options = options
         self._last_ids = last_ids(draft)
 
-    def merge(self, table: MergedTable, candidates: DataFrame) -> DataFrame:
-        """Write the merged table and return the rows that were matched or inserted.
+    def merge(
+        self, table: MergedTable, candidates: DataFrame, parts: list[Part] | None = None
+    ) -> DataFrame:
+        """Merge written candidates into a table; return the rows that were matched or inserted.
 
-        Of a table that is split by month, only the months with candidates are read and rewritten.
+        Only the ``parts`` that may hold a match are read and rewritten, by default the folders of
+        the candidates' months. New rows are appended.
         """
-        months = self._draft.months_in(table, candidates)
-        merged = merge(
-            self._draft.read(table, months),
-            candidates,
-            table,
-            self._run_time,
-            self._last_ids.pop(table.id_column),
-            restamp_unchanged=self._options.restamp_unchanged,
-            gap_free_ids=self._options.gap_free_ids,
-        )
-        return self._draft.write(table, *merged, months=months).where(F.col("action") != KEPT)
+        draft, time, options = self._draft, self._run_time, self._options
+        if parts is None:
+            parts = draft.parts_in_months_of(table, candidates)
+        stored, restamp = draft.read_parts(parts, table.schema), options.restamp_unchanged
+        former = overwritten(stored, candidates, table, time, restamp_unchanged=restamp)
+        if parts:
+            former = draft.write(table, former, replacing=parts)
+        updated = former.where(F.col("action") == UPDATED)
+        last_id = self._last_ids.pop(table.id_column)
+        new = inserted(candidates, updated, table, time, last_id, gap_free_ids=options.gap_free_ids)
+        return updated.unionByName(draft.append(table, new))

@@ -1,21 +1,34 @@
-"""Housekeeping in the dimensions: collapsing twins, and clearing rows that nothing can match."""
+"""Housekeeping in the dimensions: twins, rows that are gone, and rows that nothing can match."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallyhouse.functions.dates import stamp
 from tallyhouse.functions.keys import complete
-from tallyhouse.model import CRAFTSMEN, CUSTOMERS, ORDERS, PRODUCTS, STAMP, MergedTable
+from tallyhouse.model import (
+    CRAFTSMEN,
+    CUSTOMERS,
+    DATE,
+    DIMENSIONS,
+    ORDERS,
+    PRODUCTS,
+    STAMP,
+    TEXT,
+    MergedTable,
+)
 from tallyhouse.operators.frames import absent_from, stack
 from tallyhouse.operators.merge import KEPT, UPDATED
 from tallyhouse.plans.load import last_ids
 from tallyhouse.plans.reporting import REPORTS
-from tallyhouse.reports.refresh import recompute
+from tallyhouse.quality.identity import PLACEHOLDER_BIRTHDAY
+from tallyhouse.reports.load_dates import check_stamp
+from tallyhouse.reports.refresh import recompute, refresh
 from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.warehouse.lookups import with_survivors
@@ -35,6 +48,7 @@ def repair_twins(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     owner who is gone. Returns the moved orders with their references before and after.
     """
     spark, draft = warehouse.spark, warehouse.begin()
+    check_stamp(draft, run_time)
     star = Star.of(draft)
     with Scratch(spark, "repair") as scratch:
 
@@ -83,6 +97,39 @@ def _repoint(
     )
 
 
+def repair_orphans(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Add a placeholder for each dimension row that orders refer to but that is gone.
+
+    Stored reports are refreshed in the same release, and count those orders from then on. Returns
+    the orders, each with the entities that it was ``missing``.
+    """
+    spark, draft = warehouse.spark, warehouse.begin()
+    check_stamp(draft, run_time)
+    star = Star.of(draft)
+
+    def add_placeholders(dimension: MergedTable) -> DataFrame:
+        own_id = dimension.id_column
+        gone = star[ORDERS].select(own_id).distinct().join(star[dimension], own_id, "left_anti")
+        values = {field.name: _unknown(field) for field in dimension.fields[1:]}
+        values |= {dimension.key[0]: F.concat(F.lit("unknown-"), own_id), STAMP: stamp(run_time)}
+        return draft.append(dimension, gone.withColumns(values))
+
+    orders = star[ORDERS]
+    for dimension, added in for_each(spark, add_placeholders, DIMENSIONS).items():
+        named = added.select(dimension.id_column, F.lit(dimension.entity).alias(dimension.entity))
+        orders = orders.join(named, dimension.id_column, "left")
+    stored = [report for report in REPORTS.values() if draft.has(report.table)]
+    for_each(spark, lambda report: refresh(draft, report, Star.of(draft), run_time), stored)
+    draft.publish()
+    missing = F.concat_ws(",", *(dimension.entity for dimension in DIMENSIONS))
+    return orders.select(*ORDERS.columns, missing.alias("missing")).where("missing != ''")
+
+
+def _unknown(field: StructField) -> Column:
+    stand_ins = {TEXT: "unknown", DATE: PLACEHOLDER_BIRTHDAY}
+    return F.lit(stand_ins.get(field.dataType)).cast(field.dataType)
+
+
 def remove_unmatchable(warehouse: Warehouse) -> DataFrame:
     """Delete the dimension rows that have an incomplete key and no order, and list them.
 

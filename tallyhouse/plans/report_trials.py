@@ -14,23 +14,41 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import LAST_REFRESH_DATE, REFRESH_TIMES, RUN_TIME
-from tallyhouse.model import MONEY_TOTAL
+from tallyhouse.defaults import (
+    INACTIVE_BEFORE,
+    LAST_LOAD_DATE,
+    LAST_REFRESH_DATE,
+    REFRESH_TIMES,
+    RUN_TIME,
+)
+from tallyhouse.functions.dates import report_period
+from tallyhouse.model import CUSTOMERS, MONEY_TOTAL
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.merge import INSERTED, UPDATED
+from tallyhouse.plans.erasure import erase_in
 from tallyhouse.plans.exports import ORDER_EXPORT, control_totals, export_orders, export_report
+from tallyhouse.plans.repair import repair_orphans
 from tallyhouse.plans.reporting import build_report, refresh_report, reset_report, rewind_report
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
 from tallyhouse.reports.definition import MonthlyReport
 from tallyhouse.reports.delta import touched_owners
-from tallyhouse.reports.load_dates import last_load_date, log_load_date, measure_advance
-from tallyhouse.reports.refresh import changed_rows, refresh, rows_with_actions
-from tallyhouse.warehouse.catalog import describe, trial_warehouse
+from tallyhouse.reports.load_dates import clear_log, last_load_date, log_load_date, measure_advance
+from tallyhouse.reports.refresh import changed_rows, fill, refresh, rows_with_actions
+from tallyhouse.scratch import Scratch
+from tallyhouse.warehouse.catalog import adopt, describe, trial_warehouse
 from tallyhouse.warehouse.releases import Release, Warehouse
 from tallyhouse.warehouse.star import Star
 
 
+def reported_warehouse(spark: SparkSession, folder: str, last_load: date) -> Warehouse:
+    """The folder's warehouse as the run after its last load left it: with a current report."""
+    draft = trial_warehouse(spark, folder).begin()
+    fill(draft, CUSTOMER_REPORT, Star.of(draft))
+    log_load_date(draft, CUSTOMER_REPORT, last_load)
+    return draft.publish().warehouse
+
+
 def customer_report_build(
     spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -124,6 +142,41 @@ def _refresh_as_of(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     )
 
 
+def orphan_order_repair(
+    spark: SparkSession,
+    folder: str,
+    last_load: date = LAST_LOAD_DATE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Give orders their lost dimension rows back as placeholders; return their report figures."""
+    warehouse = reported_warehouse(spark, folder, last_load)
+    orders = repair_orphans(warehouse, run_time).select("*", report_period("order_created_date"))
+    key, figures = CUSTOMER_REPORT.key, ("count_order", "customer_money", "top_product_category")
+    reported = orders.join(warehouse.latest().read(REPORT), key, "left")
+    return reported.select("order_id", "missing", *key, *figures)
+
+
+def inactive_customer_erasure(
+    spark: SparkSession, folder: str, before: date = INACTIVE_BEFORE, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Erase inactive people's details; return every customer and how many report rows agree.
+
+    The starting report holds those details, so it lies in a folder that goes when they do.
+    """
+    draft = Warehouse.scratch(spark).begin()
+    with Scratch(spark, "unerased") as scratch:
+        unerased = adopt(Warehouse(spark, scratch.location), folder).warehouse
+        draft.tables = build_report(unerased, run_time).tables
+        erased = erase_in(draft, before, run_time).withColumn("erased", F.lit(True))
+        clear_log(draft, CUSTOMER_REPORT)
+        release = draft.publish()
+    details = F.struct(*CUSTOMERS.columns[:-1]).alias("details")
+    copies = release.read(REPORT).groupBy(details).agg(F.count("*").alias("report_rows"))
+    customers = release.read(CUSTOMERS).select("*", details).join(erased, "customer_id", "left")
+    counted = customers.join(copies, "details", "left").fillna({"erased": False, "report_rows": 0})
+    return counted.select(*CUSTOMERS.columns, "erased", "report_rows")
+
+
 def order_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export every order with its customer and product, by month; return the written rows."""
     return export_orders(trial_warehouse(spark, folder)).read(ORDER_EXPORT)

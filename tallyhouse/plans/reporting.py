@@ -7,7 +7,7 @@ from datetime import date, datetime
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.definition import MonthlyReport
-from tallyhouse.reports.load_dates import log_load_date
+from tallyhouse.reports.load_dates import Logged, log_load_date
 from tallyhouse.reports.refresh import build, fill, refresh, reset
 from tallyhouse.warehouse.releases import Release, Warehouse
 from tallyhouse.warehouse.star import Star
@@ -24,11 +24,11 @@ def reset_report(warehouse: Warehouse, report: MonthlyReport = CUSTOMER_REPORT)
 
 def build_report(
     warehouse: Warehouse, run_time: datetime, report: MonthlyReport = CUSTOMER_REPORT
-) -> Release:
+) -> Logged:
     """Create a report from the whole warehouse, whatever it held before."""
     draft = warehouse.begin()
-    build(draft, report, Star.of(draft), run_time)
-    return draft.publish()
+    day = build(draft, report, Star.of(draft), run_time)
+    return Logged.of(draft.publish(), {report.table.name: day})
 
 
 def rewind_report(
@@ -47,8 +47,9 @@ def refresh_report(
     report: MonthlyReport = CUSTOMER_REPORT,
     *,
     count_fact_stamps: bool = False,
-) -> Release:
+) -> Logged:
     """Bring a report up to date with what was loaded since its last load date."""
     draft = warehouse.begin()
-    refresh(draft, report, Star.of(draft), run_time, count_fact_stamps=count_fact_stamps)
-    return draft.publish()
+    advance = refresh(draft, report, Star.of(draft), run_time, count_fact_stamps=count_fact_stamps)
+    day = advance.load_date_with_fact if count_fact_stamps else advance.load_date
+    return Logged.of(draft.publish(), {report.table.name: day})

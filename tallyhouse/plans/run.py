@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import asdict
+from datetime import date, datetime
+from typing import Any
 
 from tallyhouse.plans.load import LoadOptions, RolledBack, load_into
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.definition import MonthlyReport
+from tallyhouse.reports.load_dates import Logged, Refused, check_stamp
 from tallyhouse.reports.refresh import build, refresh
-from tallyhouse.session import for_each
+from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.delivery import Delivery
+from tallyhouse.warehouse.names import point_names_at
 from tallyhouse.warehouse.releases import Release, Warehouse
 from tallyhouse.warehouse.star import Star
 
@@ -20,6 +24,11 @@ logger = logging.getLogger(__name__)
 LOADED, REPORTED = "warehouse loaded", "reports written"
 
 
+def ledger(release: Release) -> list[dict[str, Any]]:
+    """One entry per run up to a release: its time, delivery, settings, release and logged dates."""
+    return release.marks.get("ledger", [])
+
+
 def run(
     warehouse: Warehouse,
     delivery: Delivery,
@@ -29,38 +38,55 @@ def run(
     options: LoadOptions = LoadOptions(),
     reports: Sequence[MonthlyReport] = (CUSTOMER_REPORT,),
     on_step: Callable[[str], None] = logger.info,
-) -> Release:
+) -> Logged:
     """Merge a delivery, refresh the reports, and publish every table together or none.
 
-    With ``reset`` the reports and their logs are recreated instead of refreshed. ``on_step`` is
-    told of each finished step, and stops the run if it raises.
+    Returns the release with the load date that each report logged. With ``reset`` the reports and
+    their logs are recreated instead of refreshed. ``on_step`` is told of each finished step, and
+    stops the run if it raises.
 
     A run that stops has changed nothing, so it is simply started again. If it had in fact
-    published, the restart recognises it by its run time and returns, because loading twice would
-    insert the rows with incomplete keys twice.
+    published, the ledger has it, and its original answer is returned as ``repeated``. Any other
+    run must come after all runs in the ledger and after every logged date, or it is ``Refused``.
     """
     draft = warehouse.begin()
-    mark = {"run_time": run_time.isoformat(), "reset": reset}
-    last_run = draft.marks.get("last_run")
-    if last_run == mark:
+    settings = {"reset": reset, "reports": sorted(r.table.name for r in reports), **asdict(options)}
+    earlier = {datetime.fromisoformat(entry["run_time"]): entry for entry in ledger(draft)}
+    if entry := earlier.get(run_time):
+        if entry["settings"] != settings or entry["delivery"] != delivery.identity():
+            raise Refused(f"the run of {run_time} had another delivery or other settings")
         logger.warning("the run of %s is already published", run_time)
-        return warehouse.latest()
-    if last_run and run_time < datetime.fromisoformat(last_run["run_time"]):
-        raise ValueError(
-            f"{run_time} precedes the last run, {last_run['run_time']}, "
-            "so a refresh could miss the rows stamped with it"
-        )
+        point_names_at(warehouse.latest())
+        days = {name: date.fromisoformat(day) for name, day in entry["load_dates"].items()}
+        return Logged.of(warehouse.release(entry["release"]), days, repeated=True)
+    if earlier and run_time < max(earlier):
+        raise Refused(f"{run_time} precedes the last run, {max(earlier)}")
+    check_stamp(draft, run_time)
 
-    violations = load_into(draft, delivery, run_time, options)
+    violations, identity = concurrently(
+        draft.spark, lambda: load_into(draft, delivery, run_time, options), delivery.identity
+    )
     on_step(LOADED)
 
-    update, star = build if reset else refresh, Star.of(draft)
-    for_each(draft.spark, lambda report: update(draft, report, star, run_time), reports)
+    def update(report: MonthlyReport) -> date:
+        if reset:
+            return build(draft, report, star, run_time)
+        return refresh(draft, report, star, run_time).load_date
+
+    star = Star.of(draft)
+    days = {each.table.name: day for each, day in for_each(draft.spark, update, reports).items()}
     on_step(REPORTED)
 
     if options.strict:
         violations |= {each.table.name: draft.read(each.rejected).count() for each in reports}
         if any(violations.values()):
             raise RolledBack(violations)
-    draft.marks["last_run"] = mark
-    return draft.publish()
+    entry = {
+        "run_time": run_time.isoformat(),
+        "delivery": identity,
+        "settings": settings,
+        "release": draft.number,
+        "load_dates": {name: day.isoformat() for name, day in days.items()},
+    }
+    draft.marks["ledger"] = [*ledger(draft), entry]
+    return Logged.of(draft.publish(), days)

@@ -7,41 +7,37 @@ in a scratch warehouse, and returns what readers see afterwards. The folder is o
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import LAST_LOAD_DATE, RUN_TIME
 from tallyhouse.functions.dates import stamp
-from tallyhouse.model import BIGINT, MONEY_TOTAL, STAMP, STAR_TABLES, Table
+from tallyhouse.model import BIGINT, DATE, INT, MONEY_TOTAL, ORDERS, STAMP, STAR_TABLES, TEXT, Table
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.load import LoadOptions, RolledBack
+from tallyhouse.plans.report_trials import reported_warehouse
 from tallyhouse.plans.reporting import reset_report
 from tallyhouse.plans.run import LOADED, run
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
-from tallyhouse.reports.load_dates import last_load_date, log_load_date
-from tallyhouse.reports.refresh import fill, rows_with_actions
+from tallyhouse.reports.load_dates import Refused
+from tallyhouse.reports.refresh import rows_with_actions
+from tallyhouse.scratch import scratch_location, write_and_read
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.warehouse.catalog import trial_warehouse
+from tallyhouse.sources.systems import EXTERNAL, SOURCES
+from tallyhouse.warehouse.catalog import name_tables, trial_warehouse
 from tallyhouse.warehouse.releases import Release, Warehouse
-from tallyhouse.warehouse.star import Star
+
+_PUBLISHED = (*STAR_TABLES, REPORT, CUSTOMER_REPORT.log)
 
 
 def full_run(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load all sources and recreate the customer report; return it with its logged load date."""
     delivery, warehouse = Delivery.read(spark, folder), trial_warehouse(spark, folder)
     release = run(warehouse, delivery, run_time, reset=True)
-    logged = last_load_date(release, CUSTOMER_REPORT)
-    return release.read(REPORT).withColumn("load_date", F.lit(logged))
-
-
-def _reported_warehouse(spark: SparkSession, folder: str, last_load: date) -> Warehouse:
-    """The folder's warehouse as the run after its last load left it: with a current report."""
-    draft = trial_warehouse(spark, folder).begin()
-    fill(draft, CUSTOMER_REPORT, Star.of(draft))
-    log_load_date(draft, CUSTOMER_REPORT, last_load)
-    return draft.publish().warehouse
+    return release.read(REPORT).withColumn("load_date", F.lit(release.load_dates[REPORT.name]))
 
 
 def nightly_load_and_refresh(
@@ -52,7 +48,7 @@ def nightly_load_and_refresh(
 ) -> DataFrame:
     """Load all sources and refresh the existing report; return it with each row's action."""
     delivery = Delivery.read(spark, folder)
-    release = run(_reported_warehouse(spark, folder, last_load), delivery, run_time)
+    release = run(reported_warehouse(spark, folder, last_load), delivery, run_time)
     return rows_with_actions(release, CUSTOMER_REPORT)
 
 
@@ -97,7 +93,7 @@ def run_restart_after_stop(
     Returns what readers see of each table before the run, after the stop and after the restart.
     """
     delivery = Delivery.read(spark, folder)
-    warehouse = _reported_warehouse(spark, folder, last_load)
+    warehouse = reported_warehouse(spark, folder, last_load)
     seen = {"before": warehouse.latest()}
     with suppress(_Stopped):
         run(warehouse, delivery, run_time, on_step=_stop_once_loaded)
@@ -107,7 +103,7 @@ def run_restart_after_stop(
     return stack(
         _figures(release, table, run_time).select(F.lit(moment).alias("moment"), "*")
         for moment, release in seen.items()
-        for table in (*STAR_TABLES, REPORT, CUSTOMER_REPORT.log)
+        for table in _PUBLISHED
     )
 
 
@@ -121,3 +117,83 @@ def _figures(release: Release, table: Table, run_time: datetime) -> DataFrame:
         stamped.cast(BIGINT).alias("stamped_rows"),
         money.cast(MONEY_TOTAL).alias("customer_money"),
     )
+
+
+def delivery_run_ledger(
+    spark: SparkSession,
+    folder: str,
+    last_load: date = LAST_LOAD_DATE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Submit a night's delivery twice, then the external one that night, a day early and a day on.
+
+    Returns how each attempt was answered, and what readers see after it.
+    """
+    tables = Delivery.read(spark, folder).tables
+    own = Delivery(tables, [source for source in SOURCES if source is not EXTERNAL])
+    external = Delivery(tables, [EXTERNAL])
+    warehouse = reported_warehouse(spark, folder, last_load)
+    attempts = ((own, 0), (own, 0), (external, 0), (external, -1), (external, 1))
+    answers = [_submit(warehouse, sent, run_time + timedelta(days)) for sent, days in attempts]
+    return stack(each.select(F.lit(n).alias("attempt"), "*") for n, each in enumerate(answers, 1))
+
+
+def _submit(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> DataFrame:
+    try:
+        answer = run(warehouse, delivery, run_time)
+        outcome, day = "repeated" if answer.repeated else "loaded", answer.load_dates[REPORT.name]
+    except Refused:
+        outcome, day = "refused", None
+    release = warehouse.latest()
+    report = release.read(REPORT).agg(F.count("*").alias("report_rows"), _total_money())
+    return report.select(
+        F.lit(run_time.date()).alias("run_date"),
+        F.lit(outcome).alias("outcome"),
+        F.lit(day).cast(DATE).alias("load_date"),
+        release.read(ORDERS).agg(F.count("*")).scalar().alias("order_rows"),
+        "report_rows",
+        release.read(CUSTOMER_REPORT.log).agg(F.count("*")).scalar().alias("log_rows"),
+        "customer_money",
+    )
+
+
+def _total_money() -> Column:
+    return F.zeroifnull(F.sum("customer_money")).cast(MONEY_TOTAL).alias("customer_money")
+
+
+def warehouse_catalog_tables(
+    spark: SparkSession,
+    folder: str,
+    last_load: date = LAST_LOAD_DATE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Name the tables in the catalog; return what another session sees before and after a run."""
+    warehouse, namespace = reported_warehouse(spark, folder, last_load), f"trial_{uuid4().hex}"
+    reader = spark.newSession()
+
+    def seen(moment: str) -> DataFrame:
+        rows = stack(_seen_by_name(reader, namespace, table) for table in _PUBLISHED)
+        labelled = rows.select(F.lit(moment).alias("moment"), "*")
+        return write_and_read(spark, labelled, scratch_location(spark, moment))
+
+    name_tables(warehouse, namespace, *_PUBLISHED)
+    try:
+        before = seen("before")
+        run(warehouse, Delivery.read(spark, folder), run_time)
+        return before.union(seen("after"))
+    finally:
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+
+def _seen_by_name(reader: SparkSession, namespace: str, table: Table) -> DataFrame:
+    name, nothing = f"{namespace}.{table.name}", F.lit(None)
+    commented = sum(bool(column.description) for column in reader.catalog.listColumns(name))
+    is_report = table is REPORT
+    return reader.table(name).select(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        (nothing if is_report else F.max(STAMP)).cast(DATE).alias("latest_load_date"),
+        (_total_money() if is_report else nothing).cast(MONEY_TOTAL).alias("customer_money"),
+        F.lit(commented if is_report else None).cast(INT).alias("commented_columns"),
+        F.lit(reader.catalog.getTable(name).description).cast(TEXT).alias("table_comment"),
+    )

@@ -4,8 +4,9 @@ The ids of new rows are open. The statements number them in a way of their own,
 them out of the result or show them as null.
 """
 
-from tallyhouse.defaults import REFRESH_TIMES
+from tallyhouse.defaults import INACTIVE_BEFORE, REFRESH_TIMES
 from tallyhouse.model import DIMENSIONS, FLAT_ORDER_FIELDS, ORDERS, STAGED, STAR_TABLES, MergedTable
+from tallyhouse.quality.sql import IDENTITY_GROUPS
 from tallyhouse.reports import sql as reports
 from tallyhouse.reports.customer import REPORT
 from tallyhouse.sources.sql import SOURCE_ROWS, STAGED_ROWS
@@ -22,18 +23,18 @@ from tallyhouse.warehouse.sql import (
 _DETAILS = ", ".join(name for name in STAGED.columns if not name.endswith("_id"))
 
 
-def _dimension_offers(dimension: MergedTable) -> str:
+def _dimension_offers(dimension: MergedTable, staged: str = "staged") -> str:
     key, attributes = ", ".join(dimension.key), ", ".join(dimension.attributes)
     order = ", ".join(f"{name} DESC NULLS LAST" for name in dimension.attributes)
     return f"""
-    SELECT {key}, {attributes} FROM staged GROUP BY {key}, {attributes}
+    SELECT {key}, {attributes} FROM {staged} GROUP BY {key}, {attributes}
     QUALIFY NOT ({filled(dimension.key)}) OR row_number() OVER (
         PARTITION BY {key} ORDER BY max(order_created_date) DESC NULLS LAST, {order}
     ) = 1
     """
 
 
-def _resolved(prefix: str) -> str:
+def _resolved(prefix: str, staged: str = "staged") -> str:
     lookups = " ".join(
         f"""JOIN (
             SELECT {", ".join(each.key)}, min({each.id_column}) AS id
@@ -44,13 +45,13 @@ def _resolved(prefix: str) -> str:
     return f"""
     SELECT product.id AS product_id, craftsman.id AS craftsman_id, customer.id AS customer_id,
         order_created_date, order_completion_date, order_status
-    FROM staged {lookups}
+    FROM {staged} {lookups}
     """
 
 
-def _order_offers(prefix: str) -> str:
+def _order_offers(prefix: str, staged: str = "staged") -> str:
     return f"""
-    SELECT * FROM ({_resolved(prefix)})
+    SELECT * FROM ({_resolved(prefix, staged)})
     QUALIFY order_created_date IS NULL OR row_number() OVER (
         PARTITION BY {", ".join(ORDERS.key)}
         ORDER BY
@@ -83,10 +84,12 @@ def _merged(table: MergedTable, offers: str, stored: str = "", run_stamp: str =
     """
 
 
-def _load(stored: str = "", loaded: str = "new_", run_stamp: str = RUN_STAMP) -> str:
+def _load(
+    stored: str = "", loaded: str = "new_", run_stamp: str = RUN_STAMP, staged: str = "staged"
+) -> str:
     """Common table expressions for the four tables after ``staged`` is loaded into them."""
-    offers = {each: _dimension_offers(each) for each in DIMENSIONS}
-    offers[ORDERS] = _order_offers(loaded)
+    offers = {each: _dimension_offers(each, staged) for each in DIMENSIONS}
+    offers[ORDERS] = _order_offers(loaded, staged)
     return ", ".join(
         f"{loaded}{table.name} AS MATERIALIZED ({_merged(table, offered, stored, run_stamp)})"
         for table, offered in offers.items()
@@ -408,3 +411,106 @@ ID_LINKS = f"WITH sent AS ({SOURCE_ROWS})" + union(
     """
     for each in DIMENSIONS
 )
+
+
+def _night(prefix: str, since: str, run_stamp: str, log_rows: int) -> str:
+    found = found_orders(prefix)
+    return f"""
+    SELECT (
+            SELECT coalesce(max(dimension_stamp), {run_stamp})::DATE
+            FROM ({found}) WHERE latest_stamp > {since}
+        ) AS load_date,
+        (SELECT count(*) FROM {prefix}f_order) AS order_rows, count(*) AS report_rows,
+        {log_rows}::BIGINT AS log_rows,
+        coalesce(sum(customer_money), 0)::DECIMAL(25, 2) AS customer_money
+    FROM ({reports.report(found)})
+    """
+
+
+_NEXT_STAMP = f"{RUN_STAMP} + INTERVAL 1 DAY"
+_FIRST_DATE = f"(SELECT greatest({LAST_LOAD}, load_date) FROM first_night)"
+
+LEDGER_ANSWERS = f"""
+WITH own AS (SELECT DISTINCT * EXCLUDE (source) FROM ({SOURCE_ROWS}) WHERE source <> 'ext'),
+outside AS (FROM ({SOURCE_ROWS}) WHERE source = 'ext'),
+{_load(staged="own")}, {_load("new_", "newer_", _NEXT_STAMP, "outside")},
+first_night AS ({_night("new_", LAST_LOAD, RUN_STAMP, 2)}),
+nights AS (FROM first_night UNION ALL ({_night("newer_", _FIRST_DATE, _NEXT_STAMP, 3)})),
+attempts(attempt, days, outcome, log_rows) AS (
+    VALUES (1, 0, 'loaded', 2), (2, 0, 'repeated', 2), (3, 0, 'refused', 2), (4, -1, 'refused', 2),
+        (5, 1, 'loaded', 3)
+)
+SELECT attempt, {RUN_STAMP}::DATE + days AS run_date, outcome,
+    nights.* REPLACE (if(outcome = 'refused', NULL, load_date) AS load_date)
+FROM nights JOIN attempts USING (log_rows)
+"""
+
+
+def _with_placeholders(dimension: MergedTable) -> str:
+    own_id, stand_ins = dimension.id_column, {"string": "'unknown'", "date": "DATE '1900-01-01'"}
+    others = (stand_ins.get(f.dataType.simpleString(), "NULL") for f in dimension.fields[2:-1])
+    return f"""whole_{dimension.name} AS (
+        SELECT {", ".join(dimension.columns)} FROM {dimension.name}
+        UNION SELECT {own_id}, 'unknown-' || {own_id}, {", ".join(others)}, {RUN_STAMP}
+        FROM f_order ANTI JOIN {dimension.name} USING ({own_id})
+    )"""
+
+
+_MISSING = ", ".join(
+    f"if(o.{each.id_column} IN (SELECT {each.id_column} FROM {each.name}), NULL, '{each.entity}')"
+    for each in DIMENSIONS
+)
+
+REPAIRED_ORPHANS = f"""
+WITH {", ".join(map(_with_placeholders, DIMENSIONS))}, whole_f_order AS (FROM f_order),
+orphans AS (
+    SELECT order_id, concat_ws(',', {_MISSING}) AS missing, customer_id,
+        strftime(order_created_date, '%Y-%m') AS report_period
+    FROM f_order o
+)
+SELECT orphans.*, count_order, customer_money, top_product_category
+FROM orphans LEFT JOIN ({reports.report(found_orders("whole_"))}) USING (customer_id, report_period)
+WHERE missing <> ''
+"""
+
+_ERASED_TEXT = "if(erased AND {0} IS NOT NULL, 'erased-' || customer_id, {0}) AS {0}"
+
+ERASED_CUSTOMERS = f"""
+WITH persons AS ({IDENTITY_GROUPS}), inactive AS (
+    SELECT person_id FROM persons JOIN f_order USING (customer_id) GROUP BY ALL
+    HAVING count(*) FILTER (order_created_date < DATE '{INACTIVE_BEFORE}') = count(*)
+        AND count(*) FILTER (order_status IN ('created', 'in progress', 'delivery')) = 0
+), verdicts AS (
+    SELECT customer_id, person_id IN (FROM inactive) AS erased, count(report_period) AS report_rows
+    FROM persons LEFT JOIN ({reports.CURRENT_REPORT}) USING (customer_id) GROUP BY 1, person_id
+)
+SELECT customer_id, {_ERASED_TEXT.format("customer_name")},
+    {_ERASED_TEXT.format("customer_address")},
+    if(erased AND customer_birthday IS NOT NULL, DATE '1900-01-01', customer_birthday)
+        AS customer_birthday,
+    {_ERASED_TEXT.format("customer_email")}, if(erased, {RUN_STAMP}, load_dttm) AS load_dttm,
+    erased, report_rows
+FROM d_customer JOIN verdicts USING (customer_id)
+"""
+
+
+def _named(prefix: str, report: str, logged_dates: str) -> str:
+    star = {table.name: f"{prefix}{table.name}" for table in STAR_TABLES}
+    stamped = (
+        f"SELECT '{name}', count(*), max(load_dttm)::DATE, NULL, NULL FROM {rows}"
+        for name, rows in (star | {"load_dates": f"(VALUES {logged_dates}) t(load_dttm)"}).items()
+    )
+    totals = f"""
+    SELECT 'report' AS table_name, count(*) AS row_count, NULL::DATE AS latest_load_date,
+        coalesce(sum(customer_money), 0)::DECIMAL(25, 2) AS customer_money, 19 AS commented_columns
+    FROM ({report})
+    """
+    return union([totals, *stamped])
+
+
+NAMED_FIGURES = f"""
+{_LOADED}, night AS ({_night("new_", LAST_LOAD, RUN_STAMP, 2)})
+SELECT 'before' AS moment, * FROM ({_named("", reports.CURRENT_REPORT, f"({LAST_LOAD})")})
+UNION ALL SELECT 'after', *
+FROM ({_named("new_", _LOADED_REPORT, f"({LAST_LOAD}), ((SELECT load_date FROM night))")})
+"""

@@ -6,23 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyhouse.functions.dates import median_completion_days, order_month, report_period
-from tallyhouse.functions.money import platform_fee
-from tallyhouse.functions.status import status_counts
-from tallyhouse.functions.text import most_frequent
-from tallyhouse.model import (
-    BIGINT,
-    CRAFTSMEN,
-    CUSTOMERS,
-    MONEY_TOTAL,
-    PRODUCTS,
-    STAMP,
-    TEXT,
-    Table,
-    column,
-)
+from tallyhouse.functions.dates import report_period
+from tallyhouse.model import BIGINT, CRAFTSMEN, CUSTOMERS, MONEY_TOTAL, STAMP, TEXT, Table, column
 from tallyhouse.reports.definition import ROW_ID, MonthlyReport
-from tallyhouse.warehouse.star import Star, stamp_of
+from tallyhouse.reports.tallies import monthly_figures, tally
+from tallyhouse.warehouse.star import Star
 
 _TABLE = Table(
     "craftsman_report",
@@ -44,32 +32,22 @@ _TABLE = Table(
 )
 
 
-def craftsman_months(star: Star) -> DataFrame:
-    """One row per craftsman and month.
+def craftsman_tallies(star: Star) -> DataFrame:
+    return tally(star, "craftsman_id", CUSTOMERS, partners_by_month=True)
+
 
-    Customers are counted apart: in one aggregation with the distinct count, the median's and the
-    category's counters would be shuffled once per customer.
-    """
-    by_month = star.joined(CUSTOMERS, PRODUCTS).groupBy("craftsman_id", order_month())
-    sales = F.sum("product_price")
-    months = by_month.agg(
-        sales.alias("order_money"),
-        platform_fee(sales).alias("platform_money"),
-        F.count("*").alias("count_order"),
-        *status_counts(),
-        median_completion_days().alias("median_time_order_completed"),
-        most_frequent("product_type").alias("top_product_category"),
-        F.max(F.greatest(stamp_of(CUSTOMERS), stamp_of(PRODUCTS))).alias("dimension_stamp"),
-    )
-    customers = by_month.agg(F.count_distinct("customer_id").alias("count_customer"))
-    return (
-        months.join(customers, ["craftsman_id", "month"])
-        .join(star[CRAFTSMEN], "craftsman_id")
-        .withColumn("report_period", report_period())
-        .select(*_TABLE.columns[1:], F.greatest("dimension_stamp", STAMP).alias("dimension_stamp"))
-    )
+def craftsman_months(tallies: DataFrame, star: Star) -> DataFrame:
+    """One row per craftsman and month."""
+    named = {
+        "order_money": F.col("money"),
+        "count_customer": F.col("partners"),
+        "report_period": report_period(),
+        "dimension_stamp": F.greatest("dimension_stamp", STAMP),
+    }
+    months = monthly_figures(tallies, "craftsman_id")
+    return months.join(star[CRAFTSMEN], "craftsman_id").withColumns(named)
 
 
 CRAFTSMAN_REPORT = MonthlyReport(
-    _TABLE, "craftsman_load_dates", "craftsman_id", craftsman_months, scope=Star.dated
+    _TABLE, "craftsman_load_dates", "craftsman_id", craftsman_tallies, craftsman_months, Star.dated
 )

@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField
 
-from tallyhouse.functions.dates import median_completion_days, order_month, report_period
-from tallyhouse.functions.money import average_price, platform_fee
-from tallyhouse.functions.status import status_counts
-from tallyhouse.functions.text import most_frequent
-from tallyhouse.model import (
-    BIGINT,
-    CRAFTSMEN,
-    CUSTOMERS,
-    DATE,
-    PRODUCTS,
-    STAMP,
-    TEXT,
-    Table,
-    column,
-)
+from tallyhouse.functions.dates import order_month, report_period
+from tallyhouse.model import BIGINT, CRAFTSMEN, CUSTOMERS, DATE, STAMP, TEXT, Table, column
 from tallyhouse.operators.constraints import screen
-from tallyhouse.operators.ranking import most_common, most_common_with_counts, top_rows
+from tallyhouse.operators.ranking import most_common_with_counts, top_rows
 from tallyhouse.reports.definition import ROW_ID, MonthlyReport
-from tallyhouse.warehouse.star import Star, stamp_of
+from tallyhouse.reports.tallies import BY_CATEGORY, monthly_figures, tally
+from tallyhouse.warehouse.star import Star
 
 
 def _required(name: str, data_type: DataType, comment: str) -> StructField:
@@ -63,50 +51,29 @@ REPORT = Table(
 )
 
 
-def _monthly_figures(star: Star) -> DataFrame:
-    """What a customer's orders of one month add up to; undated orders form a null month.
-
-    Every aggregate combines within a task first, and the median and the favourite category keep
-    one counter per distinct value, so a customer with a third of all orders costs no more than
-    many small ones.
-    """
-    spend = F.sum("product_price")
-    return (
-        star.joined(CRAFTSMEN, PRODUCTS)
-        .groupBy("customer_id", order_month())
-        .agg(
-            spend.alias("customer_money"),
-            platform_fee(spend).alias("platform_money"),
-            F.count("*").alias("count_order"),
-            average_price("product_price").alias("avg_price_order"),
-            median_completion_days().alias("median_time_order_completed"),
-            most_frequent("product_type").alias("top_product_category"),
-            *status_counts(),
-            F.max(F.greatest(stamp_of(CRAFTSMEN), stamp_of(PRODUCTS))).alias("dimension_stamp"),
-        )
-    )
-
-
-def _with_customers(months: DataFrame, star: Star) -> DataFrame:
-    """Customers are joined to the finished months, so their text never travels with the orders."""
-    return months.join(star[CUSTOMERS], "customer_id").withColumns(
-        {"report_period": report_period(), "dimension_stamp": F.greatest("dimension_stamp", STAMP)}
-    )
-
-
-def _with_favourites(months: DataFrame, star: Star) -> DataFrame:
-    orders = star.joined(CRAFTSMEN, PRODUCTS)
-    favourites = most_common(orders, ["customer_id"], "craftsman_id", "top_craftsman_id")
-    return months.join(favourites, "customer_id")
-
+def customer_tallies(star: Star) -> DataFrame:
+    return tally(star, "customer_id", CRAFTSMEN, partners_by_month=False)
 
-def customer_months(star: Star) -> DataFrame:
-    """One row per customer and month, before the report's constraints are applied."""
-    rows = _with_customers(_with_favourites(_monthly_figures(star), star), star)
-    return rows.select(*REPORT.columns[1:], "dimension_stamp")
 
+def customer_months(tallies: DataFrame, star: Star) -> DataFrame:
+    """One row per customer and month, before the report's constraints are applied.
 
-CUSTOMER_REPORT = MonthlyReport(REPORT, "load_dates", "customer_id", customer_months)
+    The window that hands the favourite craftsman to every month holds one row per month.
+    Customers are joined to the finished months, so their text never travels with the orders.
+    """
+    favourite = F.max("top_partner.partner_id").over(Window.partitionBy("customer_id"))
+    months = monthly_figures(tallies, "customer_id").withColumn("top_craftsman_id", favourite)
+    named = {
+        "customer_money": F.col("money"),
+        "report_period": report_period(),
+        "dimension_stamp": F.greatest("dimension_stamp", STAMP),
+    }
+    return months.where("count_order > 0").join(star[CUSTOMERS], "customer_id").withColumns(named)
+
+
+CUSTOMER_REPORT = MonthlyReport(
+    REPORT, "load_dates", "customer_id", customer_tallies, customer_months
+)
 
 
 def verdicts(star: Star) -> DataFrame:
@@ -115,7 +82,8 @@ def verdicts(star: Star) -> DataFrame:
     The median may be null, and a customer with an order always has a favourite craftsman.
     """
     fields = [field for field in CUSTOMER_REPORT.value_fields if field.name != "top_craftsman_id"]
-    screened = screen(_with_customers(_monthly_figures(star), star), fields)
+    by_category = customer_tallies(star).where(F.col("kind") == BY_CATEGORY)
+    screened = screen(customer_months(by_category, star), fields)
     return screened.select(*CUSTOMER_REPORT.key, "count_order", "violations")
 
 
@@ -156,15 +124,7 @@ def strongest_months(star: Star) -> DataFrame:
 
     Rejected rows don't compete, and ties go to the earliest month.
     """
-    strengths = (
-        star.joined(CRAFTSMEN, PRODUCTS)
-        .groupBy("customer_id", order_month(), "product_type")
-        .count()
-        .groupBy("customer_id", "month")
-        .agg(F.max("count").alias("category_orders"))
-    )
-    months = _monthly_figures(star).join(strengths, ["customer_id", "month"])
-    rows = _with_customers(_with_favourites(months, star), star)
+    rows = customer_months(customer_tallies(star), star)
     rivals = screen(rows, CUSTOMER_REPORT.value_fields).where(F.isnull("violations"))
     best = top_rows(rivals, ["customer_id"], [F.desc("category_orders"), "report_period"], 1)
     return best.select(*REPORT.columns[1:], "category_orders")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from tallyhouse.model import BIGINT, DATE, TEXT, TIMESTAMP, Table, column
 from tallyhouse.operators.constraints import screen
+from tallyhouse.reports.tallies import TALLY_FIELDS
 from tallyhouse.warehouse.star import Star
 
 ROW_ID = column("id", BIGINT, "Number of the row, kept for as long as the row stays", required=True)
@@ -20,16 +21,18 @@ ROW_ID = column("id", BIGINT, "Number of the row, kept for as long as the row st
 class MonthlyReport:
     """A stored report with one row per ``owner`` and month.
 
-    ``compute`` derives the rows, without ids, from a star, and adds ``dimension_stamp``: the
-    latest load stamp of the dimension rows behind each. An owner's rows must depend on that
-    owner's orders alone; that is what lets a refresh leave all other owners as they are.
+    ``tally`` counts a star's orders. ``summarise`` derives the rows, without ids, from such tallies
+    and the owners' dimension, and adds ``dimension_stamp``: the latest load stamp of the dimension
+    rows behind each. An owner's rows must depend on that owner's orders alone; that is what lets a
+    refresh leave all other owners as they are.
     ``scope`` drops the orders that the report ignores, so that they trigger no refresh.
     """
 
     table: Table
     log_name: str
     owner: str
-    compute: Callable[[Star], DataFrame]
+    tally: Callable[[Star], DataFrame]
+    summarise: Callable[[DataFrame, Star], DataFrame]
     scope: Callable[[Star], Star] = lambda star: star
 
     @property
@@ -40,9 +43,24 @@ class MonthlyReport:
     def value_fields(self) -> list[StructField]:
         return [field for field in self.table.fields if field is not ROW_ID]
 
-    def screened(self, star: Star) -> DataFrame:
-        """The report's rows in their declared types; ``violations`` marks the rejected ones."""
-        return screen(self.compute(self.scope(star)), self.value_fields)
+    def tallied(self, star: Star) -> DataFrame:
+        return self.tally(self.scope(star))
+
+    def screened(self, star: Star, tallies: DataFrame | None = None) -> DataFrame:
+        """The report's rows in their declared types; ``violations`` marks the rejected ones.
+
+        They come from the star's orders, or from ``tallies`` if those are given.
+        """
+        rows = self.summarise(self.tallied(star) if tallies is None else tallies, star)
+        return screen(rows.select(*self.table.columns[1:], "dimension_stamp"), self.value_fields)
+
+    @cached_property
+    def tallies(self) -> Table:
+        return Table(
+            f"{self.table.name}_tallies",
+            (column(self.owner, BIGINT), *TALLY_FIELDS),
+            f"The counts to which a stream adds its batches, to keep {self.table.name} current.",
+        )
 
     @cached_property
     def rejected(self) -> Table:

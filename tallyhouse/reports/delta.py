@@ -26,41 +26,30 @@ from tallyhouse.model import (
     STAR_TABLES,
     MergedTable,
 )
-from tallyhouse.session import estimated_bytes, for_each
+from tallyhouse.scratch import materialize
+from tallyhouse.session import for_each
 from tallyhouse.warehouse.star import Star, stamp_of
 
-# A smaller fact is joined whole in less time than it takes to count the changed ids.
-NARROW_FROM_BYTES = 64 << 20
-# The most changed ids, of all dimensions together, that are broadcast: 16 MB of numbers.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def is_changed(since: date, tables: Sequence[MergedTable] = STAR_TABLES) -> Column:
     """True for a joined order whose row in one of the tables was written after the date."""
     return reduce(or_, (F.col(stamp_of(table)) > stamp(since) for table in tables))
 
 
-def narrow_to_changes(
-    star: Star,
-    since: date,
-    from_bytes: int = NARROW_FROM_BYTES,
-    max_ids: int = MAX_BROADCAST_IDS,
-) -> Star:
-    """Drop unchanged orders while the fact is scanned, before any join shuffles them.
+def narrow_to_changes(star: Star, since: date) -> Star:
+    """Drop unchanged orders from the narrow fact, before any details are joined to it.
 
     The condition spans four tables, so Spark can't push it down. The changed dimension ids are
-    counted, and broadcast if they are few. Otherwise the star is returned whole, and the same
-    orders are found after the joins.
+    written first, which lets Spark choose each join by their true size.
     """
     orders, recent = star[ORDERS], F.col(STAMP) > stamp(since)
-    if estimated_bytes(orders) < from_bytes:
-        return star
-    ids = {each.id_column: star[each].where(recent).select(each.id_column) for each in DIMENSIONS}
-    if sum(for_each(orders.sparkSession, lambda name: ids[name].count(), ids).values()) > max_ids:
-        return star
-    for name, changed in ids.items():
-        flag = f"changed_{name}"
-        orders = orders.join(F.broadcast(changed.withColumn(flag, F.lit(True))), name, "left")
+
+    def changed_ids(dimension: MergedTable) -> DataFrame:
+        return materialize(star[dimension].where(recent).select(dimension.id_column), "changed")
+
+    for dimension, ids in for_each(orders.sparkSession, changed_ids, DIMENSIONS).items():
+        flag = f"changed_{dimension.entity}"
+        orders = orders.join(ids.withColumn(flag, F.lit(True)), dimension.id_column, "left")
         recent |= F.isnotnull(flag)
     return star.with_orders(orders.where(recent).select(ORDERS.columns))
 
@@ -106,8 +95,11 @@ def _changes_by_owner(star: Star, owner: str, since: date) -> DataFrame:
 
 
 def touched_owners(star: Star, owner: str, since: date) -> DataFrame:
-    """Per customer or craftsman with changed orders: how many, and their latest stamps."""
-    changes = _changes_by_owner(narrow_to_changes(star, since), owner, since)
+    """Per customer or craftsman with changed orders: how many, and their latest stamps.
+
+    Only ids and stamps are joined, in two joins, so narrowing first would save nothing.
+    """
+    changes = _changes_by_owner(star, owner, since)
     return changes.select(owner, "changed_orders", "dimension_stamp", "latest_stamp")
 
 

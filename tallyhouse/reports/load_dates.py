@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,24 @@ from tallyhouse.warehouse.releases import Draft, Release
 
 # Where a refresh starts while the log is empty.
 BEGINNING = date(1900, 1, 1)
+# Releases note each report's greatest logged date, so that loads need not know the reports.
+_MARK = "load date of "
+
+
+class Refused(ValueError):
+    """A job was not started, because its run time is taken or lies too far back."""
+
+
+@dataclass
+class Logged(Release):
+    """A release with the answer of the job that published it: the date each report logged."""
+
+    load_dates: Mapping[str, date] = field(default_factory=dict)
+    repeated: bool = field(default=False, compare=False)
+
+    @classmethod
+    def of(cls, release: Release, load_dates: Mapping[str, date], repeated: bool = False) -> Logged:
+        return cls(**vars(release), load_dates=load_dates, repeated=repeated)
 
 
 @dataclass(frozen=True)
@@ -56,3 +75,17 @@ def log_load_date(draft: Draft, report: MonthlyReport, day: date) -> None:
     next_id = F.coalesce(F.max("id"), F.lit(0)) + 1
     entry = log.select(next_id.alias("id"), F.lit(day).alias("load_dttm"))
     draft.write(report.log, log.unionByName(entry).coalesce(1))
+    mark = _MARK + report.table.name
+    draft.marks[mark] = max(day.isoformat(), draft.marks.get(mark, ""))
+
+
+def clear_log(draft: Draft, report: MonthlyReport) -> None:
+    draft.create(report.log)
+    draft.marks.pop(_MARK + report.table.name, None)
+
+
+def check_stamp(release: Release, run_time: datetime) -> None:
+    """Refuse a stamp that is not after the midnight from which some report's refresh starts."""
+    for mark, day in release.marks.items():
+        if mark.startswith(_MARK) and run_time <= datetime.combine(date.fromisoformat(day), time()):
+            raise Refused(f"a refresh would miss rows stamped {run_time}: the {mark} is {day}")

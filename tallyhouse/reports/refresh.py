@@ -7,7 +7,7 @@ stamped, the result equals a build from scratch.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,14 @@ from tallyhouse.operators.merge import INSERTED, KEPT, UPDATED
 from tallyhouse.operators.numbering import fill_ids
 from tallyhouse.reports.definition import MonthlyReport
 from tallyhouse.reports.delta import touched_owners
-from tallyhouse.reports.load_dates import Advance, last_load_date, log_load_date, measure_advance
+from tallyhouse.reports.load_dates import (
+    Advance,
+    clear_log,
+    last_load_date,
+    log_load_date,
+    measure_advance,
+)
+from tallyhouse.scratch import Scratch
 from tallyhouse.session import concurrently
 from tallyhouse.warehouse.releases import Draft, Release
 from tallyhouse.warehouse.star import Star
@@ -27,8 +34,9 @@ from tallyhouse.warehouse.star import Star
 
 def reset(draft: Draft, report: MonthlyReport) -> None:
     """Drop the report and its log, if they exist, and create them empty."""
-    for table in (report.table, report.rejected, report.log, report.touched):
+    for table in (report.table, report.rejected, report.touched):
         draft.create(table)
+    clear_log(draft, report)
 
 
 def fill(draft: Draft, report: MonthlyReport, star: Star) -> DataFrame:
@@ -36,13 +44,14 @@ def fill(draft: Draft, report: MonthlyReport, star: Star) -> DataFrame:
     reset(draft, report)
     rows = report.screened(star)
     new = rows.withColumns({"id": F.lit(None).cast("bigint"), "action": F.lit(INSERTED)})
-    return _store(draft, report, fill_ids(new, "id", 0, report.key))
+    return _store(draft, report, 0, fill_ids(new, "id", 0, report.key))
 
 
-def build(draft: Draft, report: MonthlyReport, star: Star, run_time: datetime) -> None:
-    """Create the report from scratch and log its first load date."""
+def build(draft: Draft, report: MonthlyReport, star: Star, run_time: datetime) -> date:
+    """Create the report from scratch, and log and return its first load date."""
     latest = fill(draft, report, star).agg(F.max("dimension_stamp").cast("date")).first()[0]
-    log_load_date(draft, report, latest or run_time.date())
+    log_load_date(draft, report, day := latest or run_time.date())
+    return day
 
 
 def refresh(
@@ -71,24 +80,44 @@ def refresh(
 
 
 def recompute(draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame) -> None:
-    """Replace all rows of some owners. A month that is in the report already keeps its id."""
-    owner = report.owner
-    owners = owners.select(owner)
-    stored = draft.read(report.table)
-    history = star.with_orders(star[ORDERS].join(owners, owner, "left_semi"))
-    rows = report.screened(history).join(stored.select("id", *report.key), report.key, "left")
-    rows = rows.withColumn("action", F.when(F.isnull("id"), INSERTED).otherwise(UPDATED))
-    rows = fill_ids(rows, "id", draft.highest(report.table, "id")["id"], report.key)
+    """Replace all rows of some owners by what all their orders come to."""
+    history = star.with_orders(star[ORDERS].join(owners, report.owner, "left_semi"))
+    replace_rows(draft, report, report.screened(history), owners)
 
-    earlier = stored.unionByName(draft.read(report.rejected), allowMissingColumns=True)
-    kept = earlier.join(owners, owner, "left_anti").withColumn("action", F.lit(KEPT))
-    _store(draft, report, kept, rows.select(kept.columns))
 
+def replace_rows(
+    draft: Draft, report: MonthlyReport, screened: DataFrame, owners: DataFrame | None = None
+) -> None:
+    """Put screened rows in place of those of some owners, or of all.
 
-def _store(draft: Draft, report: MonthlyReport, *pieces: DataFrame) -> DataFrame:
-    """Write screened rows in one pass: those that fit as the report, the others aside."""
+    A month that is in the report already keeps its id; only the others are numbered.
+    """
+    stored = draft.read(report.table)
+    earlier = stored.unionByName(draft.read(report.rejected), allowMissingColumns=True)
+    matched = screened.join(stored.select("id", *report.key), report.key, "left")
+    with Scratch(draft.spark, "refresh") as scratch:
+        rows, last_id = concurrently(
+            draft.spark,
+            lambda: scratch.keep(matched.select(earlier.columns)),
+            lambda: draft.highest(report.table, "id")["id"],
+        )
+        pieces = {
+            UPDATED: rows.where(F.isnotnull("id")),
+            INSERTED: fill_ids(rows.where(F.isnull("id")), "id", last_id, report.key),
+        }
+        if owners is not None:
+            pieces[KEPT] = earlier.join(owners, report.owner, "left_anti")
+        labelled = (piece.withColumn("action", F.lit(action)) for action, piece in pieces.items())
+        _store(draft, report, last_id, *labelled)
+
+
+def _store(draft: Draft, report: MonthlyReport, last_id: int, *pieces: DataFrame) -> DataFrame:
+    """Write screened rows in one pass: those that fit as the report, the others aside.
+
+    Ids up to ``last_id`` were checked when they were handed out.
+    """
     written = draft.write_split(report.table, report.rejected, *pieces, faults="violations")
-    check_primary_key(draft.read(report.table), report.table)
+    check_primary_key(draft.read(report.table).where(F.col("id") > last_id), report.table)
     return written
 
 

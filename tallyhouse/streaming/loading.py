@@ -2,28 +2,30 @@
 
 Merging each batch on its own would let a late, outdated row overwrite newer details. A streaming
 aggregation therefore remembers each key's winner over the whole stream, by the rules of the batch
-load, and hands the current winners of a batch's keys to the same merges. Its state is one small
-row per key, and rows are combined before they are shuffled, so a busy key is no burden.
+load, and hands the current winners of a batch's keys to the same merges. Its state is one row per
+key, in which an order names its people and its product only by digests of their keys. Rows are
+combined before they are shuffled, so a busy key is no burden. A batch appends its new rows, and
+rewrites only the dimension folders that hold a match and the fact's months that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.keys import complete
+from tallyhouse.functions.keys import complete, row_digest
 from tallyhouse.functions.status import furthest_state
-from tallyhouse.model import DIMENSIONS, NATURAL_ORDER_KEY, ORDERS, STAR_TABLES, MergedTable
+from tallyhouse.model import DIMENSIONS, ORDERS, STAR_TABLES, MergedTable
 from tallyhouse.plans.candidates import recency
 from tallyhouse.plans.load import Merger
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.streaming.batches import publish_batches, state_store
-from tallyhouse.warehouse.lookups import resolve_ids
+from tallyhouse.warehouse.lookups import smallest_ids
 from tallyhouse.warehouse.releases import Draft, Warehouse
 
 
@@ -52,14 +54,15 @@ def start_load(
             winners, merger = concurrently(
                 spark, lambda: scratch.keep(batch), lambda: Merger(draft, clock())
             )
-            merged = for_each(
-                spark,
-                lambda dimension: merger.merge(dimension, _winners_of(winners, dimension)),
-                (table for table in tables if table in DIMENSIONS),
-            )
+
+            def merge_dimension(dimension: MergedTable) -> DataFrame:
+                candidates = _winners_of(winners, dimension)
+                parts = draft.parts_holding(dimension, candidates.select(*dimension.key))
+                return merger.merge(dimension, candidates, parts)
+
+            merged = for_each(spark, merge_dimension, (t for t in tables if t in DIMENSIONS))
             if ORDERS in tables:
-                orders = resolve_ids(_winners_of(winners, ORDERS), merged)
-                merger.merge(ORDERS, scratch.keep(orders.select(*ORDERS.key, *ORDERS.attributes)))
+                merger.merge(ORDERS, scratch.keep(_resolved(_winners_of(winners, ORDERS), merged)))
 
     name = "-".join(["load", *(table.name for table in tables)])
     with state_store(spark, state_partitions):
@@ -67,7 +70,17 @@ def start_load(
 
 
 def _natural_key(table: MergedTable) -> Sequence[str]:
-    return NATURAL_ORDER_KEY if table is ORDERS else table.key
+    """An order's key has one digest per dimension, in a column named after its entity."""
+    digests = [dimension.entity for dimension in DIMENSIONS]
+    return [*digests, "order_created_date"] if table is ORDERS else table.key
+
+
+def _resolved(orders: DataFrame, dimensions: Mapping[MergedTable, DataFrame]) -> DataFrame:
+    for dimension, rows in dimensions.items():
+        digest = row_digest(dimension.key).alias(dimension.entity)
+        ids = smallest_ids(rows, dimension).select(digest, dimension.id_column)
+        orders = orders.join(ids, dimension.entity)
+    return orders.select(*ORDERS.key, *ORDERS.attributes)
 
 
 def _running_winners(rows: DataFrame, tables: Sequence[MergedTable]) -> DataFrame:
@@ -90,6 +103,7 @@ def _running_winners(rows: DataFrame, tables: Sequence[MergedTable]) -> DataFram
     def winner(table: MergedTable) -> Column:
         return (furthest_state() if table is ORDERS else F.max(recency(table))).alias(table.name)
 
+    rows = rows.withColumns({t.entity: row_digest(t.key) for t in tables if t in DIMENSIONS})
     claims = rows.where(complete(keys)).select(F.inline(F.array(*map(claim, tables))))
     return claims.groupBy("table", "key").agg(*map(winner, tables))
 

@@ -1,29 +1,47 @@
-"""Keeping reports current from a stream of fact rows, each order arriving once.
+"""Keeping reports current from a stream of fact rows.
 
-The dimensions are those of the warehouse's latest release at each batch. No order is too late.
+No order is too late. An order may come again under its ``order_id``: the version with the latest
+stamp, then the furthest status, counts in place of the other. A batch adds its orders to stored
+sums and takes the replaced versions out of them, so earlier orders are not aggregated again.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import platform_fee
-from tallyhouse.functions.status import STATUS_COUNTS, status_counts
-from tallyhouse.model import BIGINT, DATE, MONEY_TOTAL, ORDERS, PRODUCTS, Table, column
-from tallyhouse.operators.frames import lookup_table
+from tallyhouse.functions.status import STATUS_COUNTS, progress
+from tallyhouse.model import (
+    BIGINT,
+    DATE,
+    MONEY_TOTAL,
+    ORDERS,
+    PRODUCTS,
+    STAMP,
+    STAR_TABLES,
+    Table,
+    column,
+)
+from tallyhouse.operators.frames import empty, lookup_table
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.definition import MonthlyReport
-from tallyhouse.reports.refresh import fill, recompute
+from tallyhouse.reports.refresh import replace_rows, reset
+from tallyhouse.reports.tallies import SUM_FIELDS, balance, sums
+from tallyhouse.scratch import Scratch
 from tallyhouse.streaming.batches import publish_batches
 from tallyhouse.warehouse.releases import Draft, Warehouse
 from tallyhouse.warehouse.star import Star
 
+_DAY = column("order_created_date", DATE, required=True)
 DAILY_TOTALS = Table(
     "daily_order_totals",
     (
-        column("order_created_date", DATE, required=True),
+        _DAY,
         column("count_order", BIGINT, required=True),
         column("customer_money", MONEY_TOTAL, "Total price of the day's orders"),
         column("platform_money", BIGINT, "The platform's tenth of that, in whole units"),
@@ -31,6 +49,14 @@ DAILY_TOTALS = Table(
     ),
     "Orders, spend and statuses by the day on which the orders were placed.",
 )
+_DAILY_SUMS = Table("daily_order_sums", (_DAY, *SUM_FIELDS), "The sums behind the daily totals.")
+_COUNTED = replace(
+    ORDERS,
+    name="daily_orders_counted",
+    fields=(*ORDERS.fields, PRODUCTS.schema["product_price"]),
+    comment="Each order as the daily totals count it.",
+    month_column=None,
+)
 
 
 def start_report(
@@ -39,52 +65,84 @@ def start_report(
     report: MonthlyReport = CUSTOMER_REPORT,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each batch to the fact, and recompute the report rows of the batch's owners.
+    """Upsert each batch into the fact, and update the report rows of the batch's owners.
 
-    After every batch the report equals a build over all orders so far.
+    After every batch the report equals a build over the fact. The first batch tallies the whole
+    fact, and so does one that finds the star or the report changed by another job.
     """
+    owner, mark = report.owner, f"{report.tallies.name} as of"
+
+    def state_of(draft: Draft) -> str:
+        tables = filter(draft.has, (*STAR_TABLES, report.table, report.rejected, report.tallies))
+        paths = sorted(part.path for table in tables for part in draft.stored(table).parts)
+        return sha256("\n".join(paths).encode()).hexdigest()
+
+    def add(draft: Draft, added: DataFrame, replaced: DataFrame) -> None:
+        star, owners = Star.of(draft), lookup_table(added.union(replaced), [owner])
+        parts = draft.parts_holding(report.tallies, owners)
+        stored = draft.read_parts(parts, report.tallies.schema)
+        plus, minus = (report.tallied(star.with_orders(rows)) for rows in (added, replaced))
+        own = balance(stored.join(owners, owner, "left_semi").unionByName(plus), minus)
+        others = stored.join(owners, owner, "left_anti")
+        pieces = (own.withColumn("own", F.lit(True)), others.withColumn("own", F.lit(False)))
+        tallies = draft.write(report.tallies, *pieces, replacing=parts).where("own")
+        replace_rows(draft, report, report.screened(star, tallies), owners)
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append(ORDERS, batch)
-        if draft.has(report.table):
-            owners = lookup_table(arrived, [report.owner])
-            recompute(draft, report, Star.of(draft), owners)
-        else:
-            fill(draft, report, Star.of(draft))
+        is_current = draft.marks.get(mark) == state_of(draft)
+        if not draft.has(report.table):
+            reset(draft, report)
+        with Scratch(draft.spark, "batch") as scratch:
+            added, replaced = _upsert(draft, ORDERS, batch, scratch)
+            if is_current:
+                add(draft, added, replaced)
+            else:
+                tallies = draft.write(report.tallies, report.tallied(Star.of(draft)))
+                replace_rows(draft, report, report.screened(Star.of(draft), tallies))
+        draft.marks[mark] = state_of(draft)
 
     return publish_batches(orders, warehouse, report.table.name, update, interval)
 
 
-def daily_totals(star: Star) -> DataFrame:
-    """The figures of each day that can be added up across batches."""
-    return (
-        star.dated()
-        .joined(PRODUCTS)
-        .groupBy("order_created_date")
-        .agg(
-            F.count("*").alias("count_order"),
-            F.sum("product_price").alias("customer_money"),
-            *status_counts(),
-        )
-    )
-
-
 def start_daily_totals(
     orders: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to the stored totals of its days. The fee is taken from the new sum."""
+    """Add each batch to the stored totals of its days, at the prices of the latest release.
+
+    The fee is taken from the new sum. An order whose product is unknown is passed over.
+    """
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=_DAY.name).groupBy(_DAY.name).agg(*sums())
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        draft.ensure(DAILY_TOTALS)
-        arrived = daily_totals(Star({ORDERS: batch, PRODUCTS: draft.read(PRODUCTS)}))
-        both = draft.read(DAILY_TOTALS).drop("platform_money").unionByName(arrived)
-        money = F.sum("customer_money").cast(MONEY_TOTAL)
-        totals = both.groupBy("order_created_date").agg(
-            money.alias("customer_money"),
-            platform_fee(money).alias("platform_money"),
-            *(F.sum(name).alias(name) for name in ("count_order", *STATUS_COUNTS)),
-        )
-        draft.write(DAILY_TOTALS, totals)
-
-    needed = orders.select("product_id", "order_created_date", "order_status")
-    return publish_batches(needed, warehouse, DAILY_TOTALS.name, add, interval)
+        draft.ensure(_DAILY_SUMS)
+        prices = draft.read(PRODUCTS).select("product_id", "product_price")
+        with Scratch(draft.spark, "batch") as scratch:
+            added, replaced = _upsert(draft, _COUNTED, batch.join(prices, "product_id"), scratch)
+            netted = balance(draft.read(_DAILY_SUMS).unionByName(by_day(added)), by_day(replaced))
+            days = draft.write(_DAILY_SUMS, netted)
+        money = {"customer_money": F.col("money"), "platform_money": platform_fee(F.col("money"))}
+        draft.write(DAILY_TOTALS, days.withColumns(money).select(DAILY_TOTALS.columns))
+
+    return publish_batches(orders, warehouse, DAILY_TOTALS.name, add, interval)
+
+
+def _upsert(
+    draft: Draft, table: Table, batch: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Store the winning version of each of a batch's orders; return those and the ones replaced.
+
+    Only stored ids within the batch's range are read, and only folders with a repeat rewritten.
+    """
+    draft.ensure(table)
+    arrived, replaced = scratch.keep(batch.select(table.columns)), empty(draft.spark, table.schema)
+    ids = arrived.select("order_id")
+    in_range = F.col("order_id").between(*ids.agg(F.min("order_id"), F.max("order_id")).first())
+    if parts := draft.parts_holding(table, ids, in_range):
+        stored = draft.read_parts(parts, table.schema)
+        replaced = scratch.keep(stored.join(ids, "order_id", "left_semi"))
+        draft.write(table, stored.join(ids, "order_id", "left_anti"), replacing=parts)
+    version = F.struct(STAMP, progress(F.col("order_status")), F.struct("*").alias("row"))
+    winners = arrived.union(replaced).groupBy("order_id").agg(F.max(version).alias("winner"))
+    return draft.append(table, winners.select("winner.row.*")), replaced

@@ -91,22 +91,24 @@ def start_pairing(
     """Pair the external source's streams of orders and customers, whichever comes first.
 
     Both sides are held without repeats, so each pair is formed exactly once: in the batch that
-    brings its later half.
+    brings its later half. The orders that wait for a batch's customers are looked for by id and
+    date alone, and only their months are then read in full.
     """
     on = list(_CUSTOMER_LOOKUP.on)
 
     def pair(draft: Draft, batch: DataFrame) -> None:
         draft.ensure(HELD_ORDERS)
-        earlier_orders, is_order = draft.read(HELD_ORDERS), F.col("is_order")
+        before, is_order = replace(draft, tables=dict(draft.tables)), F.col("is_order")
         new_orders, new_customers = concurrently(
             draft.spark,
             lambda: _append_unseen(draft, HELD_ORDERS, batch.where(is_order)),
             lambda: _append_unseen(draft, HELD_CUSTOMERS, batch.where(~is_order)),
         )
         pairs = new_orders.join(draft.read(HELD_CUSTOMERS), on).select(PAIRED.columns)
-        if not new_customers.isEmpty():
-            pairs = pairs.union(earlier_orders.join(new_customers, on).select(PAIRED.columns))
-        draft.append(PAIRED, pairs)
+        waiting = before.read(HELD_ORDERS).join(new_customers, on, "left_semi")
+        parts = before.parts_in_months_of(HELD_ORDERS, waiting)
+        late_pairs = before.read_parts(parts, HELD_ORDERS.schema).join(new_customers, on)
+        draft.append(PAIRED, pairs.union(late_pairs.select(PAIRED.columns)))
 
     both = orders.withColumn("is_order", F.lit(True)).unionByName(
         customers.withColumn("is_order", F.lit(False)), allowMissingColumns=True
@@ -117,12 +119,12 @@ def start_pairing(
 def _append_unseen(draft: Draft, table: Table, batch: DataFrame) -> DataFrame:
     """Append the batch's distinct rows that the table lacks, and return them.
 
-    Only the stored digests are read, and of a large table only those of the batch's months.
+    Only the stored digests are read, and only those of the batch's months.
     """
     draft.ensure(table)
     values = table.columns[:-1]
     distinct = batch.select(values).distinct().withColumn("digest", row_digest(values))
     with Scratch(draft.spark, "batch") as scratch:
         rows = scratch.keep(distinct)
-        stored = draft.read(table, draft.months_in(table, rows))
+        stored = draft.read_parts(draft.parts_in_months_of(table, rows), table.schema)
         return draft.append(table, absent_from(rows, stored, ["digest"]))

@@ -10,6 +10,7 @@ from tallyhouse.files import Folder
 from tallyhouse.model import STAR_TABLES, Table
 from tallyhouse.operators.frames import stack
 from tallyhouse.sources.parquet import read_tables, table_path
+from tallyhouse.warehouse.names import NAMES, quoted
 from tallyhouse.warehouse.releases import Release, Warehouse
 
 
@@ -43,12 +44,24 @@ def restore(warehouse: Warehouse, number: int) -> Release:
     Streams are not wound back: the batches that they published in between don't come again.
     """
     earlier, draft = warehouse.release(number), warehouse.begin()
-    draft.tables, draft.marks = earlier.tables, earlier.marks
+    draft.tables, draft.marks = earlier.tables, earlier.marks | {NAMES: draft.marks.get(NAMES, {})}
+    return draft.publish()
+
+
+def name_tables(warehouse: Warehouse, namespace: str, *tables: Table) -> Release:
+    """Have the catalog show tables in a namespace, with their comments, now and after every job.
+
+    A table that doesn't exist yet gets its name when it is first published.
+    """
+    home = quoted(f"{warehouse.folder.location}/namespaces/{namespace}")
+    warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {home}")
+    draft = warehouse.begin()
+    draft.marks[NAMES] = draft.marks.get(NAMES, {}) | {namespace: [table.name for table in tables]}
     return draft.publish()
 
 
 def register_views(release: Release) -> None:
-    """Make each table of a release available to ``spark.sql`` under its name."""
+    """Make each table of a release available to this session's ``spark.sql``."""
     for name in release.tables:
         release.read(name).createOrReplaceTempView(name)
 

@@ -13,11 +13,14 @@ Published files are never changed or removed, so earlier releases stay readable.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,14 +33,11 @@ from tallyhouse.model import Table
 from tallyhouse.operators.constraints import check_schema, conform
 from tallyhouse.operators.frames import empty
 from tallyhouse.scratch import scratch_location
-from tallyhouse.session import concurrently, estimated_bytes
+from tallyhouse.session import concurrently
+from tallyhouse.warehouse.names import point_names_at
 
-# Below this size, month folders would only make many small files.
-SPLIT_FROM_BYTES = 1 << 30
-# Appends fold a month's folders into one when there are this many.
-MAX_FOLDERS_PER_MONTH = 32
-
-Months = Collection[str] | None
+# An append folds a month's loose folders into one when there are this many.
+MAX_LOOSE_FOLDERS = 32
 
 
 class ConcurrentRelease(RuntimeError):
@@ -46,14 +46,15 @@ class ConcurrentRelease(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of a table's rows, the release that wrote it, and its month if it has only one."""
+    """A folder of a table's rows, the release that wrote it, and its month if it has only one.
+
+    It is ``loose`` if it was appended and has not been folded together with others yet.
+    """
 
     path: str
     release: int
     month: str | None = None
-
-    def may_hold(self, months: Months) -> bool:
-        return months is None or self.month is None or self.month in months
+    loose: bool = False
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,9 @@ class StoredTable:
 class Warehouse:
     """A folder of published tables, on storage that all executors share."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, split_from_bytes: int = SPLIT_FROM_BYTES
-    ):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.split_from_bytes = split_from_bytes
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -121,6 +119,10 @@ def _month_of(table: Table) -> Column:
     return F.coalesce(report_period(table.month_column), F.lit("undated"))
 
 
+def _without_scheme(location: str) -> PurePosixPath:
+    return PurePosixPath(re.sub(r"^[\w+.-]+:/*", "/", location))
+
+
 @dataclass
 class Release:
     """One consistent state of all tables. In ``marks``, jobs note what they have finished."""
@@ -148,11 +150,9 @@ class Release:
         """The folders of a table that this very release wrote."""
         return [part for part in self.stored(table).parts if part.release == self.number]
 
-    def read(self, table: Table | str, months: Months = None) -> DataFrame:
-        """A table's rows; with ``months``, only the folders that may hold those months."""
+    def read(self, table: Table | str) -> DataFrame:
         stored = self.stored(table)
-        parts = [part for part in stored.parts if part.may_hold(months)]
-        return self.read_parts(parts, StructType.fromJson(stored.schema))
+        return self.read_parts(stored.parts, StructType.fromJson(stored.schema))
 
     def read_audited(self, table: Table, schema: StructType) -> DataFrame:
         """A table with the audit columns of ``schema``, null in rows from earlier releases."""
@@ -171,11 +171,27 @@ class Release:
             self._opened[key] = self.spark.read.schema(schema).parquet(*paths)
         return self._opened[key]
 
-    def months_in(self, table: Table, rows: DataFrame) -> Months:
-        """The months that the rows fall in, or None if the table has no month folders to skip."""
-        if all(part.month is None for part in self.stored(table).parts):
-            return None
-        return {row[0] for row in rows.select(_month_of(table)).distinct().collect()}
+    def parts_in_months_of(self, table: Table, rows: DataFrame) -> list[Part]:
+        """The folders of a table that may hold the months in which some other rows fall."""
+        parts, months = self.stored(table).parts, {None}
+        if any(part.month for part in parts):
+            months |= {row[0] for row in rows.select(_month_of(table)).distinct().collect()}
+        return [part for part in parts if part.month in months]
+
+    def parts_holding(
+        self, table: Table, keys: DataFrame, only: Column | str = "true"
+    ) -> list[Part]:
+        """The folders with a row that has one of the keys and meets a condition.
+
+        Only the key's columns are read, and the condition lets Parquet skip whole files.
+        """
+        if not (parts := self.stored(table).parts):
+            return []
+        stored = self.read(table).where(only).select(*keys.columns, "_metadata.file_path")
+        found = stored.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        files = [_without_scheme(unquote(row.file_path)) for row in found.collect()]
+        places = {place for file in files for place in (file, *file.parents)}
+        return [part for part in parts if _without_scheme(part.path) in places]
 
 
 class Draft(Release):
@@ -203,14 +219,17 @@ class Draft(Release):
         self.ensure(table)
         self._set_parts(table, [Part(path, self.number) for path in paths])
 
-    def write(self, table: Table, *pieces: DataFrame, months: Months = None) -> DataFrame:
-        """Replace what ``read(table, months)`` returns, and return the rows as written.
+    def write(
+        self, table: Table, *pieces: DataFrame, replacing: Collection[Part] | None = None
+    ) -> DataFrame:
+        """Replace a table, or only some of its folders, and return the rows as written.
 
         Several pieces, all with the same columns, are written side by side. Columns beyond the
         declared ones are stored as an audit trail that ``read`` leaves out.
         """
         self.ensure(table)
-        untouched = [part for part in self.stored(table).parts if not part.may_hold(months)]
+        parts = self.stored(table).parts
+        untouched = [] if replacing is None else [part for part in parts if part not in replacing]
         pieces = [conform(rows, table) for rows in pieces]
         writes = (partial(self._write_parts, table, rows) for rows in pieces)
         written = [part for parts in concurrently(self.spark, *writes) for part in parts]
@@ -238,17 +257,19 @@ class Draft(Release):
         return self.read_parts(written, pieces[0].schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting the table, and return them as written."""
+        """Add rows, with any audit columns, and return them as written.
+
+        A row is written at most twice, since a fold takes only what was added since the last.
+        """
         self.ensure(table)
         parts = self.stored(table).parts
-        folders = Counter(part.month for part in parts)
-        crowded = [part for part in parts if folders[part.month] >= MAX_FOLDERS_PER_MONTH]
-        kept = [part for part in parts if folders[part.month] < MAX_FOLDERS_PER_MONTH]
-        if crowded:
-            kept += self._write_parts(table, self.read_parts(crowded, table.schema))
-        written = self._write_parts(table, conform(rows.select(table.columns), table))
-        self._set_parts(table, kept + written)
-        return self.read_parts(written, table.schema)
+        loose = Counter(part.month for part in parts if part.loose)
+        if crowded := [p for p in parts if p.loose and loose[p.month] >= MAX_LOOSE_FOLDERS]:
+            self.write(table, self.read_parts(crowded, table.schema), replacing=crowded)
+        rows = conform(rows, table)
+        written = [replace(part, loose=True) for part in self._write_parts(table, rows)]
+        self._set_parts(table, [*self.stored(table).parts, *written])
+        return self.read_parts(written, rows.schema)
 
     def highest(self, table: Table, *columns: str) -> dict[str, int]:
         """The greatest id that each column holds or was seen to hold before; at least 0.
@@ -273,14 +294,15 @@ class Draft(Release):
             self.warehouse.folder.create_text(_release_file(self.number), record)
         except FileExistsError as taken:
             raise ConcurrentRelease(f"release {self.number} is already published") from taken
-        return self.warehouse.release(self.number)
+        point_names_at(published := self.warehouse.release(self.number))
+        return published
 
     def _set_parts(self, table: Table, parts: Sequence[Part]) -> None:
         self.tables[table.name] = replace(self.stored(table), parts=tuple(parts))
 
     def _write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
         path = self.new_path(table)
-        if not self._splits_by_month(table):
+        if table.month_column is None:
             rows.write.parquet(path)
             return [Part(path, self.number)]
         # Rebalancing gives small months one file each and spreads a large month over many tasks.
@@ -291,10 +313,3 @@ class Draft(Release):
             for name in Folder(self.spark, path).names()
             if name.startswith("month=")
         ]
-
-    def _splits_by_month(self, table: Table) -> bool:
-        if table.month_column is None:
-            return False
-        if any(part.month for part in self.stored(table).parts):
-            return True
-        return estimated_bytes(self.read(table)) >= self.warehouse.split_from_bytes

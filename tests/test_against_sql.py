@@ -27,6 +27,9 @@ from tallyhouse.sources.parquet import read_table
 from tests.support import assert_ids_extend, assert_matches_sql, assert_unique, values
 
 EXACT = {
+    run_trials.delivery_run_ledger: plans_sql.LEDGER_ANSWERS,
+    report_trials.orphan_order_repair: plans_sql.REPAIRED_ORPHANS,
+    report_trials.inactive_customer_erasure: plans_sql.ERASED_CUSTOMERS,
     stage_sources: sources_sql.STAGED_ROWS,
     run_trials.full_run_strict: plans_sql.STRICT_OUTCOME,
     run_trials.run_restart_after_stop: plans_sql.RESTART_FIGURES,
@@ -154,3 +157,12 @@ def test_first_load_equals_its_sql_with_one_id_per_key(spark, in_every_folder):
             assert len({link[1:] for link in links}) == len(links)
 
     in_every_folder(check)
+
+
+def test_another_session_sees_by_name_what_the_sql_gives(spark, in_every_folder):
+    def check(folder):
+        result = run_trials.warehouse_catalog_tables(spark, folder)
+        assert_matches_sql(result, plans_sql.NAMED_FIGURES, folder, ["table_comment"])
+        assert all(values(result, "table_comment"))
+
+    in_every_folder(check)

@@ -1,20 +1,21 @@
 """The merge rules, on a few rows whose outcome is worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.model import CUSTOMERS, ORDERS, PRODUCTS, STAMP, STAR_TABLES
+from tallyhouse.plans.erasure import erase_inactive
 from tallyhouse.plans.load import LoadOptions, RolledBack, load
-from tallyhouse.plans.repair import remove_unmatchable, repair_twins
+from tallyhouse.plans.repair import remove_unmatchable, repair_orphans, repair_twins
 from tallyhouse.plans.reporting import build_report
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
+from tallyhouse.reports.load_dates import Refused
 from tallyhouse.reports.refresh import changed_rows
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.warehouse.audit import orders_in_detail, status_transitions, with_actions
-from tallyhouse.warehouse.catalog import adopt, trial_warehouse
-from tallyhouse.warehouse.releases import Warehouse
+from tallyhouse.warehouse.catalog import publish_table, trial_warehouse
 from tests.support import LONG_AGO, TOMORROW, TONIGHT, delivery_of, publish_star, values
 
 APRIL = date(2024, 4, 1)
@@ -115,8 +116,7 @@ def test_repeating_and_reordering_the_sources_changes_not_even_an_id(spark, odd_
         assert values(first.read(table)) == values(second.read(table))
 
 
-def test_a_large_fact_is_rewritten_only_in_the_delivered_months(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), split_from_bytes=0)
+def test_the_fact_is_rewritten_only_in_the_delivered_months(spark, warehouse):
     stored = [{}, {"order_created_date": APRIL}, {"order_created_date": None}]
     before = publish_star(warehouse, orders=stored)
     delivery = delivery_of(spark, {"order_created_date": APRIL, "order_status": "done"})
@@ -132,8 +132,16 @@ def test_a_large_fact_is_rewritten_only_in_the_delivered_months(spark, tmp_path)
     ]
 
 
-def test_splitting_the_fact_by_month_changes_no_result(spark, odd_folder, tmp_path):
-    split = adopt(Warehouse(spark, str(tmp_path), split_from_bytes=0), odd_folder).warehouse
+def test_a_first_load_has_the_layout_of_a_later_one(spark, warehouse):
+    delivery = delivery_of(spark, {}, {"order_created_date": APRIL}, {"order_created_date": None})
+    for night in (TONIGHT, TOMORROW):
+        parts = load(warehouse, delivery, night).stored(ORDERS).parts
+        assert {part.month for part in parts} == {"2024-03", "2024-04", "undated"}
+
+
+def test_splitting_the_fact_by_month_changes_no_result(spark, odd_folder):
+    split = trial_warehouse(spark, odd_folder)
+    publish_table(split, ORDERS, split.latest().read(ORDERS))
     december = delivery_of(spark, {"order_created_date": date(2024, 12, 1)})
     results = []
     for warehouse in (split, trial_warehouse(spark, odd_folder)):
@@ -158,3 +166,61 @@ def test_twin_repair_moves_orders_corrects_the_report_and_retires_the_id(spark,
     assert repair_twins(warehouse, TOMORROW).count() == 0
     release = load(warehouse, delivery_of(spark, {"customer_name": "Newcomer"}), TOMORROW)
     assert values(release.read(CUSTOMERS), "customer_id")[1] > 5000
+
+
+def test_no_job_stamps_rows_that_the_next_refresh_would_miss(spark, warehouse):
+    publish_star(warehouse, orders=[{}])
+    built, midnight = build_report(warehouse, TONIGHT), datetime(2024, 6, 1)
+    assert built.load_dates == {"report": midnight.date()}
+    for job in (
+        lambda: load(warehouse, delivery_of(spark, {}), midnight),
+        lambda: repair_twins(warehouse, midnight),
+        lambda: repair_orphans(warehouse, midnight),
+        lambda: erase_inactive(warehouse, APRIL, midnight),
+    ):
+        with pytest.raises(Refused, match="the load date of report is 2024-06-01"):
+            job()
+    assert warehouse.latest().number == built.number
+
+
+def test_placeholders_bring_orphans_into_the_report_once(warehouse):
+    publish_star(warehouse, orders=[{}, {"product_id": 7}, {"craftsman_id": 8, "customer_id": 9}])
+    (first_id,) = values(build_report(warehouse, TONIGHT).read(REPORT), "id")
+
+    orphans = repair_orphans(warehouse, TONIGHT)
+
+    report = warehouse.latest().read(REPORT)
+    assert values(orphans, "order_id", "missing") == [(2, "product"), (3, "craftsman,customer")]
+    assert values(report, "customer_name", "count_order", "customer_money") == [
+        ("Buyer", 2, 100),
+        ("unknown-9", 1, 100),
+    ]
+    assert values(report.where("customer_id = 1"), "id") == [first_id]
+    assert repair_orphans(warehouse, TOMORROW).count() == 0
+
+
+def test_only_people_whose_every_order_is_old_and_closed_are_erased(warehouse):
+    def person(name, **details):
+        return {"customer_name": name, "customer_email": f"{name}@example.test"} | details
+
+    customers = [*map(person, "abcde"), person("A", customer_address=None), person("D")]
+    done = {"order_status": "done"}
+    orders = [
+        {"customer_id": 1, "order_status": None},
+        {"customer_id": 2},
+        {"customer_id": 3, "order_created_date": None} | done,
+        {"customer_id": 4} | done,
+        {"customer_id": 6} | done,
+        {"customer_id": 7, "order_created_date": APRIL} | done,
+    ]
+    publish_star(warehouse, customers=customers, orders=orders)
+    before = build_report(warehouse, TONIGHT).read(REPORT)
+
+    assert values(erase_inactive(warehouse, APRIL, TONIGHT), "customer_id") == [1, 6]
+
+    after, details, old = warehouse.latest(), CUSTOMERS.columns[1:-1], date(1900, 1, 1)
+    erased = [("erased-1", "erased-1", old, "erased-1"), ("erased-6", None, old, "erased-6")]
+    expected = {CUSTOMERS: erased, REPORT: erased[:1], CUSTOMER_REPORT.rejected: erased[1:]}
+    for table, rows in expected.items():
+        assert values(after.read(table).where("customer_id IN (1, 6)"), *details) == rows
+    assert values(after.read(REPORT).drop(*details)) == values(before.drop(*details))

@@ -8,7 +8,7 @@ from tallyhouse.model import ORDERS
 from tallyhouse.plans.reporting import build_report, refresh_report, reset_report, rewind_report
 from tallyhouse.quality.coverage import order_coverage
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
-from tallyhouse.reports.delta import changed_orders, narrow_to_changes
+from tallyhouse.reports.delta import changed_orders, is_changed, narrow_to_changes
 from tallyhouse.reports.load_dates import BEGINNING, last_load_date
 from tallyhouse.reports.refresh import changed_rows, rows_with_actions
 from tallyhouse.warehouse.catalog import describe, trial_warehouse
@@ -34,12 +34,16 @@ def test_only_stamps_after_midnight_count_as_changes(spark):
     assert values(changed_orders(star, SINCE), "order_id") == [2, 3]
 
 
-@pytest.mark.parametrize("max_ids", [0, 10_000])
-def test_narrowing_the_fact_early_finds_the_same_orders(spark, sample_folder, max_ids):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_narrowing_the_fact_early_finds_the_same_orders(
+    spark, sample_folder, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     star = Star.read(spark, sample_folder)
-    narrowed = narrow_to_changes(star, SINCE, from_bytes=0, max_ids=max_ids)
-    assert values(changed_orders(narrowed, SINCE)) == values(changed_orders(star, SINCE))
-    assert (narrowed[ORDERS].count() < star[ORDERS].count() / 5) == (max_ids > 0)
+    assert values(changed_orders(star, SINCE), *ORDERS.columns[:-1]) == values(
+        star.joined().where(is_changed(SINCE)), *ORDERS.columns[:-1]
+    )
+    assert narrow_to_changes(star, SINCE)[ORDERS].count() < star[ORDERS].count() / 5
 
 
 def test_a_refresh_recomputes_touched_customers_from_all_their_orders(warehouse):

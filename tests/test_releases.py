@@ -20,13 +20,14 @@ from tallyhouse.plans.reporting import build_report
 from tallyhouse.scratch import Scratch, scratch_location
 from tallyhouse.warehouse import releases
 from tallyhouse.warehouse.catalog import (
+    name_tables,
     publish_table,
     register_views,
     restore,
     trial_warehouse,
     unused_folders,
 )
-from tallyhouse.warehouse.releases import ConcurrentRelease
+from tallyhouse.warehouse.releases import ConcurrentRelease, Warehouse
 from tests.support import TONIGHT, final_plan, frame, values
 
 _FIELDS = (column("id", BIGINT, "The key", required=True), column("note", TEXT))
@@ -87,13 +88,45 @@ def test_comments_travel_with_the_files(spark, warehouse):
     assert spark.read.parquet(part.path).schema["id"].metadata["comment"] == "The key"
 
 
-def test_appends_are_folded_before_they_pile_up(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_FOLDERS_PER_MONTH", 3)
+def test_appends_are_folded_before_they_pile_up_and_never_twice(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(releases, "MAX_LOOSE_FOLDERS", 3)
     draft = warehouse.begin()
-    for number in range(6):
+    draft.write(LEFT, notes(spark, 0))
+    settled = set(draft.stored(LEFT).parts)
+    for number in range(1, 11):
         assert values(draft.append(LEFT, notes(spark, number)), "id") == [number]
-        assert len(draft.stored(LEFT).parts) <= 3
-    assert values(draft.publish().read(LEFT), "id") == list(range(6))
+        parts = set(draft.stored(LEFT).parts)
+        assert settled <= parts and sum(part.loose for part in parts) <= 3
+        settled = {part for part in parts if not part.loose}
+    assert len(settled) == 4
+    assert values(draft.publish().read(LEFT), "id") == list(range(11))
+
+
+def test_the_folders_that_hold_a_key_are_found_under_any_path(spark, tmp_path):
+    draft = Warehouse(spark, str(tmp_path / "50% é #1")).begin()
+    for number in range(3):
+        draft.append(LEFT, notes(spark, number))
+    found = draft.parts_holding(LEFT, notes(spark, 1, 9).select("id"))
+    assert found == [draft.stored(LEFT).parts[1]]
+
+
+def test_names_and_comments_follow_releases_in_another_session(spark, warehouse):
+    reader = spark.newSession()
+    publish_table(warehouse, LEFT, notes(spark, 1))
+    name_tables(warehouse, "notebook", LEFT, RIGHT)
+    draft = warehouse.begin()
+    draft.append(LEFT, notes(spark, 2))
+    draft.create(RIGHT)
+    assert values(reader.table("notebook.left_notes"), "id") == [1]
+
+    draft.publish()
+
+    assert values(reader.table("notebook.left_notes"), "id") == [1, 2]
+    assert reader.table("notebook.right_notes").dtypes == [("id", "bigint"), ("note", "string")]
+    assert reader.catalog.getTable("notebook.left_notes").description == "Notes"
+    assert reader.catalog.listColumns("notebook.left_notes")[0].description == "The key"
+    restore(warehouse, 1)
+    assert values(reader.table("notebook.left_notes"), "id") == [1]
 
 
 def test_unused_folders_spare_kept_releases_restored_ones_and_running_jobs(spark, warehouse):

@@ -5,13 +5,14 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.model import CUSTOMERS, ORDERS
 from tallyhouse.plans.load import LoadOptions, RolledBack
-from tallyhouse.plans.run import LOADED, REPORTED, run
+from tallyhouse.plans.run import LOADED, REPORTED, ledger, run
 from tallyhouse.quality.validation import QUARANTINE, VALID
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
+from tallyhouse.reports.load_dates import Refused
 from tallyhouse.sources.delivery import stage_sources
 from tallyhouse.sources.systems import WIDE
-from tests.support import LONG_AGO, TONIGHT, delivery_of, land, publish_star, values
+from tests.support import LONG_AGO, TOMORROW, TONIGHT, delivery_of, land, publish_star, values
 
 STRICT = LoadOptions(strict=True)
 
@@ -41,6 +42,24 @@ def test_a_run_cannot_be_backdated(spark, warehouse):
         run(warehouse, delivery_of(spark, {}), LONG_AGO)
 
 
+def test_a_used_run_time_answers_only_the_same_delivery_and_settings(spark, warehouse):
+    rows = [{"customer_name": "x", "customer_address": None}, {}]
+    first = run(warehouse, delivery_of(spark, *rows), TONIGHT)
+    second = run(warehouse, delivery_of(spark, {}), TOMORROW)
+
+    again = run(warehouse, delivery_of(spark, *reversed(rows)), TONIGHT)
+
+    assert again == first and again.repeated and not first.repeated
+    assert again.load_dates == {"report": TONIGHT.date()}
+    shifted = delivery_of(spark, {"customer_name": None, "customer_address": "x"}, {})
+    with pytest.raises(Refused, match="another delivery"):
+        run(warehouse, shifted, TONIGHT)
+    for settings in ({"reset": True}, {"options": STRICT}, {"reports": [CRAFTSMAN_REPORT]}):
+        with pytest.raises(Refused, match="other settings"):
+            run(warehouse, delivery_of(spark, {}), TOMORROW, **settings)
+    assert warehouse.latest().number == second.number == len(ledger(second)) == 2
+
+
 def test_a_strict_run_publishes_clean_data(spark, warehouse):
     release = run(warehouse, delivery_of(spark, {}, {}), TONIGHT, reset=True, options=STRICT)
     assert values(release.read(REPORT), "customer_money", "platform_money") == [(100, 10)]
@@ -71,6 +90,8 @@ def test_a_night_of_commands(spark, warehouse, odd_folder, capsys):
     assert warehouse.latest().number == 1
 
     assert command("run", *night, "--validate", "--reports", "customer", "craftsman") == 0
+    assert "craftsman_report: load date 2025-01-01" in capsys.readouterr().out
+    assert command("run", *night, "--sources", "ext") == 1
     loaded = warehouse.latest()
     validated = loaded.read(VALID).union(loaded.read(QUARANTINE).drop("reasons"))
     assert values(validated) == values(stage_sources(spark, odd_folder))
@@ -84,8 +105,12 @@ def test_a_night_of_commands(spark, warehouse, odd_folder, capsys):
     exported = spark.read.parquet(capsys.readouterr().out.strip())
     assert exported.count() == loaded.read(REPORT).count() > 0
 
-    for name in ("repair", "refresh", "build", "check", "describe"):
+    for line in ("name shop", "repair --orphans", "erase 2024-06-01"):
+        assert command(*line.split()) == 0
+    for name in ("refresh", "build", "check", "describe", "ledger"):
         assert command(name) == 0
+    assert values(spark.table("shop.f_order")) == values(warehouse.latest().read(ORDERS))
     assert command("unused", "--keep", "1") == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("missing_product", "decimal(10,1)", "/tables/report/"))
+    assert REPORT.comment in printed and '"run_time": "2025-01-01T03:00:00"' in printed

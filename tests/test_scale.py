@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.revenue import revenue_totals
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED, STAR_TABLES
-from tallyhouse.operators.merge import merge
-from tallyhouse.plans.candidates import order_candidates
+from tallyhouse.operators.merge import inserted, overwritten
+from tallyhouse.plans.candidates import dimension_candidates, order_candidates
 from tallyhouse.plans.run import run
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
-from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
+from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT, strongest_months
 from tallyhouse.reports.delta import touched_owners
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.delivery import Delivery
@@ -100,14 +100,32 @@ def test_the_report_stays_in_the_jvm_and_reads_only_its_columns(star, configure)
         assert unwanted not in plan
 
 
-def test_a_small_delivery_is_merged_without_shuffling_the_fact(spark, star, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+@pytest.mark.parametrize(
+    "report", [CUSTOMER_REPORT.screened, CRAFTSMAN_REPORT.screened, strongest_months]
+)
+def test_a_report_scans_the_fact_once(star, configure, report):
+    configure(AS_IF_LARGE)
+    plan = final_plan(report(star))
+    assert len(re.findall(r"Scan parquet \[[^]]*order_created_date", plan)) == 1
+    assert "ReusedExchange" not in plan
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("20k", 0), ("-1", 2)])
+def test_a_merge_joins_the_stored_fact_once(spark, star, configure, broadcast_limit, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     known_and_new = star[ORDERS].where("order_id < 5").union(frame(spark, ORDERS, {}))
-    candidates = known_and_new.select(*ORDERS.key, *ORDERS.attributes)
-    former, new = merge(star[ORDERS], materialize(candidates, "few"), ORDERS, TONIGHT, 60_000)
-    assert "Exchange hashpartitioning" not in final_plan(former)
-    below_the_key_shuffle = final_plan(new).rpartition("HashAggregate")[2]
-    assert re.search("BroadcastHashJoin .* LeftSemi", below_the_key_shuffle)
+    candidates = materialize(known_and_new.select(*ORDERS.key, *ORDERS.attributes), "few")
+    former = overwritten(star[ORDERS], candidates, ORDERS, TONIGHT)
+    assert final_plan(former).count("Exchange hashpartitioning") == shuffles
+
+    updated = materialize(former, "former").where("action = 'updated'")
+    new = inserted(candidates, updated, ORDERS, TONIGHT, 60_000)
+    assert new.count() == 1 and not set(new.inputFiles()) & set(star[ORDERS].inputFiles())
+
+
+def test_dimension_candidates_start_with_a_hash_aggregate(staged):
+    plan = final_plan(dimension_candidates(staged, CUSTOMERS))
+    assert re.findall(r"Sort\b|\w+Aggregate", plan)[-1] == "HashAggregate"
 
 
 @contextmanager

@@ -1,12 +1,14 @@
 """Streams that are stopped and resumed between deliveries, and in the middle of a batch."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.model import CUSTOMERS, DIMENSIONS, NATURAL_ORDER_KEY, ORDERS
+from tallyhouse.model import CUSTOMERS, DIMENSIONS, NATURAL_ORDER_KEY, ORDERS, PRODUCTS
 from tallyhouse.plans.load import load
 from tallyhouse.plans.reporting import build_report
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
@@ -15,9 +17,9 @@ from tallyhouse.sources.systems import EXTERNAL, SOURCES, WIDE
 from tallyhouse.streaming import loading, reporting, staging
 from tallyhouse.streaming.batches import read_stream
 from tallyhouse.warehouse.audit import orders_in_detail
-from tallyhouse.warehouse.catalog import trial_warehouse
+from tallyhouse.warehouse.catalog import publish_table, trial_warehouse
 from tallyhouse.warehouse.releases import Draft
-from tests.support import TONIGHT, delivery_of, land, publish_star, values
+from tests.support import TONIGHT, arrow_table, delivery_of, frame, land, publish_star, values
 
 APRIL, MAY = date(2024, 4, 1), date(2024, 5, 1)
 
@@ -32,12 +34,7 @@ def test_streamed_staging_equals_staging_at_once(spark, warehouse, odd_rows, odd
     assert values(staging.staged_orders(warehouse.latest())) == values(expected)
 
 
-@pytest.mark.parametrize("split_from_bytes", [0, 1 << 30])
-def test_orders_and_customers_pair_whichever_comes_first(
-    spark, warehouse, tmp_path, split_from_bytes
-):
-    warehouse.split_from_bytes = split_from_bytes
-
+def test_orders_and_customers_pair_whichever_comes_first(spark, warehouse, tmp_path):
     def pairs_after(orders, customers):
         for table, rows in zip(EXTERNAL.tables, (orders, customers)):
             land(tmp_path, table, *rows)
@@ -97,6 +94,81 @@ def test_a_streamed_report_equals_a_build_and_keeps_its_ids(spark, odd_rows, odd
     assert staying and all(ids[0][key] == ids[1][key] for key in staying)
 
 
+def test_a_batch_tallies_only_its_own_orders_until_another_job_changes_the_star(
+    spark, warehouse, tmp_path
+):
+    tallied = set()
+
+    def watched_tally(star):
+        tallied.update(values(star[ORDERS], "order_id"))
+        return CUSTOMER_REPORT.tally(star)
+
+    def spend_after(order_id):
+        tallied.clear()
+        land(tmp_path, ORDERS, {"order_id": order_id})
+        stream, report = read_stream(spark, tmp_path, ORDERS), CUSTOMER_REPORT
+        query = reporting.start_report(stream, warehouse, replace(report, tally=watched_tally))
+        query.awaitTermination()
+        return values(warehouse.latest().read(REPORT), "customer_money"), tallied
+
+    publish_star(warehouse, orders=[{}])
+    assert spend_after(2) == ([200], {1, 2})
+    assert spend_after(3) == ([300], {3})
+    publish_table(warehouse, PRODUCTS, frame(spark, PRODUCTS, {"product_price": Decimal(1)}))
+    assert spend_after(4) == ([4], {1, 2, 3, 4})
+
+
+def test_an_order_that_comes_again_counts_once_in_its_latest_version(spark, warehouse, tmp_path):
+    done = {"order_status": "done", "order_completion_date": APRIL}
+    moved = {"order_id": 2, "order_created_date": MAY, "load_dttm": TONIGHT}
+    publish_star(warehouse, customers=[{}, {}])
+    for rows in ([{}, {}, {"order_id": 2, "customer_id": 2}], [done, moved], [{}]):
+        land(tmp_path, ORDERS, *rows)
+    for start in (reporting.start_report, reporting.start_daily_totals):
+        start(read_stream(spark, tmp_path, ORDERS, files_per_batch=1), warehouse).awaitTermination()
+
+    release, figures = warehouse.latest(), ("count_order", "customer_money", "count_order_done")
+    assert values(release.read(ORDERS), "order_id", "order_status") == [(1, "done"), (2, "created")]
+    assert values(release.read(REPORT), *CUSTOMER_REPORT.key, *figures) == [
+        (1, "2024-03", 1, 100, 1),
+        (1, "2024-05", 1, 100, 0),
+    ]
+    assert values(release.read(reporting.DAILY_TOTALS), *figures) == [(1, 100, 0), (1, 100, 1)]
+
+
+def test_a_streamed_load_spares_unmatched_folders_and_keeps_no_text_per_order(
+    spark, warehouse, tmp_path
+):
+    before = publish_star(warehouse)
+    land(tmp_path, WIDE.orders, {"customer_name": "Newcomer"})
+    stream = read_stream(spark, tmp_path, WIDE.orders)
+    loading.start_load(stream, warehouse, state_partitions=2).awaitTermination()
+
+    after = warehouse.latest()
+    assert set(before.stored(CUSTOMERS).parts) < set(after.stored(CUSTOMERS).parts)
+    assert not set(before.stored(PRODUCTS).parts) & set(after.stored(PRODUCTS).parts)
+    (name,) = warehouse.folder.names("streams")
+    state = spark.read.format("statestore").load(f"{warehouse.folder.location}/streams/{name}")
+    (order,) = state.where("key.table = 'f_order'").collect()
+    assert not any(text in str(order) for text in ("Blue mug", "Newcomer", "Maker"))
+
+
+def test_a_file_that_lacks_a_column_fails_its_batch_until_it_is_mended(spark, warehouse, tmp_path):
+    def start():
+        stream = read_stream(spark, tmp_path, WIDE.orders)
+        return loading.start_load(stream, warehouse, [CUSTOMERS], state_partitions=2)
+
+    land(tmp_path, WIDE.orders, {})
+    broken = land(tmp_path, WIDE.orders, {"customer_name": "Other"}, without=["customer_email"])
+    with pytest.raises(StreamingQueryException, match="1.parquet: customer_email is missing"):
+        start().awaitTermination()
+    assert warehouse.latest().number == 0
+
+    pq.write_table(arrow_table(WIDE.orders, [{"customer_name": "Other"}]), broken)
+    start().awaitTermination()
+    assert values(warehouse.latest().read(CUSTOMERS), "customer_name") == ["Buyer", "Other"]
+
+
 def crash_once(monkeypatch, start, after_publishing):
     """Let a stream die just before or just after it publishes a batch."""
     publish = Draft.publish
@@ -119,9 +191,10 @@ def test_totals_count_an_interrupted_batch_exactly_once(
         return reporting.start_daily_totals(read_stream(spark, tmp_path, ORDERS), warehouse)
 
     publish_star(warehouse, products=[{"product_price": Decimal(14)}])
-    land(tmp_path, ORDERS, {}, {"order_created_date": None}, {"product_id": 404})
+    passed_over = ({"order_id": 2, "order_created_date": None}, {"order_id": 3, "product_id": 404})
+    land(tmp_path, ORDERS, {}, *passed_over)
     crash_once(monkeypatch, start, after_publishing)
-    land(tmp_path, ORDERS, {"order_status": None})
+    land(tmp_path, ORDERS, {"order_id": 4, "order_status": None})
     for _ in range(2):
         start().awaitTermination()
 
