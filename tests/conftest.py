@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
