@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import Any
@@ -34,13 +33,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from tallyhouse.files import Folder
-from tallyhouse.llm.batches import Kernel, lists, scramble, slices, text_slices
+from tallyhouse.llm.batches import lists, scramble, slices, text_slices
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.perfect_hash import buckets_of, find_pilots, slots_of
-from tallyhouse.llm.word_cache import WordCache
+from tallyhouse.llm.tokenizing import Encoder
 from tallyhouse.scratch import Scratch
 from tallyhouse.session import shuffle_partitions
 
@@ -49,7 +47,6 @@ _SHARD = pa.schema(
     {"name": pa.string()}
     | dict.fromkeys("shard id_bytes rows unkeyed keys tokens lowest highest".split(), pa.int64())
 )
-_TEXTS_AT_ONCE = 2048
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -190,8 +187,8 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], location: str, definition: str, end_id: int
 ) -> dict[str, Any]:
     """Stream one task's sorted rows into a shard, and return its row of the manifest."""
-    encode, id_count = _encoder(definition)
-    id_type = np.dtype("<u2" if max(id_count - 1, end_id) < 1 << 16 else "<u4")
+    encoder = Encoder(definition)
+    id_type = np.dtype("<u2" if max(encoder.id_count - 1, end_id) < 1 << 16 else "<u4")
     number = TaskContext.get().partitionId()
     name = f"shard-{number:06d}-{uuid4().hex}"
     system, root = _resolve(location)
@@ -201,7 +198,7 @@ def _write_shard(
         for batch in batches:
             # A view would keep the batch's texts in memory too.
             doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
-            for ids in map(encode, text_slices(batch["text"])):
+            for ids in map(encoder.encode, text_slices(batch["text"])):
                 bounds = ids.offsets.to_numpy()
                 payload.write(np.insert(ids.values.to_numpy().astype(id_type), bounds[1:], end_id))
                 lengths.append(np.diff(bounds) + 1)
@@ -220,35 +217,3 @@ def _write_shard(
     lowest, highest = keys[[0, -1]] if len(keys) else (None, None)
     sizes = (id_type.itemsize, len(offsets) - 1, unkeyed, len(keys), offsets[-1])
     return dict(zip(_SHARD.names, (name, number, *sizes, lowest, highest)))
-
-
-def _encoder(definition: str) -> tuple[Kernel, int]:
-    """A function from texts to their ids, and the size of the vocabulary."""
-    # A task has one core; the library would otherwise start a thread for each of the machine's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    cached = partial(WordCache().encode, encode_words=encode)
-    return cached if _splits_by_pattern(tokenizer) else encode, tokenizer.get_vocab_size()
-
-
-def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
-    """Whether nothing but the usual byte-level split comes before the model, as the cache needs."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and getattr(splitter, "use_regex", False)
-        and not splitter.add_prefix_space
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )

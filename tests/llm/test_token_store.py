@@ -2,8 +2,10 @@
 
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -11,6 +13,7 @@ from tallyhouse.llm.batches import scramble
 from tallyhouse.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from tallyhouse.llm.queries import TOKENIZER_FILE, stored_tokens
 from tallyhouse.llm.token_store import TokenStore, read_store, write_store
+from tallyhouse.llm.tokenizing import Encoder
 from tallyhouse.llm.word_cache import tokenizer_file
 from tests.llm.support import bag, documents, stored, text
 from tests.llm.test_byte_bpe import tricky_texts
@@ -29,6 +32,13 @@ def test_the_hash_is_minimal_and_perfect(size):
     assert sorted(slots) == list(range(size))
 
 
+def test_cached_words_get_the_librarys_ids_in_every_script():
+    encoder = Encoder(Path(tokenizer_file(TOKENIZER_FILE)).read_text("utf-8"))
+    texts = [f"a{c}b {c}{c}'s, {c}1" for c in map(chr, range(0x3100))] + tricky_texts(3000)
+    found = encoder.encode(pa.array(texts)).to_pylist()
+    assert [[*ids, 2] for ids in found] == list(map(library(), texts))
+
+
 def test_the_query_reads_back_the_librarys_ids_in_id_order(spark, corpus):
     encode = library()
     ids = [(doc_id, np.array(encode(own), "<u4")) for doc_id, own in stored(corpus)]
