@@ -6,9 +6,6 @@ as digests, so that two runs or two implementations can be compared cheaply.
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,15 +135,9 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = Non
     """Write a token store and read it back; per document its place, length and checksum."""
     location, path = scratch_location(spark, "tokens"), tokenizer_file(TOKENIZER_FILE, tokenizers)
     token_store.write_store(read(spark, folder), location, path, END_ID)
-
-    @F.arrow_udf("bigint")
-    def checksum(rows: pa.Array) -> pa.Array:
-        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in rows]
-        return pa.array(sums, pa.int64())
-
-    return token_store.read_store(spark, location).select(
+    return token_store.read_store(spark, location, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        checksum("token_ids").alias("ids_crc32"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )

@@ -85,21 +85,23 @@ def write_store(
         written.withColumn("start", start).write.parquet(f"{location}/manifest")
 
 
-def read_store(spark: SparkSession, location: str) -> DataFrame:
+def read_store(spark: SparkSession, location: str, packed: bool = False) -> DataFrame:
     """Every stored row as ``doc_id``, ``start`` (the ids stored before it) and ``token_ids``.
 
-    Rows are found through the index, so reading a store also proves that every key resolves.
+    The ids are a list or, if ``packed``, little-endian unsigned 32-bit integers in one binary
+    value. Rows are found through the index, so reading a store proves that every key resolves.
     """
     location = Folder(spark, location).location
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from Shard(location, entry).scan()
+                yield from Shard(location, entry).scan(packed)
 
     manifest = spark.read.parquet(f"{location}/manifest")
     dealt = manifest.repartition(max(1, manifest.count()))
-    return dealt.mapInArrow(read, "doc_id bigint, start bigint, token_ids array<int>")
+    kind = "binary" if packed else "array<int>"
+    return dealt.mapInArrow(read, f"doc_id bigint, start bigint, token_ids {kind}")
 
 
 class TokenStore:
@@ -139,7 +141,7 @@ class Shard:
             offsets = _read(index, "<i8", rows + 1, self._offsets_at + 8 * first_row)
             return np.split(self._ids(payload, offsets), offsets[1:-1] - offsets[0])
 
-    def scan(self) -> Iterator[pa.RecordBatch]:
+    def scan(self, packed: bool = False) -> Iterator[pa.RecordBatch]:
         size, rows = self.entry["keys"], self.entry["rows"]
         with self._open("index") as index:
             pilots = _read(index, "<i4", size, 0)
@@ -156,7 +158,7 @@ class Shard:
         with self._open("ids") as payload:
             for part in slices(doc_ids, pa.array(np.diff(offsets)), _IDS_AT_ONCE):
                 own, offsets = offsets[: len(part) + 1], offsets[len(part) :]
-                ids = lists(own - own[0], self._ids(payload, own).astype(np.int32))
+                ids = _column(own - own[0], self._ids(payload, own).astype("<i4"), packed)
                 start = self.entry["start"] + own[:-1]
                 yield pa.record_batch({"doc_id": part, "start": start, "token_ids": ids})
 
@@ -169,6 +171,13 @@ class Shard:
         return _read(payload, self._id_type, offsets[-1] - offsets[0], at)
 
 
+def _column(bounds: np.ndarray, ids: np.ndarray, packed: bool) -> pa.Array:
+    if not packed:
+        return lists(bounds, ids)
+    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def _resolve(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a path, or for a location as Hadoop spells it."""
     location = str(location).removeprefix("file:").replace("s3a://", "s3://", 1)
