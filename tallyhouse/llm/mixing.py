@@ -23,8 +23,8 @@ from tallyhouse.operators.frames import lookup_table
 from tallyhouse.operators.numbering import with_position
 from tallyhouse.scratch import materialize
 
-# A source is shuffled in this many lanes, so that no window holds all of a large source.
-_LANES = 1 << 14
+# A source is shuffled in so many bands of so many lanes, so no window holds much of a large one.
+_FAN_OUT = 128
 # Blocks are sized to fit into the smallest target this often, unless that makes too many.
 _BLOCKS_PER_TARGET = 200
 _MOST_BLOCKS = 1 << 22
@@ -157,16 +157,21 @@ def _seats(sources: DataFrame, count: int, block: int, blocks_per_shard: int) ->
 def _shuffled(sizes: DataFrame, seed: int) -> DataFrame:
     """Add ``before``: the words ahead of each row in a seeded order of its source."""
     draw = F.xxhash64(F.lit(seed), "identity", "twin")
-    rows = sizes.select("*", "identity.origin", F.pmod(draw, F.lit(_LANES)).alias("lane"))
-
-    def ahead(window: Window) -> Column:
-        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-
-    lanes = lookup_table(rows, ["origin", "lane"], F.sum("size").alias("size"))
-    lane_start = ahead(Window.partitionBy("origin").orderBy("lane")).alias("lane_start")
-    rows = rows.join(lanes.select("origin", "lane", lane_start), ["origin", "lane"])
-    within = ahead(Window.partitionBy("origin", "lane").orderBy(draw, "identity", "twin"))
-    return rows.withColumn("before", F.col("lane_start") + within).drop("lane", "lane_start")
+    band, lane = (F.pmod(F.shiftright(draw, shift), F.lit(_FAN_OUT)) for shift in (32, 0))
+    rows = sizes.select("*", "identity.origin", band.alias("band"), lane.alias("lane"))
+    placed = _with_words_before(rows, ["origin", "band", "lane"], [draw, "identity", "twin"])
+    return placed.drop("band", "lane")
+
+
+def _with_words_before(rows: DataFrame, group: list[str], order: list[Column | str]) -> DataFrame:
+    """A running sum within each innermost group, shifted by the same sum over the groups."""
+    so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = F.sum("size").over(so_far) - F.col("size")
+    if len(group) == 1:
+        return rows.withColumn("before", within)
+    totals = lookup_table(rows, group, F.sum("size").alias("size"))
+    starts = _with_words_before(totals, group[:-1], group[-1:]).drop("size")
+    return rows.join(starts, group).withColumn("before", F.col("before") + within)
 
 
 def _pieces(laid_out: DataFrame, block: int, recipe: Recipe) -> DataFrame:

@@ -47,7 +47,7 @@ ODD_DOCUMENTS = [
     *[(6, text(2, 120), "b")] * 3,
     (6, text(3, 70), "b"),
     (7, text(2, 120), "\U0001f381"),
-    (-(2**63), "né\u00a0café \u0085 \U0001f381 \x1c\0 中文\u3000 it's <|endoftext|>  ", "\uff5e"),
+    (-(2**63), "é\u00a0é \u0085 \U0001f381 \x1c\0 中文\u3000 it's <|endoftext|>  ", "\uff5e"),
     (2**63 - 1, "echo " * 300 + "\necho #1 <b>\r\necho #1 <b>\r\n \n \n", "c"),
     (8, text(4, 60_000), "c"),
     (9, "x" * 30_000 + " password = correct-horse-battery", "c"),
