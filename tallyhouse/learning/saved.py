@@ -11,11 +11,12 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from tallyhouse.files import Folder
-from tallyhouse.scratch import shared_folder
 
 logger = logging.getLogger(__name__)
 
 _COMPLETE = ".complete"
+# The first of these settings that is set names the folder.
+_ROOTS = ("spark.tallyhouse.models.dir", "spark.checkpoint.dir", "spark.sql.warehouse.dir")
 
 
 @contextmanager
@@ -44,5 +45,5 @@ def latest_model(spark: SparkSession, name: str) -> str:
 
 
 def _versions(spark: SparkSession, name: str) -> Folder:
-    root = spark.conf.get("spark.tallyhouse.models.dir", None)
-    return Folder(spark, f"{root or shared_folder(spark) + '/tallyhouse-models'}/{name}")
+    root = next(filter(None, (spark.conf.get(setting, None) for setting in _ROOTS)))
+    return Folder(spark, f"{root}/tallyhouse-models/{name}")

@@ -6,6 +6,8 @@ own columns, and tells Spark its true size before a join is planned.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -14,21 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.files import Folder
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``; a local session without one gets a temporary one."""
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """Name a new folder under ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder, which goes when Python exits.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        own_folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
-    return root.rstrip("/")
-
-
-def scratch_location(spark: SparkSession, label: str) -> str:
-    """Name a new folder within the shared one."""
-    return f"{shared_folder(spark)}/tallyhouse-{label}-{uuid4().hex}"
+    return f"{root.rstrip('/')}/tallyhouse-{label}-{uuid4().hex}"
 
 
 def write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
