@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from math import inf
 from typing import NamedTuple
 
-# An anchor is worth 1; every word that a chain skips, in either document, costs this much.
-_GAP_COST = 0.01
+# What a chain gains per word of an anchor, and loses per word that it advances in either document.
+_WORD_GAIN, _GAP_COST = 0.2, 0.01
 # An extension is given up when it has fallen this many edits behind its best score.
 _DROP_EDITS = 6
 
@@ -31,6 +31,20 @@ class Match(NamedTuple):
     edits: int
 
 
+def without_implied(anchors: Iterable[Anchor]) -> list[Anchor]:
+    """Drop each anchor whose words its neighbours on the same diagonal already match."""
+    kept: list[Anchor] = []
+    for anchor in sorted(anchors, key=lambda each: (each.here - each.there, each.here)):
+        if len(kept) > 1:
+            before, middle = kept[-2:]
+            step = anchor.here - before.here
+            touches = step == anchor.there - before.there and step <= before.length
+            if touches and middle.here + middle.length <= anchor.here + anchor.length:
+                kept.pop()
+        kept.append(anchor)
+    return kept
+
+
 def collinear_chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
     """Part the anchors into chains that ascend in both documents, best chains first."""
     # Descending `there` keeps anchors at one place of the document from chaining with each other.
@@ -60,13 +74,13 @@ def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
     positions = sorted({anchor.there for anchor in anchors})
     tree = [(-inf, -1)] * (len(positions) + 1)
     scores, previous = [], []
-    for number, (here, there, _) in enumerate(anchors):
+    for number, (here, there, length) in enumerate(anchors):
         rank = bisect_left(positions, there)
         best, node = tree[0], rank
         while node:
             best, node = max(best, tree[node]), node & (node - 1)
         travelled = _GAP_COST * (here + there)
-        scores.append(1 + max(0, best[0] - travelled))
+        scores.append(_WORD_GAIN * length + max(0, best[0] - travelled))
         previous.append(best[1] if best[0] > travelled else -1)
         offer, node = (scores[-1] + travelled, number), rank + 1
         while node < len(tree):

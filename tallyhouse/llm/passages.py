@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import lists, over_texts, scramble, word_hashes
-from tallyhouse.llm.chaining import Anchor, Match, align, collinear_chains
+from tallyhouse.llm.chaining import Anchor, Match, align, collinear_chains, without_implied
 from tallyhouse.llm.corpus import WORD, document_key, let, unused_name, with_text, words_of
 from tallyhouse.operators.frames import lookup_table, stack
 from tallyhouse.scratch import Scratch, materialize
@@ -105,7 +105,8 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     with Scratch(spark, "passages") as scratch, releasing_shuffles(spark):
         with Scratch(spark, "seeds") as briefly:
             shared = scratch.keep(_shared(briefly.keep(_seeds(texts, search))))
-        chains = scratch.keep(_chains(_anchors(shared, search), search))
+        paired = scratch.keep(_with_first(shared, ["seed"]))
+        chains = scratch.keep(_chains(_anchors(paired, search), search))
         pages = scratch.keep(_pages(texts, _wanted_pages(chains, search)))
         return materialize(_aligned(chains, pages, search), "passages")
 
@@ -170,16 +171,24 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return seeds.join(counts.where("occurrences > 1"), "seed", "left_semi")
 
 
-def _anchors(seeds: DataFrame, search: Search) -> DataFrame:
-    def by(name: str, length: int) -> DataFrame:
-        kmer = sorted({"seed", name})
-        known = seeds.dropna(subset=kmer)
-        first = F.min(F.struct("key", "position")).alias("first")
-        anchor = F.array("position", "first.position", F.lit(length)).alias("anchor")
-        paired = known.join(lookup_table(known, kmer, first), kmer)
-        return paired.select("key", F.col("first.key").alias("source"), anchor)
+def _with_first(seeds: DataFrame, kmer: list[str]) -> DataFrame:
+    """Each later occurrence of a k-mer, with the ``first``."""
+    own = F.struct("key", "position", "middle", "whole")
+    firsts = lookup_table(seeds, kmer, F.min(own).alias("first"), F.count("*").alias("occurrences"))
+    paired = seeds.join(firsts.where("occurrences > 1").drop("occurrences"), kmer)
+    return paired.where(own != F.col("first"))
 
-    anchors = stack(by(name, length) for name, length in search.lengths.items())
+
+def _anchors(paired: DataFrame, search: Search) -> DataFrame:
+    """A longer k-mer is looked up only where the short one's first occurrence doesn't have it."""
+    lookups, length = [paired], F.lit(search.seed_words)
+    for name in ("middle", "whole"):
+        agrees = F.coalesce(F.col(name) == F.col(f"first.{name}"), F.lit(False))
+        others = paired.where(F.isnotnull(name) & ~agrees).drop("first")
+        lookups.append(_with_first(others, ["seed", name]))
+        length = F.when(agrees, search.lengths[name]).otherwise(length)
+    anchor = F.array("position", "first.position", length).alias("anchor")
+    anchors = stack(lookups).select("key", F.col("first.key").alias("source"), anchor)
     return anchors.where(F.col("key") != F.col("source"))
 
 
@@ -189,7 +198,7 @@ def _chains(anchors: DataFrame, search: Search) -> DataFrame:
     def of_pair(triples: pa.ListScalar) -> Iterator[list[int]]:
         # The triples are sorted, so of the anchors at one place the longest stays.
         longest = {anchor[:2]: anchor for anchor in _unpacked(triples)}
-        for chain in collinear_chains(list(longest.values()), search.min_words):
+        for chain in collinear_chains(without_implied(longest.values()), search.min_words):
             if max(here + n for here, _, n in chain) - chain[0].here >= search.min_chain_words:
                 yield [number for anchor in chain for number in anchor]
 
