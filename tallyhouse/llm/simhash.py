@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -105,18 +106,33 @@ def linked_fingerprints(prints: DataFrame, radius: int, tile_size: int = 1 << 14
         return connected_components(edges).withColumnRenamed("node", "fingerprint")
 
 
-def _in_shards(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Deal fingerprints into shards that can be tiled apart from each other.
+def shard_masks(radius: int, tiles: int) -> list[int]:
+    """Sets of bits, in at least one of which two fingerprints within the radius are equal.
 
-    Of ``radius + 1`` bands of bits, two linked fingerprints agree in one, so they meet in a shard
-    named by bits of that band. Taking more bits for more fingerprints keeps shards at about one
-    size, and the work in proportion to the corpus, until a band's bits are used up.
+    Of ``radius + n`` bands of bits they agree in n, so each choice of n bands is a mask (Manku et
+    al., "Detecting Near-Duplicates for Web Crawling", 2007). A greater n gives finer shards but
+    more copies of each fingerprint; the one with the least work for so many ``tiles`` is taken.
     """
-    band_bits = min(64 // (radius + 1), 32)
-    bits = min(band_bits, max(2, (prints.count() // tile_size).bit_length()))
+    wanted_bits = max(2, tiles.bit_length())
+
+    def width(agreeing: int) -> int:
+        return min(64 // (radius + agreeing), ceil(wanted_bits / agreeing))
+
+    def work(agreeing: int) -> float:
+        return comb(radius + agreeing, agreeing) * (1 + tiles / 2 ** (agreeing * width(agreeing)))
+
+    agreeing = min(range(1, 65 - radius), key=work)
+    bits = width(agreeing)
+    bands = [((1 << bits) - 1) << (band * bits) for band in range(radius + agreeing)]
+    return list(map(sum, combinations(bands, agreeing)))
+
+
+def _in_shards(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Deal fingerprints into shards of about a tile's size, so that linked ones meet in one."""
+    masks = np.array(shard_masks(radius, prints.count() // tile_size), np.uint64).view(np.int64)
     shards = (
-        F.shiftright("fingerprint", band * band_bits).bitwiseAND((1 << bits) - 1) + (band << bits)
-        for band in range(radius + 1)
+        F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask))
+        for number, mask in enumerate(masks.tolist())
     )
     ones = F.bit_count("fingerprint").alias("ones")
     return prints.select("fingerprint", ones, F.explode(F.array(*shards)).alias("shard"))

@@ -8,7 +8,7 @@ import xxhash
 
 from tallyhouse.llm.corpus import read
 from tallyhouse.llm.queries import simhash_groups
-from tallyhouse.llm.simhash import drop_near_duplicates, linked_fingerprints
+from tallyhouse.llm.simhash import drop_near_duplicates, linked_fingerprints, shard_masks
 from tests.llm.support import bag, stored
 
 
@@ -58,6 +58,24 @@ def test_chains_and_dense_clouds_are_linked_whatever_the_tiles(spark, radius, ti
     )
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("tiles", [0, 300, 10**5, 10**6, 10**9])
+def test_shards_stay_small_and_lose_no_link_however_large_the_corpus(radius, tiles):
+    masks = shard_masks(radius, tiles)
+    assert len(masks) <= 20 and max(masks) < 2**64
+    assert all(tiles < 2 << mask.bit_count() for mask in masks)
+    for difference in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert any(not difference & mask for mask in masks)
+
+
+def test_a_wide_radius_uses_all_bits_up_to_the_sign(spark):
+    bits = sum(1 << bit for bit in range(0, 60, 4))
+    values = [-(2**63), -(2**63) + bits, *(random.Random(n).getrandbits(63) for n in range(14))]
+    assert max(shard_masks(15, len(values))) >= 2**63
+    prints = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    assert linked_fingerprints(prints, 15, tile_size=1).collect() == [(values[1], values[0])]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_corpus):
     given = read(spark, odd_corpus)
     kept = drop_near_duplicates(given)
