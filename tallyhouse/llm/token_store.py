@@ -21,6 +21,7 @@ import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import chain
+from math import ceil
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -51,14 +52,22 @@ _IDS_AT_ONCE = 1 << 20
 
 
 def write_store(
-    documents: DataFrame, location: str, tokenizer_path: str, end_id: int, shards: int | None = None
+    documents: DataFrame,
+    location: str,
+    tokenizer_path: str,
+    end_id: int,
+    shards: int | None = None,
+    rows_per_shard: int = 1 << 18,
 ) -> None:
     """Encode every row's text, append ``end_id`` and write a store into a new shared folder.
 
     The tokenizer is a file of the tokenizers library; it adds no special tokens and reads their
     spellings as ordinary text. A null text is stored as just the end id. Rows that share a
     ``doc_id`` follow each other, ordered by text hash, and those without one come first.
-    ``shards`` defaults to the number of shuffle partitions; empty shards are not written.
+
+    A task holds its shard's index in memory. By default there are therefore as many ``shards`` as
+    give each about ``rows_per_shard``, and at least one per shuffle partition. Empty shards are
+    not written.
     """
     spark = documents.sparkSession
     folder = Folder(spark, location)
@@ -73,11 +82,11 @@ def write_store(
             yield pa.RecordBatch.from_pylist([entry], _SHARD)
 
     rows = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    shards = shards or max(shuffle_partitions(spark), ceil(rows.count() / rows_per_shard))
     order = (F.col("doc_id"), F.xxhash64("text"))
     # The input partition breaks ties, so that even repeats of one row can fill several shards.
-    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(
-        shards or shuffle_partitions(spark), *order, "origin"
-    )
+    placed = rows.withColumn("origin", F.spark_partition_id())
+    ranges = placed.repartitionByRange(shards, *order, "origin")
     entries = ranges.sortWithinPartitions(*order).mapInArrow(write, from_arrow_schema(_SHARD))
     with Scratch(spark, "shards") as scratch:
         written = scratch.keep(entries)

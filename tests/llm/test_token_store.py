@@ -71,6 +71,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_shards(spark, tmp_path):
     assert len(TokenStore(tmp_path).get(450)) == 300
 
 
+def test_more_rows_give_more_shards_instead_of_larger_ones(spark, tmp_path):
+    rows = documents(spark, [(n, text(n, 3)) for n in range(1200)])
+    write_store(rows, tmp_path, tokenizer_file(TOKENIZER_FILE), 2, rows_per_shard=100)
+    sizes = [row.rows for row in spark.read.parquet(f"{tmp_path}/manifest").collect()]
+    assert len(sizes) == 12 and sum(sizes) == 1200 and max(sizes) < 130
+
+
 def test_leftovers_are_ignored_damage_is_noticed_and_a_store_is_never_replaced(spark, tmp_path):
     def write():
         write_store(documents(spark, [(5, "text")]), tmp_path, tokenizer_file(TOKENIZER_FILE), 2)
