@@ -25,9 +25,8 @@ from tallyhouse.scratch import materialize
 
 # A source is shuffled in so many bands of so many lanes, so no window holds much of a large one.
 _FAN_OUT = 128
-# Blocks are sized to fit into the smallest target this often, unless that makes too many.
+# Blocks need be no finer than to fit into the smallest target this often.
 _BLOCKS_PER_TARGET = 200
-_MOST_BLOCKS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,9 @@ class Recipe:
 
     ``share``: its words, as a multiple of the corpus's.
     ``max_epochs``: how often a source may be used; what it then lacks goes to the others.
-    ``block_words``: the size of a block; by default small against every target.
+    ``block_words``: the size of a block. Each source gets its target to within about one, so a
+    target far below a block may get nothing. By default a block is small against every target,
+    but no smaller than one part in ``resolution`` of the whole mix.
     """
 
     share: float = 1.0
@@ -44,6 +45,7 @@ class Recipe:
     block_words: int | None = None
     blocks_per_shard: int = 1024
     seed: int = 0
+    resolution: int = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix
     positive = F.when(F.col("target") > 0, F.col("target"))
     total, smallest = (x or 0 for x in sources.agg(F.sum("target"), F.min(positive)).first())
     block = recipe.block_words or max(
-        1, int(smallest / _BLOCKS_PER_TARGET), ceil(round(total) / _MOST_BLOCKS)
+        1, int(smallest / _BLOCKS_PER_TARGET), ceil(round(total) / recipe.resolution)
     )
     seats = _seats(sources, round(round(total) / block), block, recipe.blocks_per_shard)
     laid_out = materialize(_shuffled(sizes, recipe.seed).join(sources, "origin"), "layout")

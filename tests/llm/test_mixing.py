@@ -57,6 +57,14 @@ def test_seats_go_to_the_highest_quotients_and_hold_equal_blocks(spark):
     assert dict(mix.pieces.groupBy("seat").sum("words").collect()) == dict.fromkeys(range(104), 10)
 
 
+def test_a_coarse_mix_keeps_its_size_and_meets_each_target_to_within_a_block(spark):
+    rows = documents(spark, [(n, text(n, 25), "abc"[n % 3]) for n in range(40)])
+    mix = planned(spark, rows, [("a", 70.0), ("b", 29.0), ("c", 1.0)], resolution=20)
+    taken = dict(mix.usage.groupBy("target").sum("taken").collect())
+    assert mix.block_words == 50 and sum(taken.values()) == 1000
+    assert all(abs(own - target) < mix.block_words for target, own in taken.items())
+
+
 def test_the_seed_decides_the_selection_and_the_partitioning_does_not(spark):
     rows = documents(spark, [(n // 2, text(n // 2, 9), "ab"[n % 3 == 0]) for n in range(300)])
     first, again, other = (
