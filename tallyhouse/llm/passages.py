@@ -42,13 +42,14 @@ class Search:
 
     ``min_words``, ``identity``: a passage's least length, and the share that needs no edit.
     ``seed_words``, ``window``: one k-mer of so many words is taken from every so many in a row.
+    A run of ``seed_words + window - 1`` unedited words always holds one, and a shorter run may.
     ``min_chain_words``: anchors must span this much to be aligned. A middle k-mer does.
     """
 
     min_words: int = 50
     identity: float = 0.8
     seed_words: int = 5
-    window: int = 12
+    window: int = 3
     min_chain_words: int = 16
 
     def __post_init__(self) -> None:

@@ -29,6 +29,11 @@ def results(spark, *texts):
     return deduplicate(rows).orderBy("doc_id").collect()
 
 
+def framed(name, passage):
+    """The passage between made-up words that no other text has."""
+    return [f"{name}<{n}" for n in range(20)] + passage + [f"{name}>{n}" for n in range(20)]
+
+
 @settings(database=None, deadline=None)
 @given(SEQUENCES, SEQUENCES, st.integers(0, 12))
 def test_the_wavefront_distance_is_levenshteins(one, other, limit):
@@ -91,6 +96,17 @@ def test_edited_passages_are_found_and_short_or_own_repeats_are_not(spark):
     assert [row.shares_passage for row in (first, short, inward)] == [True, False, False]
 
 
+def test_short_passages_with_an_edit_every_few_words_are_found(spark):
+    cases = [(59, 10), (63, 8), (55, 7), (62, 7), (104, 7)] * 40
+    texts = []
+    for n, (length, step) in enumerate(cases):
+        passage = prose(n, length)
+        edited = [word if at % step else "changed" for at, word in enumerate(passage, 1)]
+        texts += [framed(f"source{n}", passage), framed(f"copy{n}", edited)]
+    removed = [row.n_removed_words for row in results(spark, *texts)]
+    assert removed == [count for length, _ in cases for count in (0, length)]
+
+
 def test_a_passage_is_found_although_earlier_documents_hold_all_its_phrases(spark):
     passage = prose(1, 70)
     decoys = [passage[start : start + 49] for start in range(22)]
