@@ -6,10 +6,11 @@
 3. Chains: the anchors between two documents are chained collinearly, with gap costs.
 4. Passages: only the words around each chain are fetched, and aligned.
 
-Each seed is looked up at three lengths. The short k-mer survives nearby edits, but its first
-occurrence may be a document that has only that phrase. The middle one is the longest that fits into
-every verbatim passage. The longest is a passage by itself, so a verbatim repeat that is a window
-longer than the minimum is found whichever documents hold fragments of it.
+The first occurrence of a seed may be a document that has only a fragment of a passage. For the
+words that are in no passage yet, steps 2 to 4 are therefore repeated with keys that no fragment
+holds. One is the hash of a whole passage at every start, which finds every verbatim repeat. The
+other is every pair of seeds up to a passage apart, which reaches across edits and from one fragment
+into the next.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import lists, over_texts, scramble, word_hashes
@@ -29,10 +30,14 @@ from tallyhouse.llm.chaining import Anchor, Match, align, collinear_chains, with
 from tallyhouse.llm.corpus import WORD, document_key, let, unused_name, with_text, words_of
 from tallyhouse.operators.frames import lookup_table, stack
 from tallyhouse.scratch import Scratch, materialize
-from tallyhouse.session import releasing_shuffles
+from tallyhouse.session import estimated_bytes, releasing_shuffles
 
 # Words are fetched for alignment in pages, so a long source isn't copied for each quotation.
 _PAGE_WORDS = 64
+# Passages are listed by section, so a seed is checked only against those near it.
+_SECTION_WORDS = 1024
+# Seeds are shuffled in up to so many parts, one after another, so the disk holds one at a time.
+_PARTS, _PART_BYTES = 8, 1 << 26
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
 
 
@@ -43,7 +48,7 @@ class Search:
     ``min_words``, ``identity``: a passage's least length, and the share that needs no edit.
     ``seed_words``, ``window``: one k-mer of so many words is taken from every so many in a row.
     A run of ``seed_words + window - 1`` unedited words always holds one, and a shorter run may.
-    ``min_chain_words``: anchors must span this much to be aligned. A middle k-mer does.
+    ``min_chain_words``: anchors must span this much to be aligned.
     """
 
     min_words: int = 50
@@ -53,13 +58,13 @@ class Search:
     min_chain_words: int = 16
 
     def __post_init__(self) -> None:
-        if self.lengths["middle"] < max(self.seed_words, self.min_chain_words):
+        if self.min_words - self.window + 1 < max(self.seed_words, self.min_chain_words):
             raise ValueError("min_words is too small for these seeds and this window")
 
     @property
-    def lengths(self) -> dict[str, int]:
-        middle = self.min_words - self.window + 1
-        return {"seed": self.seed_words, "middle": middle, "whole": self.min_words}
+    def wholes(self) -> list[str]:
+        """A seed's columns for the hash of ``min_words`` words from 0, 1, 2 ... words before it."""
+        return [f"whole{back}" for back in range(self.window)]
 
     @property
     def margin(self) -> int:
@@ -104,16 +109,25 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     """
     spark, texts = documents.sparkSession, documents.select(document_key().alias("key"), "text")
     with Scratch(spark, "passages") as scratch, releasing_shuffles(spark):
-        with Scratch(spark, "seeds") as briefly:
-            shared = scratch.keep(_shared(briefly.keep(_seeds(texts, search))))
-        paired = scratch.keep(_with_first(shared, ["seed"]))
-        chains = scratch.keep(_chains(_anchors(paired, search), search))
-        pages = scratch.keep(_pages(texts, _wanted_pages(chains, search)))
-        return materialize(_aligned(chains, pages, search), "passages")
+
+        def passages_at(anchors: DataFrame) -> DataFrame:
+            with Scratch(spark, "chains") as briefly:
+                chains = briefly.keep(_chains(anchors, search))
+                pages = briefly.keep(_pages(texts, _wanted_pages(chains, search)))
+                return scratch.keep(_aligned(chains, pages, search))
+
+        seeds = _with_first([_seeds(texts, search)], scratch)
+        found = passages_at(_seed_anchors(seeds, search))
+        covered = scratch.keep(_covered(found, search))
+        verbatim = _whole_anchors(seeds, covered, search, scratch)
+        edited = _pair_anchors(seeds, covered, search, scratch)
+        hidden = passages_at(stack([verbatim, edited]))
+        return materialize(stack([found, hidden]).distinct(), "passages")
 
 
 def _seeds(texts: DataFrame, search: Search) -> DataFrame:
-    returns = "array<struct<position: int, seed: bigint, middle: int, whole: int>>"
+    wholes = ", ".join(f"{name}: int" for name in search.wholes)
+    returns = f"array<struct<position: int, seed: bigint, {wholes}>>"
     sampled = over_texts(F.col("text"), returns, lambda: partial(_minimizers, search=search))
     return texts.select("key", sampled.alias("seeds")).select("key", F.inline("seeds"))
 
@@ -125,7 +139,7 @@ def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
     remaining = np.diff(bounds)[owner] - position
     padded = np.concatenate([words, np.zeros(search.min_words + search.window, np.uint64)])
 
-    def kmer_hashes(starts: np.ndarray | slice, length: int) -> np.ndarray:
+    def kmer_hashes(starts: slice, length: int) -> np.ndarray:
         hashes = padded[starts]
         for shift in range(1, length):
             hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + padded[shift:][starts]
@@ -142,27 +156,32 @@ def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
     picks = picks[np.diff(picks, prepend=-1) > 0]
 
     seeds = {"position": position[picks].astype(np.int32), "seed": kmers[picks].view(np.int64)}
-    for name in ("middle", "whole"):
-        length = search.lengths[name]
-        hashes = kmer_hashes(picks, length).astype(np.int32)
-        seeds[name] = pa.array(hashes, mask=remaining[picks] < length)
+    wholes = kmer_hashes(slice(len(words)), search.min_words)
+    contexts = np.zeros(len(picks), np.uint64)
+    for back, name in enumerate(search.wholes):
+        # Each start goes with the minimizer of its own window, which is the same in every copy.
+        starts = np.maximum(picks - back, 0)
+        own = (position[picks] >= back) & (offset[starts] == back)
+        own &= remaining[starts] >= search.min_words
+        seeds[name] = pa.array(wholes[starts].astype(np.int32), mask=~own)
+        contexts = scramble(contexts + wholes[starts] * own)
     stretches = picks - position[picks] % search.min_words
-    needed = ~_echoes(seeds["seed"], seeds["whole"].fill_null(0).to_numpy(), stretches)
+    needed = ~_echoes(seeds["seed"], contexts, stretches)
     rows = pa.StructArray.from_arrays(seeds.values(), seeds).filter(needed)
     return lists(np.searchsorted(picks[needed], bounds), rows)
 
 
-def _echoes(seeds: np.ndarray, wholes: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+def _echoes(seeds: np.ndarray, contexts: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     """Which seeds only repeat their neighbours, as in a text that says one phrase over and over.
 
     Each would start a chain of its own. The first and the last of a stretch one passage long
-    cover the same words, together with the last from which a whole passage still repeats.
+    cover the same words. A seed whose whole passages differ from a neighbour's is no echo.
     """
     order = np.argsort(seeds, kind="stable")
     follows = (np.diff(seeds[order]) == 0) & (np.diff(stretches[order]) == 0)
-    unchanged = np.diff(wholes[order]) == 0
+    repeats = follows & (np.diff(contexts[order]) == 0)
     echoes = np.zeros(len(seeds), bool)
-    echoes[order[1:-1]] = follows[:-1] & follows[1:] & (unchanged[1:] | ~unchanged[:-1])
+    echoes[order[1:-1]] = repeats[:-1] & repeats[1:]
     return echoes
 
 
@@ -172,29 +191,131 @@ def _shared(seeds: DataFrame) -> DataFrame:
     return seeds.join(counts.where("occurrences > 1"), "seed", "left_semi")
 
 
-def _with_first(seeds: DataFrame, kmer: list[str]) -> DataFrame:
-    """Each later occurrence of a k-mer, with the ``first``."""
-    own = F.struct("key", "position", "middle", "whole")
-    firsts = lookup_table(seeds, kmer, F.min(own).alias("first"), F.count("*").alias("occurrences"))
-    paired = seeds.join(firsts.where("occurrences > 1").drop("occurrences"), kmer)
-    return paired.where(own != F.col("first"))
+def _parts(rows: DataFrame, by: str) -> list[DataFrame]:
+    """All rows of a written table, in parts that keep equal values of a column together."""
+    count = min(_PARTS, 1 + estimated_bytes(rows) // _PART_BYTES)
+    return [rows.where(F.pmod(F.xxhash64(by), F.lit(count)) == part) for part in range(count)]
+
+
+def _with_first(batches: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """Every occurrence of a ``seed`` that has several, with the ``first`` by key and position."""
+    spark, details = batches[0].sparkSession, batches[0].drop("key", "position", "seed").columns
+    first = F.min(F.struct("key", "position", *details)).alias("first")
+    with Scratch(spark, "shared") as meanwhile:
+        with Scratch(spark, "seeds") as briefly:
+            seeds = stack(map(briefly.keep, batches))
+            shared = [meanwhile.keep(_shared(part)) for part in _parts(seeds, "seed")]
+        paired = (part.join(lookup_table(part, ["seed"], first), "seed") for part in shared)
+        return stack(map(scratch.keep, paired))
+
+
+def _later(seeds: DataFrame) -> DataFrame:
+    """The occurrences whose first is in another document, their ``source``."""
+    return seeds.withColumn("source", F.col("first.key")).where("key != source")
+
+
+def _anchor(length: int, at: str = "position", back: int = 0) -> Column:
+    return F.array(F.col(at) - back, F.col(f"first.{at}") - back, F.lit(length))
+
+
+def _seed_anchors(seeds: DataFrame, search: Search) -> DataFrame:
+    """Each seed at its first occurrence: a whole passage if the two agree in one, else a k-mer."""
+    wholes = (
+        F.when(F.col(name) == F.col(f"first.{name}"), _anchor(search.min_words, back=back))
+        for back, name in enumerate(search.wholes)
+    )
+    anchor = F.coalesce(*wholes, _anchor(search.seed_words)).alias("anchor")
+    return _later(seeds).select("key", "source", anchor, F.lit(False).alias("verbatim"))
+
+
+def _covered(found: DataFrame, search: Search) -> DataFrame:
+    """Per ``section`` of a document, the sorted ``ranges`` that an anchor from there can touch."""
+    ends = (F.greatest(F.col("start") - search.margin, F.lit(0)), F.col("end"))
+    section = F.explode(F.sequence(*(F.floor(end / _SECTION_WORDS) for end in ends)))
+    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
+    return found.withColumn("section", section).groupBy("key", "section").agg(ranges)
+
+
+def _with_open(rows: DataFrame, covered: DataFrame, length: Column | int) -> DataFrame:
+    """Add ``open``: whether any of so many words from ``position`` on is in no passage yet."""
 
+    def advance(reach: Column, passage: Column) -> Column:
+        return F.greatest(reach, F.when(passage["start"] <= reach, passage["end"]))
 
-def _anchors(paired: DataFrame, search: Search) -> DataFrame:
-    """A longer k-mer is looked up only where the short one's first occurrence doesn't have it."""
-    lookups, length = [paired], F.lit(search.seed_words)
-    for name in ("middle", "whole"):
-        agrees = F.coalesce(F.col(name) == F.col(f"first.{name}"), F.lit(False))
-        others = paired.where(F.isnotnull(name) & ~agrees).drop("first")
-        lookups.append(_with_first(others, ["seed", name]))
-        length = F.when(agrees, search.lengths[name]).otherwise(length)
-    anchor = F.array("position", "first.position", length).alias("anchor")
-    anchors = stack(lookups).select("key", F.col("first.key").alias("source"), anchor)
-    return anchors.where(F.col("key") != F.col("source"))
+    start = F.col("position")
+    placed = rows.withColumn("section", F.floor(start / _SECTION_WORDS))
+    reach = F.coalesce(F.aggregate("ranges", start, advance), start)
+    joined = placed.join(covered, ["key", "section"], "left")
+    return joined.select(*rows.columns, (reach < start + length).alias("open"))
+
+
+def _whole_anchors(
+    seeds: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
+) -> DataFrame:
+    """Each open run of ``min_words`` words at its first occurrence, wherever it starts.
+
+    It is looked up only if the first occurrence of its seed doesn't have it.
+    """
+
+    def run(back: int, name: str) -> Column:
+        first = F.struct("first.key", (F.col("first.position") - back).alias("position"))
+        return F.struct(
+            (F.col("position") - back).alias("position"),
+            F.when(F.isnotnull(name), F.xxhash64("seed", name)).alias("seed"),
+            F.when(F.col(name) == F.col(f"first.{name}"), first).alias("first"),
+        )
+
+    every = F.inline(F.array(*(run(*whole) for whole in enumerate(search.wholes))))
+    runs = seeds.select("key", every).where(F.isnotnull("seed"))
+    looked_up = _with_first([runs.where(F.isnull("first")).drop("first")], scratch)
+    repeats = _later(stack([runs.where(F.isnotnull("first")), looked_up]))
+    left = _with_open(repeats, covered, search.min_words).where("open")
+    anchor = _anchor(search.min_words).alias("anchor")
+    return scratch.keep(left.select("key", "source", anchor, F.lit(True).alias("verbatim")))
+
+
+def _pair_anchors(
+    seeds: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
+) -> DataFrame:
+    """Around open seeds, every two that would make a chain, at the first place that has both."""
+    reach = search.min_words
+    around = Window.partitionBy("key").orderBy("position").rangeBetween(-reach, reach)
+    later = _with_open(_later(seeds), covered, search.seed_words)
+    asking = later.withColumn("open", F.max("open").over(around)).where("open")
+    wanted = scratch.keep(asking.select("seed").distinct())
+    holders = (part.join(wanted, "seed", "left_semi") for part in _parts(seeds, "key"))
+    repeats = _later(_with_first([_pairs(part, search) for part in holders], scratch))
+    span = F.col("far") + search.seed_words - F.col("position")
+    left = _with_open(repeats, covered, span).where("open")
+    anchor = F.explode(F.array(_anchor(search.seed_words), _anchor(search.seed_words, "far")))
+    return left.select("key", "source", anchor.alias("anchor"), F.lit(False).alias("verbatim"))
+
+
+def _pairs(seeds: DataFrame, search: Search) -> DataFrame:
+    """Two seeds that can be chained, at ``position`` and ``far``, hashed into one ``seed``.
+
+    Two whose first occurrences make such a pair are left out: they have been tried there already.
+    """
+    distances = max(1, search.min_chain_words - search.seed_words), search.min_words
+    ahead = Window.partitionBy("key").orderBy("position").rangeBetween(*distances)
+    home, there = F.xxhash64("first.key").alias("home"), F.col("first.position").alias("there")
+    own = F.struct("position", "seed", "home", "there")
+    pairs = (
+        seeds.select("key", "position", "seed", home, there)
+        .withColumn("others", F.collect_list(own).over(ahead))
+        .withColumn("other", F.explode("others"))
+    )
+    apart = F.col("other.there") - F.col("there")
+    tried = (F.col("home") == F.col("other.home")) & apart.between(*distances)
+    both, far = F.xxhash64("seed", "other.seed").alias("seed"), F.col("other.position").alias("far")
+    return pairs.where(~tried).select("key", "position", far, both)
 
 
 def _chains(anchors: DataFrame, search: Search) -> DataFrame:
-    """One numbered row per chain, with its ``anchors`` as a flat list of triples."""
+    """One numbered row per chain, with its ``anchors`` as a flat list of triples.
+
+    ``verbatim`` anchors chain only along their diagonal, so no other can lead the alignment off it.
+    """
 
     def of_pair(triples: pa.ListScalar) -> Iterator[list[int]]:
         # The triples are sorted, so of the anchors at one place the longest stays.
@@ -208,7 +329,8 @@ def _chains(anchors: DataFrame, search: Search) -> DataFrame:
         return pa.array([list(of_pair(pair)) for pair in pairs], pa.list_(pa.list_(pa.int32())))
 
     here, length = F.col("anchor")[0], F.col("anchor")[2]
-    pairs = anchors.groupBy("key", "source").agg(
+    diagonal = F.when(F.col("verbatim"), here - F.col("anchor")[1]).alias("diagonal")
+    pairs = anchors.groupBy("key", "source", diagonal).agg(
         F.flatten(F.sort_array(F.collect_set("anchor"))).alias("anchors"),
         (F.max(here + length) - F.min(here)).alias("span"),
     )

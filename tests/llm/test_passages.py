@@ -1,12 +1,13 @@
 """Repeated passages, against exhaustive search and on planted cases."""
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import chaining
+from tallyhouse.llm import chaining, passages
 from tallyhouse.llm.chaining import Anchor
 from tallyhouse.llm.passages import deduplicate
 from tallyhouse.llm.queries import repeated_passages
@@ -114,6 +115,40 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_phrases(spar
     assert [row.n_removed_words for row in rows] == [0] * 23 + [140]
 
 
+def test_the_shortest_verbatim_passages_are_found_behind_their_fragments(spark):
+    texts, expected = [], []
+    for n, length in enumerate([50] * 10 + list(range(51, 61))):
+        passage = prose(n, length)
+        decoys = [passage[start : start + 49] for start in range(length - 48)]
+        texts += [*decoys, framed(f"source{n}", passage), framed(f"copy{n}", passage)]
+        expected += [0] * len(decoys) + [0, length]
+    assert [row.n_removed_words for row in results(spark, *texts)] == expected
+
+
+def test_edited_passages_are_found_however_many_earlier_documents_quote_their_pieces(spark):
+    cases = [(70, 40, 30, [35]), (56, 36, 20, [28]), (120, 30, 30, [90, 60, 30]), (60, 12, 4, [30])]
+    texts, expected = [], []
+    for n, (case, inserted, quotes) in enumerate(product(cases, (0, 1, 2), (1, 40))):
+        length, piece, step, edits = case
+        passage = prose(n, length)
+        edited = list(passage)
+        for at in edits:
+            edited[at : at + 1] = ["changed"] * inserted
+        decoys = [passage[at : at + piece] for at in range(0, length - piece + 1, step)] * quotes
+        texts += [framed(f"{n}.{m}", own) for m, own in enumerate([*decoys, passage, edited])]
+        expected += [0] * len(decoys) + [0, len(edited)]
+    assert [row.n_removed_words for row in results(spark, *texts)] == expected
+
+
+def test_shuffling_the_seeds_in_parts_loses_no_passage(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_PARTS", 2)
+    monkeypatch.setattr(passages, "_PART_BYTES", 1)
+    short, long = prose(1, 50), prose(2, 70)
+    decoys = [short[:49], short[1:], long[:40], long[30:]]
+    rows = results(spark, *decoys, short, long, short, [*long[:35], "changed", *long[36:]])
+    assert [row.n_removed_words for row in rows] == [0] * 6 + [50, 70]
+
+
 def test_a_passage_in_many_documents_gives_each_one_link(spark):
     texts = (prose(seed, 30) + [f"<{seed}"] + prose(0, 60) for seed in range(1, 400))
     assert bag(row.passages for row in results(spark, *texts)) == {
