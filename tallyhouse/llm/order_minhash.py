@@ -6,7 +6,8 @@ puts them back in text order and hashes that tuple. Two texts agree in a compone
 share those k-mers in the same order: unlike plain MinHash, moving passages around changes it.
 
 One sort serves several components. As in one-permutation hashing, a permutation's range is cut
-into bins, and each bin picks its own least k-mers.
+into bins, and each bin picks its own least k-mers. One that has too few for a tuple goes on to the
+next ranked ones, so the components of a short text hold order too.
 """
 
 from __future__ import annotations
@@ -107,11 +108,15 @@ def _bin(kmer: Column, shape: Shape) -> Column:
 
 
 def _tuple_hashes(hashes: Column, ranked: Column, shape: Shape) -> Column:
-    """Per bin, the hash of its first few ranked k-mers, put back into text order."""
+    """Per bin, the hash of a few ranked k-mers from its first on, put back into text order.
 
-    def component(number: Column, first: Column) -> Column:
-        leading = F.slice(ranked, first.cast("int"), shape.tuple_size)
-        own = F.filter(leading, lambda kmer: _bin(kmer, shape) == number)
+    The ranking wraps round, so a tuple is short only if the whole text has too few k-mers.
+    """
+    size = F.size(ranked)
+
+    def component(first: Column) -> Column:
+        places = F.sequence(first - 1, first + F.least(size, F.lit(shape.tuple_size)) - 2)
+        own = F.transform(places, lambda place: ranked[F.pmod(place, size)])
         positions = F.sort_array(F.transform(own, lambda kmer: kmer.bitwiseAND(_LOW)))
         hashed = F.xxhash64(F.transform(positions, lambda at: hashes[at])).bitwiseAND(_LOW)
         return F.when(first > 0, F.lpad(F.lower(F.hex(hashed)), _DIGITS, "0")).otherwise(_EMPTY)
@@ -119,6 +124,6 @@ def _tuple_hashes(hashes: Column, ranked: Column, shape: Shape) -> Column:
     def of_bins(bins: Column) -> Column:
         numbers = F.sequence(F.lit(0).cast("bigint"), F.lit((1 << shape.bin_bits) - 1))
         firsts = F.transform(numbers, lambda number: F.array_position(bins, number))
-        return F.zip_with(numbers, firsts, component)
+        return F.transform(firsts, component)
 
     return let(F.transform(ranked, lambda kmer: _bin(kmer, shape)), of_bins)

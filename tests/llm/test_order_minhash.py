@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from math import comb
 
 import pytest
 from pyspark.sql import Window
@@ -37,10 +38,12 @@ def test_fingerprints_equal_their_definition(spark, shape):
         .withColumn("rank", F.expr("shiftright(shiftleft(id ^ xxhash64(seed, id), 32), 32)"))
         .withColumn("bin", F.shiftright(F.pmod("rank", F.lit(2**32)), 32 - shape.bin_bits))
     )
-    cell = ["doc_id", "seed", "bin"]
-    place = F.row_number().over(Window.partitionBy(cell).orderBy("rank"))
+    cell, ranking = ["doc_id", "seed", "bin"], Window.partitionBy("doc_id", "seed")
+    placed = ranked.withColumn("place", F.row_number().over(ranking.orderBy("rank")))
+    firsts = placed.groupBy(cell).agg(F.min("place").alias("first"))
+    offered = placed.drop("bin").withColumn("n", F.count("*").over(ranking)).join(firsts, cell[:2])
+    least = offered.where(F.expr("pmod(place - first, n)") < shape.tuple_size)
     in_text_order = F.sort_array(F.collect_list(F.struct("at", "kmer")))["kmer"]
-    least = ranked.withColumn("place", place).where(F.col("place") <= shape.tuple_size)
     expected = defaultdict(lambda: ["0" * 8] * (shape.permutations << shape.bin_bits))
     for doc_id, seed, number, value in least.groupBy(cell).agg(F.xxhash64(in_text_order)).collect():
         expected[doc_id][(seed - 1 << shape.bin_bits) + number] = f"{value % 2**32:08x}"
@@ -66,6 +69,15 @@ def test_order_and_repeats_count_although_the_set_of_words_is_the_same(spark):
     assert swapped**2 == pytest.approx(0.5, abs=0.1) and repeated == pytest.approx(0.25, abs=0.1)
 
 
+def test_order_counts_as_much_in_a_text_of_twenty_words(spark):
+    original = [f"word{number}" for number in range(20)]
+    assert likenesses(spark, original, original[::-1], shape=Shape(kmer_words=1)) == [0]
+    # With the halves swapped there are 20 k-mers in all, and two runs of 8 keep their order.
+    shape = Shape(permutations=16)
+    (swapped,) = likenesses(spark, original, original[10:] + original[:10], shape=shape)
+    assert swapped**2 == pytest.approx(2 * comb(8, 2) / comb(20, 2), abs=0.1)
+
+
 def test_every_row_gets_a_fingerprint_that_depends_on_its_words_alone(spark, corpus):
     given = read(spark, corpus)
     prints = with_fingerprints(given)
