@@ -6,6 +6,9 @@ every shard has an integer quota per source and is itself in proportion. A sourc
 from a seeded shuffle of its documents, cut into blocks, starting at a seeded block and going round,
 so that nothing is repeated before everything has been used.
 
+Blocks grow with the mix. A source whose target is small against them is apportioned to the word
+instead: it is sure of its seats, and the last of them holds only the words that are still due.
+
 Sources, seats and documents are all tables; only totals are collected.
 """
 
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WORD, document_key, repeated, unused_name, whole_text
-from tallyhouse.operators.frames import lookup_table
+from tallyhouse.operators.frames import lookup_table, stack
 from tallyhouse.operators.numbering import with_position
 from tallyhouse.scratch import materialize
 
@@ -35,9 +38,10 @@ class Recipe:
 
     ``share``: its words, as a multiple of the corpus's.
     ``max_epochs``: how often a source may be used; what it then lacks goes to the others.
-    ``block_words``: the size of a block. Each source gets its target to within about one, so a
-    target far below a block may get nothing. By default a block is small against every target,
-    but no smaller than one part in ``resolution`` of the whole mix.
+    ``block_words``: the size of every block. Each source gets its target to within about one, so a
+    target far below a given size may get nothing. By default a block is small against every target,
+    but no smaller than one part in ``resolution`` of the whole mix; a target for which that is too
+    coarse is met to the nearest word, with a shorter last block.
     """
 
     share: float = 1.0
@@ -94,7 +98,10 @@ def plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix
     block = recipe.block_words or max(
         1, int(smallest / _BLOCKS_PER_TARGET), ceil(round(total) / recipe.resolution)
     )
-    seats = _seats(sources, round(round(total) / block), block, recipe.blocks_per_shard)
+    least = 0 if recipe.block_words or block == 1 else block * _BLOCKS_PER_TARGET
+    due = F.when(F.col("target") < least, F.round("target").cast("bigint"))
+    sources = sources.withColumn("due", due)
+    seats = _seats(sources, block, recipe.blocks_per_shard)
     laid_out = materialize(_shuffled(sizes, recipe.seed).join(sources, "origin"), "layout")
     pieces = _pieces(laid_out, block, recipe).join(seats, ["origin", "turn"])
     taken = pieces.groupBy("identity", "twin").agg(F.sum("words").alias("taken"))
@@ -144,16 +151,23 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
-def _seats(sources: DataFrame, count: int, block: int, blocks_per_shard: int) -> DataFrame:
-    """The ``count`` highest quotients: ``seat``, ``shard``, and which ``turn`` of which source."""
+def _seats(sources: DataFrame, block: int, blocks_per_shard: int) -> DataFrame:
+    """By descending quotient: ``seat``, ``shard``, and which ``turn`` of which source.
+
+    A source with words ``due`` gets the seats that hold them; the others compete for the rest.
+    """
+    rivals = sources.where("target > 0 AND due IS NULL").select("origin", "target")
+    total, number = rivals.agg(F.sum("target"), F.count("*")).first()
+    count = round(round(total or 0) / block)
     # Rounding costs a source at most half a seat, which bounds the turns that can still win.
-    slack = 1 + (sources.where("target > 0").count() + 1) / max(count, 1)
-    turns = F.when(F.col("target") > 0, F.ceil(F.col("target") / block * slack) + 1)
-    bids = repeated(sources.select("origin", "target"), turns, "turn")
-    quotient = F.col("target") / (2 * F.col("turn") + 1)
-    ranked = with_position(bids, [quotient.desc(), "origin"], "seat", after=-1)
+    slack = 1 + (number + 1) / max(count, 1)
+    bids = repeated(rivals, F.ceil(F.col("target") / block * slack) + 1, "turn")
+    order = [(F.col("target") / (2 * F.col("turn") + 1)).desc(), "origin"]
+    won = with_position(bids, order, "rank").where(F.col("rank") <= count)
+    granted = repeated(sources, F.ceil(F.col("due") / block), "turn")
+    turns = stack(each.select("origin", "target", "turn") for each in (won, granted))
     shard = F.expr(f"seat DIV {blocks_per_shard}").alias("shard")
-    return ranked.where(F.col("seat") < count).select("seat", shard, "origin", "turn")
+    return with_position(turns, order, "seat", after=-1).select("seat", shard, "origin", "turn")
 
 
 def _shuffled(sizes: DataFrame, seed: int) -> DataFrame:
@@ -186,7 +200,7 @@ def _pieces(laid_out: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     bounds = {
         "start": start,
         "low": F.greatest(start, F.lit(0)),
-        "high": F.least(start + size, whole * recipe.max_epochs),
+        "high": F.least(start + size, whole * recipe.max_epochs, "due"),
     }
     spans = laid_out.where(size > 0).withColumn("lap", lap).withColumns(bounds).where("low < high")
     turn = F.expr(f"explode(sequence(low DIV {block}, (high - 1) DIV {block}))")

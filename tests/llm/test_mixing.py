@@ -65,6 +65,18 @@ def test_a_coarse_mix_keeps_its_size_and_meets_each_target_to_within_a_block(spa
     assert all(abs(own - target) < mix.block_words for target, own in taken.items())
 
 
+def test_sources_far_smaller_than_the_mix_meet_their_targets_and_keep_their_documents(spark):
+    large = [(n, text(n, 1000), "a") for n in range(20)]
+    rows = documents(spark, [*large, (20, text(20, 6), "b"), (21, text(21, 25), "c")])
+    mix = planned(spark, rows, [("a", 19975.0), ("b", 6.0), ("c", 50.0)], resolution=501)
+    taken = dict(mix.usage.groupBy("source").sum("taken").collect())
+    assert mix.block_words == 40 and taken == {"a": 19960, "b": 6, "c": 50}
+    held = dict(mix.pieces.groupBy("seat").sum("words").collect())
+    assert sorted(held) == list(range(502)) and Counter(held.values()) == {40: 500, 10: 1, 6: 1}
+    copies = Counter(row.doc_id for row in mixing.mixed_documents(rows, mix).collect())
+    assert (copies[20], copies[21]) == (1, 2)
+
+
 def test_the_seed_decides_the_selection_and_the_partitioning_does_not(spark):
     rows = documents(spark, [(n // 2, text(n // 2, 9), "ab"[n % 3 == 0]) for n in range(300)])
     first, again, other = (
