@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import lists, over_texts, scramble, word_hashes
+from tallyhouse.llm.batches import lists, scramble, word_hashes
 from tallyhouse.llm.chaining import Anchor, Match, align, collinear_chains, without_implied
 from tallyhouse.llm.corpus import WORD, document_key, let, unused_name, with_text, words_of
+from tallyhouse.llm.seed_buckets import shared_seeds
 from tallyhouse.operators.frames import lookup_table, stack
 from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.session import estimated_bytes, releasing_shuffles
@@ -38,6 +39,8 @@ _PAGE_WORDS = 64
 _SECTION_WORDS = 1024
 # Seeds are shuffled in up to so many parts, one after another, so the disk holds one at a time.
 _PARTS, _PART_BYTES = 8, 1 << 26
+# There is one bucket of seeds for so many bytes of text.
+_BUCKET_BYTES = 1 << 22
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
 
 
@@ -116,20 +119,22 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
                 pages = briefly.keep(_pages(texts, _wanted_pages(chains, search)))
                 return scratch.keep(_aligned(chains, pages, search))
 
-        seeds = _with_first([_seeds(texts, search)], scratch)
+        seeds = _shared_seeds(texts, search, scratch)
         found = passages_at(_seed_anchors(seeds, search))
         covered = scratch.keep(_covered(found, search))
-        verbatim = _whole_anchors(seeds, covered, search, scratch)
-        edited = _pair_anchors(seeds, covered, search, scratch)
+        exposed = scratch.keep(_exposed(seeds, covered, search))
+        verbatim = _whole_anchors(seeds, exposed, covered, search, scratch)
+        edited = _pair_anchors(seeds, exposed, covered, search, scratch)
         hidden = passages_at(stack([verbatim, edited]))
         return materialize(stack([found, hidden]).distinct(), "passages")
 
 
-def _seeds(texts: DataFrame, search: Search) -> DataFrame:
-    wholes = ", ".join(f"{name}: int" for name in search.wholes)
-    returns = f"array<struct<position: int, seed: bigint, {wholes}>>"
-    sampled = over_texts(F.col("text"), returns, lambda: partial(_minimizers, search=search))
-    return texts.select("key", sampled.alias("seeds")).select("key", F.inline("seeds"))
+def _shared_seeds(texts: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    texts = texts.withColumn("text", F.col("text").cast("string"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(_PARTS, 1 + size // _PART_BYTES)
+    buckets, sample = parts + size // _BUCKET_BYTES, partial(_minimizers, search=search)
+    return shared_seeds(texts, sample, search.wholes, buckets, parts, scratch)
 
 
 def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
@@ -139,13 +144,7 @@ def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
     remaining = np.diff(bounds)[owner] - position
     padded = np.concatenate([words, np.zeros(search.min_words + search.window, np.uint64)])
 
-    def kmer_hashes(starts: slice, length: int) -> np.ndarray:
-        hashes = padded[starts]
-        for shift in range(1, length):
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + padded[shift:][starts]
-        return scramble(hashes)
-
-    kmers = kmer_hashes(slice(len(words) + search.window), search.seed_words)
+    kmers = scramble(_run_hashes(padded, search.seed_words)[: len(words) + search.window])
     least, offset = kmers[: len(words)].copy(), np.zeros(len(words), np.int16)
     for shift in range(1, search.window):
         rival = kmers[shift : shift + len(words)]
@@ -156,7 +155,7 @@ def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
     picks = picks[np.diff(picks, prepend=-1) > 0]
 
     seeds = {"position": position[picks].astype(np.int32), "seed": kmers[picks].view(np.int64)}
-    wholes = kmer_hashes(slice(len(words)), search.min_words)
+    wholes = scramble(_run_hashes(padded, search.min_words)[: len(words)])
     contexts = np.zeros(len(picks), np.uint64)
     for back, name in enumerate(search.wholes):
         # Each start goes with the minimizer of its own window, which is the same in every copy.
@@ -171,6 +170,16 @@ def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
     return lists(np.searchsorted(picks[needed], bounds), rows)
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The polynomial hash of each run of so many words, put together from those of its halves."""
+    if length == 1:
+        return words
+    tail = 1 if length % 2 else length // 2
+    heads = _run_hashes(words, length - tail)
+    tails = words if tail == 1 else heads
+    return heads[:-tail] * np.uint64(pow(0x9E3779B97F4A7C15, tail, 2**64)) + tails[length - tail :]
+
+
 def _echoes(seeds: np.ndarray, contexts: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     """Which seeds only repeat their neighbours, as in a text that says one phrase over and over.
 
@@ -249,8 +258,17 @@ def _with_open(rows: DataFrame, covered: DataFrame, length: Column | int) -> Dat
     return joined.select(*rows.columns, (reach < start + length).alias("open"))
 
 
+def _exposed(seeds: DataFrame, covered: DataFrame, search: Search) -> DataFrame:
+    """The later seeds within a passage's length of an open word. The others have nothing to add."""
+    before = F.greatest(F.col("position") - search.min_words, F.lit(0))
+    around = _later(seeds).withColumns({"at": F.col("position"), "position": before})
+    length = F.col("at") - F.col("position") + search.min_words + search.seed_words
+    near = _with_open(around, covered, length).where("open")
+    return near.withColumn("position", F.col("at")).select(seeds.columns)
+
+
 def _whole_anchors(
-    seeds: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
+    seeds: DataFrame, exposed: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
 ) -> DataFrame:
     """Each open run of ``min_words`` words at its first occurrence, wherever it starts.
 
@@ -266,22 +284,27 @@ def _whole_anchors(
         )
 
     every = F.inline(F.array(*(run(*whole) for whole in enumerate(search.wholes))))
-    runs = seeds.select("key", every).where(F.isnotnull("seed"))
+    differing = (F.nullif(F.col(name), F.col(f"first.{name}")) for name in search.wholes)
+    other = seeds.where(F.isnotnull(F.coalesce(*differing)))
+    runs, near = (rows.select("key", every).where(F.isnotnull("seed")) for rows in (other, exposed))
     looked_up = _with_first([runs.where(F.isnull("first")).drop("first")], scratch)
-    repeats = _later(stack([runs.where(F.isnotnull("first")), looked_up]))
+    repeats = _later(stack([near.where(F.isnotnull("first")), looked_up]))
     left = _with_open(repeats, covered, search.min_words).where("open")
     anchor = _anchor(search.min_words).alias("anchor")
     return scratch.keep(left.select("key", "source", anchor, F.lit(True).alias("verbatim")))
 
 
 def _pair_anchors(
-    seeds: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
+    seeds: DataFrame, exposed: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
 ) -> DataFrame:
     """Around open seeds, every two that would make a chain, at the first place that has both."""
     reach = search.min_words
-    around = Window.partitionBy("key").orderBy("position").rangeBetween(-reach, reach)
-    later = _with_open(_later(seeds), covered, search.seed_words)
-    asking = later.withColumn("open", F.max("open").over(around)).where("open")
+    at, document = F.when(F.col("open"), F.col("position")), Window.partitionBy("key")
+    behind = F.max(at).over(document.orderBy("position"))
+    ahead = F.min(at).over(document.orderBy(F.desc("position")))
+    distance = F.least(F.col("position") - behind, ahead - F.col("position"))
+    later = _with_open(exposed, covered, search.seed_words)
+    asking = later.withColumn("open", distance <= reach).where("open")
     wanted = scratch.keep(asking.select("seed").distinct())
     holders = (part.join(wanted, "seed", "left_semi") for part in _parts(seeds, "key"))
     repeats = _later(_with_first([_pairs(part, search) for part in holders], scratch))

@@ -3,11 +3,13 @@
 import random
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import chaining, passages
+from tallyhouse.llm import chaining, passages, seed_buckets
 from tallyhouse.llm.chaining import Anchor
 from tallyhouse.llm.passages import deduplicate
 from tallyhouse.llm.queries import repeated_passages
@@ -149,6 +151,23 @@ def test_shuffling_the_seeds_in_parts_loses_no_passage(spark, monkeypatch):
     assert [row.n_removed_words for row in rows] == [0] * 6 + [50, 70]
 
 
+def test_seeds_travel_in_one_row_per_bucket_and_a_popular_one_is_spread_over_all():
+    ids = np.arange(8000)
+    rows = dict.fromkeys(("doc_id", "text_hash", "position", "whole0"), ids)
+    seeds = pa.table(rows | {"seed": np.where(ids % 2, ids // 2, 3)})
+    packed = seed_buckets._packed(seeds, ["whole0"], 8)
+    assert packed["bucket"].to_pylist() == list(range(8))
+    assert sorted(packed["doc_id"].flatten().to_pylist()) == ids.tolist()
+    assert max(map(len, packed["doc_id"])) < 1100
+
+
+def test_a_popular_passage_stays_in_its_first_document_although_that_is_read_last(spark):
+    ids = [*range(300, 0, -1), None]
+    rows = documents(spark, [(n, " ".join(framed(n, prose(0, 60)))) for n in ids]).coalesce(1)
+    removed = {row.doc_id: row.n_removed_words for row in deduplicate(rows).collect()}
+    assert removed == dict.fromkeys(ids, 60) | {None: 0}
+
+
 def test_a_passage_in_many_documents_gives_each_one_link(spark):
     texts = (prose(seed, 30) + [f"<{seed}"] + prose(0, 60) for seed in range(1, 400))
     assert bag(row.passages for row in results(spark, *texts)) == {
