@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -148,10 +149,10 @@ def _samples(text: str, count: int) -> Iterator[str]:
 def scan(documents: DataFrame, model: SecretModel, threshold: float = 8.0) -> DataFrame:
     """Add ``secrets``: spans of ``kind``, ``start`` and ``end`` in code points, end exclusive.
 
-    The kinds are ``assign`` (the value given to a password, token or key), ``access`` (an access
-    key id), ``hex`` (a long hex number) and ``random`` (a token of 16 or more characters that
-    scores above ``threshold``). Spans are ordered by start, then by kind; those of different
-    kinds may overlap. Every row is scanned whole and by itself; null texts have no spans.
+    The kinds are ``assign`` (a password, token or key, from its name to the end of its value),
+    ``access`` (an access key id), ``hex`` (a long hex number) and ``random`` (a token of 16 or more
+    characters that scores above ``threshold``). Spans are ordered by start, then by kind; those of
+    different kinds may overlap. Every row is scanned whole and by itself; null texts have no spans.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -162,20 +163,26 @@ def scan(documents: DataFrame, model: SecretModel, threshold: float = 8.0) -> Da
 
 
 def redact(documents: DataFrame, model: SecretModel, threshold: float = 8.0) -> DataFrame:
-    """Replace what ``scan`` finds by ``PLACEHOLDER``. Other texts, nulls included, stay as is."""
+    """Replace what ``scan`` finds by ``PLACEHOLDER``. Other texts, nulls included, stay as is.
+
+    Of an assignment only the value is replaced.
+    """
     changed = unused_name()
 
     def replace(texts: pa.Array) -> pa.Array:
-        found = ((text, _spans(text, model, threshold)) for text in texts.to_pylist())
+        values = partial(_spans, model=model, threshold=threshold, values_only=True)
+        found = ((text, values(text)) for text in texts.to_pylist())
         return pa.array([_without(text, spans) if spans else None for text, spans in found], "str")
 
     marked = documents.withColumn(changed, over_texts(F.col("text"), "string", lambda: replace))
     return with_text(marked, F.coalesce(changed, "text")).drop(changed)
 
 
-def _spans(text: str, model: SecretModel, threshold: float) -> list[Span]:
+def _spans(
+    text: str, model: SecretModel, threshold: float, values_only: bool = False
+) -> list[Span]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(group if values_only else 0))
         for kind, (pattern, group, shortest) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest

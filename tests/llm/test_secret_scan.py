@@ -29,7 +29,7 @@ def pattern_spans(text):
         ("hex", "([0-9a-f]+)", 16),
     ]
     found = [
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -60,10 +60,17 @@ def test_spans_count_code_points_and_short_matches_are_dropped(spark, model):
     scanned = secret_scan.scan(documents(spark, enumerate(texts)), model).orderBy("doc_id")
     spans = [[tuple(span) for span in row.secrets] for row in scanned.collect()]
     fixed = [[span for span in own if span[0] != "random"] for own in spans]
-    assert fixed == [[("assign", 14, 29)], [], [], [("assign", 7, 23), ("hex", 7, 23)]]
+    assert fixed == [[("assign", 2, 29)], [], [], [("assign", 0, 23), ("hex", 7, 23)]]
     assert spans[2] == [("random", 4, 30)]
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_is_measured_and_redacted(spark, model):
+    given = documents(spark, [(1, "my Passwd = 'twelve.chars' password = eleven.char")])
+    assert list(map(tuple, secret_scan.scan(given, model).first().secrets)) == [("assign", 3, 25)]
+    redacted = secret_scan.redact(given, model).first().text
+    assert redacted == "my Passwd = '[SECRET]' password = eleven.char"
+
+
 def test_the_models_tell_held_out_keys_from_identifiers(model, sample):
     draw = random.Random(5)
     alphabets = (string.hexdigits[:16], string.ascii_letters + string.digits + "+/")
