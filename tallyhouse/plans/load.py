@@ -13,7 +13,7 @@ from tallyhouse.model import DIMENSIONS, ORDERS, STAR_TABLES, MergedTable
 from tallyhouse.operators.merge import UPDATED, inserted, overwritten
 from tallyhouse.plans.candidates import contested_keys, dimension_candidates, order_candidates
 from tallyhouse.reports.load_dates import check_stamp
-from tallyhouse.scratch import Scratch
+from tallyhouse.scratch import TableScratch
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.warehouse.releases import Draft, Part, Release, Warehouse
@@ -63,7 +63,7 @@ def load_table(
     """Merge candidates into one table and publish it, leaving the others as they are."""
     spark, draft = warehouse.spark, warehouse.begin()
     draft.ensure(table)
-    with Scratch(spark, "load") as scratch:
+    with TableScratch(spark, "load") as scratch:
         written, merger = concurrently(
             spark, lambda: scratch.keep(candidates), lambda: Merger(draft, run_time)
         )
@@ -83,7 +83,7 @@ def load_into(
     # Choosing winners absorbs repeated rows, so only a load that counts rivals has to pay for
     # the wide shuffle that removes them.
     delivered = delivery.staged() if options.strict else delivery.rows()
-    with Scratch(spark, "load") as scratch:
+    with TableScratch(spark, "load") as scratch:
         rows, merger = concurrently(
             spark, lambda: scratch.keep(delivered), lambda: Merger(draft, run_time, options)
         )

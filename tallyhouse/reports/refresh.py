@@ -26,7 +26,7 @@ from tallyhouse.reports.load_dates import (
     log_load_date,
     measure_advance,
 )
-from tallyhouse.scratch import Scratch
+from tallyhouse.scratch import TableScratch
 from tallyhouse.session import concurrently
 from tallyhouse.warehouse.releases import Draft, Release
 from tallyhouse.warehouse.star import Star
@@ -95,7 +95,7 @@ def replace_rows(
     stored = draft.read(report.table)
     earlier = stored.unionByName(draft.read(report.rejected), allowMissingColumns=True)
     matched = screened.join(stored.select("id", *report.key), report.key, "left")
-    with Scratch(draft.spark, "refresh") as scratch:
+    with TableScratch(draft.spark, "refresh") as scratch:
         rows, last_id = concurrently(
             draft.spark,
             lambda: scratch.keep(matched.select(earlier.columns)),

@@ -34,6 +34,11 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tallyhouse-{label}-{uuid4().hex}"
 
 
+def write_table(rows: DataFrame, location: str, *folders_by: str) -> None:
+    """Write warehouse rows to a folder that doesn't exist yet, tightly compressed."""
+    rows.write.parquet(location, partitionBy=list(folders_by), compression="zstd")
+
+
 def write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     """Write rows to a folder that doesn't exist yet, and read them from there."""
     rows.write.parquet(location)
@@ -74,3 +79,11 @@ class Scratch(Folder):
 
     def __exit__(self, *_: object) -> None:
         self._system.delete(self._path_class(self.location), True)
+
+
+class TableScratch(Scratch):
+    """A ``Scratch`` for warehouse rows, which are written like the tables themselves."""
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        write_table(rows, location := f"{self.location}/{uuid4().hex}")
+        return self._spark.read.schema(rows.schema).parquet(location)

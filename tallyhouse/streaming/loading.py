@@ -22,7 +22,7 @@ from tallyhouse.functions.status import furthest_state
 from tallyhouse.model import DIMENSIONS, ORDERS, STAR_TABLES, MergedTable
 from tallyhouse.plans.candidates import recency
 from tallyhouse.plans.load import Merger
-from tallyhouse.scratch import Scratch
+from tallyhouse.scratch import TableScratch
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.streaming.batches import publish_batches, state_store
 from tallyhouse.warehouse.lookups import smallest_ids
@@ -50,7 +50,7 @@ def start_load(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         draft.ensure(*tables)
-        with Scratch(spark, "batch") as scratch:
+        with TableScratch(spark, "batch") as scratch:
             winners, merger = concurrently(
                 spark, lambda: scratch.keep(batch), lambda: Merger(draft, clock())
             )

@@ -32,7 +32,7 @@ from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.definition import MonthlyReport
 from tallyhouse.reports.refresh import replace_rows, reset
 from tallyhouse.reports.tallies import SUM_FIELDS, balance, sums
-from tallyhouse.scratch import Scratch
+from tallyhouse.scratch import TableScratch
 from tallyhouse.streaming.batches import publish_batches
 from tallyhouse.warehouse.releases import Draft, Warehouse
 from tallyhouse.warehouse.star import Star
@@ -92,7 +92,7 @@ def start_report(
         is_current = draft.marks.get(mark) == state_of(draft)
         if not draft.has(report.table):
             reset(draft, report)
-        with Scratch(draft.spark, "batch") as scratch:
+        with TableScratch(draft.spark, "batch") as scratch:
             added, replaced = _upsert(draft, ORDERS, batch, scratch)
             if is_current:
                 add(draft, added, replaced)
@@ -118,7 +118,7 @@ def start_daily_totals(
     def add(draft: Draft, batch: DataFrame) -> None:
         draft.ensure(_DAILY_SUMS)
         prices = draft.read(PRODUCTS).select("product_id", "product_price")
-        with Scratch(draft.spark, "batch") as scratch:
+        with TableScratch(draft.spark, "batch") as scratch:
             added, replaced = _upsert(draft, _COUNTED, batch.join(prices, "product_id"), scratch)
             netted = balance(draft.read(_DAILY_SUMS).unionByName(by_day(added)), by_day(replaced))
             days = draft.write(_DAILY_SUMS, netted)
@@ -129,7 +129,7 @@ def start_daily_totals(
 
 
 def _upsert(
-    draft: Draft, table: Table, batch: DataFrame, scratch: Scratch
+    draft: Draft, table: Table, batch: DataFrame, scratch: TableScratch
 ) -> tuple[DataFrame, DataFrame]:
     """Store the winning version of each of a batch's orders; return those and the ones replaced.
 

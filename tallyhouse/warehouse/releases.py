@@ -32,7 +32,7 @@ from tallyhouse.functions.dates import report_period
 from tallyhouse.model import Table
 from tallyhouse.operators.constraints import check_schema, conform
 from tallyhouse.operators.frames import empty
-from tallyhouse.scratch import scratch_location
+from tallyhouse.scratch import scratch_location, write_table
 from tallyhouse.session import concurrently
 from tallyhouse.warehouse.names import point_names_at
 
@@ -246,8 +246,7 @@ class Draft(Release):
             check_schema(rows.schema, aside)
             rows = conform(rows, table, only_where=f"{faults} IS NULL")
             folder = Folder(self.spark, self.new_path(table))
-            writer = rows.withColumn("fits", F.isnull(faults)).write.partitionBy("fits")
-            writer.parquet(folder.location)
+            write_table(rows.withColumn("fits", F.isnull(faults)), folder.location, "fits")
             return folder
 
         folders = concurrently(self.spark, *(partial(write, rows) for rows in pieces))
@@ -303,11 +302,11 @@ class Draft(Release):
     def _write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
         path = self.new_path(table)
         if table.month_column is None:
-            rows.write.parquet(path)
+            write_table(rows, path)
             return [Part(path, self.number)]
         # Rebalancing gives small months one file each and spreads a large month over many tasks.
         by_month = rows.withColumn("month", _month_of(table)).hint("rebalance", "month")
-        by_month.write.partitionBy("month").parquet(path)
+        write_table(by_month, path, "month")
         return [
             Part(f"{path}/{name}", self.number, name.removeprefix("month="))
             for name in Folder(self.spark, path).names()
