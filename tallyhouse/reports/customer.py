@@ -58,11 +58,14 @@ def customer_tallies(star: Star) -> DataFrame:
 def customer_months(tallies: DataFrame, star: Star) -> DataFrame:
     """One row per customer and month, before the report's constraints are applied.
 
+    One shuffle by customer serves the months, the favourite craftsman and the join. However many
+    orders a customer has, the tallies are one per craftsman and some per month.
     The window that hands the favourite craftsman to every month holds one row per month.
     Customers are joined to the finished months, so their text never travels with the orders.
     """
     favourite = F.max("top_partner.partner_id").over(Window.partitionBy("customer_id"))
-    months = monthly_figures(tallies, "customer_id").withColumn("top_craftsman_id", favourite)
+    figures = monthly_figures(tallies.repartition("customer_id"), "customer_id")
+    months = figures.withColumn("top_craftsman_id", favourite)
     named = {
         "customer_money": F.col("money"),
         "report_period": report_period(),

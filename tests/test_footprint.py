@@ -11,6 +11,7 @@ from tallyhouse import session
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
+from tallyhouse.reports.refresh import with_stored_ids
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.star import Star
 from tests.support import final_plan, values
@@ -28,3 +29,20 @@ def test_tables_are_written_tightly_compressed(star, warehouse, table):
     files = warehouse.begin().write(table, star[table]).inputFiles()
     groups = [pq.read_metadata(Path(urlparse(file).path)).row_group(0) for file in files]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_stored_ids_reach_their_months_without_a_shuffle_of_the_wide_rows(spark, configure):
+    configure(AS_IF_LARGE)
+    key = "customer_id bigint, report_period string"
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (1, None), (2, "a")], key)
+    stored = spark.createDataFrame([(1, "a", 7), (1, "c", 8), (1, None, 9)], f"{key}, id bigint")
+    matched = with_stored_ids(rows.repartition("customer_id"), stored, CUSTOMER_REPORT)
+    assert final_plan(matched).count("Exchange hashpartitioning") == 2
+    assert values(matched) == values(rows.join(stored, CUSTOMER_REPORT.key, "left"))
+
+
+def test_stored_tallies_are_shuffled_once(star, configure):
+    configure(AS_IF_LARGE)
+    tallies = materialize(CUSTOMER_REPORT.tallied(star), "tallies")
+    plan = final_plan(CUSTOMER_REPORT.screened(star, tallies))
+    assert plan.count("Exchange hashpartitioning") == len([tallies, star[CUSTOMERS]])
