@@ -94,7 +94,7 @@ def replace_rows(
     """
     stored = draft.read(report.table)
     earlier = stored.unionByName(draft.read(report.rejected), allowMissingColumns=True)
-    matched = screened.join(stored.select("id", *report.key), report.key, "left")
+    matched = with_stored_ids(screened, stored, report)
     with TableScratch(draft.spark, "refresh") as scratch:
         rows, last_id = concurrently(
             draft.spark,
@@ -111,6 +111,17 @@ def replace_rows(
         _store(draft, report, last_id, *labelled)
 
 
+def with_stored_ids(screened: DataFrame, stored: DataFrame, report: MonthlyReport) -> DataFrame:
+    """Add the ``id`` that each row's month has in the stored report, or null.
+
+    The ids come as one short list per owner, so wide rows that lie by owner needn't move again.
+    """
+    months = F.collect_list(F.struct("report_period", "id")).alias("months")
+    listed = screened.join(stored.groupBy(report.owner).agg(months), report.owner, "left")
+    own = F.filter("months", lambda month: month["report_period"] == F.col("report_period"))
+    return listed.withColumn("id", F.explode_outer(own["id"])).drop("months")
+
+
 def _store(draft: Draft, report: MonthlyReport, last_id: int, *pieces: DataFrame) -> DataFrame:
     """Write screened rows in one pass: those that fit as the report, the others aside.
 
