@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from tallyhouse.model import BIGINT, DATE, TEXT, TIMESTAMP, Table, column
 from tallyhouse.operators.constraints import screen
+from tallyhouse.operators.frames import stack
 from tallyhouse.reports.tallies import TALLY_FIELDS
 from tallyhouse.warehouse.star import Star
 
@@ -54,6 +55,10 @@ class MonthlyReport:
         rows = self.summarise(self.tallied(star) if tallies is None else tallies, star)
         return screen(rows.select(*self.table.columns[1:], "dimension_stamp"), self.value_fields)
 
+    def screened_apart(self, star: Star, busy: Sequence[int]) -> DataFrame:
+        """The ``screened`` rows, with only the busy owners' orders tallied before their shuffle."""
+        return stack(map(self.screened, star.split(self.owner, busy)))
+
     @cached_property
     def tallies(self) -> Table:
         return Table(

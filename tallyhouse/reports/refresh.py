@@ -42,7 +42,7 @@ def reset(draft: Draft, report: MonthlyReport) -> None:
 def fill(draft: Draft, report: MonthlyReport, star: Star) -> DataFrame:
     """Reset the report and fill it from a star, logging nothing. Returns all computed rows."""
     reset(draft, report)
-    rows = report.screened(star)
+    rows = report.screened_apart(star, star.busy_owners(report.owner))
     new = rows.withColumns({"id": F.lit(None).cast("bigint"), "action": F.lit(INSERTED)})
     return _store(draft, report, 0, fill_ids(new, "id", 0, report.key))
 
@@ -82,7 +82,8 @@ def refresh(
 def recompute(draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame) -> None:
     """Replace all rows of some owners by what all their orders come to."""
     history = star.with_orders(star[ORDERS].join(owners, report.owner, "left_semi"))
-    replace_rows(draft, report, report.screened(history), owners)
+    rows = report.screened_apart(history, star.busy_owners(report.owner))
+    replace_rows(draft, report, rows, owners)
 
 
 def replace_rows(

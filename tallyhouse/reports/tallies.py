@@ -57,20 +57,38 @@ def sums() -> list[Column]:
 
 
 def tally(star: Star, owner: str, partner: MergedTable, *, partners_by_month: bool) -> DataFrame:
-    """The tallies of a star's orders. Undated orders form a null month."""
-    orders = star.joined(partner, PRODUCTS).withColumns(
-        {"month": order_month(), "days": completion_days(), "partner_id": F.col(partner.id_column)}
-    )
-    by_partner = [owner, "month", "partner_id"] if partners_by_month else [owner, "partner_id"]
-    ways = [[owner, "month", "product_type"], [owner, "month", "days"], by_partner]
-    kind = (
-        F.when(F.grouping("product_type") == 0, BY_CATEGORY)
-        .when(F.grouping("days") == 0, BY_DAYS)
-        .otherwise(BY_PARTNER)
+    """The tallies of a star's orders. Undated orders form a null month.
+
+    Money, statuses and stamps are tallied by category only; the other two kinds just count orders.
+    Most owners have more tallies than orders. Where none has very many, the orders themselves are
+    therefore shuffled by owner, and nothing has to move again until the report's rows are done.
+    """
+    orders = star.joined(partner, PRODUCTS).select(
+        owner,
+        order_month(),
+        completion_days().alias("days"),
+        F.col(partner.id_column).alias("partner_id"),
+        F.greatest(stamp_of(partner), stamp_of(PRODUCTS)).alias("stamp"),
+        *(details := ("product_type", "product_price", "order_status")),
     )
-    latest = F.max(F.greatest(stamp_of(partner), stamp_of(PRODUCTS)))
-    grouped = orders.groupingSets(ways, owner, "month", "product_type", "days", "partner_id")
-    return grouped.agg(kind.alias("kind"), *sums(), latest.alias("dimension_stamp"))
+    if star.evenly_by == owner:
+        orders = orders.repartition(owner)
+    kinds = [BY_CATEGORY, BY_DAYS, BY_PARTNER]
+    needed_by = {
+        "month": kinds if partners_by_month else [BY_CATEGORY, BY_DAYS],
+        "days": [BY_DAYS],
+        "partner_id": [BY_PARTNER],
+        **dict.fromkeys((*details, "stamp"), [BY_CATEGORY]),
+    }
+    values = {
+        name: F.when(F.col("way").isin(*map(kinds.index, own)), F.col(name))
+        for name, own in needed_by.items()
+    }
+    # After grouping sets, Spark would no longer know how the orders are partitioned.
+    ways = orders.select("*", F.expr("stack(3, 0, 1, 2) AS way")).withColumns(values)
+    grouped = ways.groupBy(owner, "month", "product_type", "days", "partner_id", "way")
+    kind = F.lit(kinds)[F.col("way")].alias("kind")
+    return grouped.agg(kind, *sums(), F.max("stamp").alias("dimension_stamp")).drop("way")
 
 
 def balance(added: DataFrame, taken_out: DataFrame) -> DataFrame:

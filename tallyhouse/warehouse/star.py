@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +23,13 @@ from tallyhouse.model import (
     Table,
 )
 from tallyhouse.operators.frames import stack
+from tallyhouse.session import small_tasks
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.warehouse.releases import Release
 
+# Busy owners are the largest, up to so many, of those with more than so many orders.
+_BUSY_OWNERS, _BUSY_ORDERS = 10_000, 50_000
+
 
 def stamp_of(table: MergedTable) -> str:
     """The name that a table's load stamp has once the star is joined."""
@@ -34,9 +38,13 @@ def stamp_of(table: MergedTable) -> str:
 
 @dataclass(frozen=True)
 class Star:
-    """The rows of the four warehouse tables, from a release or from a folder."""
+    """The rows of the four warehouse tables, from a release or from a folder.
+
+    ``evenly_by`` names a column by which the orders can be shuffled without swamping a task.
+    """
 
     tables: Mapping[Table, DataFrame]
+    evenly_by: str | None = None
 
     @classmethod
     def of(cls, release: Release) -> Star:
@@ -55,7 +63,21 @@ class Star:
 
     def where(self, condition: Column) -> Star:
         """The same dimensions with only the orders that meet a condition."""
-        return self.with_orders(self[ORDERS].where(condition))
+        return replace(self, tables={**self.tables, ORDERS: self[ORDERS].where(condition)})
+
+    def split(self, owner: str, busy: Sequence[int]) -> list[Star]:
+        """The orders of all but the ``busy_owners``, and, if there are any of these, theirs."""
+        if not busy:
+            return [replace(self, evenly_by=owner)]
+        theirs = F.col(owner).isin(*busy)
+        return [replace(self.where(~theirs), evenly_by=owner), self.where(theirs)]
+
+    def busy_owners(self, owner: str) -> list[int]:
+        """The few customers or craftsmen whose orders are too many to bring into one task."""
+        counts = self[ORDERS].dropna(subset=owner).groupBy(owner).count()
+        largest = counts.where(F.col("count") > _BUSY_ORDERS).orderBy(F.desc("count"), owner)
+        with small_tasks(largest):
+            return [row[owner] for row in largest.take(_BUSY_OWNERS)]
 
     def dated(self) -> Star:
         return self.where(F.isnotnull("order_created_date"))

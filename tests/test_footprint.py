@@ -46,3 +46,29 @@ def test_stored_tallies_are_shuffled_once(star, configure):
     tallies = materialize(CUSTOMER_REPORT.tallied(star), "tallies")
     plan = final_plan(CUSTOMER_REPORT.screened(star, tallies))
     assert plan.count("Exchange hashpartitioning") == len([tallies, star[CUSTOMERS]])
+
+
+@pytest.mark.parametrize("report", [CUSTOMER_REPORT, CRAFTSMAN_REPORT])
+def test_orders_of_ordinary_owners_are_shuffled_by_owner_once(star, configure, report):
+    configure(AS_IF_LARGE)
+    plan = final_plan(report.screened_apart(star, []))
+    # The other such shuffle is that of the owners' dimension.
+    assert plan.count(f"Exchange hashpartitioning({report.owner}") == 2
+
+
+@pytest.mark.parametrize("report", [CUSTOMER_REPORT, CRAFTSMAN_REPORT])
+def test_setting_busy_owners_apart_changes_no_row(spark, odd_folder, monkeypatch, report):
+    monkeypatch.setattr("tallyhouse.warehouse.star._BUSY_ORDERS", 1)
+    monkeypatch.setattr("tallyhouse.warehouse.star._BUSY_OWNERS", 2)
+    odd = Star.read(spark, odd_folder)
+    busy = odd.busy_owners(report.owner)
+    assert len(busy) == 2
+    assert values(report.screened_apart(odd, busy)) == values(report.screened(odd))
+
+
+def test_a_busy_customers_orders_are_never_brought_into_one_task(star, monkeypatch):
+    monkeypatch.setattr("tallyhouse.warehouse.star._BUSY_ORDERS", 1000)
+    ordinary, busy = star.split("customer_id", star.busy_owners("customer_id"))
+    assert ordinary[ORDERS].where("customer_id = 0").isEmpty()
+    assert busy.evenly_by is None
+    assert values(busy[ORDERS]) == values(star[ORDERS].where("customer_id = 0"))
