@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.files import Folder
+from tallyhouse.session import small_tasks
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
@@ -36,7 +37,8 @@ def scratch_location(spark: SparkSession, label: str) -> str:
 
 def write_table(rows: DataFrame, location: str, *folders_by: str) -> None:
     """Write warehouse rows to a folder that doesn't exist yet, tightly compressed."""
-    rows.write.parquet(location, partitionBy=list(folders_by), compression="zstd")
+    with small_tasks(rows):
+        rows.write.parquet(location, partitionBy=list(folders_by), compression="zstd")
 
 
 def write_and_read(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:

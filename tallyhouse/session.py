@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,17 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Ids and dates take many times more room in a hash table or a sort than in a file.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.files.openCostInBytes": 1 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+}
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FILE_BYTES_PER_PARTITION = 4 << 20
+# Per session: the blocks of ``small_tasks`` under way, and the settings before the first of them.
+_sizing, _open_blocks, _own_settings = Lock(), Counter(), {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,6 +85,47 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Have a block that computes the rows use more tasks for larger tables, not larger tasks.
+
+    Smaller sizes that the session names are respected. Blocks may overlap in several threads; the
+    session gets its own settings back when the last of them ends.
+    """
+    spark, needed = rows.sparkSession, _file_bytes(rows) // _FILE_BYTES_PER_PARTITION
+    session, conf = spark._jsparkSession.hashCode(), spark.conf
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with _sizing:
+        names = (*_TASK_BYTES, _FIRST_PARTITIONS)
+        _own_settings.setdefault(session, {name: conf.get(name, None) for name in names})
+        _open_blocks[session] += 1
+        for name, most in _TASK_BYTES.items():
+            conf.set(name, min(most, as_bytes(conf.get(name))))
+        if needed > int(conf.get(_FIRST_PARTITIONS, None) or shuffle_partitions(spark)):
+            conf.set(_FIRST_PARTITIONS, needed)
+    try:
+        yield
+    finally:
+        with _sizing:
+            _open_blocks[session] -= 1
+            if not _open_blocks[session]:
+                del _open_blocks[session]
+                for name, value in _own_settings.pop(session).items():
+                    if value is None:
+                        conf.unset(name)
+                    else:
+                        conf.set(name, value)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows are computed from. Spark's estimate would multiply them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    files = (table for table in tables if table.getClass().getSimpleName() == "HadoopFsRelation")
+    return sum(table.sizeInBytes() for table in files)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -72,3 +72,17 @@ def test_a_busy_customers_orders_are_never_brought_into_one_task(star, monkeypat
     assert ordinary[ORDERS].where("customer_id = 0").isEmpty()
     assert busy.evenly_by is None
     assert values(busy[ORDERS]) == values(star[ORDERS].where("customer_id = 0"))
+
+
+def test_a_larger_table_gets_more_tasks_and_the_session_its_settings_back(spark, star, monkeypatch):
+    orders, before = star[ORDERS], spark.conf.getAll
+    share = session.estimated_bytes(orders) // 20
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_PARTITION", share)
+    first, second = session.small_tasks(orders), session.small_tasks(orders.union(orders))
+    first.__enter__()
+    assert ", 20)" in final_plan(orders.groupBy("order_id").count())
+    with second:
+        first.__exit__(None, None, None)
+        assert ", 40)" in final_plan(orders.groupBy("order_id").count())
+        assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == 8 << 20
+    assert spark.conf.getAll == before
