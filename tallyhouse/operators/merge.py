@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ def overwritten(
     run_time: datetime,
     *,
     restamp_unchanged: bool = True,
+    partition_by: Column | None = None,
 ) -> DataFrame:
     """The stored rows after the candidates are merged into them.
 
@@ -41,6 +42,9 @@ def overwritten(
 
     Two audit columns tell what happened to each row: ``action``, and ``previous``, which holds
     the former attributes if the merge changed any.
+
+    ``partition_by`` is an expression of the key. With it, the one shuffle that brings rows and
+    candidates together also leaves the result partitioned that way.
     """
     attributes, incoming = F.struct(*table.attributes), F.col("incoming")
     matched = incoming.isNotNull()
@@ -54,10 +58,25 @@ def overwritten(
     values["action"] = F.when(matched, UPDATED).otherwise(KEPT)
     values["previous"] = F.when(changed, attributes)
     offered = candidates.select(*table.key, attributes.alias("incoming"))
-    paired = stored.join(offered, list(table.key), "left")
+    paired = _paired(stored, offered, list(table.key), partition_by)
     return paired.withColumns(values).select(*table.columns, "action", "previous")
 
 
+def _paired(
+    stored: DataFrame, offered: DataFrame, key: list[str], partition_by: Column | None
+) -> DataFrame:
+    """Each stored row with what is ``incoming`` for its key, or null."""
+    if partition_by is None:
+        return stored.join(offered, key, "left")
+    # A join would insist on a shuffle by the whole key; a window accepts a coarser one.
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        offered.where(complete(key)), allowMissingColumns=True
+    )
+    placed = both.withColumn("place", partition_by).repartition("place")
+    incoming = F.first("incoming", ignorenulls=True).over(Window.partitionBy(*key, "place"))
+    return placed.withColumn("incoming", incoming).where("is_stored")
+
+
 def inserted(
     candidates: DataFrame,
     updated: DataFrame,

@@ -16,7 +16,7 @@ from tallyhouse.reports.load_dates import check_stamp
 from tallyhouse.scratch import TableScratch
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.delivery import Delivery
-from tallyhouse.warehouse.releases import Draft, Part, Release, Warehouse
+from tallyhouse.warehouse.releases import Draft, Part, Release, Warehouse, month_slices
 
 
 @dataclass(frozen=True)
@@ -142,9 +142,14 @@ class Merger:
         if parts is None:
             parts = draft.parts_in_months_of(table, candidates)
         stored, restamp = draft.read_parts(parts, table.schema), options.restamp_unchanged
-        former = overwritten(stored, candidates, table, time, restamp_unchanged=restamp)
+        sliced, key = bool(parts and table.month_column), list(table.key)
+        keys = stored.select(key).union(candidates.select(key))
+        slices = month_slices(table, keys) if sliced else None
+        former = overwritten(
+            stored, candidates, table, time, restamp_unchanged=restamp, partition_by=slices
+        )
         if parts:
-            former = draft.write(table, former, replacing=parts)
+            former = draft.write(table, former, replacing=parts, sliced=sliced)
         updated = former.where(F.col("action") == UPDATED)
         last_id = self._last_ids.pop(table.id_column)
         new = inserted(candidates, updated, table, time, last_id, gap_free_ids=options.gap_free_ids)

@@ -38,6 +38,7 @@ from tallyhouse.warehouse.names import point_names_at
 
 # An append folds a month's loose folders into one when there are this many.
 MAX_LOOSE_FOLDERS = 32
+_SLICE_ROWS = 250_000
 
 
 class ConcurrentRelease(RuntimeError):
@@ -119,6 +120,20 @@ def _month_of(table: Table) -> Column:
     return F.coalesce(report_period(table.month_column), F.lit("undated"))
 
 
+def month_slices(table: Table, keys: DataFrame) -> Column:
+    """A number for a row's month and, in a large month, for one of its even slices.
+
+    It follows from the columns of ``keys``, whose rows tell how large each month is.
+    """
+    month = F.zeroifnull(F.year(table.month_column) * 12 + F.month(table.month_column))
+    large = keys.groupBy(month).count().where(F.col("count") > _SLICE_ROWS).collect()
+    if not large:
+        return month
+    counts = (F.lit(n) for number, rows in large for n in (number, 1 + rows // _SLICE_ROWS))
+    slices = F.coalesce(F.try_element_at(F.create_map(*counts), month), F.lit(1))
+    return F.hash(month, F.pmod(F.xxhash64(*keys.columns), slices))
+
+
 def _without_scheme(location: str) -> PurePosixPath:
     return PurePosixPath(re.sub(r"^[\w+.-]+:/*", "/", location))
 
@@ -220,18 +235,23 @@ class Draft(Release):
         self._set_parts(table, [Part(path, self.number) for path in paths])
 
     def write(
-        self, table: Table, *pieces: DataFrame, replacing: Collection[Part] | None = None
+        self,
+        table: Table,
+        *pieces: DataFrame,
+        replacing: Collection[Part] | None = None,
+        sliced: bool = False,
     ) -> DataFrame:
         """Replace a table, or only some of its folders, and return the rows as written.
 
         Several pieces, all with the same columns, are written side by side. Columns beyond the
-        declared ones are stored as an audit trail that ``read`` leaves out.
+        declared ones are stored as an audit trail that ``read`` leaves out. Rows that are
+        ``sliced`` come partitioned by ``month_slices`` and are not shuffled again.
         """
         self.ensure(table)
         parts = self.stored(table).parts
         untouched = [] if replacing is None else [part for part in parts if part not in replacing]
         pieces = [conform(rows, table) for rows in pieces]
-        writes = (partial(self._write_parts, table, rows) for rows in pieces)
+        writes = (partial(self._write_parts, table, rows, sliced) for rows in pieces)
         written = [part for parts in concurrently(self.spark, *writes) for part in parts]
         self._set_parts(table, untouched + written)
         return self.read_parts(written, pieces[0].schema)
@@ -299,14 +319,14 @@ class Draft(Release):
     def _set_parts(self, table: Table, parts: Sequence[Part]) -> None:
         self.tables[table.name] = replace(self.stored(table), parts=tuple(parts))
 
-    def _write_parts(self, table: Table, rows: DataFrame) -> list[Part]:
+    def _write_parts(self, table: Table, rows: DataFrame, sliced: bool = False) -> list[Part]:
         path = self.new_path(table)
         if table.month_column is None:
             write_table(rows, path)
             return [Part(path, self.number)]
+        by_month = rows.withColumn("month", _month_of(table))
         # Rebalancing gives small months one file each and spreads a large month over many tasks.
-        by_month = rows.withColumn("month", _month_of(table)).hint("rebalance", "month")
-        write_table(by_month, path, "month")
+        write_table(by_month if sliced else by_month.hint("rebalance", "month"), path, "month")
         return [
             Part(f"{path}/{name}", self.number, name.removeprefix("month="))
             for name in Folder(self.spark, path).names()

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse import session
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS
+from tallyhouse.operators.merge import overwritten
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.refresh import with_stored_ids
 from tallyhouse.scratch import materialize
+from tallyhouse.warehouse.releases import month_slices
 from tallyhouse.warehouse.star import Star
-from tests.support import final_plan, values
+from tests.support import TONIGHT, final_plan, frame, values
 from tests.test_scale import AS_IF_LARGE, numbered_rows
 
 
@@ -86,3 +88,17 @@ def test_a_larger_table_gets_more_tasks_and_the_session_its_settings_back(spark,
         assert ", 40)" in final_plan(orders.groupBy("order_id").count())
         assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == 8 << 20
     assert spark.conf.getAll == before
+
+
+def test_one_shuffle_merges_the_fact_and_slices_its_months(spark, star, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr("tallyhouse.warehouse.releases._SLICE_ROWS", 1000)
+    undated = {"order_created_date": None}
+    stored = star[ORDERS].union(frame(spark, ORDERS, {}, {}, undated))
+    states = ({"order_status": None}, {"product_id": -1}, undated | {"order_status": "done"})
+    candidates = frame(spark, ORDERS, *states)
+    slices = month_slices(ORDERS, stored.select(*ORDERS.key))
+    merged = overwritten(stored, candidates, ORDERS, TONIGHT, partition_by=slices)
+    assert final_plan(merged).count("Exchange ") == 1
+    assert values(merged) == values(overwritten(stored, candidates, ORDERS, TONIGHT))
+    assert star[ORDERS].select(slices).distinct().count() == 7
