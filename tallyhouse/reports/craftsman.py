@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from tallyhouse.functions.dates import report_period
 from tallyhouse.model import BIGINT, CRAFTSMEN, CUSTOMERS, MONEY_TOTAL, STAMP, TEXT, Table, column
 from tallyhouse.reports.definition import ROW_ID, MonthlyReport
-from tallyhouse.reports.tallies import monthly_figures, tally
+from tallyhouse.reports.tallies import monthly_figures, tally, tallied_details
 from tallyhouse.warehouse.star import Star
 
 _TABLE = Table(
@@ -49,5 +49,11 @@ def craftsman_months(tallies: DataFrame, star: Star) -> DataFrame:
 
 
 CRAFTSMAN_REPORT = MonthlyReport(
-    _TABLE, "craftsman_load_dates", "craftsman_id", craftsman_tallies, craftsman_months, Star.dated
+    _TABLE,
+    "craftsman_load_dates",
+    "craftsman_id",
+    craftsman_tallies,
+    craftsman_months,
+    Star.dated,
+    details=tallied_details(CUSTOMERS),
 )

@@ -11,7 +11,7 @@ from tallyhouse.model import BIGINT, CRAFTSMEN, CUSTOMERS, DATE, STAMP, TEXT, Ta
 from tallyhouse.operators.constraints import screen
 from tallyhouse.operators.ranking import most_common_with_counts, top_rows
 from tallyhouse.reports.definition import ROW_ID, MonthlyReport
-from tallyhouse.reports.tallies import BY_CATEGORY, monthly_figures, tally
+from tallyhouse.reports.tallies import BY_CATEGORY, monthly_figures, tally, tallied_details
 from tallyhouse.warehouse.star import Star
 
 
@@ -75,7 +75,12 @@ def customer_months(tallies: DataFrame, star: Star) -> DataFrame:
 
 
 CUSTOMER_REPORT = MonthlyReport(
-    REPORT, "load_dates", "customer_id", customer_tallies, customer_months
+    REPORT,
+    "load_dates",
+    "customer_id",
+    customer_tallies,
+    customer_months,
+    details=tallied_details(CRAFTSMEN),
 )
 
 

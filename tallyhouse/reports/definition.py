@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from tallyhouse.model import BIGINT, DATE, TEXT, TIMESTAMP, Table, column
+from tallyhouse.model import BIGINT, DATE, TEXT, TIMESTAMP, MergedTable, Table, column
 from tallyhouse.operators.constraints import screen
 from tallyhouse.operators.frames import stack
 from tallyhouse.reports.tallies import TALLY_FIELDS
@@ -27,6 +27,8 @@ class MonthlyReport:
     rows behind each. An owner's rows must depend on that owner's orders alone; that is what lets a
     refresh leave all other owners as they are.
     ``scope`` drops the orders that the report ignores, so that they trigger no refresh.
+    ``details`` names the dimensions other than the owners', and what ``tally`` reads of them. A
+    refresh then joins them once, both to find the touched owners and to tally their orders.
     """
 
     table: Table
@@ -35,6 +37,7 @@ class MonthlyReport:
     tally: Callable[[Star], DataFrame]
     summarise: Callable[[DataFrame, Star], DataFrame]
     scope: Callable[[Star], Star] = lambda star: star
+    details: Mapping[MergedTable, Sequence[str]] | None = None
 
     @property
     def key(self) -> list[str]:

@@ -36,6 +36,14 @@ def is_changed(since: date, tables: Sequence[MergedTable] = STAR_TABLES) -> Colu
     return reduce(or_, (F.col(stamp_of(table)) > stamp(since) for table in tables))
 
 
+def level_old_stamps(star: Star, since: date) -> Star:
+    """Give all orders loaded by the date the same stamp, which takes no room in a shuffle.
+
+    The same owners are touched, and the latest stamp of each is after the date anyway.
+    """
+    return star.with_orders(star[ORDERS].withColumn(STAMP, F.greatest(STAMP, stamp(since))))
+
+
 def narrow_to_changes(star: Star, since: date) -> Star:
     """Drop unchanged orders from the narrow fact, before any details are joined to it.
 

@@ -18,7 +18,7 @@ from tallyhouse.operators.constraints import check_primary_key
 from tallyhouse.operators.merge import INSERTED, KEPT, UPDATED
 from tallyhouse.operators.numbering import fill_ids
 from tallyhouse.reports.definition import MonthlyReport
-from tallyhouse.reports.delta import touched_owners
+from tallyhouse.reports.delta import level_old_stamps, touched_owners
 from tallyhouse.reports.load_dates import (
     Advance,
     clear_log,
@@ -69,19 +69,29 @@ def refresh(
     if not draft.has(report.table):
         reset(draft, report)
     since = last_load_date(draft, report)
-    touched = draft.write(report.touched, touched_owners(report.scope(star), report.owner, since))
-    advance = measure_advance(touched, since, run_time)
-    day = advance.load_date_with_fact if count_fact_stamps else advance.load_date
-    jobs = [lambda: log_load_date(draft, report, day)]
-    if advance.touched_owners:
-        jobs.append(lambda: recompute(draft, report, star, touched))
-    concurrently(draft.spark, *jobs)
+    with TableScratch(draft.spark, "joined") as scratch:
+        joined = report.scope(star)
+        if report.details:
+            joined = level_old_stamps(joined, since).attach(report.details, scratch.keep)
+        touched = draft.write(report.touched, touched_owners(joined, report.owner, since))
+        advance = measure_advance(touched, since, run_time)
+        day = advance.load_date_with_fact if count_fact_stamps else advance.load_date
+        jobs = [lambda: log_load_date(draft, report, day)]
+        if advance.touched_owners:
+            jobs.append(lambda: recompute(draft, report, star, touched, joined))
+        concurrently(draft.spark, *jobs)
     return advance
 
 
-def recompute(draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame) -> None:
-    """Replace all rows of some owners by what all their orders come to."""
-    history = star.with_orders(star[ORDERS].join(owners, report.owner, "left_semi"))
+def recompute(
+    draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame, joined: Star | None = None
+) -> None:
+    """Replace all rows of some owners by what all their orders come to.
+
+    ``joined`` is the star with the report's details attached, if that is at hand.
+    """
+    joined = joined or star
+    history = joined.with_orders(joined[ORDERS].join(owners, report.owner, "left_semi"))
     rows = report.screened_apart(history, star.busy_owners(report.owner))
     replace_rows(draft, report, rows, owners)
 

@@ -28,6 +28,7 @@ from tallyhouse.model import (
 from tallyhouse.warehouse.star import Star, stamp_of
 
 BY_CATEGORY, BY_DAYS, BY_PARTNER = "category", "days", "partner"
+_PRODUCT_DETAILS = ("product_type", "product_price")
 
 SUM_FIELDS = (
     column("count_order", BIGINT),
@@ -56,6 +57,11 @@ def sums() -> list[Column]:
     ]
 
 
+def tallied_details(partner: MergedTable) -> dict[MergedTable, tuple[str, ...]]:
+    """The dimensions that ``tally`` joins, and what it reads of them beside ids and stamps."""
+    return {partner: (), PRODUCTS: _PRODUCT_DETAILS}
+
+
 def tally(star: Star, owner: str, partner: MergedTable, *, partners_by_month: bool) -> DataFrame:
     """The tallies of a star's orders. Undated orders form a null month.
 
@@ -69,7 +75,7 @@ def tally(star: Star, owner: str, partner: MergedTable, *, partners_by_month: bo
         completion_days().alias("days"),
         F.col(partner.id_column).alias("partner_id"),
         F.greatest(stamp_of(partner), stamp_of(PRODUCTS)).alias("stamp"),
-        *(details := ("product_type", "product_price", "order_status")),
+        *(details := (*_PRODUCT_DETAILS, "order_status")),
     )
     if star.evenly_by == owner:
         orders = orders.repartition(owner)

@@ -41,10 +41,12 @@ class Star:
     """The rows of the four warehouse tables, from a release or from a folder.
 
     ``evenly_by`` names a column by which the orders can be shuffled without swamping a task.
+    ``attached`` lists the dimensions that the orders have been joined to already.
     """
 
     tables: Mapping[Table, DataFrame]
     evenly_by: str | None = None
+    attached: tuple[MergedTable, ...] = ()
 
     @classmethod
     def of(cls, release: Release) -> Star:
@@ -59,7 +61,19 @@ class Star:
         return self.tables[table]
 
     def with_orders(self, orders: DataFrame) -> Star:
-        return Star({**self.tables, ORDERS: orders})
+        return Star({**self.tables, ORDERS: orders}, attached=self.attached)
+
+    def attach(
+        self, details: Mapping[MergedTable, Sequence[str]], keep: Callable[[DataFrame], DataFrame]
+    ) -> Star:
+        """Join some dimensions once and ``keep`` the result, for several passes that count orders.
+
+        The orders lose their own id, and gain each dimension's stamp and the named ``details``.
+        """
+        gained = [name for table, names in details.items() for name in (stamp_of(table), *names)]
+        rows = self.joined(*details).withColumnRenamed(stamp_of(ORDERS), STAMP)
+        orders = keep(rows.select(*ORDERS.columns[1:], *gained))
+        return Star({**self.tables, ORDERS: orders}, attached=tuple(details))
 
     def where(self, condition: Column) -> Star:
         """The same dimensions with only the orders that meet a condition."""
@@ -101,8 +115,9 @@ class Star:
         """
         rows = self[ORDERS].withColumnRenamed(STAMP, stamp_of(ORDERS))
         for dimension in dimensions or (CUSTOMERS, CRAFTSMEN, PRODUCTS):
-            details = self[dimension].withColumnRenamed(STAMP, stamp_of(dimension))
-            rows = rows.join(details, dimension.id_column)
+            if dimension not in self.attached:
+                details = self[dimension].withColumnRenamed(STAMP, stamp_of(dimension))
+                rows = rows.join(details, dimension.id_column)
         return rows
 
     def per_customer(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, write and hold in one task."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS
 from tallyhouse.operators.merge import overwritten
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
+from tallyhouse.reports.delta import level_old_stamps, touched_owners
 from tallyhouse.reports.refresh import with_stored_ids
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.releases import month_slices
@@ -102,3 +104,13 @@ def test_one_shuffle_merges_the_fact_and_slices_its_months(spark, star, configur
     assert final_plan(merged).count("Exchange ") == 1
     assert values(merged) == values(overwritten(stored, candidates, ORDERS, TONIGHT))
     assert star[ORDERS].select(slices).distinct().count() == 7
+
+
+@pytest.mark.parametrize("report", [CUSTOMER_REPORT, CRAFTSMAN_REPORT])
+def test_attached_details_serve_both_passes_of_a_refresh(spark, odd_folder, report):
+    odd, since = Star.read(spark, odd_folder), date(2024, 11, 1)
+    joined = level_old_stamps(odd, since).attach(report.details, lambda x: materialize(x, "joined"))
+    assert "Join" not in final_plan(report.tallied(joined))
+    assert values(report.tallied(joined)) == values(report.tallied(odd))
+    touched = values(touched_owners(odd, report.owner, since))
+    assert touched and values(touched_owners(joined, report.owner, since)) == touched
