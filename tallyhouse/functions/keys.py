@@ -22,6 +22,18 @@ def row_digest(columns: Iterable[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
+def short_digest(columns: Iterable[str]) -> Column:
+    """128 bits of the SHA-256 of the named values, to be shuffled in their place. Never null.
+
+    Each value is hashed byte for byte behind its length, so null and empty text differ too. The
+    chance that any two of ten billion different rows share a digest is below 1 in 10^18.
+    """
+    texts = (f"CAST(`{name}` AS STRING)" for name in columns)
+    framed = ", ".join(f"coalesce(concat(octet_length({x}), ':', {x}), '-')" for x in texts)
+    # Unless Spark can tell that it is never null, a join computes it again to filter out nulls.
+    return F.expr(f"coalesce(unhex(left(sha2(concat({framed}), 256), 32)), X'')")
+
+
 def common_key(dimension: MergedTable) -> Column:
     """Any dimension's merge key as one struct type, or null if the key is incomplete.
 

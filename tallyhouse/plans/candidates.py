@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import complete, row_digest
+from tallyhouse.functions.keys import complete, row_digest, short_digest
 from tallyhouse.functions.status import furthest_state
 from tallyhouse.model import NATURAL_ORDER_KEY, ORDERS, STAGED, MergedTable, Table
 from tallyhouse.warehouse.lookups import resolve_ids
@@ -48,14 +48,18 @@ def order_candidates(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
     return winners.select(*ORDERS.key, *(f"winner.{name}" for name in ORDERS.attributes), "variant")
 
 
-def contested_keys(staged: DataFrame, table: MergedTable) -> DataFrame:
-    """The complete keys for which a winner has to be chosen among the distinct staged rows.
+def contested_keys(rows: DataFrame, table: MergedTable) -> DataFrame:
+    """A digest of each complete key for which a winner has to be chosen. Repeats don't count.
 
-    In a dimension, rivals differ in their attributes. In the fact any two rows are rivals, since
-    even with equal states they may be two orders.
+    In a dimension, rivals differ in their attributes. In the fact any two distinct rows are
+    rivals, since even with equal states they may be two orders.
     """
     if table is ORDERS:
-        key, rivals = NATURAL_ORDER_KEY, staged
+        key, telling = NATURAL_ORDER_KEY, STAGED.columns
     else:
-        key, rivals = table.key, staged.select(*table.key, *table.attributes).distinct()
-    return rivals.where(complete(key)).groupBy(*key).count().where("count > 1")
+        key, telling = table.key, table.attributes
+    rivals = rows.where(complete(key)).select(
+        short_digest(key).alias("key"), short_digest(telling).alias("rival")
+    )
+    compared = rivals.groupBy("key").agg((F.min("rival") != F.max("rival")).alias("contested"))
+    return compared.where("contested").select("key")

@@ -80,9 +80,9 @@ def load_into(
     """
     spark = draft.spark
     draft.ensure(*STAR_TABLES)
-    # Choosing winners absorbs repeated rows, so only a load that counts rivals has to pay for
-    # the wide shuffle that removes them.
-    delivered = delivery.staged() if options.strict else delivery.rows()
+    # Choosing winners and counting rivals both absorb repeated rows, which saves the wide shuffle
+    # that would remove them.
+    delivered = delivery.rows()
     with TableScratch(spark, "load") as scratch:
         rows, merger = concurrently(
             spark, lambda: scratch.keep(delivered), lambda: Merger(draft, run_time, options)

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import session
-from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS
+from tallyhouse.functions.keys import short_digest
+from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED
 from tallyhouse.operators.merge import overwritten
+from tallyhouse.plans.candidates import contested_keys
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.delta import level_old_stamps, touched_owners
@@ -114,3 +116,15 @@ def test_attached_details_serve_both_passes_of_a_refresh(spark, odd_folder, repo
     assert values(report.tallied(joined)) == values(report.tallied(odd))
     touched = values(touched_owners(odd, report.owner, since))
     assert touched and values(touched_owners(joined, report.owner, since)) == touched
+
+
+def test_a_digest_tells_where_values_end_and_which_are_null(spark):
+    pairs = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), ("-", ""), ("1:a", ""), (None, None)]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    assert rows.select(short_digest(["a", "b"])).dropna().distinct().count() == len(pairs)
+
+
+def test_rivals_are_counted_without_removing_repeated_rows_first(spark):
+    other = {"customer_name": "Other"}
+    rows = frame(spark, STAGED, {}, {}, other, other | {"customer_address": None})
+    assert [contested_keys(rows, table).count() for table in (CUSTOMERS, ORDERS)] == [1, 1]
