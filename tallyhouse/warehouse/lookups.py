@@ -1,13 +1,14 @@
-"""Finding dimension rows by their merge keys. Comparison is exact, and null matches nothing."""
+"""Finding dimension rows by their merge keys. Every byte counts, and null matches nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import complete
+from tallyhouse.functions.keys import complete, short_digest
 from tallyhouse.model import CRAFTSMEN, CUSTOMERS, PRODUCTS, MergedTable, Table
 from tallyhouse.operators.frames import lookup_table
 
@@ -28,9 +29,17 @@ def with_survivors(stored: DataFrame, dimension: MergedTable) -> DataFrame:
 def resolve_ids(rows: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Give order rows the warehouse's ids of their product and people, in place of the source's.
 
-    Products go first, so that their long descriptions are shuffled only once.
+    The joins are on digests of the keys, so no text is shuffled unless the caller reads it.
     """
-    for dimension in (PRODUCTS, CUSTOMERS, CRAFTSMEN):
-        ids = smallest_ids(dimensions[dimension], dimension)
-        rows = rows.drop(dimension.id_column).join(ids, list(dimension.key))
+    names = {each: f"{each.entity}_digest" for each in (PRODUCTS, CRAFTSMEN, CUSTOMERS)}
+
+    def digested(keyed: DataFrame, dimension: MergedTable) -> DataFrame:
+        key = dimension.key
+        return keyed.where(complete(key)).withColumn(names[dimension], short_digest(key))
+
+    rows = reduce(digested, names, rows)
+    for dimension, name in names.items():
+        own_id, stored = dimension.id_column, digested(dimensions[dimension], dimension)
+        ids = lookup_table(stored, [name], F.min(own_id).alias(own_id))
+        rows = rows.drop(own_id).join(ids, name).drop(name)
     return rows

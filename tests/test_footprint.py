@@ -12,7 +12,7 @@ from tallyhouse import session
 from tallyhouse.functions.keys import short_digest
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED
 from tallyhouse.operators.merge import overwritten
-from tallyhouse.plans.candidates import contested_keys
+from tallyhouse.plans.candidates import contested_keys, order_candidates
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.delta import level_old_stamps, touched_owners
@@ -128,3 +128,13 @@ def test_rivals_are_counted_without_removing_repeated_rows_first(spark):
     other = {"customer_name": "Other"}
     rows = frame(spark, STAGED, {}, {}, other, other | {"customer_address": None})
     assert [contested_keys(rows, table).count() for table in (CUSTOMERS, ORDERS)] == [1, 1]
+
+
+def test_orders_find_their_ids_without_a_shuffle_by_text(spark, star, configure):
+    configure(AS_IF_LARGE)
+    known = {"product_name": "5", "craftsman_name": "6", "customer_name": "7"}
+    strangers = (known | {"customer_name": name} for name in ("7 ", None))
+    resolved = order_candidates(frame(spark, STAGED, known, *strangers), star.tables)
+    shuffles = [line for line in final_plan(resolved).splitlines() if "Exchange " in line]
+    assert shuffles and not any("_name" in line for line in shuffles)
+    assert values(resolved, "product_id", "craftsman_id", "customer_id") == [(5, 6, 7)]
