@@ -64,10 +64,21 @@ def _actions_since(release: Release, table: MergedTable, since: int) -> DataFram
 
 
 def with_details(orders: DataFrame, release: Release) -> DataFrame:
-    """Fact rows with the columns of their dimension rows, null where such a row is missing."""
-    for dimension in (CRAFTSMEN, CUSTOMERS, PRODUCTS):
-        orders = orders.join(release.read(dimension).drop(STAMP), dimension.id_column, "left")
-    return orders
+    """Fact rows with the columns of their dimension rows, null where such a row is missing.
+
+    Products and craftsmen are joined to their distinct pairs, and those to the orders last. Only
+    the customer's text is then shuffled with each order, and only once.
+    """
+
+    def described(rows: DataFrame, dimension: MergedTable) -> DataFrame:
+        return rows.join(release.read(dimension).drop(STAMP), dimension.id_column, "left")
+
+    pair = [PRODUCTS.id_column, CRAFTSMEN.id_column]
+    offers = described(described(orders.select(pair).distinct(), CRAFTSMEN), PRODUCTS)
+    # Inside structs, two nulls compare as equal: an order that lacks one id keeps the other's row.
+    offer = F.struct(*pair).alias("offer")
+    bought = described(orders, CUSTOMERS).select("*", offer).drop(*pair)
+    return bought.join(offers.select("*", offer), "offer", "left").drop("offer")
 
 
 def orders_in_detail(release: Release, since: int | None = None) -> DataFrame:

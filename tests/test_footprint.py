@@ -18,9 +18,10 @@ from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.delta import level_old_stamps, touched_owners
 from tallyhouse.reports.refresh import with_stored_ids
 from tallyhouse.scratch import materialize
+from tallyhouse.warehouse.audit import with_details
 from tallyhouse.warehouse.releases import month_slices
 from tallyhouse.warehouse.star import Star
-from tests.support import TONIGHT, final_plan, frame, values
+from tests.support import TONIGHT, final_plan, frame, publish_star, values
 from tests.test_scale import AS_IF_LARGE, numbered_rows
 
 
@@ -138,3 +139,18 @@ def test_orders_find_their_ids_without_a_shuffle_by_text(spark, star, configure)
     shuffles = [line for line in final_plan(resolved).splitlines() if "Exchange " in line]
     assert shuffles and not any("_name" in line for line in shuffles)
     assert values(resolved, "product_id", "craftsman_id", "customer_id") == [(5, 6, 7)]
+
+
+def test_orders_get_product_and_craftsman_in_one_join(spark, warehouse, configure):
+    release = publish_star(warehouse)
+    configure(AS_IF_LARGE)
+    orders = frame(spark, ORDERS, {}, {}, {"product_id": None}, {"craftsman_id": 9})
+    detailed = with_details(orders, release)
+    joins = [line for line in final_plan(detailed).splitlines() if "Join" in line]
+    assert "[offer" in joins[0] and "[customer_id" in joins[1]
+    assert values(detailed, "product_name", "craftsman_name", "customer_name") == [
+        (None, "Maker", "Buyer"),
+        ("Mug", None, "Buyer"),
+        ("Mug", "Maker", "Buyer"),
+        ("Mug", "Maker", "Buyer"),
+    ]
