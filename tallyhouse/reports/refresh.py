@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.model import ORDERS, TEXT
@@ -43,8 +43,9 @@ def fill(draft: Draft, report: MonthlyReport, star: Star) -> DataFrame:
     """Reset the report and fill it from a star, logging nothing. Returns all computed rows."""
     reset(draft, report)
     rows = report.screened_apart(star, star.busy_owners(report.owner))
-    new = rows.withColumns({"id": F.lit(None).cast("bigint"), "action": F.lit(INSERTED)})
-    return _store(draft, report, 0, fill_ids(new, "id", 0, report.key))
+    with TableScratch(draft.spark, "fill") as scratch:
+        new = with_new_ids(scratch.keep(rows), 0, report)
+        return _store(draft, report, 0, new.withColumn("action", F.lit(INSERTED)))
 
 
 def build(draft: Draft, report: MonthlyReport, star: Star, run_time: datetime) -> date:
@@ -114,7 +115,7 @@ def replace_rows(
         )
         pieces = {
             UPDATED: rows.where(F.isnotnull("id")),
-            INSERTED: fill_ids(rows.where(F.isnull("id")), "id", last_id, report.key),
+            INSERTED: with_new_ids(rows.where(F.isnull("id")), last_id, report),
         }
         if owners is not None:
             pieces[KEPT] = earlier.join(owners, report.owner, "left_anti")
@@ -133,6 +134,20 @@ def with_stored_ids(screened: DataFrame, stored: DataFrame, report: MonthlyRepor
     return listed.withColumn("id", F.explode_outer(own["id"])).drop("months")
 
 
+def with_new_ids(rows: DataFrame, last_id: int, report: MonthlyReport) -> DataFrame:
+    """Give each row an ``id`` above ``last_id``. They are read twice, so write them first.
+
+    Numbering scatters what it numbers, so it gets only the keys. An owner's wide rows stay side by
+    side, where the details that they repeat take next to no room, in a shuffle or in a file.
+    """
+    owner, keys = report.owner, rows.select(*report.key, F.lit(None).cast("bigint").alias("id"))
+    numbered = fill_ids(keys, "id", last_id, report.key).repartition(owner)
+    ids = F.sort_array(F.collect_list(F.struct("report_period", "id")))["id"].alias("ids")
+    place = F.row_number().over(Window.partitionBy(owner).orderBy("report_period"))
+    listed = rows.withColumn("place", place).join(numbered.groupBy(owner).agg(ids), owner)
+    return listed.withColumn("id", F.element_at("ids", F.col("place"))).drop("ids", "place")
+
+
 def _store(draft: Draft, report: MonthlyReport, last_id: int, *pieces: DataFrame) -> DataFrame:
     """Write screened rows in one pass: those that fit as the report, the others aside.
 

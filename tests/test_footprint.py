@@ -12,11 +12,12 @@ from tallyhouse import session
 from tallyhouse.functions.keys import short_digest
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED
 from tallyhouse.operators.merge import overwritten
+from tallyhouse.operators.numbering import fill_ids
 from tallyhouse.plans.candidates import contested_keys, order_candidates
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.delta import level_old_stamps, touched_owners
-from tallyhouse.reports.refresh import with_stored_ids
+from tallyhouse.reports.refresh import with_new_ids, with_stored_ids
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.audit import with_details
 from tallyhouse.warehouse.releases import month_slices
@@ -154,3 +155,14 @@ def test_orders_get_product_and_craftsman_in_one_join(spark, warehouse, configur
         ("Mug", "Maker", "Buyer"),
         ("Mug", "Maker", "Buyer"),
     ]
+
+
+def test_numbering_keeps_an_owners_rows_together(spark, configure):
+    configure(AS_IF_LARGE)
+    keys = [(owner, month) for owner in range(200) for month in ("b", None, "a", "b")]
+    rows = spark.createDataFrame(keys, "customer_id bigint, report_period string")
+    numbered = with_new_ids(rows, 40, CUSTOMER_REPORT)
+    tasks = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.customer_id, row.task) for row in tasks}) == 200
+    blank = rows.withColumn("id", F.lit(None).cast("bigint"))
+    assert values(numbered) == values(fill_ids(blank, "id", 40, CUSTOMER_REPORT.key))
