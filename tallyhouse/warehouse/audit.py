@@ -18,6 +18,7 @@ from tallyhouse.model import (
 )
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.merge import INSERTED, KEPT, UPDATED, audited_schema
+from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.releases import Release
 
 
@@ -81,10 +82,18 @@ def with_details(orders: DataFrame, release: Release) -> DataFrame:
     return bought.join(offers.select("*", offer), "offer", "left").drop("offer")
 
 
-def orders_in_detail(release: Release, since: int | None = None) -> DataFrame:
-    """Every order as ``with_actions`` gives it, its three references spelled out as details."""
+def orders_in_detail(
+    release: Release, since: int | None = None, *, written_only: bool = False
+) -> DataFrame:
+    """Every order as ``with_actions`` gives it, its three references spelled out as details.
+
+    With ``written_only`` the kept orders are left out, before any details are looked up.
+    """
     details = [name for name in STAGED.columns if not name.endswith("_id")]
-    orders = with_details(with_actions(release, ORDERS, since), release)
+    orders = with_actions(release, ORDERS, since)
+    if written_only:
+        orders = materialize(orders.where(F.col("action") != KEPT), "written")
+    orders = with_details(orders, release)
     return orders.select("order_id", "stored_id", *details, STAMP, "action")
 
 

@@ -14,12 +14,13 @@ from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED
 from tallyhouse.operators.merge import overwritten
 from tallyhouse.operators.numbering import fill_ids
 from tallyhouse.plans.candidates import contested_keys, order_candidates
+from tallyhouse.plans.load import load_table
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.delta import level_old_stamps, touched_owners
 from tallyhouse.reports.refresh import with_new_ids, with_stored_ids
 from tallyhouse.scratch import materialize
-from tallyhouse.warehouse.audit import with_details
+from tallyhouse.warehouse.audit import orders_in_detail, with_details
 from tallyhouse.warehouse.releases import month_slices
 from tallyhouse.warehouse.star import Star
 from tests.support import TONIGHT, final_plan, frame, publish_star, values
@@ -166,3 +167,12 @@ def test_numbering_keeps_an_owners_rows_together(spark, configure):
     assert len({(row.customer_id, row.task) for row in tasks}) == 200
     blank = rows.withColumn("id", F.lit(None).cast("bigint"))
     assert values(numbered) == values(fill_ids(blank, "id", 40, CUSTOMER_REPORT.key))
+
+
+def test_no_details_are_looked_up_for_kept_orders(spark, warehouse):
+    before = publish_star(warehouse, orders=[{}, {"product_id": 2}]).number
+    candidates = frame(spark, ORDERS, {}).select(*ORDERS.key, *ORDERS.attributes)
+    release = load_table(warehouse, ORDERS, candidates, TONIGHT)
+    written = orders_in_detail(release, before, written_only=True)
+    assert values(written, "order_id", "product_name", "action") == [(1, "Mug", "updated")]
+    assert not set(written.inputFiles()) & set(release.read(ORDERS).inputFiles())
