@@ -8,17 +8,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+def differences(
+    before: DataFrame, after: DataFrame, key: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
     """The rows that differ between two states of a table with a unique, non-null key.
 
     ``change`` is ``added``, ``removed`` or ``updated``. The values are the new ones, or the old
     ones of a removed row. ``changed_columns`` names what differs in an updated row.
+
+    ``among`` lists, once each, the values of some key columns for which rows are to be compared.
+    One shuffle of the two states serves both to choose those rows and to pair them.
     """
     values = [name for name in after.columns if name not in key]
     old, new = F.col("old"), F.col("new")
-    paired = before.select(*key, F.struct(*values).alias("old")).join(
-        after.select(*key, F.struct(*values).alias("new")), list(key), "full"
+    both = before.select(*key, F.struct(*values).alias("old")).unionByName(
+        after.select(*key, F.struct(*values).alias("new")), allowMissingColumns=True
     )
+    if among is not None:
+        # A semi join would be pushed below the union, which would then be shuffled again.
+        both = both.join(among, among.columns)
+    sides = both.groupBy(*key).agg(*(F.collect_list(side).alias(side) for side in ("old", "new")))
+    paired = sides.withColumn("old", F.explode_outer(old)).withColumn("new", F.explode_outer(new))
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(values))
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("updated")
     described = paired.where(~old.eqNullSafe(new)).select(

@@ -26,7 +26,7 @@ from tallyhouse.reports.load_dates import (
     log_load_date,
     measure_advance,
 )
-from tallyhouse.scratch import TableScratch
+from tallyhouse.scratch import TableScratch, materialize
 from tallyhouse.session import concurrently
 from tallyhouse.warehouse.releases import Draft, Release
 from tallyhouse.warehouse.star import Star
@@ -174,14 +174,14 @@ def changed_rows(release: Release, report: MonthlyReport) -> DataFrame:
     previous = release.warehouse.release(release.number - 1)
     after = release.read(report.table)
     before = previous.read(report.table) if previous.has(report.table) else after.where("false")
+    owners = None
     if release.own_parts(report.touched):
-        owners = release.read(report.touched).select(owner)
-        before, after = (rows.join(owners, owner, "left_semi") for rows in (before, after))
+        owners = materialize(release.read(report.touched).select(owner).distinct(), "owners")
     known = before.select(owner, F.lit(True).alias("known")).distinct()
     added = F.when(F.col("known"), "new_month").otherwise(f"new_{owner.removesuffix('_id')}")
     change = F.when(F.col("change") == "added", added).otherwise(F.col("change"))
     return (
-        differences(before, after.drop("id"), report.key)
+        differences(before, after.drop("id"), report.key, owners)
         .join(known, owner, "left")
         .select(*report.table.columns[1:], change.alias("change"), "changed_columns")
     )

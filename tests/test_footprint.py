@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import session
 from tallyhouse.functions.keys import short_digest
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED
+from tallyhouse.operators.changes import differences
 from tallyhouse.operators.merge import overwritten
 from tallyhouse.operators.numbering import fill_ids
 from tallyhouse.plans.candidates import contested_keys, order_candidates
@@ -176,3 +177,18 @@ def test_no_details_are_looked_up_for_kept_orders(spark, warehouse):
     written = orders_in_detail(release, before, written_only=True)
     assert values(written, "order_id", "product_name", "action") == [(1, "Mug", "updated")]
     assert not set(written.inputFiles()) & set(release.read(ORDERS).inputFiles())
+
+
+def test_one_shuffle_chooses_and_pairs_the_rows_to_compare(spark, configure):
+    configure(AS_IF_LARGE)
+    schema = "owner bigint, month string, total int"
+    before = spark.createDataFrame([(1, "a", 1), (1, "b", None), (1, "c", 3), (2, "a", 4)], schema)
+    after = spark.createDataFrame([(1, "a", None), (1, "b", None), (1, "d", 5)], schema)
+    changed = differences(before, after, ["owner", "month"], spark.range(2).toDF("owner"))
+    shuffles = [line for line in final_plan(changed).splitlines() if "Exchange " in line]
+    assert shuffles and not any("month" in line for line in shuffles)
+    assert values(changed) == [
+        (1, "a", None, "updated", "total"),
+        (1, "c", 3, "removed", None),
+        (1, "d", 5, "added", None),
+    ]
