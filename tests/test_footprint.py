@@ -15,13 +15,16 @@ from tallyhouse.operators.changes import differences
 from tallyhouse.operators.merge import overwritten
 from tallyhouse.operators.numbering import fill_ids
 from tallyhouse.plans.candidates import contested_keys, order_candidates
+from tallyhouse.plans.exports import REPORT_EXPORT, export_report
 from tallyhouse.plans.load import load_table
+from tallyhouse.plans.reporting import build_report
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
-from tallyhouse.reports.customer import CUSTOMER_REPORT
+from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
 from tallyhouse.reports.delta import level_old_stamps, touched_owners
 from tallyhouse.reports.refresh import with_new_ids, with_stored_ids
 from tallyhouse.scratch import materialize
 from tallyhouse.warehouse.audit import orders_in_detail, with_details
+from tallyhouse.warehouse.catalog import publish_table
 from tallyhouse.warehouse.releases import month_slices
 from tallyhouse.warehouse.star import Star
 from tests.support import TONIGHT, final_plan, frame, publish_star, values
@@ -192,3 +195,13 @@ def test_one_shuffle_chooses_and_pairs_the_rows_to_compare(spark, configure):
         (1, "c", 3, "removed", None),
         (1, "d", 5, "added", None),
     ]
+
+
+def test_a_larger_report_is_exported_by_more_tasks(spark, warehouse, configure, monkeypatch):
+    publish_star(warehouse, orders=[{}])
+    row = build_report(warehouse, TONIGHT).read(REPORT).drop("customer_id")
+    report = publish_table(warehouse, REPORT, spark.range(2000).toDF("customer_id").crossJoin(row))
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"})
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_PARTITION", session.estimated_bytes(report) // 20)
+    assert len(export_report(warehouse).read(REPORT_EXPORT).inputFiles()) == 20
