@@ -15,7 +15,7 @@ from tallyhouse.quality.identity import PLACEHOLDER_BIRTHDAY, identity_groups
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
 from tallyhouse.reports.load_dates import check_stamp
 from tallyhouse.scratch import materialize
-from tallyhouse.session import for_each
+from tallyhouse.session import for_each, small_tasks
 from tallyhouse.warehouse.releases import Draft, Warehouse
 from tallyhouse.warehouse.star import Star
 
@@ -49,7 +49,8 @@ def erase_inactive(warehouse: Warehouse, before: date, run_time: datetime) -> Da
 def erase_in(draft: Draft, before: date, run_time: datetime) -> DataFrame:
     """Do the work of ``erase_inactive`` within a draft."""
     check_stamp(draft, run_time)
-    erased = materialize(inactive_customers(Star.of(draft), before), "erased")
+    with small_tasks(draft.read(ORDERS)):
+        erased = materialize(inactive_customers(Star.of(draft), before), "erased")
     concerned, label = F.isnotnull("concerned"), F.concat(F.lit("erased-"), "customer_id")
 
     def rewrite(table: Table) -> None:

@@ -14,6 +14,7 @@ from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED
 from tallyhouse.operators.changes import differences
 from tallyhouse.operators.merge import overwritten
 from tallyhouse.operators.numbering import fill_ids
+from tallyhouse.plans import erasure
 from tallyhouse.plans.candidates import contested_keys, order_candidates
 from tallyhouse.plans.exports import REPORT_EXPORT, export_report
 from tallyhouse.plans.load import load_table
@@ -205,3 +206,22 @@ def test_a_larger_report_is_exported_by_more_tasks(spark, warehouse, configure,
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"})
     monkeypatch.setattr(session, "_FILE_BYTES_PER_PARTITION", session.estimated_bytes(report) // 20)
     assert len(export_report(warehouse).read(REPORT_EXPORT).inputFiles()) == 20
+
+
+def noting_split_sizes(module, monkeypatch):
+    """A list that gets the size of a file split whenever the module computes an interim result."""
+    sizes = []
+
+    def noted(rows, label):
+        sizes.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(module, "materialize", noted)
+    return sizes
+
+
+def test_inactive_customers_are_found_in_small_tasks(warehouse, monkeypatch):
+    publish_star(warehouse, orders=[{"order_status": "done"}])
+    sizes = noting_split_sizes(erasure, monkeypatch)
+    assert values(erasure.erase_inactive(warehouse, TONIGHT.date(), TONIGHT), "customer_id") == [1]
+    assert sizes == [str(8 << 20)]
