@@ -14,6 +14,8 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.plans.reporting import build_report
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.definition import MonthlyReport
+from tallyhouse.scratch import materialize
+from tallyhouse.session import small_tasks
 from tallyhouse.warehouse.catalog import trial_warehouse
 from tallyhouse.warehouse.releases import Release
 from tallyhouse.warehouse.star import Star
@@ -45,13 +47,15 @@ def order_coverage(release: Release, report: MonthlyReport = CUSTOMER_REPORT) ->
     stored, found, reported, rejected = (
         F.sum(F.when(F.col("tally") == name, F.col("count_order")).otherwise(0)) for name in tallies
     )
-    return rows.groupBy("report_period").agg(
+    months = rows.groupBy("report_period").agg(
         stored.alias("stored_orders"),
         reported.alias("reported_orders"),
         rejected.alias("rejected_orders"),
         (stored - found).alias("orphaned_orders"),
         (found - reported - rejected).alias("unaccounted_orders"),
     )
+    with small_tasks(months):
+        return materialize(months, "coverage")
 
 
 def report_order_coverage(

@@ -19,6 +19,7 @@ from tallyhouse.plans.candidates import contested_keys, order_candidates
 from tallyhouse.plans.exports import REPORT_EXPORT, export_report
 from tallyhouse.plans.load import load_table
 from tallyhouse.plans.reporting import build_report
+from tallyhouse.quality import coverage
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT, REPORT
 from tallyhouse.reports.delta import level_old_stamps, touched_owners
@@ -225,3 +226,11 @@ def test_inactive_customers_are_found_in_small_tasks(warehouse, monkeypatch):
     sizes = noting_split_sizes(erasure, monkeypatch)
     assert values(erasure.erase_inactive(warehouse, TONIGHT.date(), TONIGHT), "customer_id") == [1]
     assert sizes == [str(8 << 20)]
+
+
+def test_orders_are_accounted_for_in_small_tasks(warehouse, monkeypatch):
+    publish_star(warehouse, orders=[{}, {"product_id": 9}])
+    sizes = noting_split_sizes(coverage, monkeypatch)
+    months = coverage.order_coverage(build_report(warehouse, TONIGHT))
+    assert values(months) == [("2024-03", 2, 1, 0, 1, 0)]
+    assert sizes == [str(8 << 20)]
