@@ -28,7 +28,8 @@ class MonthlyReport:
     refresh leave all other owners as they are.
     ``scope`` drops the orders that the report ignores, so that they trigger no refresh.
     ``details`` names the dimensions other than the owners', and what ``tally`` reads of them. A
-    refresh then joins them once, both to find the touched owners and to tally their orders.
+    first refresh then joins them once, both to find the touched owners and to tally their orders.
+    Later ones don't join the owners' history to a dimension of which nothing is read.
     """
 
     table: Table

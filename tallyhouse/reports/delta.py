@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ from tallyhouse.model import (
     STAR_TABLES,
     MergedTable,
 )
+from tallyhouse.operators.id_sets import IdSet, Keep
 from tallyhouse.scratch import materialize
 from tallyhouse.session import for_each
 from tallyhouse.warehouse.star import Star, stamp_of
@@ -44,7 +45,9 @@ def level_old_stamps(star: Star, since: date) -> Star:
     return star.with_orders(star[ORDERS].withColumn(STAMP, F.greatest(STAMP, stamp(since))))
 
 
-def narrow_to_changes(star: Star, since: date) -> Star:
+def narrow_to_changes(
+    star: Star, since: date, keep: Keep = partial(materialize, label="changed")
+) -> Star:
     """Drop unchanged orders from the narrow fact, before any details are joined to it.
 
     The condition spans four tables, so Spark can't push it down. The changed dimension ids are
@@ -52,13 +55,13 @@ def narrow_to_changes(star: Star, since: date) -> Star:
     """
     orders, recent = star[ORDERS], F.col(STAMP) > stamp(since)
 
-    def changed_ids(dimension: MergedTable) -> DataFrame:
-        return materialize(star[dimension].where(recent).select(dimension.id_column), "changed")
+    def changed_ids(dimension: MergedTable) -> IdSet:
+        return IdSet.of(star[dimension].where(recent), dimension.id_column, keep)
 
     for dimension, ids in for_each(orders.sparkSession, changed_ids, DIMENSIONS).items():
         flag = f"changed_{dimension.entity}"
-        orders = orders.join(ids.withColumn(flag, F.lit(True)), dimension.id_column, "left")
-        recent |= F.isnotnull(flag)
+        orders = ids.flagged(orders, flag)
+        recent |= F.col(flag)
     return star.with_orders(orders.where(recent).select(ORDERS.columns))
 
 
@@ -105,7 +108,7 @@ def _changes_by_owner(star: Star, owner: str, since: date) -> DataFrame:
 def touched_owners(star: Star, owner: str, since: date) -> DataFrame:
     """Per customer or craftsman with changed orders: how many, and their latest stamps.
 
-    Only ids and stamps are joined, in two joins, so narrowing first would save nothing.
+    Unchanged orders don't bear on the result, so the star may come from ``narrow_to_changes``.
     """
     changes = _changes_by_owner(star, owner, since)
     return changes.select(owner, "changed_orders", "dimension_stamp", "latest_stamp")

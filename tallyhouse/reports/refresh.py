@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from tallyhouse.model import ORDERS, TEXT
 from tallyhouse.operators.changes import differences
 from tallyhouse.operators.constraints import check_primary_key
+from tallyhouse.operators.id_sets import IdSet
 from tallyhouse.operators.merge import INSERTED, KEPT, UPDATED
 from tallyhouse.operators.numbering import fill_ids
 from tallyhouse.reports.definition import MonthlyReport
-from tallyhouse.reports.delta import level_old_stamps, touched_owners
+from tallyhouse.reports.delta import level_old_stamps, narrow_to_changes, touched_owners
 from tallyhouse.reports.load_dates import (
+    BEGINNING,
     Advance,
     clear_log,
     last_load_date,
@@ -71,34 +73,39 @@ def refresh(
         reset(draft, report)
     since = last_load_date(draft, report)
     with TableScratch(draft.spark, "joined") as scratch:
-        joined = report.scope(star)
-        if report.details:
-            joined = level_old_stamps(joined, since).attach(report.details, scratch.keep)
-        touched = draft.write(report.touched, touched_owners(joined, report.owner, since))
+        scoped = level_old_stamps(report.scope(star), since)
+        if report.details and since == BEGINNING:
+            # Every order is new, so one join serves to find the owners and to recompute them.
+            star = changed = scoped.attach(report.details, scratch.keep)
+        else:
+            changed = narrow_to_changes(scoped, since, scratch.keep)
+        touched = draft.write(report.touched, touched_owners(changed, report.owner, since))
         advance = measure_advance(touched, since, run_time)
         day = advance.load_date_with_fact if count_fact_stamps else advance.load_date
         jobs = [lambda: log_load_date(draft, report, day)]
         if advance.touched_owners:
-            jobs.append(lambda: recompute(draft, report, star, touched, joined))
+            jobs.append(lambda: recompute(draft, report, star, touched))
         concurrently(draft.spark, *jobs)
     return advance
 
 
-def recompute(
-    draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame, joined: Star | None = None
-) -> None:
+def recompute(draft: Draft, report: MonthlyReport, star: Star, owners: DataFrame) -> None:
     """Replace all rows of some owners by what all their orders come to.
 
-    ``joined`` is the star with the report's details attached, if that is at hand.
+    Everybody else's orders, details and report rows are set aside before anything is shuffled.
     """
-    joined = joined or star
-    history = joined.with_orders(joined[ORDERS].join(owners, report.owner, "left_semi"))
-    rows = report.screened_apart(history, star.busy_owners(report.owner))
-    replace_rows(draft, report, rows, owners)
+    with TableScratch(draft.spark, "owners") as scratch:
+        chosen, checked, busy = concurrently(
+            draft.spark,
+            lambda: IdSet.of(owners, report.owner, scratch.keep),
+            lambda: star.checked(report.details or {}, scratch.keep),
+            lambda: star.busy_owners(report.owner),
+        )
+        replace_rows(draft, report, report.screened_apart(checked.owned_by(chosen), busy), chosen)
 
 
 def replace_rows(
-    draft: Draft, report: MonthlyReport, screened: DataFrame, owners: DataFrame | None = None
+    draft: Draft, report: MonthlyReport, screened: DataFrame, owners: IdSet | None = None
 ) -> None:
     """Put screened rows in place of those of some owners, or of all.
 
@@ -106,7 +113,7 @@ def replace_rows(
     """
     stored = draft.read(report.table)
     earlier = stored.unionByName(draft.read(report.rejected), allowMissingColumns=True)
-    matched = with_stored_ids(screened, stored, report)
+    matched = with_stored_ids(screened, owners.members(stored) if owners else stored, report)
     with TableScratch(draft.spark, "refresh") as scratch:
         rows, last_id = concurrently(
             draft.spark,
@@ -118,7 +125,7 @@ def replace_rows(
             INSERTED: with_new_ids(rows.where(F.isnull("id")), last_id, report),
         }
         if owners is not None:
-            pieces[KEPT] = earlier.join(owners, report.owner, "left_anti")
+            pieces[KEPT] = owners.others(earlier)
         labelled = (piece.withColumn("action", F.lit(action)) for action, piece in pieces.items())
         _store(draft, report, last_id, *labelled)
 

@@ -28,6 +28,7 @@ from tallyhouse.model import (
     column,
 )
 from tallyhouse.operators.frames import empty, lookup_table
+from tallyhouse.operators.id_sets import IdSet, Keep
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.definition import MonthlyReport
 from tallyhouse.reports.refresh import replace_rows, reset
@@ -77,7 +78,7 @@ def start_report(
         paths = sorted(part.path for table in tables for part in draft.stored(table).parts)
         return sha256("\n".join(paths).encode()).hexdigest()
 
-    def add(draft: Draft, added: DataFrame, replaced: DataFrame) -> None:
+    def add(draft: Draft, added: DataFrame, replaced: DataFrame, keep: Keep) -> None:
         star, owners = Star.of(draft), lookup_table(added.union(replaced), [owner])
         parts = draft.parts_holding(report.tallies, owners)
         stored = draft.read_parts(parts, report.tallies.schema)
@@ -86,7 +87,7 @@ def start_report(
         others = stored.join(owners, owner, "left_anti")
         pieces = (own.withColumn("own", F.lit(True)), others.withColumn("own", F.lit(False)))
         tallies = draft.write(report.tallies, *pieces, replacing=parts).where("own")
-        replace_rows(draft, report, report.screened(star, tallies), owners)
+        replace_rows(draft, report, report.screened(star, tallies), IdSet.of(owners, owner, keep))
 
     def update(draft: Draft, batch: DataFrame) -> None:
         is_current = draft.marks.get(mark) == state_of(draft)
@@ -95,7 +96,7 @@ def start_report(
         with TableScratch(draft.spark, "batch") as scratch:
             added, replaced = _upsert(draft, ORDERS, batch, scratch)
             if is_current:
-                add(draft, added, replaced)
+                add(draft, added, replaced, scratch.keep)
             else:
                 tallies = draft.write(report.tallies, report.tallied(Star.of(draft)))
                 replace_rows(draft, report, report.screened(Star.of(draft), tallies))

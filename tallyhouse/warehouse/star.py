@@ -19,10 +19,12 @@ from tallyhouse.model import (
     PRODUCTS,
     STAMP,
     STAR_TABLES,
+    TIMESTAMP,
     MergedTable,
     Table,
 )
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.id_sets import IdSet, Keep
 from tallyhouse.session import small_tasks
 from tallyhouse.sources.parquet import read_tables
 from tallyhouse.warehouse.releases import Release
@@ -63,9 +65,7 @@ class Star:
     def with_orders(self, orders: DataFrame) -> Star:
         return Star({**self.tables, ORDERS: orders}, attached=self.attached)
 
-    def attach(
-        self, details: Mapping[MergedTable, Sequence[str]], keep: Callable[[DataFrame], DataFrame]
-    ) -> Star:
+    def attach(self, details: Mapping[MergedTable, Sequence[str]], keep: Keep) -> Star:
         """Join some dimensions once and ``keep`` the result, for several passes that count orders.
 
         The orders lose their own id, and gain each dimension's stamp and the named ``details``.
@@ -75,6 +75,29 @@ class Star:
         orders = keep(rows.select(*ORDERS.columns[1:], *gained))
         return Star({**self.tables, ORDERS: orders}, attached=tuple(details))
 
+    def checked(self, details: Mapping[MergedTable, Sequence[str]], keep: Keep) -> Star:
+        """Spare a job that reads no stamps its joins to the dimensions without ``details``.
+
+        Orders that lack a row there drop out all the same, but that row's stamp is left null.
+        A dimension that repeats an id is still joined, since that repeats its orders.
+        """
+        bare = [each for each, names in details.items() if not names and each not in self.attached]
+        orders, attached, unread = self[ORDERS], self.attached, F.lit(None).cast(TIMESTAMP)
+        for dimension in bare:
+            known = IdSet.of(self[dimension], dimension.id_column, keep)
+            if not known.had_repeats():
+                orders = known.members(orders).withColumn(stamp_of(dimension), unread)
+                attached += (dimension,)
+        return Star({**self.tables, ORDERS: orders}, attached=attached)
+
+    def owned_by(self, owners: IdSet) -> Star:
+        """Only some customers or craftsmen, with all their orders."""
+        tables = {
+            table: owners.members(rows) if owners.column in table.columns else rows
+            for table, rows in self.tables.items()
+        }
+        return replace(self, tables=tables)
+
     def where(self, condition: Column) -> Star:
         """The same dimensions with only the orders that meet a condition."""
         return replace(self, tables={**self.tables, ORDERS: self[ORDERS].where(condition)})

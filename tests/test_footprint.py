@@ -127,6 +127,15 @@ def test_attached_details_serve_both_passes_of_a_refresh(spark, odd_folder, repo
     assert touched and values(touched_owners(joined, report.owner, since)) == touched
 
 
+@pytest.mark.parametrize("repeated", ["false", "customer_id = 0"])
+def test_checking_partners_counts_the_same_orders_as_joining_them(star, repeated):
+    known = star[CUSTOMERS].where("customer_id % 7 != 1")
+    gappy = Star({**star.tables, CUSTOMERS: known.union(known.where(repeated))})
+    checked = gappy.checked(CRAFTSMAN_REPORT.details, lambda x: materialize(x, "known"))
+    lean, full = (CRAFTSMAN_REPORT.tallied(x).drop("dimension_stamp") for x in (checked, gappy))
+    assert values(lean) == values(full)
+
+
 def test_a_digest_tells_where_values_end_and_which_are_null(spark):
     pairs = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), ("-", ""), ("1:a", ""), (None, None)]
     rows = spark.createDataFrame(pairs, "a string, b string")
