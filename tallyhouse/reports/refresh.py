@@ -41,18 +41,27 @@ def reset(draft: Draft, report: MonthlyReport) -> None:
     clear_log(draft, report)
 
 
-def fill(draft: Draft, report: MonthlyReport, star: Star) -> DataFrame:
-    """Reset the report and fill it from a star, logging nothing. Returns all computed rows."""
+def fill(draft: Draft, report: MonthlyReport, star: Star, *, stamped: bool = False) -> DataFrame:
+    """Reset the report and fill it from a star, logging nothing. Returns all computed rows.
+
+    Only ``stamped`` rows have their ``dimension_stamp``, which takes one more join of the orders.
+    """
     reset(draft, report)
-    rows = report.screened_apart(star, star.busy_owners(report.owner))
+    busy = star.busy_owners(report.owner)
     with TableScratch(draft.spark, "fill") as scratch:
+        if stamped:
+            rows = report.screened_apart(star, busy)
+        else:
+            checked = star.checked(report.details or {}, scratch.keep)
+            rows = report.screened_apart(checked, busy).drop("dimension_stamp")
         new = with_new_ids(scratch.keep(rows), 0, report)
         return _store(draft, report, 0, new.withColumn("action", F.lit(INSERTED)))
 
 
 def build(draft: Draft, report: MonthlyReport, star: Star, run_time: datetime) -> date:
     """Create the report from scratch, and log and return its first load date."""
-    latest = fill(draft, report, star).agg(F.max("dimension_stamp").cast("date")).first()[0]
+    rows = fill(draft, report, star, stamped=True)
+    latest = rows.agg(F.max("dimension_stamp").cast("date")).first()[0]
     log_load_date(draft, report, day := latest or run_time.date())
     return day
 

@@ -9,6 +9,7 @@ from tallyhouse import scratch
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAMP
 from tallyhouse.operators.id_sets import IdSet
 from tallyhouse.plans.reporting import refresh_report, rewind_report
+from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.refresh import rows_with_actions
 from tallyhouse.warehouse import releases
@@ -88,3 +89,13 @@ def test_a_refresh_shuffles_only_what_belongs_to_the_touched_owners(stocked, lar
     assert large_shuffles(refresh_report, stocked, TONIGHT) <= 4
     rows = rows_with_actions(stocked.latest(), CUSTOMER_REPORT)
     assert values(rows.groupBy("action").count()) == [("kept", ROWS - 1), ("updated", 1)]
+
+
+def test_a_past_craftsman_report_drops_orphans_without_joining_customers(stocked, large_shuffles):
+    draft = stocked.begin()
+    draft.write(CUSTOMERS, draft.read(CUSTOMERS).where("customer_id != 5"))
+    draft.publish()
+    # Products and craftsmen, the orders by each of the two, and three to number the rows.
+    assert large_shuffles(rewind_report, stocked, SINCE, CRAFTSMAN_REPORT) == 7
+    reported = values(stocked.latest().read(CRAFTSMAN_REPORT.table), "craftsman_id")
+    assert sorted(reported) == [n for n in range(ROWS) if n != 5]
