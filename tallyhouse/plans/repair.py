@@ -23,6 +23,7 @@ from tallyhouse.model import (
     MergedTable,
 )
 from tallyhouse.operators.frames import absent_from, stack
+from tallyhouse.operators.id_sets import IdSet
 from tallyhouse.operators.merge import KEPT, UPDATED
 from tallyhouse.plans.load import last_ids
 from tallyhouse.plans.reporting import REPORTS
@@ -30,7 +31,7 @@ from tallyhouse.quality.identity import PLACEHOLDER_BIRTHDAY
 from tallyhouse.reports.load_dates import check_stamp
 from tallyhouse.reports.refresh import recompute, refresh
 from tallyhouse.scratch import Scratch, materialize
-from tallyhouse.session import concurrently, for_each
+from tallyhouse.session import concurrently, for_each, small_tasks
 from tallyhouse.warehouse.lookups import with_survivors
 from tallyhouse.warehouse.releases import Warehouse
 from tallyhouse.warehouse.star import Star
@@ -105,24 +106,36 @@ def repair_orphans(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """
     spark, draft = warehouse.spark, warehouse.begin()
     check_stamp(draft, run_time)
-    star = Star.of(draft)
+    orphans = _orphans(Star.of(draft))
 
-    def add_placeholders(dimension: MergedTable) -> DataFrame:
+    def add_placeholders(dimension: MergedTable) -> None:
         own_id = dimension.id_column
-        gone = star[ORDERS].select(own_id).distinct().join(star[dimension], own_id, "left_anti")
+        gone = orphans.where(~F.col(dimension.entity)).select(own_id).distinct()
         values = {field.name: _unknown(field) for field in dimension.fields[1:]}
         values |= {dimension.key[0]: F.concat(F.lit("unknown-"), own_id), STAMP: stamp(run_time)}
-        return draft.append(dimension, gone.withColumns(values))
+        draft.append(dimension, gone.withColumns(values))
 
-    orders = star[ORDERS]
-    for dimension, added in for_each(spark, add_placeholders, DIMENSIONS).items():
-        named = added.select(dimension.id_column, F.lit(dimension.entity).alias(dimension.entity))
-        orders = orders.join(named, dimension.id_column, "left")
+    for_each(spark, add_placeholders, DIMENSIONS)
     stored = [report for report in REPORTS.values() if draft.has(report.table)]
     for_each(spark, lambda report: refresh(draft, report, Star.of(draft), run_time), stored)
     draft.publish()
-    missing = F.concat_ws(",", *(dimension.entity for dimension in DIMENSIONS))
-    return orders.select(*ORDERS.columns, missing.alias("missing")).where("missing != ''")
+    missing = F.concat_ws(",", *(F.when(~F.col(each.entity), each.entity) for each in DIMENSIONS))
+    return orphans.select(*ORDERS.columns, missing.alias("missing"))
+
+
+def _orphans(star: Star) -> DataFrame:
+    """The orders that lack a dimension row, written. A column per entity tells which they have."""
+    orders = star[ORDERS]
+    with Scratch(orders.sparkSession, "known") as scratch:
+
+        def known_ids(dimension: MergedTable) -> IdSet:
+            return IdSet.of(star[dimension], dimension.id_column, scratch.keep)
+
+        for dimension, ids in for_each(orders.sparkSession, known_ids, DIMENSIONS).items():
+            orders = ids.flagged(orders, dimension.entity)
+        lacking = orders.where(~F.least(*(dimension.entity for dimension in DIMENSIONS)))
+        with small_tasks(lacking):
+            return materialize(lacking, "orphans")
 
 
 def _unknown(field: StructField) -> Column:

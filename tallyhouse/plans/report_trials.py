@@ -24,6 +24,7 @@ from tallyhouse.defaults import (
 from tallyhouse.functions.dates import report_period
 from tallyhouse.model import CUSTOMERS, MONEY_TOTAL
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.id_sets import IdSet
 from tallyhouse.operators.merge import INSERTED, UPDATED
 from tallyhouse.plans.erasure import erase_in
 from tallyhouse.plans.exports import ORDER_EXPORT, control_totals, export_orders, export_report
@@ -35,7 +36,7 @@ from tallyhouse.reports.definition import MonthlyReport
 from tallyhouse.reports.delta import touched_owners
 from tallyhouse.reports.load_dates import clear_log, last_load_date, log_load_date, measure_advance
 from tallyhouse.reports.refresh import changed_rows, fill, refresh, rows_with_actions
-from tallyhouse.scratch import Scratch
+from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.warehouse.catalog import adopt, describe, trial_warehouse
 from tallyhouse.warehouse.releases import Release, Warehouse
 from tallyhouse.warehouse.star import Star
@@ -152,7 +153,8 @@ def orphan_order_repair(
     warehouse = reported_warehouse(spark, folder, last_load)
     orders = repair_orphans(warehouse, run_time).select("*", report_period("order_created_date"))
     key, figures = CUSTOMER_REPORT.key, ("count_order", "customer_money", "top_product_category")
-    reported = orders.join(warehouse.latest().read(REPORT), key, "left")
+    buyers = IdSet.of(orders, CUSTOMER_REPORT.owner, lambda words: materialize(words, "buyers"))
+    reported = orders.join(buyers.members(warehouse.latest().read(REPORT)), key, "left")
     return reported.select("order_id", "missing", *key, *figures)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse import scratch
 from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAMP
 from tallyhouse.operators.id_sets import IdSet
+from tallyhouse.plans.repair import repair_orphans
 from tallyhouse.plans.reporting import refresh_report, rewind_report
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
@@ -99,3 +100,12 @@ def test_a_past_craftsman_report_drops_orphans_without_joining_customers(stocked
     assert large_shuffles(rewind_report, stocked, SINCE, CRAFTSMAN_REPORT) == 7
     reported = values(stocked.latest().read(CRAFTSMAN_REPORT.table), "craftsman_id")
     assert sorted(reported) == [n for n in range(ROWS) if n != 5]
+
+
+def test_orphans_are_found_without_a_shuffle_of_the_orders_or_their_ids(stocked, large_shuffles):
+    draft = stocked.begin()
+    draft.write(CUSTOMERS, draft.read(CUSTOMERS).where("customer_id != 5"))
+    draft.publish()
+    assert large_shuffles(repair_orphans, stocked, TONIGHT) == 0
+    restored = stocked.latest().read(CUSTOMERS).where("customer_id = 5")
+    assert values(restored, "customer_name") == ["unknown-5"]
