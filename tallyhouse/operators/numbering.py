@@ -23,10 +23,12 @@ def fill_ids(rows: DataFrame, id_column: str, above: int, spread_by: Sequence[st
     """
     lanes = shuffle_partitions(rows.sparkSession) * _LANES_PER_PARTITION
     spread = F.xxhash64(*spread_by)
-    lane = F.pmod(spread, F.lit(lanes))
-    queue = Window.partitionBy(lane).orderBy(F.isnotnull(id_column), spread, *spread_by)
+    # Left to the window, the shuffle would also carry each row's hash, which doesn't compress.
+    placed = rows.withColumn("_lane", F.pmod(spread, F.lit(lanes))).repartition("_lane")
+    queue = Window.partitionBy("_lane").orderBy(F.isnotnull(id_column), spread, *spread_by)
     turn = F.row_number().over(queue).cast("bigint") - 1
-    return rows.withColumn(id_column, F.coalesce(id_column, turn * lanes + lane + (above + 1)))
+    new_id = turn * lanes + F.col("_lane") + (above + 1)
+    return placed.withColumn(id_column, F.coalesce(id_column, new_id)).drop("_lane")
 
 
 def with_position(

@@ -80,12 +80,13 @@ def load_into(
     """
     spark = draft.spark
     draft.ensure(*STAR_TABLES)
-    # Choosing winners and counting rivals both absorb repeated rows, which saves the wide shuffle
-    # that would remove them.
-    delivered = delivery.rows()
     with TableScratch(spark, "load") as scratch:
+        # Choosing winners and counting rivals both absorb repeated rows, which saves the wide
+        # shuffle that would remove them.
         rows, merger = concurrently(
-            spark, lambda: scratch.keep(delivered), lambda: Merger(draft, run_time, options)
+            spark,
+            lambda: scratch.keep(delivery.with_distinct_lookups(scratch.keep).rows()),
+            lambda: Merger(draft, run_time, options),
         )
 
         def merge_dimension(dimension: MergedTable) -> DataFrame:

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
-from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAMP
+from tallyhouse.model import CUSTOMERS, DIMENSIONS, ORDERS, STAGED, STAMP
 from tallyhouse.operators.id_sets import IdSet
 from tallyhouse.plans.repair import repair_orphans
 from tallyhouse.plans.reporting import refresh_report, rewind_report
 from tallyhouse.reports.craftsman import CRAFTSMAN_REPORT
 from tallyhouse.reports.customer import CUSTOMER_REPORT
 from tallyhouse.reports.refresh import rows_with_actions
+from tallyhouse.sources.delivery import Delivery
+from tallyhouse.sources.systems import EXTERNAL
 from tallyhouse.warehouse import releases
 from tests.support import TONIGHT, values
 from tests.test_scale import numbered_rows
@@ -109,3 +111,14 @@ def test_orphans_are_found_without_a_shuffle_of_the_orders_or_their_ids(stocked,
     assert large_shuffles(repair_orphans, stocked, TONIGHT) == 0
     restored = stocked.latest().read(CUSTOMERS).where("customer_id = 5")
     assert values(restored, "customer_name") == ["unknown-5"]
+
+
+def test_only_lookup_rows_that_share_their_ids_are_shuffled_to_be_compared(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    orders, listed = (numbered_rows(spark, each, ROWS, hot=False) for each in (STAGED, CUSTOMERS))
+    moved = listed.where("customer_id = 2").withColumn("customer_address", F.lit("Elsewhere"))
+    listed = listed.union(listed.where("customer_id = 1")).union(moved)
+    delivery = Delivery(dict(zip(EXTERNAL.tables, (orders, listed))), [EXTERNAL])
+    lean = delivery.with_distinct_lookups(lambda ids: scratch.materialize(ids, "ids"))
+    assert sum(shuffled_rows(lean.tables[EXTERNAL.tables[1]])) == 4
+    assert values(lean.rows()) == values(delivery.rows())
