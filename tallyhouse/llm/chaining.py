@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from math import inf
 from typing import NamedTuple
 
+import numpy as np
+
 # What a chain gains per word of an anchor, and loses per word that it advances in either document.
 _WORD_GAIN, _GAP_COST = 0.2, 0.01
 # An extension is given up when it has fallen this many edits behind its best score.
@@ -31,18 +33,30 @@ class Match(NamedTuple):
     edits: int
 
 
-def without_implied(anchors: Iterable[Anchor]) -> list[Anchor]:
-    """Drop each anchor whose words its neighbours on the same diagonal already match."""
-    kept: list[Anchor] = []
-    for anchor in sorted(anchors, key=lambda each: (each.here - each.there, each.here)):
-        if len(kept) > 1:
-            before, middle = kept[-2:]
-            step = anchor.here - before.here
-            touches = step == anchor.there - before.there and step <= before.length
-            if touches and middle.here + middle.length <= anchor.here + anchor.length:
-                kept.pop()
-        kept.append(anchor)
-    return kept
+def without_implied(triples: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Drop each anchor whose words its neighbours on the same diagonal already match.
+
+    The anchors come as rows, with the numbers of their ``pairs``. Of a pair's anchors at one place
+    the longest counts. Returns the indices of the rows that stay, pair by pair.
+    """
+    here, there, length = triples.T.astype(np.int64)
+    diagonals = (pairs << 32) + here - there
+    order = np.lexsort(((here << 32) + length, diagonals))
+    # All diagonals lie on one axis, too far apart for their anchors to touch.
+    starts = (np.cumsum(np.diff(diagonals[order], prepend=0) != 0) << 32) + here[order]
+    longest = np.diff(starts, append=-1) != 0
+    order, starts = order[longest], starts[longest]
+
+    # After a kept anchor comes the last that it touches, unless one before that reaches further.
+    ends, following = starts + length[order], np.arange(1, len(order) + 1)
+    peaks = np.append(np.flatnonzero(np.diff(ends) < 0), len(order))
+    touched = np.searchsorted(starts, ends, "right") - 1
+    successors = np.clip(touched, following, peaks[np.searchsorted(peaks, following)])
+    picks, at = [], 0
+    while at < len(order):
+        picks.append(at)
+        at = successors.item(at)
+    return order[picks]
 
 
 def collinear_chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
@@ -144,9 +158,17 @@ def _extension(one: list[int], other: list[int], edit_cost: float) -> tuple[int,
             best, found = score, (front[shift], front[shift] + shift, edits)
         if len(one) - (edits + 1) * edit_cost <= best or score < best - _DROP_EDITS * edit_cost:
             break
+        # Edits pay only if one of them is followed by as many equal words as it costs.
+        if not edits and not _share_a_run(one[front[0] :], other[front[0] :], int(edit_cost)):
+            break
     return found
 
 
+def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
+    mine, theirs = (zip(*(words[at:] for at in range(length))) for words in (one, other))
+    return not set(mine).isdisjoint(theirs)
+
+
 def _wavefronts(one: list[int], other: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2 ... edits: how far into ``one`` an alignment gets on each diagonal."""
     front = {0: 0}

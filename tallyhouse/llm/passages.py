@@ -16,11 +16,13 @@ into the next.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +31,10 @@ from tallyhouse.llm.batches import lists, scramble, word_hashes
 from tallyhouse.llm.chaining import Anchor, Match, align, collinear_chains, without_implied
 from tallyhouse.llm.corpus import WORD, document_key, let, unused_name, with_text, words_of
 from tallyhouse.llm.seed_buckets import shared_seeds
+from tallyhouse.llm.seed_pairs import seed_pairs
 from tallyhouse.operators.frames import lookup_table, stack
 from tallyhouse.scratch import Scratch, materialize
-from tallyhouse.session import estimated_bytes, releasing_shuffles
+from tallyhouse.session import estimated_bytes, releasing_shuffles, shuffle_partitions
 
 # Words are fetched for alignment in pages, so a long source isn't copied for each quotation.
 _PAGE_WORDS = 64
@@ -39,7 +42,7 @@ _PAGE_WORDS = 64
 _SECTION_WORDS = 1024
 # Seeds are shuffled in up to so many parts, one after another, so the disk holds one at a time.
 _PARTS, _PART_BYTES = 8, 1 << 26
-# There is one bucket of seeds for so many bytes of text.
+# There is one bucket of seeds, and one of anchors, for so many bytes of text.
 _BUCKET_BYTES = 1 << 22
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
 
@@ -111,15 +114,16 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     what repeats only within one document is left alone.
     """
     spark, texts = documents.sparkSession, documents.select(document_key().alias("key"), "text")
+    size = texts.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     with Scratch(spark, "passages") as scratch, releasing_shuffles(spark):
 
         def passages_at(anchors: DataFrame) -> DataFrame:
             with Scratch(spark, "chains") as briefly:
-                chains = briefly.keep(_chains(anchors, search))
+                chains = briefly.keep(_chains(anchors, size, search))
                 pages = briefly.keep(_pages(texts, _wanted_pages(chains, search)))
                 return scratch.keep(_aligned(chains, pages, search))
 
-        seeds = _shared_seeds(texts, search, scratch)
+        seeds = _shared_seeds(texts, size, search, scratch)
         found = passages_at(_seed_anchors(seeds, search))
         covered = scratch.keep(_covered(found, search))
         exposed = scratch.keep(_exposed(seeds, covered, search))
@@ -129,9 +133,8 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
         return materialize(stack([found, hidden]).distinct(), "passages")
 
 
-def _shared_seeds(texts: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+def _shared_seeds(texts: DataFrame, size: int, search: Search, scratch: Scratch) -> DataFrame:
     texts = texts.withColumn("text", F.col("text").cast("string"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = min(_PARTS, 1 + size // _PART_BYTES)
     buckets, sample = parts + size // _BUCKET_BYTES, partial(_minimizers, search=search)
     return shared_seeds(texts, sample, search.wholes, buckets, parts, scratch)
@@ -206,13 +209,13 @@ def _parts(rows: DataFrame, by: str) -> list[DataFrame]:
     return [rows.where(F.pmod(F.xxhash64(by), F.lit(count)) == part) for part in range(count)]
 
 
-def _with_first(batches: list[DataFrame], scratch: Scratch) -> DataFrame:
+def _with_first(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Every occurrence of a ``seed`` that has several, with the ``first`` by key and position."""
-    spark, details = batches[0].sparkSession, batches[0].drop("key", "position", "seed").columns
+    spark, details = rows.sparkSession, rows.drop("key", "position", "seed").columns
     first = F.min(F.struct("key", "position", *details)).alias("first")
     with Scratch(spark, "shared") as meanwhile:
         with Scratch(spark, "seeds") as briefly:
-            seeds = stack(map(briefly.keep, batches))
+            seeds = briefly.keep(rows)
             shared = [meanwhile.keep(_shared(part)) for part in _parts(seeds, "seed")]
         paired = (part.join(lookup_table(part, ["seed"], first), "seed") for part in shared)
         return stack(map(scratch.keep, paired))
@@ -247,6 +250,12 @@ def _covered(found: DataFrame, search: Search) -> DataFrame:
 
 def _with_open(rows: DataFrame, covered: DataFrame, length: Column | int) -> DataFrame:
     """Add ``open``: whether any of so many words from ``position`` on is in no passage yet."""
+    is_open = F.col("reach") < F.col("position") + length
+    return _with_reach(rows, covered).select(*rows.columns, is_open.alias("open"))
+
+
+def _with_reach(rows: DataFrame, covered: DataFrame) -> DataFrame:
+    """Add ``reach``: the first word from ``position`` on that is in no passage yet."""
 
     def advance(reach: Column, passage: Column) -> Column:
         return F.greatest(reach, F.when(passage["start"] <= reach, passage["end"]))
@@ -254,17 +263,28 @@ def _with_open(rows: DataFrame, covered: DataFrame, length: Column | int) -> Dat
     start = F.col("position")
     placed = rows.withColumn("section", F.floor(start / _SECTION_WORDS))
     reach = F.coalesce(F.aggregate("ranges", start, advance), start)
-    joined = placed.join(covered, ["key", "section"], "left")
-    return joined.select(*rows.columns, (reach < start + length).alias("open"))
+    # There are hundreds of seeds to a section, and a hash join spares them a sort.
+    joined = placed.join(covered.hint("shuffle_hash"), ["key", "section"], "left")
+    return joined.select(*rows.columns, reach.alias("reach"))
 
 
 def _exposed(seeds: DataFrame, covered: DataFrame, search: Search) -> DataFrame:
-    """The later seeds within a passage's length of an open word. The others have nothing to add."""
+    """The later seeds within a passage's length of an open word. The others have nothing to add.
+
+    In place of their hashes, the wholes only tell whether the first occurrence has them too.
+    """
     before = F.greatest(F.col("position") - search.min_words, F.lit(0))
-    around = _later(seeds).withColumns({"at": F.col("position"), "position": before})
-    length = F.col("at") - F.col("position") + search.min_words + search.seed_words
+    around = _later(seeds).select(
+        "key",
+        "seed",
+        before.alias("position"),
+        (F.col("position") - before).alias("behind"),
+        *((F.col(name) == F.col(f"first.{name}")).alias(name) for name in search.wholes),
+        F.struct("first.key", "first.position").alias("first"),
+    )
+    length = F.col("behind") + search.min_words + search.seed_words
     near = _with_open(around, covered, length).where("open")
-    return near.withColumn("position", F.col("at")).select(seeds.columns)
+    return near.withColumn("position", F.col("position") + F.col("behind")).drop("behind", "open")
 
 
 def _whole_anchors(
@@ -275,20 +295,25 @@ def _whole_anchors(
     It is looked up only if the first occurrence of its seed doesn't have it.
     """
 
-    def run(back: int, name: str) -> Column:
+    def differing(name: str) -> Column:
+        return F.nullif(F.col(name), F.col(f"first.{name}"))
+
+    def unsettled(back: int, name: str) -> Column:
+        seed = F.when(F.isnotnull(differing(name)), F.xxhash64("seed", name))
+        return F.struct((F.col("position") - back).alias("position"), seed.alias("seed"))
+
+    def settled(back: int, name: str) -> Column:
         first = F.struct("first.key", (F.col("first.position") - back).alias("position"))
-        return F.struct(
-            (F.col("position") - back).alias("position"),
-            F.when(F.isnotnull(name), F.xxhash64("seed", name)).alias("seed"),
-            F.when(F.col(name) == F.col(f"first.{name}"), first).alias("first"),
-        )
-
-    every = F.inline(F.array(*(run(*whole) for whole in enumerate(search.wholes))))
-    differing = (F.nullif(F.col(name), F.col(f"first.{name}")) for name in search.wholes)
-    other = seeds.where(F.isnotnull(F.coalesce(*differing)))
-    runs, near = (rows.select("key", every).where(F.isnotnull("seed")) for rows in (other, exposed))
-    looked_up = _with_first([runs.where(F.isnull("first")).drop("first")], scratch)
-    repeats = _later(stack([near.where(F.isnotnull("first")), looked_up]))
+        position = (F.col("position") - back).alias("position")
+        return F.struct(position, F.when(F.col(name), first).alias("first"))
+
+    def runs(rows: DataFrame, run: Callable[[int, str], Column]) -> DataFrame:
+        return rows.select("key", F.inline(F.array(*starmap(run, enumerate(search.wholes)))))
+
+    other = seeds.where(F.isnotnull(F.coalesce(*map(differing, search.wholes))))
+    looked_up = _with_first(runs(other, unsettled).where(F.isnotnull("seed")), scratch)
+    known = runs(exposed, settled).where(F.isnotnull("first"))
+    repeats = _later(stack([known, looked_up.drop("seed")]))
     left = _with_open(repeats, covered, search.min_words).where("open")
     anchor = _anchor(search.min_words).alias("anchor")
     return scratch.keep(left.select("key", "source", anchor, F.lit(True).alias("verbatim")))
@@ -306,64 +331,74 @@ def _pair_anchors(
     later = _with_open(exposed, covered, search.seed_words)
     asking = later.withColumn("open", distance <= reach).where("open")
     wanted = scratch.keep(asking.select("seed").distinct())
-    holders = (part.join(wanted, "seed", "left_semi") for part in _parts(seeds, "key"))
-    repeats = _later(_with_first([_pairs(part, search) for part in holders], scratch))
-    span = F.col("far") + search.seed_words - F.col("position")
-    left = _with_open(repeats, covered, span).where("open")
+    home, there = F.xxhash64("first.key").alias("home"), F.col("first.position").alias("there")
+    traced = seeds.select("key", "position", "seed", home, there)
+    distances = max(1, search.min_chain_words - search.seed_words), search.min_words
     anchor = F.explode(F.array(_anchor(search.seed_words), _anchor(search.seed_words, "far")))
-    return left.select("key", "source", anchor.alias("anchor"), F.lit(False).alias("verbatim"))
 
+    def anchors_of(pairs: DataFrame) -> DataFrame:
+        first = F.min(F.struct("key", "position", "far")).alias("first")
+        firsts = lookup_table(pairs.where(F.col("leading")), ["seed"], first)
+        repeats = _later(pairs.where("open").join(firsts, "seed"))
+        return scratch.keep(repeats.select("key", "source", anchor.alias("anchor")).distinct())
 
-def _pairs(seeds: DataFrame, search: Search) -> DataFrame:
-    """Two seeds that can be chained, at ``position`` and ``far``, hashed into one ``seed``.
+    with Scratch(seeds.sparkSession, "pairs") as briefly:
+        # A semi join would be run once for each of the tables that the seeds lie in.
+        holders = traced.join(wanted.hint("shuffle_hash"), "seed")
+        reaching = briefly.keep(_with_reach(holders, covered))
+        pairs = briefly.keep(seed_pairs(reaching, distances, search.seed_words))
+        return stack(map(anchors_of, _parts(pairs, "seed"))).withColumn("verbatim", F.lit(False))
 
-    Two whose first occurrences make such a pair are left out: they have been tried there already.
-    """
-    distances = max(1, search.min_chain_words - search.seed_words), search.min_words
-    ahead = Window.partitionBy("key").orderBy("position").rangeBetween(*distances)
-    home, there = F.xxhash64("first.key").alias("home"), F.col("first.position").alias("there")
-    own = F.struct("position", "seed", "home", "there")
-    pairs = (
-        seeds.select("key", "position", "seed", home, there)
-        .withColumn("others", F.collect_list(own).over(ahead))
-        .withColumn("other", F.explode("others"))
-    )
-    apart = F.col("other.there") - F.col("there")
-    tried = (F.col("home") == F.col("other.home")) & apart.between(*distances)
-    both, far = F.xxhash64("seed", "other.seed").alias("seed"), F.col("other.position").alias("far")
-    return pairs.where(~tried).select("key", "position", far, both)
 
-
-def _chains(anchors: DataFrame, search: Search) -> DataFrame:
+def _chains(anchors: DataFrame, size: int, search: Search) -> DataFrame:
     """One numbered row per chain, with its ``anchors`` as a flat list of triples.
 
     ``verbatim`` anchors chain only along their diagonal, so no other can lead the alignment off it.
+    Most pairs of documents have a single anchor, so they are handled a bucket of pairs at a time.
     """
 
-    def of_pair(triples: pa.ListScalar) -> Iterator[list[int]]:
-        # The triples are sorted, so of the anchors at one place the longest stays.
-        longest = {anchor[:2]: anchor for anchor in _unpacked(triples)}
-        for chain in collinear_chains(without_implied(longest.values()), search.min_words):
+    def chained(bucket: pa.Table) -> pa.Table:
+        return _chained(bucket, search)
+
+    sides, fields = ("key", "source"), anchors.schema["key"].dataType.names
+    pair = {f"{side}_{name}": F.col(side)[name] for side in sides for name in fields}
+    triple = {name: F.col("anchor")[n] for n, name in enumerate(Anchor._fields)}
+    diagonal = F.when(F.col("verbatim"), F.col("here") - F.col("there")).alias("diagonal")
+    buckets = max(4 * shuffle_partitions(anchors.sparkSession), size // _BUCKET_BYTES)
+    bucket = F.pmod(F.hash(*pair), F.lit(buckets)).alias("bucket")
+    flat = anchors.withColumns(pair | triple).select(*pair, diagonal, *triple, bucket)
+    schema = flat.select(*pair, F.lit(None).cast("array<int>").alias("anchors")).schema
+    chains = flat.groupBy("bucket").applyInArrow(chained, schema)
+    keys = (F.struct(*(F.col(f"{side}_{n}").alias(n) for n in fields)) for side in sides)
+    numbered = chains.select(*keys, "anchors", F.monotonically_increasing_id())
+    return numbered.toDF(*sides, "anchors", "chain")
+
+
+def _chained(bucket: pa.Table, search: Search) -> pa.Table:
+    """The chains that span enough words, each with the columns that name its two documents."""
+    documents = bucket.drop_columns(["diagonal", *Anchor._fields, "bucket"])
+    pairs = np.zeros(len(bucket), np.int64)
+    for column in (*documents.columns, bucket["diagonal"]):
+        codes = column.combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        pairs, _ = pd.factorize(pairs * len(bucket) + codes)
+    triples = np.column_stack([bucket[name].to_numpy() for name in Anchor._fields])
+    starts, ends = np.full(len(bucket), 2**31 - 1, np.int32), np.zeros(len(bucket), np.int32)
+    np.minimum.at(starts, pairs, triples[:, 0])
+    np.maximum.at(ends, pairs, triples[:, 0] + triples[:, 2])
+    rows = np.flatnonzero((ends - starts)[pairs] >= search.min_chain_words)
+    rows = rows[without_implied(triples[rows], pairs[rows])]
+
+    anchors, owners, chains = list(map(Anchor._make, triples[rows].tolist())), [], []
+    for start, end in pairwise(np.flatnonzero(np.diff(pairs[rows], prepend=-1, append=-1))):
+        for chain in collinear_chains(anchors[start:end], search.min_words):
             if max(here + n for here, _, n in chain) - chain[0].here >= search.min_chain_words:
-                yield [number for anchor in chain for number in anchor]
-
-    @F.arrow_udf("array<array<int>>")
-    def chained(pairs: pa.Array) -> pa.Array:
-        return pa.array([list(of_pair(pair)) for pair in pairs], pa.list_(pa.list_(pa.int32())))
-
-    here, length = F.col("anchor")[0], F.col("anchor")[2]
-    diagonal = F.when(F.col("verbatim"), here - F.col("anchor")[1]).alias("diagonal")
-    pairs = anchors.groupBy("key", "source", diagonal).agg(
-        F.flatten(F.sort_array(F.collect_set("anchor"))).alias("anchors"),
-        (F.max(here + length) - F.min(here)).alias("span"),
-    )
-    promising = pairs.where(F.col("span") >= search.min_chain_words)
-    found = promising.withColumn("chains", chained.asNondeterministic()("anchors"))
-    chains = found.select("key", "source", F.explode("chains").alias("anchors"))
-    return chains.withColumn("chain", F.monotonically_increasing_id())
+                owners.append(start)
+                chains.append([number for anchor in chain for number in anchor])
+    listed = pa.array(chains, pa.list_(pa.int32()))
+    return documents.take(rows[owners]).append_column("anchors", listed)
 
 
-def _unpacked(triples: pa.ListScalar, origin: tuple[int, int] = (0, 0)) -> list[Anchor]:
+def _unpacked(triples: pa.ListScalar, origin: tuple[int, int]) -> list[Anchor]:
     shifted = triples.values.to_numpy().reshape(-1, 3) - (*origin, 0)
     return list(map(Anchor._make, shifted.tolist()))
 

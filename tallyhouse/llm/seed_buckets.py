@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Kernel, lists, text_slices
@@ -39,21 +39,31 @@ def shared_seeds(
     key = texts.schema["key"].dataType
     owners = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in key)
     packed = f"{owners}, counts binary, seeds binary, wholes binary, bucket int"
-    own = ", ".join([f"key {key.simpleString()}", *(f"{n} int" for n in ("position", *wholes))])
-    paired = f"{own}, seed bigint, role tinyint, first struct<{own}>"
+    own = {field.name: field.dataType.simpleString() for field in key}
+    own |= dict.fromkeys(("position", *wholes), "int")
+    # Plain columns are written and read much faster than structs.
+    sides = (f"{side}{name} {kind}" for side in ("", "first_") for name, kind in own.items())
+    paired = f"{', '.join(sides)}, seed bigint, role tinyint"
 
     def pair(bucket: pa.Table) -> pa.Table:
         return _paired(bucket, wholes)
 
+    def occurrence(side: str) -> list[Column]:
+        columns = [F.col(side + name).alias(name) for name in own]
+        return [F.struct(*columns[: len(key)]).alias("key"), *columns[len(key) :]]
+
     dealt = texts.mapInArrow(partial(_deal, sample, wholes, buckets), packed)
     with Scratch(texts.sparkSession, "seeds") as briefly:
-        rows = stack(
+        flat = stack(
             scratch.keep(part.groupBy("bucket").applyInArrow(pair, paired))
             for part in briefly.in_turns(dealt, F.col("bucket") % parts)
         )
-    role = F.col("role")
-    firsts = lookup_table(rows.where(role == _FREQUENT), ["seed"], F.min("first").alias("first"))
-    surplus = scratch.keep(rows.where(role == _SURPLUS).drop("first").join(firsts, "seed"))
+        role, first = F.col("role"), F.struct(*occurrence("first_")).alias("first")
+        rows = flat.select(*occurrence(""), "seed", role, first)
+        popular = briefly.keep(rows.where(role > _RARE))
+        homes = popular.where(role == _FREQUENT)
+        firsts = lookup_table(homes, ["seed"], F.min("first").alias("first"))
+        surplus = scratch.keep(popular.where(role == _SURPLUS).drop("first").join(firsts, "seed"))
     return stack([rows.where(role != _SURPLUS), surplus]).drop("role")
 
 
@@ -157,6 +167,8 @@ def _paired(bucket: pa.Table, wholes: list[str]) -> pa.Table:
     values[has] = unpacked("wholes", "<i4")
 
     shared = np.flatnonzero((_occurrences(seeds["seed"].copy()) > 1) | (seeds["role"] != _RARE))
+    # Side by side, the few popular seeds can be read back without the pages of all others.
+    shared = shared[np.argsort(seeds["role"][shared], kind="stable")]
     seeds, has, values = (each.take(shared, axis=0) for each in (seeds, has, values))
     owners = np.repeat(np.arange(len(counts)), counts)[shared]
     key = {name: pc.list_flatten(bucket[name]).combine_chunks().take(owners) for name in _KEY}
@@ -165,11 +177,11 @@ def _paired(bucket: pa.Table, wholes: list[str]) -> pa.Table:
     # A frequent seed has occurrences in other buckets too, so all its wholes stay.
     needed = has & np.isin(hashes, hashes[role != _RARE])[:, None]
     needed[has] |= _occurrences((hashes[:, None] + values)[has]) > 1
-    own = {"key": pa.StructArray.from_arrays(key.values(), key), "position": pa.array(position)}
+    own = key | {"position": pa.array(position)}
     own |= {name: pa.array(values[:, n], mask=~needed[:, n]) for n, name in enumerate(wholes)}
 
     order, starts = _by_seed(pa.table(key | {"position": position, "seed": hashes}))
     firsts = np.empty_like(order)
     firsts[order] = order[starts]
-    first = pa.StructArray.from_arrays(own.values(), own).take(firsts)
-    return pa.table(own | {"seed": hashes, "role": role, "first": first})
+    first = {f"first_{name}": column.take(firsts) for name, column in own.items()}
+    return pa.table(own | first | {"seed": hashes, "role": role})

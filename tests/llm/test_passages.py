@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import chaining, passages, seed_buckets
+from tallyhouse.llm import chaining, passages, seed_buckets, seed_pairs
 from tallyhouse.llm.chaining import Anchor
 from tallyhouse.llm.passages import deduplicate
 from tallyhouse.llm.queries import repeated_passages
@@ -63,6 +63,54 @@ def test_the_fenwick_tree_finds_the_scores_of_the_quadratic_recurrence(places):
     assert all(0 < step <= 50 for pair in steps for step in pair)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(st.booleans(), st.integers(0, 30), st.booleans(), st.integers(2, 9))))
+def test_dropping_implied_anchors_loses_no_matched_word_of_any_pair(drawn):
+    rows = np.array([(pair, at, at + shift, n) for pair, at, shift, n in drawn], int).reshape(-1, 4)
+    kept = rows[chaining.without_implied(rows[:, 1:], rows[:, 0])]
+    matched, all_matched = (
+        {(pair, here + n, there + n) for pair, here, there, length in own for n in range(length)}
+        for own in (kept, rows)
+    )
+    assert matched == all_matched and sorted(kept[:, 0]) == list(kept[:, 0])
+
+
+def test_of_a_run_of_anchors_only_those_that_just_touch_stay():
+    run = np.array([(at, at + 7, 50) for at in range(121)])
+    assert chaining.without_implied(run, np.zeros(len(run), int)).tolist() == [0, 50, 100, 120]
+
+
+def test_giving_up_hopeless_extensions_early_changes_none(monkeypatch):
+    draw, cases = random.Random(1), []
+    for cost in [2, 2.5, 5, 6.7] * 500:
+        one = draw.choices(range(6), k=draw.randint(0, 25))
+        other = [word for old in one for word in draw.choice([[old]] * 9 + [[], [7], [7, old]])]
+        cases.append((one, other, cost))
+    early = [chaining._extension(*case) for case in cases]
+    monkeypatch.setattr(chaining, "_share_a_run", lambda *_: True)
+    assert early == [chaining._extension(*case) for case in cases]
+
+
+@pytest.mark.parametrize("batch_seeds", [7, 1000])
+def test_pairs_in_known_passages_are_listed_only_if_they_may_be_first(monkeypatch, batch_seeds):
+    monkeypatch.setattr(seed_pairs, "_BATCH_SEEDS", batch_seeds)
+    rows = [
+        dict(doc_id=doc_id, text_hash=0, position=at, seed=at, home=at, there=0, reach=reach)
+        for doc_id, reach in ((None, 99), (1, 99), (2, 20))
+        for at in sorted([*range(30), 12])
+    ]
+    batches = seed_pairs._pair_up((3, 6), 5, pa.Table.from_pylist(rows).to_batches(5))
+    pairs = pa.Table.from_batches(batches).to_pylist()
+
+    def places(doc_id, flag):
+        return [(p["position"], p["far"]) for p in pairs if p["doc_id"] == doc_id and p[flag]]
+
+    every = [(at, far) for at in range(30) for far in range(at + 3, min(at + 7, 30))]
+    assert places(None, "leading") == every and not places(1, "open")
+    assert places(2, "open") == [(at, far) for at, far in every if far + 5 > 20]
+    assert batch_seeds < len(rows) or all(pair["doc_id"] != 1 for pair in pairs)
+
+
 def test_every_verbatim_repeat_goes_and_every_passage_is_real(spark, sample_corpus):
     texts = {doc_id: words(text) for doc_id, text in sorted(stored(sample_corpus))}
     found = {row.doc_id: row for row in repeated_passages(spark, sample_corpus).collect()}
