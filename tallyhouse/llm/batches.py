@@ -107,3 +107,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def from_binaries(column: pa.ChunkedArray, layout: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy()), layout)

@@ -16,7 +16,7 @@ into the next.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, starmap
@@ -24,14 +24,16 @@ from itertools import pairwise, starmap
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.llm.batches import lists, scramble, word_hashes
 from tallyhouse.llm.chaining import Anchor, Match, align, collinear_chains, without_implied
 from tallyhouse.llm.corpus import WORD, document_key, let, unused_name, with_text, words_of
 from tallyhouse.llm.seed_buckets import shared_seeds
 from tallyhouse.llm.seed_pairs import seed_pairs
+from tallyhouse.llm.seed_shelves import FIRST_KEY, KEY, SharedSeeds, agreements, shelf, unpacked
 from tallyhouse.operators.frames import lookup_table, stack
 from tallyhouse.scratch import Scratch, materialize
 from tallyhouse.session import estimated_bytes, releasing_shuffles, shuffle_partitions
@@ -42,7 +44,7 @@ _PAGE_WORDS = 64
 _SECTION_WORDS = 1024
 # Seeds are shuffled in up to so many parts, one after another, so the disk holds one at a time.
 _PARTS, _PART_BYTES = 8, 1 << 26
-# There is one bucket of seeds, and one of anchors, for so many bytes of text.
+# There is one bucket of seeds, one of anchors and one shelf for so many bytes of text.
 _BUCKET_BYTES = 1 << 22
 _MATCH = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
 
@@ -117,27 +119,28 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     with Scratch(spark, "passages") as scratch, releasing_shuffles(spark):
 
-        def passages_at(anchors: DataFrame) -> DataFrame:
+        def passages_at(chained: DataFrame) -> DataFrame:
             with Scratch(spark, "chains") as briefly:
-                chains = briefly.keep(_chains(anchors, size, search))
+                chains = briefly.keep(_numbered(chained))
                 pages = briefly.keep(_pages(texts, _wanted_pages(chains, search)))
                 return scratch.keep(_aligned(chains, pages, search))
 
         seeds = _shared_seeds(texts, size, search, scratch)
-        found = passages_at(_seed_anchors(seeds, search))
+        found = passages_at(_seed_chains(seeds, search))
         covered = scratch.keep(_covered(found, search))
-        exposed = scratch.keep(_exposed(seeds, covered, search))
+        exposed = scratch.keep(_exposed(seeds, found, search))
         verbatim = _whole_anchors(seeds, exposed, covered, search, scratch)
         edited = _pair_anchors(seeds, exposed, covered, search, scratch)
-        hidden = passages_at(stack([verbatim, edited]))
+        hidden = passages_at(_chains(stack([verbatim, edited]), seeds.shelves, search))
         return materialize(stack([found, hidden]).distinct(), "passages")
 
 
-def _shared_seeds(texts: DataFrame, size: int, search: Search, scratch: Scratch) -> DataFrame:
+def _shared_seeds(texts: DataFrame, size: int, search: Search, scratch: Scratch) -> SharedSeeds:
     texts = texts.withColumn("text", F.col("text").cast("string"))
     parts = min(_PARTS, 1 + size // _PART_BYTES)
     buckets, sample = parts + size // _BUCKET_BYTES, partial(_minimizers, search=search)
-    return shared_seeds(texts, sample, search.wholes, buckets, parts, scratch)
+    shelves = max(4 * shuffle_partitions(texts.sparkSession), size // _BUCKET_BYTES)
+    return shared_seeds(texts, sample, search.wholes, buckets, shelves, parts, scratch)
 
 
 def _minimizers(texts: pa.Array, search: Search) -> pa.Array:
@@ -197,28 +200,19 @@ def _echoes(seeds: np.ndarray, contexts: np.ndarray, stretches: np.ndarray) -> n
     return echoes
 
 
-def _shared(seeds: DataFrame) -> DataFrame:
-    """Most seeds occur once, and a count finds those more cheaply than a first occurrence."""
-    counts = lookup_table(seeds, ["seed"], F.count("*").alias("occurrences"))
-    return seeds.join(counts.where("occurrences > 1"), "seed", "left_semi")
-
-
 def _parts(rows: DataFrame, by: str) -> list[DataFrame]:
     """All rows of a written table, in parts that keep equal values of a column together."""
     count = min(_PARTS, 1 + estimated_bytes(rows) // _PART_BYTES)
     return [rows.where(F.pmod(F.xxhash64(by), F.lit(count)) == part) for part in range(count)]
 
 
-def _with_first(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every occurrence of a ``seed`` that has several, with the ``first`` by key and position."""
-    spark, details = rows.sparkSession, rows.drop("key", "position", "seed").columns
-    first = F.min(F.struct("key", "position", *details)).alias("first")
-    with Scratch(spark, "shared") as meanwhile:
-        with Scratch(spark, "seeds") as briefly:
-            seeds = briefly.keep(rows)
-            shared = [meanwhile.keep(_shared(part)) for part in _parts(seeds, "seed")]
-        paired = (part.join(lookup_table(part, ["seed"], first), "seed") for part in shared)
-        return stack(map(scratch.keep, paired))
+def _repeats(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every occurrence of a ``seed`` that an earlier document has, with the ``first`` of all."""
+    first = F.min(F.struct("key", "position")).alias("first")
+    with Scratch(rows.sparkSession, "seeds") as briefly:
+        parts = _parts(briefly.keep(rows), "seed")
+        paired = (part.join(lookup_table(part, ["seed"], first), "seed") for part in parts)
+        return stack(scratch.keep(_later(part).drop("seed", "source")) for part in paired)
 
 
 def _later(seeds: DataFrame) -> DataFrame:
@@ -226,18 +220,28 @@ def _later(seeds: DataFrame) -> DataFrame:
     return seeds.withColumn("source", F.col("first.key")).where("key != source")
 
 
-def _anchor(length: int, at: str = "position", back: int = 0) -> Column:
-    return F.array(F.col(at) - back, F.col(f"first.{at}") - back, F.lit(length))
+def _anchor(length: int, at: str = "position") -> Column:
+    return F.array(at, f"first.{at}", F.lit(length))
 
 
-def _seed_anchors(seeds: DataFrame, search: Search) -> DataFrame:
-    """Each seed at its first occurrence: a whole passage if the two agree in one, else a k-mer."""
-    wholes = (
-        F.when(F.col(name) == F.col(f"first.{name}"), _anchor(search.min_words, back=back))
-        for back, name in enumerate(search.wholes)
-    )
-    anchor = F.coalesce(*wholes, _anchor(search.seed_words)).alias("anchor")
-    return _later(seeds).select("key", "source", anchor, F.lit(False).alias("verbatim"))
+def _key(columns: list[str]) -> Column:
+    return F.struct(*(F.col(column).alias(name) for column, name in zip(columns, KEY)))
+
+
+def _seed_chains(seeds: SharedSeeds, search: Search) -> DataFrame:
+    """Chain each seed at its first occurrence: a whole passage if both have it, else a k-mer."""
+
+    def chained(packed: pa.Table) -> pa.Table:
+        rows, agrees = unpacked(packed), agreements(packed, search.window)
+        back = agrees.argmax(axis=1)
+        starts = (rows[name].to_numpy() - back for name in ("position", "first_position"))
+        length = np.where(agrees[:, 0] | (back > 0), search.min_words, search.seed_words)
+        triples = np.column_stack([*starts, length]).astype(np.int32)
+        documents = rows.select([*KEY, *FIRST_KEY])
+        return _chained(documents, _group_numbers(documents), triples, search)
+
+    schema = _chain_schema(seeds.surplus.schema["doc_id"].dataType)
+    return seeds.later().drop("seed").groupBy("shelf").applyInArrow(chained, schema)
 
 
 def _covered(found: DataFrame, search: Search) -> DataFrame:
@@ -248,7 +252,7 @@ def _covered(found: DataFrame, search: Search) -> DataFrame:
     return found.withColumn("section", section).groupBy("key", "section").agg(ranges)
 
 
-def _with_open(rows: DataFrame, covered: DataFrame, length: Column | int) -> DataFrame:
+def _with_open(rows: DataFrame, covered: DataFrame, length: int) -> DataFrame:
     """Add ``open``: whether any of so many words from ``position`` on is in no passage yet."""
     is_open = F.col("reach") < F.col("position") + length
     return _with_reach(rows, covered).select(*rows.columns, is_open.alias("open"))
@@ -268,71 +272,79 @@ def _with_reach(rows: DataFrame, covered: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, reach.alias("reach"))
 
 
-def _exposed(seeds: DataFrame, covered: DataFrame, search: Search) -> DataFrame:
-    """The later seeds within a passage's length of an open word. The others have nothing to add.
+def _exposed(seeds: SharedSeeds, found: DataFrame, search: Search) -> DataFrame:
+    """What the later seeds have to add near open words, those in no passage yet.
 
-    In place of their hashes, the wholes only tell whether the first occurrence has them too.
+    A row with a ``seed`` names one that lies within a passage's length of an open seed. Any other
+    is an open run of ``min_words`` words that the first occurrence of its seed has too.
     """
-    before = F.greatest(F.col("position") - search.min_words, F.lit(0))
-    around = _later(seeds).select(
-        "key",
-        "seed",
-        before.alias("position"),
-        (F.col("position") - before).alias("behind"),
-        *((F.col(name) == F.col(f"first.{name}")).alias(name) for name in search.wholes),
-        F.struct("first.key", "first.position").alias("first"),
+
+    def exposed(packed: pa.Table, passages: pa.Table) -> pa.Table:
+        return _exposed_on_shelf(packed, passages, search)
+
+    schema = seeds.surplus.select(*KEY, "position", *FIRST_KEY, "first_position", "seed").schema
+    ranges = found.select("key.*", "start", "end").withColumn("shelf", shelf(seeds.shelves))
+    shelves = seeds.later().groupBy("shelf").cogroup(ranges.groupBy("shelf"))
+    return shelves.applyInArrow(exposed, schema)
+
+
+def _exposed_on_shelf(packed: pa.Table, passages: pa.Table, search: Search) -> pa.Table:
+    rows = unpacked(packed)
+    # All documents lie on one axis, too far apart for anything to reach from one to the next.
+    origins = _group_numbers(pa.concat_tables([rows.select(KEY), passages.select(KEY)])) << 32
+    places = origins[: len(rows)] + rows["position"].to_numpy()
+    starts, ends = (
+        np.sort(np.append(origins[len(rows) :] + passages[name].to_numpy(), -1))
+        for name in ("start", "end")
     )
-    length = F.col("behind") + search.min_words + search.seed_words
-    near = _with_open(around, covered, length).where("open")
-    return near.withColumn("position", F.col("position") + F.col("behind")).drop("behind", "open")
+    gaps = starts[1:] > ends[:-1]
+    starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+
+    def is_open(at: np.ndarray, length: int) -> np.ndarray:
+        return ends[np.searchsorted(starts, at, "right") - 1] < at + length
+
+    picks, backs = np.nonzero(agreements(packed, search.window))
+    left = is_open(places[picks] - backs, search.min_words)
+    picks, backs = picks[left], backs[left].astype(np.int32)
+    runs = rows.select([*KEY, *FIRST_KEY]).take(picks)
+    for name in ("position", "first_position"):
+        runs = runs.append_column(name, pa.array(rows[name].to_numpy()[picks] - backs))
+
+    opens = np.append(np.sort(places[is_open(places, search.seed_words)]), 2**63 - 1)
+    near = opens[np.searchsorted(opens, places - search.min_words)] <= places + search.min_words
+    asking = pa.table({"seed": rows["seed"].filter(near).unique()})
+    return pa.concat_tables([runs, asking], promote_options="default")
 
 
 def _whole_anchors(
-    seeds: DataFrame, exposed: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
+    seeds: SharedSeeds, exposed: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
 ) -> DataFrame:
     """Each open run of ``min_words`` words at its first occurrence, wherever it starts.
 
     It is looked up only if the first occurrence of its seed doesn't have it.
     """
 
-    def differing(name: str) -> Column:
-        return F.nullif(F.col(name), F.col(f"first.{name}"))
-
-    def unsettled(back: int, name: str) -> Column:
-        seed = F.when(F.isnotnull(differing(name)), F.xxhash64("seed", name))
+    def run(back: int, name: str) -> Column:
+        seed = F.when(F.isnotnull(name), F.xxhash64("seed", name))
         return F.struct((F.col("position") - back).alias("position"), seed.alias("seed"))
 
-    def settled(back: int, name: str) -> Column:
-        first = F.struct("first.key", (F.col("first.position") - back).alias("position"))
-        position = (F.col("position") - back).alias("position")
-        return F.struct(position, F.when(F.col(name), first).alias("first"))
-
-    def runs(rows: DataFrame, run: Callable[[int, str], Column]) -> DataFrame:
-        return rows.select("key", F.inline(F.array(*starmap(run, enumerate(search.wholes)))))
-
-    other = seeds.where(F.isnotnull(F.coalesce(*map(differing, search.wholes))))
-    looked_up = _with_first(runs(other, unsettled).where(F.isnotnull("seed")), scratch)
-    known = runs(exposed, settled).where(F.isnotnull("first"))
-    repeats = _later(stack([known, looked_up.drop("seed")]))
-    left = _with_open(repeats, covered, search.min_words).where("open")
+    runs = F.inline(F.array(*starmap(run, enumerate(search.wholes))))
+    repeats = _repeats(seeds.differing().select("key", runs).where(F.isnotnull("seed")), scratch)
+    looked_up = _with_open(repeats, covered, search.min_words).where("open").drop("open")
+    first = F.struct(_key(FIRST_KEY).alias("key"), F.col("first_position").alias("position"))
+    known = exposed.where(F.isnull("seed")).withColumns({"key": _key(KEY), "first": first})
+    left = _later(stack([looked_up, known.select(looked_up.columns)]))
     anchor = _anchor(search.min_words).alias("anchor")
     return scratch.keep(left.select("key", "source", anchor, F.lit(True).alias("verbatim")))
 
 
 def _pair_anchors(
-    seeds: DataFrame, exposed: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
+    seeds: SharedSeeds, exposed: DataFrame, covered: DataFrame, search: Search, scratch: Scratch
 ) -> DataFrame:
     """Around open seeds, every two that would make a chain, at the first place that has both."""
-    reach = search.min_words
-    at, document = F.when(F.col("open"), F.col("position")), Window.partitionBy("key")
-    behind = F.max(at).over(document.orderBy("position"))
-    ahead = F.min(at).over(document.orderBy(F.desc("position")))
-    distance = F.least(F.col("position") - behind, ahead - F.col("position"))
-    later = _with_open(exposed, covered, search.seed_words)
-    asking = later.withColumn("open", distance <= reach).where("open")
-    wanted = scratch.keep(asking.select("seed").distinct())
-    home, there = F.xxhash64("first.key").alias("home"), F.col("first.position").alias("there")
-    traced = seeds.select("key", "position", "seed", home, there)
+    wanted = scratch.keep(exposed.select("seed").dropna().distinct())
+    home, there = F.xxhash64(*FIRST_KEY).alias("home"), F.col("first_position").alias("there")
+    holders = seeds.holders(wanted).select(_key(KEY).alias("key"), "position", "seed", home, there)
     distances = max(1, search.min_chain_words - search.seed_words), search.min_words
     anchor = F.explode(F.array(_anchor(search.seed_words), _anchor(search.seed_words, "far")))
 
@@ -342,47 +354,58 @@ def _pair_anchors(
         repeats = _later(pairs.where("open").join(firsts, "seed"))
         return scratch.keep(repeats.select("key", "source", anchor.alias("anchor")).distinct())
 
-    with Scratch(seeds.sparkSession, "pairs") as briefly:
-        # A semi join would be run once for each of the tables that the seeds lie in.
-        holders = traced.join(wanted.hint("shuffle_hash"), "seed")
+    with Scratch(exposed.sparkSession, "pairs") as briefly:
         reaching = briefly.keep(_with_reach(holders, covered))
         pairs = briefly.keep(seed_pairs(reaching, distances, search.seed_words))
         return stack(map(anchors_of, _parts(pairs, "seed"))).withColumn("verbatim", F.lit(False))
 
 
-def _chains(anchors: DataFrame, size: int, search: Search) -> DataFrame:
-    """One numbered row per chain, with its ``anchors`` as a flat list of triples.
+def _chains(anchors: DataFrame, buckets: int, search: Search) -> DataFrame:
+    """One row per chain, with its ``anchors`` as a flat list of triples.
 
     ``verbatim`` anchors chain only along their diagonal, so no other can lead the alignment off it.
     Most pairs of documents have a single anchor, so they are handled a bucket of pairs at a time.
     """
+    names = [*KEY, *FIRST_KEY]
 
     def chained(bucket: pa.Table) -> pa.Table:
-        return _chained(bucket, search)
+        pairs = _group_numbers(bucket.select([*names, "diagonal"]))
+        triples = np.column_stack([bucket[name].to_numpy() for name in Anchor._fields])
+        return _chained(bucket.select(names), pairs, triples, search)
 
-    sides, fields = ("key", "source"), anchors.schema["key"].dataType.names
-    pair = {f"{side}_{name}": F.col(side)[name] for side in sides for name in fields}
+    pair = dict(zip(names, (F.col(side)[name] for side in ("key", "source") for name in KEY)))
     triple = {name: F.col("anchor")[n] for n, name in enumerate(Anchor._fields)}
     diagonal = F.when(F.col("verbatim"), F.col("here") - F.col("there")).alias("diagonal")
-    buckets = max(4 * shuffle_partitions(anchors.sparkSession), size // _BUCKET_BYTES)
     bucket = F.pmod(F.hash(*pair), F.lit(buckets)).alias("bucket")
     flat = anchors.withColumns(pair | triple).select(*pair, diagonal, *triple, bucket)
-    schema = flat.select(*pair, F.lit(None).cast("array<int>").alias("anchors")).schema
-    chains = flat.groupBy("bucket").applyInArrow(chained, schema)
-    keys = (F.struct(*(F.col(f"{side}_{n}").alias(n) for n in fields)) for side in sides)
-    numbered = chains.select(*keys, "anchors", F.monotonically_increasing_id())
-    return numbered.toDF(*sides, "anchors", "chain")
+    schema = _chain_schema(flat.schema["doc_id"].dataType)
+    return flat.groupBy("bucket").applyInArrow(chained, schema)
 
 
-def _chained(bucket: pa.Table, search: Search) -> pa.Table:
-    """The chains that span enough words, each with the columns that name its two documents."""
-    documents = bucket.drop_columns(["diagonal", *Anchor._fields, "bucket"])
-    pairs = np.zeros(len(bucket), np.int64)
-    for column in (*documents.columns, bucket["diagonal"]):
+def _chain_schema(id_type: DataType) -> str:
+    sides = (f"{doc} {id_type.simpleString()}, {text} bigint" for doc, text in (KEY, FIRST_KEY))
+    return f"{', '.join(sides)}, anchors array<int>"
+
+
+def _numbered(chains: DataFrame) -> DataFrame:
+    numbered = chains.select(_key(KEY), _key(FIRST_KEY), "anchors", F.monotonically_increasing_id())
+    return numbered.toDF("key", "source", "anchors", "chain")
+
+
+def _group_numbers(rows: pa.Table) -> np.ndarray:
+    """A number from 0 up that equal rows have in common."""
+    numbers = np.zeros(len(rows), np.int64)
+    for column in rows.columns:
         codes = column.combine_chunks().dictionary_encode("encode").indices.to_numpy()
-        pairs, _ = pd.factorize(pairs * len(bucket) + codes)
-    triples = np.column_stack([bucket[name].to_numpy() for name in Anchor._fields])
-    starts, ends = np.full(len(bucket), 2**31 - 1, np.int32), np.zeros(len(bucket), np.int32)
+        numbers, _ = pd.factorize(numbers * len(rows) + codes)
+    return numbers
+
+
+def _chained(
+    documents: pa.Table, pairs: np.ndarray, triples: np.ndarray, search: Search
+) -> pa.Table:
+    """The chains that span enough words, each with the columns that name its two documents."""
+    starts, ends = np.full(len(pairs), 2**31 - 1, np.int32), np.zeros(len(pairs), np.int32)
     np.minimum.at(starts, pairs, triples[:, 0])
     np.maximum.at(ends, pairs, triples[:, 0] + triples[:, 2])
     rows = np.flatnonzero((ends - starts)[pairs] >= search.min_chain_words)
@@ -398,7 +421,7 @@ def _chained(bucket: pa.Table, search: Search) -> pa.Table:
     return documents.take(rows[owners]).append_column("anchors", listed)
 
 
-def _unpacked(triples: pa.ListScalar, origin: tuple[int, int]) -> list[Anchor]:
+def _shifted(triples: pa.ListScalar, origin: tuple[int, int]) -> list[Anchor]:
     shifted = triples.values.to_numpy().reshape(-1, 3) - (*origin, 0)
     return list(map(Anchor._make, shifted.tolist()))
 
@@ -440,7 +463,7 @@ def _aligned(chains: DataFrame, pages: DataFrame, search: Search) -> DataFrame:
     def of_chain(triples, words, source, origin) -> Iterator[tuple[int, ...]]:
         here, there = origin.as_py()
         words, source = (side.values.to_numpy().tolist() for side in (words, source))
-        chain = _unpacked(triples, (here, there))
+        chain = _shifted(triples, (here, there))
         for match in align(words, source, chain, search.identity, max_edits):
             if match.end - match.start >= search.min_words:
                 yield tuple(map(sum, zip(match, (here, here, there, there, 0))))

@@ -14,22 +14,38 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Kernel, lists, text_slices
-from tallyhouse.operators.frames import lookup_table, stack
+from tallyhouse.llm.batches import Kernel, binaries, from_binaries, lists, text_slices
+from tallyhouse.llm.seed_shelves import (
+    HEAD,
+    KEY,
+    SURPLUS,
+    SharedSeeds,
+    listed,
+    shelf,
+    shelved,
+    shelved_schema,
+    together,
+)
+from tallyhouse.operators.frames import lookup_table
 from tallyhouse.scratch import Scratch
 
 _HOME_OCCURRENCES = 64
 _RARE, _FREQUENT, _SURPLUS = range(3)
 _BATCH_SEEDS = 1 << 19
-_KEY = ["doc_id", "text_hash"]
 
 
 def shared_seeds(
-    texts: DataFrame, sample: Kernel, wholes: list[str], buckets: int, parts: int, scratch: Scratch
-) -> DataFrame:
+    texts: DataFrame,
+    sample: Kernel,
+    wholes: list[str],
+    buckets: int,
+    shelves: int,
+    parts: int,
+    scratch: Scratch,
+) -> SharedSeeds:
     """Every occurrence of a ``seed`` that has several, with the ``first`` by key and position.
 
     ``sample`` lists each text's seeds as ``position``, ``seed`` and ``wholes``, the hashes of the
@@ -39,32 +55,32 @@ def shared_seeds(
     key = texts.schema["key"].dataType
     owners = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in key)
     packed = f"{owners}, counts binary, seeds binary, wholes binary, bucket int"
-    own = {field.name: field.dataType.simpleString() for field in key}
-    own |= dict.fromkeys(("position", *wholes), "int")
-    # Plain columns are written and read much faster than structs.
-    sides = (f"{side}{name} {kind}" for side in ("", "first_") for name, kind in own.items())
-    paired = f"{', '.join(sides)}, seed bigint, role tinyint"
+    schema = shelved_schema(key["doc_id"].dataType.simpleString(), wholes)
+    own = [*KEY, "position", *wholes]
 
     def pair(bucket: pa.Table) -> pa.Table:
-        return _paired(bucket, wholes)
+        rows = _sorted_out(_paired(bucket, wholes), wholes, shelves)
+        return rows.append_column("bucket", pa.repeat(bucket["bucket"][0], len(rows)))
 
-    def occurrence(side: str) -> list[Column]:
-        columns = [F.col(side + name).alias(name) for name in own]
-        return [F.struct(*columns[: len(key)]).alias("key"), *columns[len(key) :]]
+    def shelve(rows: pa.Table) -> pa.Table:
+        return shelved(rows, wholes, shelves)
 
     dealt = texts.mapInArrow(partial(_deal, sample, wholes, buckets), packed)
     with Scratch(texts.sparkSession, "seeds") as briefly:
-        flat = stack(
-            scratch.keep(part.groupBy("bucket").applyInArrow(pair, paired))
+        paired = (
+            part.groupBy("bucket").applyInArrow(pair, f"bucket int, {schema}")
             for part in briefly.in_turns(dealt, F.col("bucket") % parts)
         )
-        role, first = F.col("role"), F.struct(*occurrence("first_")).alias("first")
-        rows = flat.select(*occurrence(""), "seed", role, first)
-        popular = briefly.keep(rows.where(role > _RARE))
-        homes = popular.where(role == _FREQUENT)
-        firsts = lookup_table(homes, ["seed"], F.min("first").alias("first"))
-        surplus = scratch.keep(popular.where(role == _SURPLUS).drop("first").join(firsts, "seed"))
-    return stack([rows.where(role != _SURPLUS), surplus]).drop("role")
+        bucketed = scratch.keep_by(paired, "kind")
+    heads, unpaired = (
+        bucketed.where(F.col("kind") == kind).select(F.inline("listed")) for kind in (HEAD, SURPLUS)
+    )
+    firsts = lookup_table(heads, ["seed"], F.min(F.struct(*own)).alias("first"))
+    first = (F.col("first")[name].alias(f"first_{name}") for name in own)
+    surplus = scratch.keep(unpaired.join(firsts.select("seed", *first), "seed"))
+    by_shelf = surplus.withColumn("shelf", shelf(shelves)).groupBy("shelf")
+    shelved_surplus = scratch.keep(by_shelf.applyInArrow(shelve, schema))
+    return SharedSeeds(bucketed, surplus, shelved_surplus, buckets, shelves)
 
 
 def _deal(
@@ -110,18 +126,13 @@ def _occurrences(values: np.ndarray) -> np.ndarray:
 def _by_seed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The order of rows by seed, key and position, and for each place where its seed starts."""
     order = pc.sort_indices(
-        rows, [(name, "ascending") for name in (*_KEY, "position")], null_placement="at_start"
+        rows, [(name, "ascending") for name in (*KEY, "position")], null_placement="at_start"
     ).to_numpy()
     seeds = rows["seed"].to_numpy()
     order = order[np.argsort(seeds[order], kind="stable")]
     return order, np.repeat(*_runs(seeds[order]))
 
 
-def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-
-
 def _packed(rows: pa.Table, wholes: list[str], buckets: int) -> pa.RecordBatch:
     """One row per bucket. A document's key stands once for so many ``counts`` of its seeds."""
     seeds, hashes = np.zeros(len(rows), _layout(wholes)), rows["seed"].to_numpy()
@@ -139,17 +150,17 @@ def _packed(rows: pa.Table, wholes: list[str], buckets: int) -> pa.RecordBatch:
 
     order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
     homes, has, values = homes[order], has.take(order, axis=0), values.take(order, axis=0)
-    keys = (rows[name].combine_chunks().dictionary_encode("encode").indices for name in _KEY)
+    keys = (rows[name].combine_chunks().dictionary_encode("encode").indices for name in KEY)
     owners, counts = _runs(homes, *(codes.to_numpy()[order] for codes in keys))
     bounds = np.append(_runs(homes)[0], len(seeds))
     owner_bounds, present = np.searchsorted(owners, bounds), np.flatnonzero(has)
     whole_bounds = np.searchsorted(present, bounds * len(wholes))
     return pa.record_batch(
         {
-            **{n: lists(owner_bounds, rows[n].take(order[owners]).combine_chunks()) for n in _KEY},
-            "counts": _binary(counts.astype("<i4"), owner_bounds),
-            "seeds": _binary(seeds.take(order), bounds),
-            "wholes": _binary(values.ravel()[present].astype("<i4"), whole_bounds),
+            **{n: lists(owner_bounds, rows[n].take(order[owners]).combine_chunks()) for n in KEY},
+            "counts": binaries(counts.astype("<i4"), owner_bounds),
+            "seeds": binaries(seeds.take(order), bounds),
+            "wholes": binaries(values.ravel()[present].astype("<i4"), whole_bounds),
             "bucket": homes[bounds[:-1]].astype(np.int32),
         }
     )
@@ -157,21 +168,18 @@ def _packed(rows: pa.Table, wholes: list[str], buckets: int) -> pa.RecordBatch:
 
 def _paired(bucket: pa.Table, wholes: list[str]) -> pa.Table:
     """A bucket's shared seeds, each with the first of them. For a surplus that means nothing."""
-
-    def unpacked(name: str, layout: np.dtype | str) -> np.ndarray:
-        return np.frombuffer(b"".join(bucket[name].to_pylist()), layout)
-
-    seeds, counts = unpacked("seeds", _layout(wholes)), unpacked("counts", "<i4")
+    seeds = from_binaries(bucket["seeds"], _layout(wholes))
+    counts = from_binaries(bucket["counts"], "<i4")
     has = np.unpackbits(seeds["has"], axis=1, count=len(wholes)).view(bool)
     values = np.zeros(has.shape, np.int32)
-    values[has] = unpacked("wholes", "<i4")
+    values[has] = from_binaries(bucket["wholes"], "<i4")
 
     shared = np.flatnonzero((_occurrences(seeds["seed"].copy()) > 1) | (seeds["role"] != _RARE))
     # Side by side, the few popular seeds can be read back without the pages of all others.
     shared = shared[np.argsort(seeds["role"][shared], kind="stable")]
     seeds, has, values = (each.take(shared, axis=0) for each in (seeds, has, values))
     owners = np.repeat(np.arange(len(counts)), counts)[shared]
-    key = {name: pc.list_flatten(bucket[name]).combine_chunks().take(owners) for name in _KEY}
+    key = {name: pc.list_flatten(bucket[name]).combine_chunks().take(owners) for name in KEY}
     hashes, position, role = (seeds[name].copy() for name in ("seed", "position", "role"))
 
     # A frequent seed has occurrences in other buckets too, so all its wholes stay.
@@ -185,3 +193,16 @@ def _paired(bucket: pa.Table, wholes: list[str]) -> pa.Table:
     firsts[order] = order[starts]
     first = {f"first_{name}": column.take(firsts) for name, column in own.items()}
     return pa.table(own | first | {"seed": hashes, "role": role})
+
+
+def _sorted_out(rows: pa.Table, wholes: list[str], shelves: int) -> pa.Table:
+    """Shelve a paired bucket, but list its surplus and the first of each frequent seed apart."""
+    frequent, surplus = np.searchsorted(rows["role"].to_numpy(), [_FREQUENT, _SURPLUS])
+    _, picks = np.unique(rows["seed"].to_numpy()[frequent:surplus], return_index=True)
+    heads = rows.take(frequent + picks)
+    firsts = {name: heads[f"first_{name}"] for name in (*KEY, "position", *wholes)}
+    return together(
+        shelved(rows[:surplus], wholes, shelves),
+        listed(pa.table(firsts | {"seed": heads["seed"]}), wholes, HEAD),
+        listed(rows[surplus:], wholes, SURPLUS),
+    )

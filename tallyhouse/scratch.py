@@ -9,7 +9,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +63,13 @@ class Scratch(Folder):
         """Compute rows once, for use until the block ends."""
         return write_and_read(self._spark, rows, f"{self.location}/{uuid4().hex}")
 
+    def keep_by(self, frames: Iterable[DataFrame], by: str) -> DataFrame:
+        """Compute one or more frames in turn into one table, with a folder per value of ``by``."""
+        location = f"{self.location}/{uuid4().hex}"
+        for rows in frames:
+            rows.write.option("parquet.enable.dictionary", False).parquet(location, "append", by)
+        return self._spark.read.schema(rows.schema).parquet(location)
+
     def in_turns(self, rows: DataFrame, turn: Column) -> Iterator[DataFrame]:
         """Compute rows once, and hand them out by their value of ``turn``, in one part at least.
 

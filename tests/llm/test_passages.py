@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
-from tallyhouse.llm import chaining, passages, seed_buckets, seed_pairs
+from tallyhouse.llm import chaining, passages, seed_buckets, seed_pairs, seed_shelves
 from tallyhouse.llm.chaining import Anchor
 from tallyhouse.llm.passages import deduplicate
 from tallyhouse.llm.queries import repeated_passages
@@ -209,6 +210,37 @@ def test_seeds_travel_in_one_row_per_bucket_and_a_popular_one_is_spread_over_all
     assert max(map(len, packed["doc_id"])) < 1100
 
 
+def test_the_shared_seeds_take_far_fewer_rows_than_there_are_seeds(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def counted(writer, location, *args, **options):
+        write(writer, location, *args, **options)
+        written.append(spark.read.schema("seed bigint").parquet(location).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    rows = results(spark, *[prose(1, 4000)] * 5)
+    assert [row.n_removed_words for row in rows] == [0] + [4000] * 4
+    assert 0 < max(written) < 1000
+
+
+@pytest.mark.parametrize("spelled", [int, str])
+def test_copies_of_a_text_are_spread_over_the_shelves_whatever_is_in_their_batch(spelled):
+    ids, hashes = pa.array([*map(spelled, range(-4000, 4000)), None]), pa.array([7] * 8001)
+    shelves = seed_shelves._shelf_numbers(ids, hashes, 8)
+    assert np.bincount(shelves).max() < 1100
+    assert (seed_shelves._shelf_numbers(ids[5:50], hashes[5:50], 8) == shelves[5:50]).all()
+
+
+def test_named_documents_and_wide_windows_find_passages_behind_their_fragments(spark):
+    passage = prose(1, 55)
+    decoys = [passage[start : start + 49] for start in range(7)]
+    texts = [*decoys, *(framed(n, passage) for n in range(80))]
+    named = [(f"doc{n:02}" if n else None, " ".join(text)) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(named, "doc_id string, text string").coalesce(1)
+    found = deduplicate(rows, passages.Search(window=12)).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in found] == [0] * 8 + [55] * 79
+
+
 def test_a_popular_passage_stays_in_its_first_document_although_that_is_read_last(spark):
     ids = [*range(300, 0, -1), None]
     rows = documents(spark, [(n, " ".join(framed(n, prose(0, 60)))) for n in ids]).coalesce(1)
